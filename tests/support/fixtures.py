@@ -1,0 +1,86 @@
+"""Fixtures: the Spark session, input folders and an empty lake."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support.datasets import awkward_tables, write_datasets
+from tierline import Lake, build_session
+from tierline.steps import for_each
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # No result may depend on the session's zone, so the tests run in one with summer time.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # Tiny jobs finish before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("tierline tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def on_every_dataset(spark, sample_dir, awkward_dir, empty_dir) -> Callable:
+    """Run a check on the sample, the awkward and the empty datasets, side by side."""
+
+    def run(check: Callable[[str], None]) -> None:
+        def noted(data_dir: str) -> None:
+            try:
+                check(data_dir)
+            except Exception as error:
+                error.add_note(f"on the datasets in {data_dir}")
+                raise
+
+        for_each(spark, noted, (sample_dir, awkward_dir, empty_dir))
+
+    return run
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure) -> None:
+    """Keep all shuffle partitions, as large data would, instead of merging them into one."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)

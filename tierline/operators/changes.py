@@ -7,15 +7,17 @@ rewrites just those as a new version.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import all_of, holds
-from tierline.operators.dedup import latest_per_key
+from tierline.operators.dedup import COPIES, count_copies, latest_per_key
 from tierline.operators.joins import join_nulls_equal
-from tierline.sources.table import FOLDER, Batch, Table, Version
+from tierline.operators.reshape import stack_labelled
+from tierline.sources.table import FOLDER, Batch, Change, Table, Version, in_folders
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -41,52 +43,55 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 def update_table(table: Table, condition: Column, values: Mapping[str, Column]) -> Version:
     """Apply :func:`update_where` to a stored table."""
-    matches = _count_by_folder(table.located().where(condition))
-    return table.rewrite(
-        matches, lambda rows: update_where(rows, condition, values), "UPDATE", sum(matches.values())
-    )
+    hit = _touched(table, lambda stored: stored.where(condition))
+    change = Change("UPDATE", removed=hit.matches, added=hit.matches)
+    return table.rewrite(hit.folders, update_where(hit.rows, condition, values), change)
 
 
 def delete_from_table(table: Table, condition: Column) -> Version:
     """Apply :func:`delete_where` to a stored table."""
-    matches = _count_by_folder(table.located().where(condition))
-    return table.rewrite(
-        matches, lambda rows: delete_where(rows, condition), "DELETE", sum(matches.values())
-    )
+    hit = _touched(table, lambda stored: stored.where(condition))
+    change = Change("DELETE", removed=hit.matches, added=0)
+    return table.rewrite(hit.folders, delete_where(hit.rows, condition), change)
 
 
-def replace_in_table(table: Table, condition: Column, rows: DataFrame) -> Version:
-    """In one version, delete the rows that meet the condition and add ``rows``."""
+def replace_partitions(table: Table, condition: Column, rows: DataFrame) -> Version:
+    """In one version, drop the partitions that meet a condition on their columns, and add rows."""
     if not table.row_count():
         return table.replace(rows)
-    matches = _count_by_folder(table.located().where(condition))
-    return table.rewrite(
-        matches, lambda stored: delete_where(stored, condition).unionByName(rows), "WRITE"
-    )
+    # The alias hides the other columns, so a condition on one of them fails instead of
+    # dropping rows that don't meet it.
+    visible = [*table.version().partition_by, FOLDER]
+    hit = _touched(table, lambda stored: stored.select(*visible).alias("p").where(condition))
+    return table.rewrite(hit.folders, rows, Change("WRITE", removed=hit.matches))
 
 
 def upsert_into_table(
-    table: Table, source: DataFrame, keys: Sequence[str], batch: Batch | None = None
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    batch: Batch | None = None,
+    check_keys: bool = True,
 ) -> Version:
     """Apply :func:`upsert` to a stored table, creating it if absent.
 
     ``source`` is read more than once, so materialize it if it is costly. A non-null key that
-    occurs twice in it is a ``ValueError``, as no row could be said to win.
+    occurs twice in it is a ``ValueError``; ``check_keys=False`` skips that check, and its
+    shuffle, for a source that was just deduplicated.
     """
     if done := table.written(batch):
         return done
-    source_keys = source.select(*keys).dropna()
-    in_key_range = _unique_key_range(source_keys)
+    source_keys = source.select(*keys)
+    if check_keys:
+        _require_unique(source_keys.dropna())
     if not table.row_count():
         return table.replace(source, batch)
-    matched = table.located().where(in_key_range).join(source_keys, list(keys), "left_semi")
-    return table.rewrite(
-        _count_by_folder(matched),
-        lambda stored: upsert(stored, source, keys),
-        "MERGE",
-        source.count(),
-        batch,
+    source_rows, in_key_range = _extent(source_keys)
+    hit = _touched(
+        table, lambda stored: stored.where(in_key_range).join(source_keys, list(keys), "left_semi")
     )
+    change = Change("MERGE", removed=hit.matches, added=source_rows)
+    return table.rewrite(hit.folders, upsert(hit.rows, source, keys), change, batch)
 
 
 def keep_latest_in_table(
@@ -98,40 +103,57 @@ def keep_latest_in_table(
 ) -> Version:
     """Upsert by precedence instead of by arrival: a stored row yields only to a newer one.
 
-    ``source`` holds one row per key and is read twice. Rows are compared as in
+    ``source`` holds one row per key and is read more than once. Rows are compared as in
     :func:`latest_per_key`, where null keys form one key.
     """
     if done := table.written(batch):
         return done
     if not table.row_count():
         return table.replace(source, batch)
-    matched = join_nulls_equal(table.located(), source.select(*keys), keys, "left_semi")
-    return table.rewrite(
-        _count_by_folder(matched),
-        lambda stored: latest_per_key(stored.unionByName(source), keys, newest),
-        "MERGE",
-        source.count(),
-        batch,
-    )
+    source_keys = source.select(*keys)
+    hit = _touched(table, lambda stored: join_nulls_equal(stored, source_keys, keys, "left_semi"))
+    winners = latest_per_key(hit.rows.unionByName(source), keys, newest)
+    change = Change("MERGE", removed=hit.matches, added=source.count())
+    return table.rewrite(hit.folders, winners, change, batch)
+
 
+def changed_rows(table: Table, old: int, new: int) -> DataFrame:
+    """List the rows in which two versions differ, reading only the folders they don't share.
+
+    ``copies_gained`` is negative for a row that left the table; nulls compare equal.
+    """
+    removed, added = table.difference(old, new)
+    signed = stack_labelled({-1: removed, 1: added}, "copies_gained")
+    net = signed.groupBy(*signed.columns[1:]).agg(F.sum("copies_gained").alias("copies_gained"))
+    return net.where(F.col("copies_gained") != 0)
+
+
+class _Touched(NamedTuple):
+    """The folders with matching rows, the number of matches, and all rows of those folders."""
+
+    folders: list[str]
+    matches: int
+    rows: DataFrame
 
-def _count_by_folder(located: DataFrame) -> dict[str, int]:
-    return dict(located.groupBy(FOLDER).count().collect())
 
+def _touched(table: Table, matching: Callable[[DataFrame], DataFrame]) -> _Touched:
+    located = table.located()
+    counts = dict(matching(located).groupBy(FOLDER).count().collect())
+    return _Touched(list(counts), sum(counts.values()), in_folders(located, counts))
 
-def _unique_key_range(keys: DataFrame) -> Column:
-    """Check that no key repeats, and return a filter for the range that the keys span.
+
+def _require_unique(keys: DataFrame) -> None:
+    repeated = count_copies(keys).where(F.col(COPIES) > 1).drop(COPIES).first()
+    if repeated is not None:
+        raise ValueError(f"the source has several rows for {repeated.asDict()}")
+
+
+def _extent(keys: DataFrame) -> tuple[int, Column]:
+    """Count some keys, and return a filter for the range that they span.
 
     Keys tend to grow over time, so the filter lets Parquet statistics skip most old data.
+    Times are left out, as they would pass through the machine's zone on the way to a literal.
     """
-    extremes = [extreme(name) for name in keys.columns for extreme in (F.min, F.max)]
-    most_copies, *bounds = keys.groupBy(*keys.columns).count().agg(F.max("count"), *extremes).first()
-    if (most_copies or 0) > 1:
-        raise ValueError(f"the source has {most_copies} rows for one {', '.join(keys.columns)}")
-    ranges = zip(keys.dtypes, bounds[::2], bounds[1::2])
-    # A time would pass through the machine's zone on its way back into a literal.
-    return all_of(
-        F.col(name).between(low, high)
-        for (name, data_type), low, high in ranges
-        if not data_type.startswith("timestamp")
-    )
+    names = [name for name, data_type in keys.dtypes if not data_type.startswith("timestamp")]
+    count, *ranges = keys.agg(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in names)).first()
+    return count, all_of(F.col(name).between(*limits) for name, limits in zip(names, ranges))

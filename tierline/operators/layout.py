@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierline.functions.values import holds
 from tierline.operators.joins import join_nulls_equal
 from tierline.sources.scratch import materialize, materialize_lookup
-from tierline.sources.table import FOLDER, Table, Version
+from tierline.sources.table import FOLDER, Change, Table, Version, in_folders
 
 TARGET_FILE_BYTES = 512 * 1024**2
 
@@ -81,14 +81,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> LayoutChange
     if not crowded:
         return LayoutChange(before, before)
     file_count = sum(partition.needed for partition in crowded)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        if not state.partition_by:
-            return rows.coalesce(file_count)
+    folders = [folder for partition in crowded for folder in partition.folders]
+    rows = in_folders(table.located(), folders)
+    if state.partition_by:
         rows_per_file = state.row_count * target_bytes / before.size_in_bytes
-        return _spread_partitions(rows, state.partition_by, rows_per_file, file_count)
-
-    table.rewrite([f for partition in crowded for f in partition.folders], merge, "COMPACT")
+        merged = _spread_partitions(rows, state.partition_by, rows_per_file, file_count)
+    else:
+        merged = rows.coalesce(file_count)
+    table.rewrite(folders, merged, Change("COMPACT", added=0))
     return _report(table, before)
 
 
@@ -114,16 +114,12 @@ def cluster(
     before = file_stats(table)
     file_count = max(min_files, math.ceil(before.size_in_bytes / target_bytes))
     state = table.version()
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        order = [*state.partition_by, *columns]
-        if len(columns) > 1:
-            order = [*state.partition_by, "_curve", *columns]
-            rows = with_z_order(rows, columns, "_curve", state.row_count)
-        ranged = rows.repartitionByRange(file_count, *order, _row_hash(rows))
-        return ranged.sortWithinPartitions(*order)
-
-    table.rewrite(state.folders, arrange, "CLUSTER")
+    rows, order = table.read(), [*state.partition_by, *columns]
+    if len(columns) > 1:
+        rows = with_z_order(rows, columns, "_curve", state.row_count)
+        order = [*state.partition_by, "_curve", *columns]
+    ranged = rows.repartitionByRange(file_count, *order, _row_hash(rows))
+    table.rewrite(state.folders, ranged.sortWithinPartitions(*order), Change("CLUSTER", added=0))
     return _report(table, before)
 
 

@@ -22,9 +22,10 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in floating})
 
 
-def null_mask(rows: DataFrame) -> DataFrame:
-    """Replace every cell by whether it is missing."""
-    return without_nan(rows).select(*(F.col(name).isNull().alias(name) for name in rows.columns))
+def null_mask(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep the key columns, and tell for each of the others whether it is ``<name>_missing``."""
+    others = (name for name in rows.columns if name not in keys)
+    return without_nan(rows).select(*keys, *(F.isnull(n).alias(f"{n}_missing") for n in others))
 
 
 def column_types(rows: DataFrame) -> DataFrame:

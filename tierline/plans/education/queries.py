@@ -63,6 +63,13 @@ def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(ingest.COMBINED_TABLE).select(*ingest.UPLOADED, "source_file")
 
 
+def ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the upload, and list the files taken with the number of records from each."""
+    lake = Lake.scratch(spark)
+    ingest.ingest(lake, read_upload(spark, data_dir), _this_week())
+    return lake.read(ingest.INGESTED_FILES_TABLE).select("source_file", "data_rows")
+
+
 def seeded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the repeatable stand-in indicators for every record."""
     records = ingest.with_stand_in_indicators(read_records(spark, data_dir))

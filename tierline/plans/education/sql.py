@@ -259,6 +259,8 @@ FILE_STRUCTURE_CHECK = f"""{_FILES}, described AS (
 )
 SELECT *, missing_columns = '' AND data_rows > 0 AS passed FROM described"""
 
+INGESTED_FILES = f"SELECT source_file, data_rows FROM ({FILE_STRUCTURE_CHECK})"
+
 _WITH_UPLOAD = f"(FROM school_enrollment UNION ALL BY NAME FROM ({INGEST_FILES}))"
 
 WEEKLY_RUN = f"""{_RECORDS.replace("school_enrollment", _WITH_UPLOAD)}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import layout
+from tierline.operators.changes import changed_rows
 from tierline.operators.reshape import stack_labelled
 from tierline.plans.orders import enrichment, lifecycle
 from tierline.sources.catalog import Database
@@ -93,12 +94,29 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.run_lifecycle(Lake.scratch(spark), read_orders(spark, data_dir)).history()
 
 
+def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark stored orders paid and show each changed row before and after."""
+    table = _stored(spark, data_dir)
+    updated = lifecycle.mark_paid(table).version
+    return changed_rows(table, updated - 1, updated)
+
+
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders as a named, partitioned table and list its partitions with their sizes."""
     database = _in_catalog(spark, data_dir, *lifecycle.PARTITION_BY)
     return lifecycle.partition_sizes(database.read("orders"))
 
 
+def partition_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders as a named table and list its partitions without reading a data file."""
+    return _in_catalog(spark, data_dir, *lifecycle.PARTITION_BY).list_partitions("orders")
+
+
+def country_partitions(spark: SparkSession, data_dir: str, country: str = "UK") -> DataFrame:
+    """Count and total one country's stored orders per day, reading no other country."""
+    return lifecycle.partition_sizes(lifecycle.look_up(_stored(spark, data_dir).read(), country))
+
+
 def partition_lookups(
     spark: SparkSession,
     data_dir: str,

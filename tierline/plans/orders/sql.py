@@ -41,3 +41,10 @@ WITH dated AS ({DATED_ORDERS})
 SELECT 'country' AS lookup, * FROM dated WHERE country = 'IN'
 UNION ALL SELECT 'day', * FROM dated WHERE order_date = '2024-01-15'
 UNION ALL SELECT 'country_day', * FROM dated WHERE country = 'US' AND order_date = '2024-01-20'"""
+
+PARTITION_LISTING = f"SELECT DISTINCT country, order_date FROM ({DATED_ORDERS})"
+COUNTRY_PARTITIONS = f"SELECT * FROM ({PARTITIONED_WRITE}) WHERE country = 'UK'"
+
+VERSION_DIFF = f"""
+WITH created AS ({DATED_ORDERS} WHERE status = 'CREATED')
+SELECT *, -1::BIGINT AS copies_gained FROM created UNION ALL SELECT {_PAID}, 1 FROM created"""

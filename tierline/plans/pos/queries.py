@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.operators import profiling
 from tierline.operators.ordering import slice_rows
-from tierline.operators.profiling import profile
 from tierline.plans.pos import transactions as till
 from tierline.sources.lake import Lake
 from tierline.sources.parquet import read_dataset
@@ -55,12 +55,18 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows, repeated rows and each column's gaps, an invalid date being a gap."""
-    figures = profile(till.with_dates(read_transactions(spark, data_dir)))
+    figures = profiling.profile(till.with_dates(read_transactions(spark, data_dir)))
     return figures.where(F.col("measure") != "columns").select(
         "measure", "column_name", F.col("value").cast("bigint").alias("row_count")
     )
 
 
+def null_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, for every transaction, which of its fields are missing or an invalid date."""
+    dated = till.with_dates(read_transactions(spark, data_dir))
+    return profiling.null_mask(dated, "transaction_id")
+
+
 def row_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take slices by position from the transactions ordered by all their columns."""
     order = [F.asc_nulls_last(name) for name in till.TRANSACTIONS]

@@ -69,3 +69,6 @@ FROM {rows} WHERE {key} IS NOT NULL GROUP BY {key}"""
         ("total_by_product", "dated", "product_id", "coalesce(sum(total), 0)"),
     )
 )
+
+NULL_MASK = rf"""{_STEPS}
+SELECT transaction_id, COLUMNS(* EXCLUDE (transaction_id)) IS NULL AS "\0_missing" FROM dated"""

@@ -81,7 +81,8 @@ def merge(lake: Lake, new: NewSales, batch: Batch) -> Run:
     """
 
     def upsert() -> Version:
-        return upsert_into_table(silver.sales_table(lake), new.winners(), ["transaction_id"], batch)
+        table = silver.sales_table(lake)
+        return upsert_into_table(table, new.winners(), ["transaction_id"], batch, check_keys=False)
 
     def quarantine() -> Version:
         invalid = new.kept.where(~silver.is_valid())
@@ -90,8 +91,8 @@ def merge(lake: Lake, new: NewSales, batch: Batch) -> Run:
     merged, quarantined = together(lake.spark, upsert, quarantine)
     account = {
         "new_rows": new.bronze_rows,
-        "inserted": merged.rows_gained,
-        "updated": merged.rows_affected - merged.rows_gained,
+        "inserted": merged.rows_affected - merged.rows_removed,
+        "updated": merged.rows_removed,
         "quarantined": quarantined.rows_affected,
         "silver_rows": merged.row_count,
     }

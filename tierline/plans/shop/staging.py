@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.values import all_of
-from tierline.operators.changes import replace_in_table
+from tierline.operators.changes import replace_partitions
 from tierline.operators.reshape import stack
 from tierline.sources.catalog import Database
 from tierline.sources.lake import Lake
@@ -121,7 +121,7 @@ def stage(
 
     def write() -> Version:
         records = dated(FEEDS[name].read(lake.spark, landing, stamps))
-        return replace_in_table(table(lake, name), F.col(DAY).isin(*days), records)
+        return replace_partitions(table(lake, name), F.col(DAY).isin(*days), records)
 
     lake.log.record(f"staging.{name}", write)
     return [day for day in days if day not in landed]

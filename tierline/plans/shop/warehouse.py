@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.changes import replace_in_table
+from tierline.operators.changes import replace_partitions
 from tierline.plans.shop import staging
 from tierline.plans.shop.staging import DAY
 from tierline.plans.shop.star import Star, build_star
@@ -34,7 +34,7 @@ def store(lake: Lake, name: str, rows: DataFrame, days: Sequence[date] | None =
     target = table(lake, name)
     replaced = F.lit(True) if days is None else F.col(DAY).isin(*days)
     gathered = gather_partitions(rows, [DAY])
-    lake.log.record(f"warehouse.{name}", lambda: replace_in_table(target, replaced, gathered))
+    lake.log.record(f"warehouse.{name}", lambda: replace_partitions(target, replaced, gathered))
     return target.read().where(replaced)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
@@ -30,10 +29,10 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Select the declared columns by name, in their declared order and types."""
     require_columns(rows.columns, columns, "the input")
-    return rows.select(*(F.col(name).cast(data_type) for name, data_type in columns.items()))
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in columns.items()))
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """Return an empty table with the declared columns."""
-    nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

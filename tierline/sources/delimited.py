@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierline.sources.columns import Columns, ddl, require_columns
 from tierline.steps import for_each
 
-_NEVER_A_VALUE = "\uffff"
+_NEVER_A_VALUE = "\uffffno value\uffff"
 
 
 def csv_options(columns: Columns | None = None) -> dict[str, str | bool]:

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import lru_cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system and path objects for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = hadoop_path(spark, f"{literal_folder}/{pattern}")
     return file_system.globStatus(location) or []

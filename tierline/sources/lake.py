@@ -58,7 +58,12 @@ class Lake:
         """Read the latest version of a table."""
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def create_views(self) -> None:
+        """Expose every table's latest version to Spark SQL, as the view ``<layer>_<table>``."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, log the outcome and return the rows as stored."""
-        table = self.table(name, partition_by)
+        table = self.table(name)
         return table.read(self.log.record(name, lambda: table.replace(rows)).version)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def escape_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
         encoded = F.concat(F.lit(_ESCAPE), F.url_encode(value))
         return F.when(value.rlike(_UNFIT_FOR_FOLDER), encoded).otherwise(value)
 
-    return rows.withColumns({name: escaped(F.col(name)) for name in _text(rows, partition_by)})
+    return _map_text(rows, partition_by, escaped)
 
 
 def unescape_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -54,8 +54,11 @@ def unescape_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
         decoded = F.url_decode(F.substr(value, F.lit(len(_ESCAPE) + 1)))
         return F.when(value.startswith(_ESCAPE), decoded).otherwise(value)
 
-    return rows.withColumns({name: original(F.col(name)) for name in _text(rows, partition_by)})
+    return _map_text(rows, partition_by, original)
 
 
-def _text(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    return [name for name in names if dict(rows.dtypes)[name] == "string"]
+def _map_text(
+    rows: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    text = {name: convert(F.col(name)) for name in names if (name, "string") in rows.dtypes}
+    return rows.withColumns(text) if text else rows

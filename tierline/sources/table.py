@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -49,8 +48,16 @@ class Batch(NamedTuple):
     position: int | str
 
 
-@dataclass(frozen=True)
-class Version:
+class Change(NamedTuple):
+    """What a write does, in rows. An updated row is removed and added; one carried along is
+    neither. ``added`` defaults to all the rows written."""
+
+    operation: str
+    removed: int = 0
+    added: int | None = None
+
+
+class Version(NamedTuple):
     """One state of a table, and the change that led to it."""
 
     version: int
@@ -61,7 +68,7 @@ class Version:
     folders: list[str]
     positions: dict[str, int | str]
     rows_affected: int = 0
-    rows_gained: int = 0
+    rows_removed: int = 0
     row_count: int = 0
 
     def includes(self, batch: Batch) -> bool:
@@ -70,7 +77,7 @@ class Version:
 
 
 class Table:
-    """A stored table. ``partition_by`` applies when it is first written or replaced."""
+    """A stored table. ``partition_by`` applies when it is created, and stays from then on."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -85,8 +92,7 @@ class Table:
 
     def row_count(self) -> int:
         """Return the number of rows without reading any; 0 if the table does not exist."""
-        latest = self._latest()
-        return latest.row_count if latest else 0
+        return self._latest().row_count
 
     def version(self, number: int | None = None) -> Version:
         """Describe a version, by default the latest."""
@@ -99,13 +105,11 @@ class Table:
 
     def position(self, writer: str) -> int | str | None:
         """Return the position of the last batch that ``writer`` completed, if any."""
-        latest = self._latest()
-        return latest.positions.get(writer) if latest else None
+        return self._latest().positions.get(writer)
 
     def written(self, batch: Batch | None) -> Version | None:
         """Return the version that a batch produced, or ``None`` if it is still to be written."""
-        latest = self._latest() if batch else None
-        if latest is None or not latest.includes(batch):
+        if batch is None or not (latest := self._latest()).includes(batch):
             return None
         older = range(latest.version)
         return self.version(bisect_left(older, True, key=lambda n: self.version(n).includes(batch)))
@@ -116,13 +120,15 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a version, by default the latest. Later writes don't affect the result."""
-        return self.located(version).drop(FOLDER, FILE)
-
-    def located(self, version: int | None = None) -> DataFrame:
-        """Like :meth:`read`, with each row's place in the columns ``FOLDER`` and ``FILE``."""
         state = self.version(version)
         return self._scan(state, state.folders)
 
+    def located(self) -> DataFrame:
+        """Read the latest version, with each row's place in the columns ``FOLDER`` and ``FILE``."""
+        state = self.version()
+        path = F.col("_metadata.file_path") if state.folders else F.lit("")
+        return self._scan(state, state.folders, _place(percent_decode(path), state.partition_by))
+
     def data_files(self) -> DataFrame:
         """List the current data files from storage: ``FOLDER``, ``FILE``, ``size_in_bytes``."""
         state = self.version()
@@ -130,8 +136,8 @@ class Table:
         if state.folders:
             reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
             listing = reader.load(self._paths(state.folders))
-        place = _place(F.col("path"), state.partition_by)
-        return listing.withColumns(place).select(*place, F.col("length").alias("size_in_bytes"))
+        size = F.col("length").alias("size_in_bytes")
+        return listing.select(*_place(F.col("path"), state.partition_by), size)
 
     def difference(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
         """Return the rows of the folders that only ``old`` has, and of those only ``new`` has.
@@ -141,102 +147,84 @@ class Table:
         before, after = self.version(old), self.version(new)
         had = self._partitions(before, set(before.folders) - set(after.folders))
         has = self._partitions(after, set(after.folders) - set(before.folders))
-        removed, added = self._scan(before, had - has), self._scan(after, has - had)
-        return removed.drop(FOLDER, FILE), added.drop(FOLDER, FILE)
+        return self._scan(before, had - has), self._scan(after, has - had)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """List the folders that none of the newest versions needs, leftovers of failures too.
+
+        Whoever manages the storage can expire them while no job is writing to the table.
+        """
+        latest = self.version()
+        unused = self._partitions(latest, files.find(self.spark, self._data, f"{_WRITE}=*"))
+        for number in range(latest.version + 1)[-max(keep_versions, 1) :]:
+            unused -= self._partitions(latest, self.version(number).folders)
+        return self._paths(unused)
 
     def create(self, columns: Columns) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             now = time_text(utc_now())
             empty = Version(0, "CREATE", now, dict(columns), self._partition_by, [], {})
-            self._versions.add(asdict(empty), empty.version)
+            self._versions.add(empty._asdict(), empty.version)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         """Make ``rows`` the table's whole content."""
         if done := self.written(batch):
             return done
         latest = self._latest()
-        partition_by = self._partition_by or (latest.partition_by if latest else [])
-        return self._commit(latest, rows, partition_by, kept=[], kept_rows=0, batch=batch)
+        return self._commit(latest, rows, [], Change("WRITE", removed=latest.row_count), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         """Add rows by column name, creating the table if absent.
 
         New columns widen the schema and read as null in older rows; a changed type is refused.
         """
-        latest = self._latest()
-        if latest is None:
-            return self.replace(rows, batch)
         if done := self.written(batch):
             return done
+        latest = self._latest()
         for name, data_type in rows.dtypes:
             if latest.columns.get(name, data_type) != data_type:
                 raise TypeError(f"{name} is stored as {latest.columns[name]}, not {data_type}")
-        widened = no_rows(self.spark, latest.columns).unionByName(rows, allowMissingColumns=True)
-        return self._commit(
-            latest, widened, latest.partition_by, latest.folders, latest.row_count, batch=batch
-        )
+        if latest.columns and rows.columns != list(latest.columns):
+            rows = no_rows(self.spark, latest.columns).unionByName(rows, allowMissingColumns=True)
+        return self._commit(latest, rows, latest.folders, Change("WRITE"), batch)
 
     def rewrite(
-        self,
-        folders: Collection[str],
-        change: Callable[[DataFrame], DataFrame],
-        operation: str,
-        rows_affected: int | None = None,
-        batch: Batch | None = None,
+        self, folders: Collection[str], rows: DataFrame, change: Change, batch: Batch | None = None
     ) -> Version:
-        """Swap the rows of some folders for ``change(rows)``, leaving all other folders as is."""
+        """Put ``rows`` in the place of some folders, leaving all other folders as they are."""
         latest = self.version()
-        old_rows = self._scan(latest, folders).drop(FOLDER, FILE)
-        new_rows = conform(change(old_rows), latest.columns)
-        opened = set(latest.folders) & {folder.split("/")[0] for folder in folders}
-        kept = (set(latest.folders) - opened) | self._partitions(latest, opened - set(folders))
-        return self._commit(
-            latest,
-            new_rows,
-            latest.partition_by,
-            kept=sorted(kept - set(folders)),
-            kept_rows=latest.row_count - (old_rows.count() if folders else 0),
-            operation=operation,
-            rows_affected=rows_affected,
-            batch=batch,
-        )
+        retired = set(folders)
+        split_up = (set(latest.folders) - retired) & {path.split("/")[0] for path in retired}
+        kept = (set(latest.folders) - split_up) | self._partitions(latest, split_up)
+        typed = conform(rows, latest.columns)
+        return self._commit(latest, typed, sorted(kept - retired), change, batch)
 
     def _commit(
-        self,
-        previous: Version | None,
-        rows: DataFrame,
-        partition_by: list[str],
-        kept: list[str],
-        kept_rows: int,
-        operation: str = "WRITE",
-        rows_affected: int | None = None,
-        batch: Batch | None = None,
+        self, latest: Version, rows: DataFrame, kept: list[str], change: Change, batch: Batch | None
     ) -> Version:
-        number = previous.version + 1 if previous else 0
-        folder = f"{_WRITE}=v{number}-{uuid4().hex[:12]}"
-        written = write_new_folder(rows, f"{self._data}/{folder}", partition_by)
-        positions = dict(previous.positions) if previous else {}
-        if batch is not None:
-            positions[batch.writer] = batch.position
+        folder = f"{_WRITE}=v{latest.version + 1}-{uuid4().hex[:12]}"
+        written = write_new_folder(rows, f"{self._data}/{folder}", latest.partition_by)
+        added = written if change.added is None else change.added
         version = Version(
-            version=number,
-            operation=operation,
-            committed_at=max(time_text(utc_now()), previous.committed_at if previous else ""),
-            rows_affected=written if rows_affected is None else rows_affected,
-            rows_gained=kept_rows + written - (previous.row_count if previous else 0),
-            row_count=kept_rows + written,
+            version=latest.version + 1,
+            operation=change.operation,
+            committed_at=max(time_text(utc_now()), latest.committed_at),
             columns=dict(rows.dtypes),
-            partition_by=partition_by,
+            partition_by=latest.partition_by,
             folders=[*kept, folder] if written else kept,
-            positions=positions,
+            positions={**latest.positions, **dict([batch] if batch else [])},
+            rows_affected=change.removed if change.operation == "DELETE" else added,
+            rows_removed=change.removed,
+            row_count=latest.row_count - change.removed + added,
         )
-        self._versions.add(asdict(version), number)
+        self._versions.add(version._asdict(), version.version)
         return version
 
-    def _latest(self) -> Version | None:
+    def _latest(self) -> Version:
+        """Return the latest version or, for an absent table, an empty one before the first."""
         record = self._versions.last()
-        return Version(**record) if record else None
+        return Version(**record) if record else Version(-1, "", "", {}, self._partition_by, [], {})
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._data}/{folder}" for folder in sorted(folders)]
@@ -252,18 +240,24 @@ class Table:
                 partitions.add(folder)
         return partitions
 
-    def _scan(self, state: Version, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, {**state.columns, FOLDER: "string", FILE: "string"})
-        reader = self.spark.read.schema(ddl({**state.columns, _WRITE: "string"}))
-        stored = reader.option("basePath", self._data).parquet(*self._paths(folders))
-        path = percent_decode(F.col("_metadata.file_path"))
-        located = stored.withColumns(_place(path, state.partition_by))
-        return unescape_partitions(located.select(*state.columns, FOLDER, FILE), state.partition_by)
+    def _scan(
+        self, state: Version, folders: Collection[str], extra: Sequence[Column] = ()
+    ) -> DataFrame:
+        if folders:
+            reader = self.spark.read.schema(ddl({**state.columns, _WRITE: "string"}))
+            stored = reader.option("basePath", self._data).parquet(*self._paths(folders))
+        else:
+            stored = no_rows(self.spark, state.columns)
+        return unescape_partitions(stored.select(*state.columns, *extra), state.partition_by)
+
+
+def in_folders(located: DataFrame, folders: Iterable[str]) -> DataFrame:
+    """Narrow :meth:`Table.located` to the rows of some folders. Other files are not opened."""
+    return located.where(F.col(FOLDER).isin(*folders)).drop(FOLDER, FILE)
 
 
-def _place(path: Column, partition_by: Sequence[str]) -> dict[str, Column]:
+def _place(path: Column, partition_by: Sequence[str]) -> list[Column]:
     """Cut a data file's full path down to its folder and its name within the table."""
     depth = 1 + len(partition_by)
     relative = F.substring_index(path, "/", -(depth + 1))
-    return {FOLDER: F.substring_index(relative, "/", depth), FILE: relative}
+    return [F.substring_index(relative, "/", depth).alias(FOLDER), relative.alias(FILE)]
