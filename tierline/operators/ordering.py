@@ -120,7 +120,7 @@ def rank_rows(rows: DataFrame, score: Column, ranks: Mapping[str, Sequence[str]]
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str = "position") -> DataFrame:
     """Return the first ``count`` rows in ``order``, numbered from 1. Nothing is fully sorted."""
-    first = rows.orderBy(*order).limit(count).sortWithinPartitions(*order)
+    first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
     return first.select((F.monotonically_increasing_id() + 1).cast("int").alias(name), "*")
 
 

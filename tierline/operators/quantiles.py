@@ -62,7 +62,8 @@ def approximate_quantiles(
 def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     if not by:
         # A row of nulls adds no value, but gives every column a result even without input.
-        rows = stack([rows.select(*columns), rows.sparkSession.range(1, numPartitions=1)])
+        blank = rows.sparkSession.range(1, numPartitions=1).select()
+        rows = stack([rows.select(*columns), blank])
     cells = (
         {"column_name": name, "value": nan_to_null(F.col(name).cast("double"))} for name in columns
     )

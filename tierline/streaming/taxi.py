@@ -9,6 +9,7 @@ from tierline.plans.taxi import rides, tables
 from tierline.sources.delimited import csv_options
 from tierline.sources.lake import Lake
 from tierline.sources.landing import stream_files
+from tierline.sources.table import Batch
 from tierline.streaming.batches import start_stream
 
 
@@ -25,7 +26,12 @@ def start_weekly_stats(lake: Lake, folder: str, every: str | None = None) -> Str
     weekly = rides.weekly_stats(_arriving_rides(lake, folder))
     table = lake.table(tables.WEEKLY_TABLE)
     table.create(dict(weekly.dtypes))
-    return start_stream(lake, "weekly_stats", weekly, table.replace, every, output_mode="complete")
+
+    def write(weeks: DataFrame, _batch: Batch) -> None:
+        # Even a replayed batch is written: only computing it commits Spark's state.
+        table.replace(weeks)
+
+    return start_stream(lake, "weekly_stats", weekly, write, every, output_mode="complete")
 
 
 def _arriving_rides(lake: Lake, folder: str) -> DataFrame:
