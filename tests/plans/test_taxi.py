@@ -12,7 +12,7 @@ from tierline.sources.table import UnknownVersionError
 def test_the_stored_tables_match_their_statements(spark, on_every_dataset):
     def check(data_dir):
         lake = Lake.scratch(spark)
-        top = tables.build_tables(lake, queries.read_metered(spark, data_dir))
+        top = tables.build_tables(lake, queries.read_driven(spark, data_dir))
         assert_matches_sql(top, data_dir, sql.TOP_RIDES)
         assert_matches_sql(lake.read(tables.RAW_TABLE), data_dir, sql.DRIVEN_RIDES)
         unmatched = f"FROM ({sql.TOP_RIDES}) WHERE avg_fare + avg_distance IS NULL"

@@ -1,13 +1,12 @@
 """Updates, deletes and upserts.
 
-Each comes as a pure transformation and as a change to a stored table. The stored form first
-finds the folders that hold affected rows, reading only the columns that decide it, and then
-rewrites just those as a new version.
+A change to a stored table first finds the folders that hold affected rows, reading only the
+columns that decide it, and then rewrites just those folders as a new version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,25 +31,18 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~holds(condition))
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the target rows whose key is in ``source`` and insert the other source rows.
-
-    A null key matches nothing, so its rows are always inserted.
-    """
-    unmatched = target.join(source.select(*keys), list(keys), "left_anti")
-    return unmatched.select(*target.columns).unionByName(source)
-
-
 def update_table(table: Table, condition: Column, values: Mapping[str, Column]) -> Version:
     """Apply :func:`update_where` to a stored table."""
-    hit = _touched(table, lambda stored: stored.where(condition))
+    stored = table.located()
+    hit = _touched(stored, stored.where(condition))
     change = Change("UPDATE", removed=hit.matches, added=hit.matches)
     return table.rewrite(hit.folders, update_where(hit.rows, condition, values), change)
 
 
 def delete_from_table(table: Table, condition: Column) -> Version:
     """Apply :func:`delete_where` to a stored table."""
-    hit = _touched(table, lambda stored: stored.where(condition))
+    stored = table.located()
+    hit = _touched(stored, stored.where(condition))
     change = Change("DELETE", removed=hit.matches, added=0)
     return table.rewrite(hit.folders, delete_where(hit.rows, condition), change)
 
@@ -59,10 +51,11 @@ def replace_partitions(table: Table, condition: Column, rows: DataFrame) -> Vers
     """In one version, drop the partitions that meet a condition on their columns, and add rows."""
     if not table.row_count():
         return table.replace(rows)
+    stored = table.located()
     # The alias hides the other columns, so a condition on one of them fails instead of
     # dropping rows that don't meet it.
-    visible = [*table.version().partition_by, FOLDER]
-    hit = _touched(table, lambda stored: stored.select(*visible).alias("p").where(condition))
+    partitions = stored.select(*table.version().partition_by, FOLDER).alias("partitions")
+    hit = _touched(stored, partitions.where(condition))
     return table.rewrite(hit.folders, rows, Change("WRITE", removed=hit.matches))
 
 
@@ -73,11 +66,11 @@ def upsert_into_table(
     batch: Batch | None = None,
     check_keys: bool = True,
 ) -> Version:
-    """Apply :func:`upsert` to a stored table, creating it if absent.
+    """Replace the stored rows whose key is in ``source`` and insert the other source rows.
 
-    ``source`` is read more than once, so materialize it if it is costly. A non-null key that
-    occurs twice in it is a ``ValueError``; ``check_keys=False`` skips that check, and its
-    shuffle, for a source that was just deduplicated.
+    A null key matches nothing, so its rows are always inserted. Any other key that occurs twice
+    in ``source`` is a ``ValueError``; ``check_keys=False`` saves that check for a source that
+    was just deduplicated. ``source`` is read more than once, so materialize it if it is costly.
     """
     if done := table.written(batch):
         return done
@@ -87,11 +80,14 @@ def upsert_into_table(
     if not table.row_count():
         return table.replace(source, batch)
     source_rows, in_key_range = _extent(source_keys)
-    hit = _touched(
-        table, lambda stored: stored.where(in_key_range).join(source_keys, list(keys), "left_semi")
-    )
+    stored = table.located()
+    matching = stored.where(in_key_range).join(source_keys, list(keys), "left_semi")
+    # Corrections are usually few. Then the rows around them are copied without a shuffle.
+    replaced = Lookup.of(matching.select(*keys, FOLDER))
+    hit = _touched(stored, replaced.rows)
+    survivors = hit.rows.join(replaced.for_join().drop(FOLDER), list(keys), "left_anti")
     change = Change("MERGE", removed=hit.matches, added=source_rows)
-    return table.rewrite(hit.folders, upsert(hit.rows, source, keys), change, batch)
+    return table.rewrite(hit.folders, survivors.unionByName(source), change, batch)
 
 
 def keep_latest_in_table(
@@ -110,8 +106,8 @@ def keep_latest_in_table(
         return done
     if not table.row_count():
         return table.replace(source, batch)
-    source_keys = source.select(*keys)
-    hit = _touched(table, lambda stored: join_nulls_equal(stored, source_keys, keys, "left_semi"))
+    stored = table.located()
+    hit = _touched(stored, join_nulls_equal(stored, source.select(*keys), keys, "left_semi"))
     winners = latest_per_key(hit.rows.unionByName(source), keys, newest)
     change = Change("MERGE", removed=hit.matches, added=source.count())
     return table.rewrite(hit.folders, winners, change, batch)
@@ -136,9 +132,8 @@ class _Touched(NamedTuple):
     rows: DataFrame
 
 
-def _touched(table: Table, matching: Callable[[DataFrame], DataFrame]) -> _Touched:
-    located = table.located()
-    counts = dict(matching(located).groupBy(FOLDER).count().collect())
+def _touched(located: DataFrame, matching: DataFrame) -> _Touched:
+    counts = dict(matching.groupBy(FOLDER).count().collect())
     return _Touched(list(counts), sum(counts.values()), in_folders(located, counts))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import all_of
-from tierline.sources.scratch import materialize_lookup
+from tierline.sources.scratch import Lookup
 
 
 def join_nulls_equal(
@@ -27,4 +27,5 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
     not shuffled at all unless there are very many keys.
     """
     added = [name for name in per_key.columns if name not in keys]
-    return rows.join(materialize_lookup(per_key), list(keys), "left").select(*rows.columns, *added)
+    joined = rows.join(Lookup.of(per_key).for_join(), list(keys), "left")
+    return joined.select(*rows.columns, *added)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import holds
 from tierline.operators.joins import join_nulls_equal
-from tierline.sources.scratch import materialize, materialize_lookup
+from tierline.sources.scratch import Lookup, materialize
 from tierline.sources.table import FOLDER, Change, Table, Version, in_folders
 
 TARGET_FILE_BYTES = 512 * 1024**2
@@ -97,7 +97,7 @@ def _spread_partitions(
 ) -> DataFrame:
     """Salt each partition into as many pieces as it needs files, and gather each piece."""
     pieces = rows.groupBy(*partition_by).agg(F.ceil(F.count("*") / rows_per_file).alias("_pieces"))
-    sized = join_nulls_equal(rows, materialize_lookup(pieces), partition_by)
+    sized = join_nulls_equal(rows, Lookup.of(pieces).for_join(), partition_by)
     piece = F.pmod(_row_hash(rows), F.col("_pieces"))
     return sized.repartition(file_count, *partition_by, piece)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.joins import join_nulls_equal
 from tierline.operators.reshape import tag_matches
-from tierline.sources.scratch import materialize, materialize_lookup
+from tierline.sources.scratch import Lookup, materialize
 from tierline.steps import for_each
 
 Order = Sequence[str | Column]
@@ -110,7 +110,7 @@ def rank_rows(rows: DataFrame, score: Column, ranks: Mapping[str, Sequence[str]]
         by = ranks[name]
         counts = scored.groupBy(*by, "_score").count()
         counted = running_total(counts, F.col("count"), [F.desc_nulls_last("_score")], by)
-        return materialize_lookup(counted.select(*by, "_score", (F.col(BEFORE) + 1).alias(name)))
+        return Lookup.of(counted.select(*by, "_score", (F.col(BEFORE) + 1).alias(name))).for_join()
 
     ranked = scored
     for by, lookup in zip(ranks.values(), for_each(rows.sparkSession, rank_of_each_score, ranks)):

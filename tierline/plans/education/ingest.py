@@ -9,7 +9,7 @@ from tierline.functions.draws import keyed_uniform
 from tierline.operators.ordering import number_rows
 from tierline.sources.columns import conform, require_columns
 from tierline.sources.lake import Lake
-from tierline.sources.scratch import materialize_lookup
+from tierline.sources.scratch import Lookup
 from tierline.sources.table import Batch, Version
 from tierline.sources.uploads import file_headers, parse_lines
 
@@ -106,12 +106,12 @@ def ingest(lake: Lake, lines: DataFrame, week: str) -> Version:
     batch = Batch("weekly upload", week)
 
     def append() -> Version:
-        headers = materialize_lookup(file_headers(lines))
-        _require_structure(headers)
+        headers = Lookup.of(file_headers(lines))
+        _require_structure(headers.rows)
         last_id = combined.read().agg(F.max("record_id")).first()[0] if combined.row_count() else 0
-        uploaded = parse_lines(lines, headers, UPLOADED)
+        uploaded = parse_lines(lines, headers.for_join(), UPLOADED)
         numbered = number_rows(uploaded, ["source_file", "line_no"], "record_id", last_id + 1)
-        files = headers.select(F.lit(week).alias("week"), "source_file", "data_rows")
+        files = headers.rows.select(F.lit(week).alias("week"), "source_file", "data_rows")
         lake.table(INGESTED_FILES_TABLE).append(files, batch)
         return combined.append(conform(with_stand_in_indicators(numbered), RECORDS), batch)
 

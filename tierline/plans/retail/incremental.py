@@ -19,7 +19,7 @@ from tierline.operators.changes import upsert_into_table
 from tierline.operators.dedup import COPIES, latest_per_key
 from tierline.plans.retail import bronze, silver
 from tierline.sources.lake import Lake
-from tierline.sources.scratch import materialize
+from tierline.sources.scratch import materialize, scratch_scope
 from tierline.sources.table import Batch, Version
 from tierline.steps import together
 
@@ -122,7 +122,7 @@ def load_new_sales(lake: Lake, sales: DataFrame) -> None:
 
 
 def _run(lake: Lake, sales: DataFrame) -> None:
-    with lake.log.failures_of(LOG_NAME):
+    with lake.log.failures_of(LOG_NAME), scratch_scope(lake.spark):
         run = write_tables(lake, sales)
         if run is not None:
             silver.sales_mark(lake).advance(run.mark, **run.account)

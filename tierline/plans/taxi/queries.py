@@ -14,40 +14,41 @@ def read_metered(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "taxi_rides", rides.RIDES)
 
 
-def _read_driven(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_driven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the rides that have a distance, which are the ones that all results count."""
     return rides.driven(read_metered(spark, data_dir))
 
 
 def flagged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rides with too high a fare or without passengers."""
-    flagged = rides.flag_rides(_read_driven(spark, data_dir))
+    flagged = rides.flag_rides(read_driven(spark, data_dir))
     return Lake.scratch(spark).publish(tables.FLAGGED_TABLE, flagged)
 
 
 def weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the weekly means and totals, and return them by week."""
-    weekly = rides.weekly_stats(_read_driven(spark, data_dir))
+    weekly = rides.weekly_stats(read_driven(spark, data_dir))
     return Lake.scratch(spark).publish(tables.WEEKLY_TABLE, weekly).orderBy("week")
 
 
 def weekly_top_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each week's three most expensive flagged rides beside that week's norms."""
-    driven = _read_driven(spark, data_dir)
+    driven = read_driven(spark, data_dir)
     return rides.weekly_top_rides(rides.flag_rides(driven), rides.weekly_stats(driven))
 
 
 def threshold_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the unusually long and the unusually expensive rides."""
-    return validation.threshold_outliers(_read_driven(spark, data_dir))
+    return validation.threshold_outliers(read_driven(spark, data_dir))
 
 
 def outside_service_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rides picked up outside the service area."""
-    return validation.outside_service_area(_read_driven(spark, data_dir))
+    return validation.outside_service_area(read_driven(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four ride tables and validate them in one row of counts."""
     lake = Lake.scratch(spark)
-    tables.build_tables(lake, read_metered(spark, data_dir))
+    tables.build_tables(lake, read_driven(spark, data_dir))
     return validation.validation_report(lake)

@@ -20,13 +20,14 @@ RIDES = {
 }
 WEEKLY_FIGURES = ("avg_fare", "avg_distance", "passengers", "total_rides")
 
+DRIVEN = "trip_distance > 0"
 MAX_FARE_PER_MILE = 6
 RIDES_TO_INVESTIGATE = 3
 
 
 def driven(rides: DataFrame) -> DataFrame:
     """Keep the rides that went anywhere; the others are meter errors."""
-    return rides.where(F.col("trip_distance") > 0)
+    return rides.where(DRIVEN)
 
 
 def flag_rides(rides: DataFrame, max_fare_per_mile: int = MAX_FARE_PER_MILE) -> DataFrame:

@@ -17,20 +17,15 @@ TOP_TABLE = "gold.top_rides"
 FILES_VIEW = "ride_files"
 
 
-def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
-    """Expose ride CSV files to SQL as the typed view ``ride_files``, and return its rows."""
-    create_csv_view(spark, FILES_VIEW, path, rides.RIDES)
-    return spark.sql(f"SELECT * FROM {FILES_VIEW}")
+def query_ride_files(spark: SparkSession, path: str) -> DataFrame:
+    """Select the driven rides from CSV files, which stay queryable as the view ``ride_files``."""
+    files = create_csv_view(spark, FILES_VIEW, path, rides.RIDES)
+    return spark.sql(f"SELECT * FROM {{files}} WHERE {rides.DRIVEN}", files=files)
 
 
-def store_raw(lake: Lake, metered: DataFrame) -> DataFrame:
-    """Replace the raw table with the rides that have a distance."""
-    return lake.publish(RAW_TABLE, rides.driven(metered))
-
-
-def build_tables(lake: Lake, metered: DataFrame) -> DataFrame:
+def build_tables(lake: Lake, driven: DataFrame) -> DataFrame:
     """Replace all four tables, each from the stored ones before it, and return the top rides."""
-    raw = store_raw(lake, metered)
+    raw = lake.publish(RAW_TABLE, driven)
     flagged, weekly = together(
         lake.spark,
         lambda: lake.publish(FLAGGED_TABLE, rides.flag_rides(raw)),
@@ -41,4 +36,4 @@ def build_tables(lake: Lake, metered: DataFrame) -> DataFrame:
 
 def run_ride_job(lake: Lake, path: str) -> DataFrame:
     """Run the whole job from CSV files and return the rides to investigate."""
-    return build_tables(lake, read_ride_files(lake.spark, path))
+    return build_tables(lake, query_ride_files(lake.spark, path))

@@ -67,6 +67,8 @@ def infer_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**csv_options(), inferSchema=True).csv(path)
 
 
-def create_csv_view(spark: SparkSession, view: str, path: str, columns: Columns) -> None:
-    """Make CSV files queryable from SQL, in place and with typed columns."""
-    read_csv(spark, path, columns).createOrReplaceTempView(view)
+def create_csv_view(spark: SparkSession, view: str, path: str, columns: Columns) -> DataFrame:
+    """Make CSV files queryable from SQL, in place and with typed columns, and return them."""
+    rows = read_csv(spark, path, columns)
+    rows.createOrReplaceTempView(view)
+    return rows

@@ -1,9 +1,17 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+These folders, made here under random names, are the only ones that the library ever removes.
+"""
 
 from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import lru_cache
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +23,13 @@ from tierline.sources.parquet import write_new_folder
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 16 * 1024**2
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Tell whether the session's tasks run in its own process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir``.
@@ -25,14 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage, which is removed when the application ends."""
+@lru_cache(maxsize=8)
+def _session_folder(spark: SparkSession) -> str:
     path = f"{shared_folder(spark)}/tierline-{uuid4().hex}"
     file_system, location = files.hadoop_path(spark, path)
     file_system.mkdirs(location)
@@ -40,27 +55,54 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Name a new folder on shared storage, removed when the scope or the application ends."""
+    return f"{_scope_folder.get() or _session_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate tables when it ends, so a long-running job piles none up."""
+    folder = scratch_folder(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = files.hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them from shared storage.
 
     This cuts the lineage, fixes whatever was sampled or numbered on the way and, unlike a
     cache, outlives any executor.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, and broadcast it only if it measures small.
+class Lookup(NamedTuple):
+    """The smaller side of a join, materialized and measured."""
 
-    A larger lookup is joined by shuffle. As it is then a plain scan rather than an aggregate,
-    adaptive execution is able to split the hot keys of the other side.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    row_count = write_new_folder(rows, path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    if row_count <= BROADCAST_MAX_ROWS and files.size_in_bytes(spark, path) <= BROADCAST_MAX_BYTES:
-        return F.broadcast(stored)
-    return stored
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Materialize rows and check their number and stored size."""
+        spark = rows.sparkSession
+        path = scratch_folder(spark)
+        few_rows = write_new_folder(rows, path) <= BROADCAST_MAX_ROWS
+        is_small = few_rows and files.size_in_bytes(spark, path) <= BROADCAST_MAX_BYTES
+        return cls(spark.read.schema(rows.schema).parquet(path), is_small)
+
+    def for_join(self) -> DataFrame:
+        """Return the rows, marked for broadcast only if they measured small.
+
+        A larger lookup is joined by shuffle. As it is a plain scan rather than an aggregate,
+        adaptive execution is then able to split the hot keys of the other side.
+        """
+        return F.broadcast(self.rows) if self.is_small else self.rows

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,10 @@ def for_each(
     Every step runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item)
+            for item in items
+        ]
     return [future.result() for future in pending]
 
 

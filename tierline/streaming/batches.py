@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.sources.lake import Lake
+from tierline.sources.scratch import scratch_scope
 from tierline.sources.table import Batch
 
 
@@ -26,7 +27,7 @@ def start_stream(
     """
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        with lake.log.failures_of(name):
+        with lake.log.failures_of(name), scratch_scope(lake.spark):
             write(rows, Batch(name, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
