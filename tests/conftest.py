@@ -19,8 +19,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
+        # Jobs this tiny are all overhead: use few tasks, no checksum files and a quick compiler.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.memory": "4g",
-        # Tiny jobs finish before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tierline tests", "local[*]", settings)

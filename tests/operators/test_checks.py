@@ -15,7 +15,11 @@ def keyed(spark):
 
 def test_every_check_is_reported_for_every_group(spark, keyed):
     tables = {"keyed": keyed, "other": frame(spark, "day int", [(3,)])}
-    gates = [checks.min_rows("keyed", 2), checks.no_null_keys("keyed", "key"), checks.min_rows("other")]
+    gates = [
+        checks.min_rows("keyed", 2),
+        checks.no_null_keys("keyed", "key"),
+        checks.min_rows("other"),
+    ]
     report = checks.run_checks(tables, gates, by=["day"])
     assert_rows(
         report.where("passed").drop("passed"),

@@ -12,7 +12,8 @@ from tierline.sources.table import FILE
 
 @pytest.fixture
 def orders(spark):
-    customer = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 > 0, F.hex(F.col("id") % 701))
+    number = F.col("id")
+    customer = F.when(number % 3 == 0, "hot").when(number % 50 > 0, F.hex(number % 701))
     day = F.pmod(F.xxhash64("id"), F.lit(20)).cast("int")
     return spark.range(6000).select("id", customer.alias("customer"), day.alias("day"))
 

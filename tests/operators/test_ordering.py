@@ -76,7 +76,12 @@ def test_top_rows_are_numbered_and_copies_take_a_place_each(spark):
 
 @pytest.mark.parametrize("size", [0, 3, 40])
 def test_slices_behave_like_python_slices(spark, size):
-    slices = {"head": slice(5), "most": slice(-5), "last": slice(-1, None), "back": slice(30, 2, -4)}
+    slices = {
+        "head": slice(5),
+        "most": slice(-5),
+        "last": slice(-1, None),
+        "backwards": slice(30, 2, -4),
+    }
     rows = spark.range(size).select((F.col("id") * 10).alias("n"))
     expected = [(name, at, at * 10) for name in slices for at in range(size)[slices[name]]]
     assert_rows(ordering.slice_rows(rows, ["n"], slices), expected)

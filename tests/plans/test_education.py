@@ -114,7 +114,8 @@ def test_stand_in_indicators_are_uniform_independent_and_repeatable(spark, sampl
     drawn = queries.seeded_metrics(spark, sample_dir).orderBy("record_id").toPandas()
     noise = 1 / np.sqrt(len(drawn))
     for name, (low, high, places) in ingest.STAND_IN_RANGES.items():
-        assert drawn[name].between(low, high).all() and drawn[name].equals(drawn[name].round(places))
+        assert drawn[name].between(low, high).all()
+        assert drawn[name].equals(drawn[name].round(places))
         quarters = np.histogram(drawn[name], bins=4, range=(low, high))[0] / len(drawn)
         assert np.abs(quarters - 0.25).max() <= 0.02 + 2.5 * noise
     correlations = drawn[list(ingest.STAND_IN_RANGES)].corr().to_numpy()
@@ -150,29 +151,33 @@ def test_estimated_cutoffs_are_near_the_quartile(spark, on_every_dataset):
     on_every_dataset(check)
 
 
-@pytest.mark.parametrize(
-    "query, statement, features, label, shape",
-    [
-        (queries.growth_feature_importance, sql.ENROLLMENT_GROWTH, models.GROWTH_FEATURES, "enrollment_growth", (4, 8)),
-        (queries.risk_feature_importance, sql.QUARTILE_RISK_LABELS, models.RISK_FEATURES, "dropout_risk", (5, 3)),
-    ],
-    ids=["growth", "risk"],
-)
-def test_importances_agree_with_a_brute_force_forest(
-    spark, sample_dir, query, statement, features, label, shape
-):
-    training = sql_columns(sample_dir, f"FROM ({statement}) WHERE COLUMNS(*) IS NOT NULL ORDER BY ALL")
+def assert_like_brute_force(result, data_dir, statement, features, label, **shape):
+    complete = f"FROM ({statement}) WHERE COLUMNS(*) IS NOT NULL ORDER BY ALL"
+    training = sql_columns(data_dir, complete)
     matrix = np.transpose([training[name] for name in features])
-    expected = dict(zip(features, forest.importances(matrix, training[label], *shape)))
-    found = dict(query(spark, sample_dir).collect())
+    expected = dict(zip(features, forest.importances(matrix, training[label], **shape)))
+    found = dict(result.collect())
     assert found == pytest.approx(expected, abs=10)
     assert sum(found.values()) == pytest.approx(100)
 
 
+def test_growth_importances_agree_with_a_brute_force_forest(spark, sample_dir):
+    result = queries.growth_feature_importance(spark, sample_dir)
+    training = (sql.ENROLLMENT_GROWTH, models.GROWTH_FEATURES, "enrollment_growth")
+    assert_like_brute_force(result, sample_dir, *training, depth=4, per_split=8)
+
+
+def test_risk_importances_agree_with_a_brute_force_forest(spark, sample_dir):
+    result = queries.risk_feature_importance(spark, sample_dir)
+    training = (sql.QUARTILE_RISK_LABELS, models.RISK_FEATURES, "dropout_risk")
+    assert_like_brute_force(result, sample_dir, *training, depth=5, per_split=3)
+
+
 def test_growth_scores_beat_the_best_straight_line(spark, sample_dir):
     growth = sql_columns(sample_dir, sql.ENROLLMENT_GROWTH)
     observed = growth["enrollment_growth"]
-    best_line = max(np.corrcoef(growth[name], observed)[0, 1] ** 2 for name in models.GROWTH_FEATURES)
+    correlations = [np.corrcoef(growth[name], observed)[0, 1] for name in models.GROWTH_FEATURES]
+    best_line = max(np.square(correlations))
 
     scored = queries.growth_model_scores(spark, sample_dir).collect()
     keys = zip(growth["school_id"], growth["academic_year"], observed)

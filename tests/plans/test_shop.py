@@ -28,7 +28,8 @@ def test_every_outcome_of_a_catch_up(lake, tmp_path):
     land_shop_day(tmp_path, 6, [order(quantity=0)])
     land_shop_day(tmp_path, 7, [order(), order(hour=11, quantity=0)], [ANN_IN_FRANCE] * 2)
     land_shop_day(tmp_path, 8, [{"order_id": "O1"}])
-    write_lines(shop_file(tmp_path, staging.PRODUCTS, land_shop_day(tmp_path, 9)), "product_id", "A1")
+    narrow = land_shop_day(tmp_path, 9, products=None)
+    write_lines(shop_file(tmp_path, staging.PRODUCTS, narrow), "product_id", "A1")
 
     days = staging.days_between(date(2025, 12, 1), date(2025, 12, 10))
     rejected = (None, None, None)

@@ -18,7 +18,8 @@ COLUMNS = {"n": "int", "text": "string"}
 
 
 def test_csv_text_survives_unchanged(spark, tmp_path):
-    path = write_lines(tmp_path / "a.csv", "n,text", "1, é\\ ", '2,"a,""b""\r\nc"', '3,""', "4,", ",#")
+    lines = ("n,text", "1, é\\ ", '2,"a,""b""\r\nc"', '3,""', "4,", ",#")
+    path = write_lines(tmp_path / "a.csv", *lines)
     expected = [(1, " é\\ "), (2, 'a,"b"\r\nc'), (3, ""), (4, None), (None, "#")]
     assert_rows(read_csv(spark, path, COLUMNS), expected)
 
@@ -70,8 +71,9 @@ def test_a_feed_reads_only_the_deliveries_asked_for(spark, tmp_path):
     write_lines(feed.path(landing, "5"), "deliberately not JSON")
 
     assert feed.stamps(spark, landing) == ["1", "2", "3", "4", "5"]
-    assert_rows(feed.read(spark, landing, ["1", "2", "4"]), [(1, "a", "1"), (2, None, "1"), (3, None, "2")])
-    assert [feed.lacks_columns(spark, landing, stamp) for stamp in "1234"] == [False, False, True, False]
+    records = feed.read(spark, landing, ["1", "2", "4"])
+    assert_rows(records, [(1, "a", "1"), (2, None, "1"), (3, None, "2")])
+    assert [stamp for stamp in "1234" if feed.lacks_columns(spark, landing, stamp)] == ["3"]
 
 
 @pytest.mark.parametrize(

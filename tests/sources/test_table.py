@@ -17,7 +17,7 @@ from tierline.sources.table import FOLDER, Batch, UnknownVersionError, in_folder
 
 
 def failing_rows(spark):
-    return spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(8).selectExpr("if(id < 7, id, raise_error('lost')) AS id")
 
 
 def test_versions_stay_readable_and_unknown_ones_are_refused(spark, lake):
@@ -28,9 +28,12 @@ def test_versions_stay_readable_and_unknown_ones_are_refused(spark, lake):
     table.replace(table.read().withColumn("id", F.col("id") + 10))
     table.append(spark.range(1))
 
-    assert [sorted(values(table.read(n), "id")) for n in range(3)] == [[0, 1], [10, 11], [0, 10, 11]]
+    contents = [sorted(values(table.read(number), "id")) for number in range(3)]
+    assert contents == [[0, 1], [10, 11], [0, 10, 11]]
     history = table.history().orderBy("version")
-    assert_rows(history.drop("committed_at"), [(0, "WRITE", 2, 2), (1, "WRITE", 2, 2), (2, "WRITE", 1, 3)])
+    assert_rows(
+        history.drop("committed_at"), [(0, "WRITE", 2, 2), (1, "WRITE", 2, 2), (2, "WRITE", 1, 3)]
+    )
     assert values(history, "committed_at") == sorted(values(history, "committed_at"))
     for unknown in (-1, 3):
         with pytest.raises(UnknownVersionError):

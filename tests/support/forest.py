@@ -20,7 +20,8 @@ def importances(features, labels, depth: int, per_split: int, trees: int = 100)
     def grow(rows: np.ndarray, levels: int, gained: np.ndarray) -> np.ndarray:
         if levels and np.ptp(labels[rows]):
             candidates = chance.permutation(features.shape[1])[:per_split]
-            gain, feature, limit = max((best_split(rows, c) for c in candidates), key=lambda s: s[0])
+            splits = (best_split(rows, candidate) for candidate in candidates)
+            gain, feature, limit = max(splits, key=lambda split: split[0])
             if gain > 0:
                 gained[feature] += gain
                 left = features[rows, feature] <= limit

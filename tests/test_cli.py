@@ -68,7 +68,8 @@ def test_taxi_stream(run, tmp_path):
 
 
 def test_orders_and_table_maintenance(run, tmp_path):
-    path = write_lines(tmp_path / "a.csv", ",".join(ORDERS), "1,U1,2024-01-15 10:00:00,IN,500,CREATED")
+    order = "1,U1,2024-01-15 10:00:00,IN,500,CREATED"
+    path = write_lines(tmp_path / "a.csv", ",".join(ORDERS), order)
     assert "DELETE" in run("orders-lifecycle", "--csv", path)
     assert "FLAT50" in run("show", "--table", "sales.orders")
     assert "FLAT50" not in run("show", "--table", "sales.orders", "--version", 0)

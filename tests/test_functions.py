@@ -53,7 +53,8 @@ def test_numbers_are_read_strictly(spark):
 
 def test_dates_must_be_real_and_exactly_written(spark):
     refused = ["2025-02-29", "2025-1-05", "2025-01-05 ", "2025-01-05T00", "0000-01-01", "2025"]
-    assert_maps(spark, times.parse_date, {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(refused)})
+    cases = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(refused)}
+    assert_maps(spark, times.parse_date, cases)
 
 
 def test_times_are_converted_to_utc(spark):
@@ -85,14 +86,16 @@ def test_weeks_start_on_monday_across_the_new_year(spark):
 
 
 def test_bounds_leave_missing_values_alone(spark):
-    assert_maps(spark, lambda x: clip(x, 0, 100), {-1.0: 0, 7.5: 7.5, 101.0: 100, None: None}, "double")
+    cases = {-1.0: 0, 7.5: 7.5, 101.0: 100, None: None}
+    assert_maps(spark, lambda x: clip(x, 0, 100), cases, "double")
     found = applied(spark, lambda x: outside(x, 0, 1), [-0.1, 0, 1, 1.1, float("nan")], "double")
     assert found == [True, False, False, True, False]
 
 
 def test_bands_and_translations(spark):
     floors = {"mid": 5, "top": 9}
-    assert_maps(spark, lambda x: band(x, floors, "low"), {4: "low", 5: "mid", 9: "top", None: "low"}, "int")
+    cases = {4: "low", 5: "mid", 9: "top", None: "low"}
+    assert_maps(spark, lambda x: band(x, floors, "low"), cases, "int")
     assert_maps(spark, lambda x: translate(x, {"a": 1}), {"a": 1, "A": None, None: None})
 
 

@@ -50,7 +50,8 @@ def test_sales_stream(spark, lake, tmp_path):
     )
     assert_rows(sales, [("T1", 3), ("T2", 2), (None, 1), (None, 1)])
     assert_rows(quarantine, [("T3", 0), ("T2", -1)])
-    assert_rows(lake.read(gold.STORE_REVENUE_TABLE), [("S1", "One", "N", "DE", Decimal("70.00"), 2)])
+    revenue = lake.read(gold.STORE_REVENUE_TABLE)
+    assert_rows(revenue, [("S1", "One", "N", "DE", Decimal("70.00"), 2)])
 
 
 def test_staging_streams_take_each_file_once_even_for_an_old_day(lake, tmp_path):
@@ -75,8 +76,10 @@ def test_an_older_order_version_never_replaces_a_newer_one(lake, tmp_path):
     versions = [order("O1", 11), order("O1", 13, quantity=0), order("O2", None), order(None, 10)]
     second = land_shop_day(tmp_path, 2, versions)
     wait_for(shop.start_current_orders(lake, str(tmp_path)))
-    current = shop.current_orders(lake).selectExpr("order_id", "hour(order_timestamp_utc)", "file_date")
-    assert_rows(current, [("O1", 12, first), ("O2", None, second), (None, 10, second)])
+    assert_rows(
+        shop.current_orders(lake).selectExpr("order_id", "hour(order_timestamp_utc)", "file_date"),
+        [("O1", 12, first), ("O2", None, second), (None, 10, second)],
+    )
 
 
 def test_late_rides_are_flagged_and_correct_their_week(lake, tmp_path):
@@ -95,7 +98,10 @@ def test_late_rides_are_flagged_and_correct_their_week(lake, tmp_path):
     )
     assert_rows(
         lake.read(tables.WEEKLY_TABLE).drop("avg_distance"),
-        [(datetime(2025, 1, 6), Decimal("10.01"), 1, 2), (datetime(2025, 1, 27), Decimal("5.00"), 1, 1)],
+        [
+            (datetime(2025, 1, 6), Decimal("10.01"), 1, 2),
+            (datetime(2025, 1, 27), Decimal("5.00"), 1, 1),
+        ],
     )
 
 

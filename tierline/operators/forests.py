@@ -57,16 +57,20 @@ def fit_regressor(
     rows: DataFrame, features: Sequence[str], label: str, depth: int, seed: int, trees: int = TREES
 ) -> Forest:
     """Fit regression trees, with all features open to each split, on the complete rows."""
-    estimator = RandomForestRegressor(featureSubsetStrategy="all")
-    return _fit(estimator.setParams(numTrees=trees, maxDepth=depth, seed=seed), rows, features, label)
+    estimator = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="all"
+    )
+    return _fit(estimator, rows, features, label)
 
 
 def fit_classifier(
     rows: DataFrame, features: Sequence[str], label: str, depth: int, seed: int, trees: int = TREES
 ) -> Forest:
-    """Fit trees to a 0/1 label on the complete rows; a split sees the root of the features."""
-    estimator = RandomForestClassifier(featureSubsetStrategy="sqrt")
-    return _fit(estimator.setParams(numTrees=trees, maxDepth=depth, seed=seed), rows, features, label)
+    """Fit trees to a 0/1 label on the complete rows; a split sees sqrt(n) of the n features."""
+    estimator = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt"
+    )
+    return _fit(estimator, rows, features, label)
 
 
 def _fit(

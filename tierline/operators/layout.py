@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import holds
 from tierline.operators.joins import join_nulls_equal
-from tierline.sources.scratch import Lookup, materialize
+from tierline.sources.scratch import Lookup
 from tierline.sources.table import FOLDER, Change, Table, Version, in_folders
 
-TARGET_FILE_BYTES = 512 * 1024**2
+SMALLEST_TARGET_BYTES = 2 * 1024**2
+LARGEST_TARGET_BYTES = 512 * 1024**2
 
 _CURVE_BITS = 8
 _SAMPLE_ROWS = 20_000
@@ -57,30 +58,36 @@ def file_stats(table: Table) -> FileStats:
     return FileStats(*describe(table).select(*FileStats._fields).first())
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> LayoutChange:
-    """Merge small files into files of about ``target_bytes``.
+def suitable_file_bytes(table: Table, size_in_bytes: int) -> int:
+    """Choose a file size: large, yet not so large that a scan leaves cores without a file."""
+    per_core = size_in_bytes // table.spark.sparkContext.defaultParallelism
+    return min(max(per_core, SMALLEST_TARGET_BYTES), LARGEST_TARGET_BYTES)
+
+
+def compact(table: Table, target_bytes: int | None = None) -> LayoutChange:
+    """Merge small files into files of about ``target_bytes``, by default a suitable size.
 
     Only partitions with at least twice the files that they need are rewritten, so compacting
     a compact table does nothing.
     """
     state = table.version()
-    needed = F.ceil(F.sum("size_in_bytes") / target_bytes)
     partitions = (
         table.data_files()
         .groupBy(_partition(state))
         .agg(
             F.count("*").alias("files"),
             F.sum("size_in_bytes").alias("size"),
-            needed.alias("needed"),
             F.collect_set(FOLDER).alias("folders"),
         )
         .collect()
     )
     before = FileStats(sum(p.files for p in partitions), sum(p.size for p in partitions))
-    crowded = [partition for partition in partitions if partition.files >= 2 * partition.needed]
+    target_bytes = target_bytes or suitable_file_bytes(table, before.size_in_bytes)
+    crowded = [p for p in partitions if p.files >= 2 * math.ceil(p.size / target_bytes)]
     if not crowded:
         return LayoutChange(before, before)
-    file_count = sum(partition.needed for partition in crowded)
+
+    file_count = sum(math.ceil(partition.size / target_bytes) for partition in crowded)
     folders = [folder for partition in crowded for folder in partition.folders]
     rows = in_folders(table.located(), folders)
     if state.partition_by:
@@ -103,7 +110,7 @@ def _spread_partitions(
 
 
 def cluster(
-    table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES, min_files: int = 1
+    table: Table, columns: Sequence[str], target_bytes: int | None = None, min_files: int = 1
 ) -> LayoutChange:
     """Rewrite a table so that each file covers a narrow range of ``columns``.
 
@@ -112,6 +119,7 @@ def cluster(
     common for one file spans several.
     """
     before = file_stats(table)
+    target_bytes = target_bytes or suitable_file_bytes(table, before.size_in_bytes)
     file_count = max(min_files, math.ceil(before.size_in_bytes / target_bytes))
     state = table.version()
     rows, order = table.read(), [*state.partition_by, *columns]
@@ -119,7 +127,7 @@ def cluster(
         rows = with_z_order(rows, columns, "_curve", state.row_count)
         order = [*state.partition_by, "_curve", *columns]
     ranged = rows.repartitionByRange(file_count, *order, _row_hash(rows))
-    table.rewrite(state.folders, ranged.sortWithinPartitions(*order), Change("CLUSTER", added=0))
+    table.replace(ranged.sortWithinPartitions(*order).select(*state.columns), operation="CLUSTER")
     return _report(table, before)
 
 
@@ -130,13 +138,12 @@ def with_z_order(rows: DataFrame, columns: Sequence[str], name: str, row_count:
     evenly; the bits of the bucket numbers are then interleaved.
     """
     bits = min(_CURVE_BITS, 62 // len(columns))
-    share = min(1.0, _SAMPLE_ROWS / max(row_count, 1))
-    sample = materialize(rows.select(*columns).sample(share, seed=0).limit(2 * _SAMPLE_ROWS))
-    limits = {column: _bucket_limits(sample, column, 2**bits) for column in columns}
+    limits = _bucket_limits(rows.select(*columns), 2**bits, row_count)
 
     # A binary search for the bucket yields its bits in just the order that the curve needs.
     buckets = {column: f"_bucket_{column}" for column in columns}
-    placed = rows.withColumns({name: F.lit(0).cast("bigint"), **dict.fromkeys(buckets.values(), F.lit(0))})
+    placed = rows.withColumns(dict.fromkeys(buckets.values(), F.lit(0)))
+    placed = placed.withColumn(name, F.lit(0).cast("bigint"))
     for bit in reversed(range(bits)):
         step = {name: F.col(name)}
         for column, bucket in buckets.items():
@@ -148,14 +155,21 @@ def with_z_order(rows: DataFrame, columns: Sequence[str], name: str, row_count:
     return placed.select(*rows.columns, name)
 
 
-def _bucket_limits(sample: DataFrame, column: str, buckets: int) -> Column:
-    """Return an array with the least value of each bucket, from a sample of bounded size."""
-    values = F.col("values")
-    limits = F.transform(
-        F.sequence(F.lit(0), F.lit(buckets - 1)),
-        lambda bucket: F.get(values, (bucket * F.size(values) / buckets).cast("int")),
+def _bucket_limits(rows: DataFrame, buckets: int, row_count: int) -> dict[str, Column]:
+    """Estimate, per column, an array of each bucket's least value from a fixed-size sample."""
+
+    def limits(name: str) -> Column:
+        spacing = F.size(name) / buckets
+        numbers = F.sequence(F.lit(0), F.lit(buckets - 1))
+        return F.transform(numbers, lambda number: F.get(name, (number * spacing).cast("int")))
+
+    as_json = (
+        rows.sample(min(1.0, _SAMPLE_ROWS / max(row_count, 1)), seed=0)
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in rows.columns))
+        .select(*(F.to_json(limits(name)).alias(name) for name in rows.columns))
+        .first()
     )
-    return sample.agg(F.sort_array(F.collect_list(column)).alias("values")).select(limits).scalar()
+    return {name: F.from_json(F.lit(as_json[name]), f"array<{kind}>") for name, kind in rows.dtypes}
 
 
 def _row_hash(rows: DataFrame) -> Column:

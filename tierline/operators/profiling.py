@@ -30,8 +30,8 @@ def null_mask(rows: DataFrame, *keys: str) -> DataFrame:
 
 def column_types(rows: DataFrame) -> DataFrame:
     """List each ``column_name`` with its ``data_type``."""
-    records = [{"column_name": name, "data_type": data_type} for name, data_type in rows.dtypes]
-    return from_records(rows.sparkSession, records, {"column_name": "string", "data_type": "string"})
+    listing = {"column_name": rows.columns, "data_type": [kind for _, kind in rows.dtypes]}
+    return from_records(rows.sparkSession, listing, dict.fromkeys(listing, "string"))
 
 
 def profile(

@@ -101,8 +101,8 @@ def clean_and_store(lake: Lake, raw: DataFrame) -> DataFrame:
 
     Remaining violations are reported, and never fail the job.
     """
-    store_profile(lake, raw)
-    lake.publish(CLEANED_TABLE, clean(raw))
+    _, planned = together(lake.spark, lambda: store_profile(lake, raw), lambda: clean(raw))
+    lake.publish(CLEANED_TABLE, planned)
     compact(lake.table(CLEANED_TABLE))
     cleaned = lake.read(CLEANED_TABLE)
     lake.publish(VALIDATION_TABLE, count_violations(cleaned))

@@ -41,7 +41,8 @@ def _summary(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
 
 def _publish_figures(spark: SparkSession, data_dir: str, *reports: str) -> DataFrame:
     """Store some reports with the same keys, and return all their figures side by side."""
-    return gold.build_together(Lake.scratch(spark), _cleaned_for(spark, data_dir, *reports), reports)
+    cleaned = _cleaned_for(spark, data_dir, *reports)
+    return gold.build_together(Lake.scratch(spark), cleaned, reports)
 
 
 def _publish(spark: SparkSession, data_dir: str, *reports: str) -> DataFrame:

@@ -89,7 +89,8 @@ def reconcile_revenue(sales: DataFrame, products: DataFrame, stores: DataFrame)
         {"valid": silver.is_valid(), "kept": F.lit(1), "revenue": F.col("total_amount_usd")}
     )
     totals = summed(kept, "valid", "store_id", "product_id")
-    totals = summed(look_up(totals, stores, "store_id", "no_store"), "valid", "no_store", "product_id")
+    totals = look_up(totals, stores, "store_id", "no_store")
+    totals = summed(totals, "valid", "no_store", "product_id")
     totals = look_up(totals, products, "product_id", "no_product")
 
     valid, no_store, no_product = F.col("valid"), F.col("no_store"), F.col("no_product")

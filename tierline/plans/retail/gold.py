@@ -97,7 +97,8 @@ def refresh_store_revenue(lake: Lake, stores: DataFrame) -> DataFrame:
     """Bring gold store revenue up to date, taking back the amounts that corrections replaced."""
     totals = _refreshed(lake, STORE_REVENUE_TABLE, {"store_id": F.col("store_id")})
     takings = totals.select("store_id", REVENUE, F.col("transactions").alias("total_transactions"))
-    return lake.publish(STORE_REVENUE_TABLE, stores.select(*bronze.STORES).join(takings, "store_id"))
+    report = stores.select(*bronze.STORES).join(takings, "store_id")
+    return lake.publish(STORE_REVENUE_TABLE, report)
 
 
 def _refreshed(lake: Lake, report: str, keys: Mapping[str, Column]) -> DataFrame:

@@ -107,8 +107,10 @@ def revenue_by_country_and_category(star: Star) -> DataFrame:
         return rows.groupBy(DAY, *keys).agg(*(F.sum(name).alias(name) for name in measures))
 
     def described(rows: DataFrame, dim: DataFrame, key: str, attribute: str) -> DataFrame:
-        per_key = dim.groupBy(DAY, key).agg(F.count("*").alias("n"), F.max(attribute).alias(attribute))
-        return rows.join(per_key.where(F.col("n") == 1), [DAY, key])
+        per_key = dim.groupBy(DAY, key).agg(
+            F.count("*").alias("candidates"), F.max(attribute).alias(attribute)
+        )
+        return rows.join(per_key.where(F.col("candidates") == 1), [DAY, key])
 
     totals = summed(star.fact_orders.withColumns(measures), "customer_id", "product_id")
     totals = described(totals, star.dim_customers, "customer_id", "country")

@@ -48,7 +48,9 @@ def weekly_stats(rides: DataFrame) -> DataFrame:
     )
 
 
-def top_rides(flagged: DataFrame, weekly: DataFrame, count: int = RIDES_TO_INVESTIGATE) -> DataFrame:
+def top_rides(
+    flagged: DataFrame, weekly: DataFrame, count: int = RIDES_TO_INVESTIGATE
+) -> DataFrame:
     """The most expensive flagged rides beside their week's figures. Only they are joined."""
     dearest = top_rows(flagged, _dearest_first(), count)
     return dearest.join(weekly, "week", "left").select(

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small write into many partition folders is bound by file creation, so keep cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Repeated runs and micro-batches reuse their compiled code only if it stays cached and
+    # their sessions share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

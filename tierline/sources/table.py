@@ -9,20 +9,21 @@ and versions share the partitions that a change did not touch. A table has one w
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.text import percent_decode
 from tierline.functions.times import time_text, utc_now
 from tierline.sources import files
 from tierline.sources.columns import Columns, conform, ddl, no_rows
 from tierline.sources.journal import Journal
 from tierline.sources.parquet import unescape_partitions, write_new_folder
 
+# Columns that tell where a row is stored: URL-encoded paths within the table.
 FOLDER = "_folder"
 FILE = "_file"
 
@@ -49,8 +50,11 @@ class Batch(NamedTuple):
 
 
 class Change(NamedTuple):
-    """What a write does, in rows. An updated row is removed and added; one carried along is
-    neither. ``added`` defaults to all the rows written."""
+    """What a write does, in rows.
+
+    An updated row is both removed and added, and one that is only carried along is neither.
+    ``added`` defaults to all the rows written.
+    """
 
     operation: str
     removed: int = 0
@@ -126,18 +130,16 @@ class Table:
     def located(self) -> DataFrame:
         """Read the latest version, with each row's place in the columns ``FOLDER`` and ``FILE``."""
         state = self.version()
-        path = F.col("_metadata.file_path") if state.folders else F.lit("")
-        return self._scan(state, state.folders, _place(percent_decode(path), state.partition_by))
+        return self._scan(state, state.folders, _place(state))
 
     def data_files(self) -> DataFrame:
         """List the current data files from storage: ``FOLDER``, ``FILE``, ``size_in_bytes``."""
         state = self.version()
-        listing = no_rows(self.spark, {"path": "string", "length": "bigint"})
+        listing = no_rows(self.spark, {"length": "bigint"})
         if state.folders:
             reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
             listing = reader.load(self._paths(state.folders))
-        size = F.col("length").alias("size_in_bytes")
-        return listing.select(*_place(F.col("path"), state.partition_by), size)
+        return listing.select(*_place(state), F.col("length").alias("size_in_bytes"))
 
     def difference(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
         """Return the rows of the folders that only ``old`` has, and of those only ``new`` has.
@@ -167,12 +169,14 @@ class Table:
             empty = Version(0, "CREATE", now, dict(columns), self._partition_by, [], {})
             self._versions.add(empty._asdict(), empty.version)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> Version:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, operation: str = "WRITE"
+    ) -> Version:
         """Make ``rows`` the table's whole content."""
         if done := self.written(batch):
             return done
         latest = self._latest()
-        return self._commit(latest, rows, [], Change("WRITE", removed=latest.row_count), batch)
+        return self._commit(latest, rows, [], Change(operation, removed=latest.row_count), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         """Add rows by column name, creating the table if absent.
@@ -192,9 +196,9 @@ class Table:
     def rewrite(
         self, folders: Collection[str], rows: DataFrame, change: Change, batch: Batch | None = None
     ) -> Version:
-        """Put ``rows`` in the place of some folders, leaving all other folders as they are."""
+        """Put ``rows`` in the place of some ``FOLDER`` values, leaving all other folders."""
         latest = self.version()
-        retired = set(folders)
+        retired = set(map(unquote, folders))
         split_up = (set(latest.folders) - retired) & {path.split("/")[0] for path in retired}
         kept = (set(latest.folders) - split_up) | self._partitions(latest, split_up)
         typed = conform(rows, latest.columns)
@@ -256,8 +260,9 @@ def in_folders(located: DataFrame, folders: Iterable[str]) -> DataFrame:
     return located.where(F.col(FOLDER).isin(*folders)).drop(FOLDER, FILE)
 
 
-def _place(path: Column, partition_by: Sequence[str]) -> list[Column]:
+def _place(state: Version) -> list[Column]:
     """Cut a data file's full path down to its folder and its name within the table."""
-    depth = 1 + len(partition_by)
+    path = F.col("_metadata.file_path") if state.folders else F.lit("")
+    depth = 1 + len(state.partition_by)
     relative = F.substring_index(path, "/", -(depth + 1))
     return [F.substring_index(relative, "/", depth).alias(FOLDER), relative.alias(FILE)]
