@@ -26,7 +26,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("tierline tests", "local[*]", settings)
+    # As on a cluster, a failed task gets a second attempt.
+    session = build_session("tierline tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,6 +8,7 @@ from tests.support.building import frame
 from tests.support.comparing import assert_rows
 from tierline.operators import changes
 from tierline.operators.totals import refresh_totals
+from tierline.sources import scratch
 from tierline.sources.table import Batch
 
 SCHEMA = "id int, amount int, part string"
@@ -60,7 +61,9 @@ def test_partitions_are_replaced_even_by_nothing(spark, table):
         changes.replace_partitions(table, F.col("amount") == 9, frame(spark, SCHEMA, []))
 
 
-def test_upsert_replaces_matches_and_always_inserts_null_keys(spark, table):
+@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["few matches", "many matches"])
+def test_upsert_replaces_matches_and_inserts_null_keys(spark, table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", broadcast_rows)
     untouched = files_of(table, "b")
     arrived = [(1, 11, "c"), (7, 70, "c"), (None, 1, "c"), (None, 1, "c")]
     for _ in range(2):

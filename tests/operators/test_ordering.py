@@ -80,11 +80,13 @@ def test_slices_behave_like_python_slices(spark, size):
         "head": slice(5),
         "most": slice(-5),
         "last": slice(-1, None),
-        "backwards": slice(30, 2, -4),
+        "middle": slice(2, -30),
     }
     rows = spark.range(size).select((F.col("id") * 10).alias("n"))
     expected = [(name, at, at * 10) for name in slices for at in range(size)[slices[name]]]
     assert_rows(ordering.slice_rows(rows, ["n"], slices), expected)
+    with pytest.raises(ValueError, match="no step"):
+        ordering.slice_rows(rows, ["n"], {"backwards": slice(30, 2, -4)})
 
 
 @pytest.mark.parametrize("fraction", [0, 0.25, 0.5, 0.9, 1])

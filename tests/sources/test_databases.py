@@ -1,7 +1,9 @@
 """The catalog, JDBC and shared scratch storage."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests.support.comparing import assert_rows
 from tierline.sources import scratch
 from tierline.sources.catalog import Database
 from tierline.sources.jdbc import embedded_database
+from tierline.steps import together
 
 
 def test_catalog_tables_are_created_once_and_loaded_by_name(spark):
@@ -52,9 +55,22 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def stored_file():
+        return Path(urlparse(scratch.materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outside = stored_file()
+    with scratch.scratch_scope(spark):
+        inside = [stored_file(), *together(spark, stored_file)]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "k8s://cluster"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+def test_a_cluster_never_falls_back_to_local_storage(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+    with pytest.raises(RuntimeError, match="embedded database"), embedded_database(session):
+        pass

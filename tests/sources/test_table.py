@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -51,6 +52,18 @@ def test_an_interrupted_write_leaves_no_version_and_is_logged(spark, lake):
     assert_rows(log, [("SUCCESS", 2, None), ("FAILED", 0, True)])
 
 
+def test_retried_tasks_neither_double_rows_nor_miscount_them(spark, lake):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+
+    flaky = spark.range(0, 50_000, numPartitions=2).mapInArrow(fail_once_at_the_end, "id bigint")
+    stored = lake.publish("test.numbers", flaky)
+    assert lake.table("test.numbers").row_count() == 50_000
+    assert_rows(stored.agg(F.count("id"), F.count_distinct("id")), [(50_000, 50_000)])
+
+
 def test_append_matches_by_name_and_widens_the_schema(spark, lake):
     table = lake.table("test.wide")
     table.append(frame(spark, "a int, b string", [(1, "x")]))

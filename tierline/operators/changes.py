@@ -6,7 +6,7 @@ columns that decide it, and then rewrites just those folders as a new version.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -73,22 +73,9 @@ def upsert_into_table(
     in ``source`` is a ``ValueError``; ``check_keys=False`` saves that check for a source that
     was just deduplicated. ``source`` is read more than once, so materialize it if it is costly.
     """
-    if done := table.written(batch):
-        return done
-    source_keys = source.select(*keys)
     if check_keys:
-        _require_unique(source_keys.dropna())
-    if not table.row_count():
-        return table.replace(source, batch)
-    source_rows, in_key_range = _extent(source_keys)
-    stored = table.located()
-    matching = stored.where(in_key_range).join(source_keys, list(keys), "left_semi")
-    # Corrections are usually few. Then the rows around them are copied without a shuffle.
-    replaced = Lookup.of(matching.select(*keys, FOLDER))
-    hit = _touched(stored, replaced.rows)
-    survivors = hit.rows.join(replaced.for_join().drop(FOLDER), list(keys), "left_anti")
-    change = Change("MERGE", removed=hit.matches, added=source_rows)
-    return table.rewrite(hit.folders, survivors.unionByName(source), change, batch)
+        _require_unique(source.select(*keys).dropna())
+    return _merge(table, source, keys, lambda _matched: source, batch, nulls_match=False)
 
 
 def keep_latest_in_table(
@@ -103,15 +90,11 @@ def keep_latest_in_table(
     ``source`` holds one row per key and is read more than once. Rows are compared as in
     :func:`latest_per_key`, where null keys form one key.
     """
-    if done := table.written(batch):
-        return done
-    if not table.row_count():
-        return table.replace(source, batch)
-    stored = table.located()
-    hit = _touched(stored, join_nulls_equal(stored, source.select(*keys), keys, "left_semi"))
-    winners = latest_per_key(hit.rows.unionByName(source), keys, newest)
-    change = Change("MERGE", removed=hit.matches, added=source.count())
-    return table.rewrite(hit.folders, winners, change, batch)
+
+    def winners(matched: DataFrame) -> DataFrame:
+        return latest_per_key(matched.unionByName(source), keys, newest)
+
+    return _merge(table, source, keys, winners, batch, nulls_match=True)
 
 
 def changed_rows(table: Table, old: int, new: int) -> DataFrame:
@@ -138,13 +121,40 @@ def _touched(located: DataFrame, matching: DataFrame) -> _Touched:
     return _Touched(list(counts), sum(counts.values()), in_folders(located, counts))
 
 
+def _merge(
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+    batch: Batch | None,
+    nulls_match: bool,
+) -> Version:
+    """Swap the stored rows that match ``source`` for ``resolve(matched)``, one per source row."""
+    if done := table.written(batch):
+        return done
+    if not table.row_count():
+        return table.replace(source, batch)
+    stored, source_keys = table.located(), source.select(*keys)
+    source_rows, in_key_range = _extent(source_keys, nulls_match)
+    matching = join_nulls_equal(stored.where(in_key_range), source_keys, keys, "left_semi")
+    # Matches are usually few. The rows around them are then copied without a shuffle.
+    found = Lookup.of(matching.select(*keys, FOLDER))
+    hit = _touched(stored, found.rows)
+    matched, others = (
+        join_nulls_equal(hit.rows, found.for_join().drop(FOLDER), keys, how)
+        for how in ("left_semi", "left_anti")
+    )
+    change = Change("MERGE", removed=hit.matches, added=source_rows)
+    return table.rewrite(hit.folders, others.unionByName(resolve(matched)), change, batch)
+
+
 def _require_unique(keys: DataFrame) -> None:
     repeated = count_copies(keys).where(F.col(COPIES) > 1).drop(COPIES).first()
     if repeated is not None:
         raise ValueError(f"the source has several rows for {repeated.asDict()}")
 
 
-def _extent(keys: DataFrame) -> tuple[int, Column]:
+def _extent(keys: DataFrame, with_nulls: bool) -> tuple[int, Column]:
     """Count some keys, and return a filter for the range that they span.
 
     Keys tend to grow over time, so the filter lets Parquet statistics skip most old data.
@@ -152,4 +162,7 @@ def _extent(keys: DataFrame) -> tuple[int, Column]:
     """
     names = [name for name, data_type in keys.dtypes if not data_type.startswith("timestamp")]
     count, *ranges = keys.agg(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in names)).first()
-    return count, all_of(F.col(name).between(*limits) for name, limits in zip(names, ranges))
+    return count, all_of(
+        F.col(name).between(*limits) | (F.isnull(name) & with_nulls)
+        for name, limits in zip(names, ranges)
+    )

@@ -141,14 +141,12 @@ def slice_rows(rows: DataFrame, order: Order, slices: Mapping[str, slice]) -> Da
 
     Returns one row per ``slice_name`` and ``position`` in the whole order, counted from 0.
     """
+    if any(part.step is not None for part in slices.values()):
+        raise ValueError("a slice takes consecutive rows and has no step")
     numbered = number_rows(rows, order, "position", start=0).select("position", *rows.columns)
     positions = range(numbered.count())
-
-    def within(chosen: range) -> Column:
-        if not chosen:
-            return F.lit(False)
-        low, high = sorted((chosen[0], chosen[-1]))
-        return F.col("position").between(low, high) & ((F.col("position") - low) % chosen.step == 0)
-
-    conditions = {name: within(positions[part]) for name, part in slices.items()}
+    conditions = {
+        name: F.col("position").between(positions[part].start, positions[part].stop - 1)
+        for name, part in slices.items()
+    }
     return tag_matches(numbered, conditions, "slice_name")

@@ -48,7 +48,9 @@ STORED_SALES = {**SALES, PROCESSED_AT: "timestamp_ntz"}
 EXCHANGE_RATES = {"USD": Decimal("1"), "INR": Decimal("0.012"), "EUR": Decimal("1.1")}
 
 
-def calibrate(sales: DataFrame, rates: Mapping[str, Decimal] = EXCHANGE_RATES) -> DataFrame:
+def calibrate(
+    sales: DataFrame, rates: Mapping[str, Decimal] = EXCHANGE_RATES, default_zone: str = "UTC"
+) -> DataFrame:
     """Turn bronze sales into silver's columns: UTC times and amounts recomputed in USD.
 
     The discount is an amount, not a rate. All arithmetic is decimal, so nothing is rounded.
@@ -57,7 +59,7 @@ def calibrate(sales: DataFrame, rates: Mapping[str, Decimal] = EXCHANGE_RATES) -
     rate = translate(F.col("currency"), rates)
     amount = F.col("quantity") * F.col("unit_price") - F.col("discount")
     derived = {
-        "transaction_ts_utc": parse_utc_time(F.col("transaction_timestamp")),
+        "transaction_ts_utc": parse_utc_time(F.col("transaction_timestamp"), default_zone),
         "exchange_rate": rate,
         "total_amount_corrected": amount,
         "total_amount_usd": amount * rate,
