@@ -18,8 +18,13 @@ from tierline.sources.records import from_records
 from tierline.sources.scratch import materialize
 
 TREES = 100
-# MLlib tries splits only at bin edges. Its default of 32 is too coarse to isolate rare cases.
-SPLIT_BINS = 128
+
+# MLlib tries splits only at bin edges. Among few rows, single outliers decide the importances
+# and only fine bins isolate them; among many, coarse bins do and cost far less.
+_FINE_BINS = 1024
+_COARSE_BINS = 128
+_FEW_ROWS = 16_000
+_STATISTICS_MB_PER_TASK = 64
 
 _ROWS_IN_ONE_PARTITION = 1000
 _LABEL_BITS = 10
@@ -105,9 +110,10 @@ def _fit(
         .sortWithinPartitions(*content)
         .select(_vector(features).alias("features"), (F.rint(target / step) * step).alias("label"))
     )
+    bins = min(count, _FINE_BINS if count <= _FEW_ROWS else _COARSE_BINS)
+    estimator.setParams(maxBins=bins, maxMemoryInMB=_STATISTICS_MB_PER_TASK)
     # The copy leaves out the training summary, which holds the session and cannot be shipped.
-    model = estimator.setMaxBins(SPLIT_BINS).fit(training).copy()
-    return Forest(complete, features, (low, high), model)
+    return Forest(complete, features, (low, high), estimator.fit(training).copy())
 
 
 def _vector(features: Sequence[str]) -> Column:
