@@ -4,10 +4,11 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support.comparing import assert_rows
+from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.landings import land_sales, sale
 from tests.support.plans import files_read
-from tierline.plans.retail import bronze, gold, incremental, medallion, silver
+from tierline import Lake
+from tierline.plans.retail import bronze, gold, incremental, medallion, queries, silver, sql
 from tierline.sources.marks import HighWaterMark
 from tierline.sources.table import Table, UnknownVersionError
 
@@ -49,13 +50,13 @@ def test_a_missing_file_and_a_failed_gold_table_are_logged(lake, tmp_path):
         bronze.ingest(lake, str(tmp_path))
     silver.rebuild_sales(lake, lake.read(bronze.SALES_TABLE))
     with pytest.raises(UnknownVersionError):
-        gold.rebuild(lake)
+        gold.publish_all(lake)
 
     failed = lake.log.read().where("status = 'FAILED' AND error_message <> ''")
     names = [bronze.PRODUCTS_TABLE, bronze.STORES_TABLE]
-    names += [gold.PRODUCT_PERFORMANCE_TABLE, gold.STORE_REVENUE_TABLE]
+    names += [gold.PRODUCT_PERFORMANCE.table_name, gold.STORE_REVENUE.table_name]
     assert_rows(failed.select("table_name", "row_count"), [(name, 0) for name in names])
-    assert lake.table(gold.DAILY_SALES_TABLE).exists()
+    assert lake.table(gold.DAILY_SALES.table_name).exists()
 
 
 @pytest.mark.parametrize(
@@ -88,13 +89,29 @@ def test_a_run_without_new_rows_reads_and_changes_nothing(lake, tmp_path):
     assert {name: lake.table(name).version() for name in lake.table_names()} == versions
 
 
-def test_a_correction_takes_a_sale_out_of_its_old_day(lake, tmp_path):
+def test_corrections_are_carried_into_every_gold_table(lake, tmp_path):
     land_sales(tmp_path, 2, sale("T1", day=5), sale("T2", day=6), sale("T3", day=6, price=""))
-    load_incrementally(lake, tmp_path)
-    gold.refresh_daily_sales(lake)
-    land_sales(tmp_path, 3, sale("T1", day=7), sale("T2", day=7, price="0.42", currency="INR"))
-    load_incrementally(lake, tmp_path)
+    medallion.run_incremental_load(lake, str(tmp_path))
+    moved, repriced = sale("T1", day=7, store="S2"), sale("T2", day=7, price="0.42", currency="INR")
+    land_sales(tmp_path, 3, moved, repriced)
+    medallion.run_incremental_load(lake, str(tmp_path))
 
     expected = [(date(2025, 1, 6), 1, None), (date(2025, 1, 7), 2, Decimal("10.01"))]
-    assert_rows(gold.refresh_daily_sales(lake), expected)
-    assert_rows(gold.daily_sales(lake.read(silver.SALES_TABLE)), expected)
+    assert_rows(lake.read(gold.DAILY_SALES.table_name), expected)
+    corrected = {report: lake.read(report.table_name) for report in gold.REPORTS}
+    gold.publish_all(lake)
+    for report, rows in corrected.items():
+        assert_rows(rows, lake.read(report.table_name).collect())
+
+
+def test_a_backlog_loaded_at_once_equals_loading_each_delivery(spark, on_every_dataset):
+    def check(data_dir):
+        lake = Lake.scratch(spark)
+        incremental.load_new_sales(lake, queries.read_sales(spark, data_dir))
+        sales = lake.read(silver.SALES_TABLE).select(*silver.SALES)
+        assert_matches_sql(sales, data_dir, sql.INCREMENTAL_UPSERT)
+        stores = silver.unique_stores(queries.read_stores(spark, data_dir))
+        revenue = gold.STORE_REVENUE.follow(lake, stores)
+        assert_matches_sql(revenue, data_dir, sql.UPSERTED_STORE_REVENUE)
+
+    on_every_dataset(check)

@@ -4,10 +4,10 @@ from decimal import Decimal
 import pytest
 
 from tests.support.building import write_lines
-from tests.support.comparing import assert_rows, values
+from tests.support.comparing import assert_matches_sql, assert_rows, values
 from tests.support.landings import land_shop_day, order, shop_file
 from tierline.operators.checks import QualityError
-from tierline.plans.shop import daily_load, quality, staging, star, warehouse
+from tierline.plans.shop import daily_load, quality, queries, sql, staging, star, warehouse
 
 # Made-up customers.
 ANN_IN_FRANCE = "C1,Ann,Ash,ann@mail.example,2024-01-01,FR"
@@ -86,3 +86,13 @@ def test_backfill_replaces_its_days_and_reports_the_missing_ones(lake, tmp_path)
     for _ in range(2):
         assert_rows(staging.backfill(lake, str(tmp_path), first, missing), [record] * 2)
     assert set(values(lake.log.read(), "error_message")) == {None, "2025-12-02: missing_file"}
+
+
+def test_the_newest_version_across_days_matches_its_statement(spark, on_every_dataset):
+    def check(data_dir):
+        orders = queries.read_staged(spark, data_dir, staging.ORDERS)
+        newest = star.as_facts(star.newest_orders(orders, ["order_id"]))
+        current = newest.select(*star.FACT_COLUMNS, staging.DAY)
+        assert_matches_sql(current, data_dir, sql.CURRENT_ORDERS)
+
+    on_every_dataset(check)

@@ -14,7 +14,7 @@ from tests.support.plans import files_read
 from tierline import Lake
 from tierline.operators.changes import delete_from_table
 from tierline.sources.marks import BEFORE_ANY_LOAD, HighWaterMark
-from tierline.sources.table import FOLDER, Batch, UnknownVersionError, in_folders
+from tierline.sources.table import FOLDER, Batch, Change, UnknownVersionError, in_folders
 
 
 def failing_rows(spark):
@@ -95,6 +95,16 @@ def test_awkward_partition_values_survive_and_still_prune(spark, lake):
     assert files_read(in_folders(table.located(), folders[:2])) == 2
 
 
+def test_a_rewrite_of_folders_that_another_job_retired_is_refused(spark, lake):
+    table = lake.table("test.numbers")
+    table.replace(spark.range(3))
+    stale = table.located()
+    delete_from_table(table, F.col("id") == 0)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.rewrite(values(stale, FOLDER), stale, Change("COMPACT", added=0))
+    assert_rows(table.read(), [(1,), (2,)])
+
+
 def test_unused_folders_are_those_that_kept_versions_do_not_read(spark, lake):
     table = lake.table("test.parts", partition_by=["part"])
     table.replace(frame(spark, "n int, part string", [(1, "a"), (2, "b")]))

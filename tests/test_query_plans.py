@@ -18,7 +18,7 @@ def operators(rows):
 
 def test_sales_are_reduced_before_each_shuffle_and_before_the_join(spark, sample_dir):
     sales = silver.valid_sales(retail.read_sales(spark, sample_dir))
-    steps = operators(gold.store_revenue(sales, retail.read_stores(spark, sample_dir)))
+    steps = operators(gold.STORE_REVENUE.compute(sales, retail.read_stores(spark, sample_dir)))
     shuffles = [index for index, step in enumerate(steps) if step == "Exchange"]
     assert len(shuffles) == 2
     assert all(steps[index - 1].endswith("Aggregate") for index in shuffles)

@@ -50,7 +50,7 @@ def test_sales_stream(spark, lake, tmp_path):
     )
     assert_rows(sales, [("T1", 3), ("T2", 2), (None, 1), (None, 1)])
     assert_rows(quarantine, [("T3", 0), ("T2", -1)])
-    revenue = lake.read(gold.STORE_REVENUE_TABLE)
+    revenue = lake.read(gold.STORE_REVENUE.table_name)
     assert_rows(revenue, [("S1", "One", "N", "DE", Decimal("70.00"), 2)])
 
 

@@ -17,7 +17,7 @@ from tierline.plans.education import weekly
 from tierline.plans.monitoring import reports
 from tierline.plans.orders import lifecycle
 from tierline.plans.pos import summary
-from tierline.plans.retail import bronze, gold, incremental, medallion
+from tierline.plans.retail import bronze, gold, medallion
 from tierline.plans.shop import daily_load, quality, staging
 from tierline.plans.taxi import tables, validation
 from tierline.session import build_session
@@ -40,26 +40,27 @@ def retail_load(lake: Lake, landing: str) -> DataFrame:
 
 
 def retail_incremental(lake: Lake, landing: str) -> DataFrame:
-    """Ingest new sales deliveries, upsert only them, and restate daily sales."""
-    bronze.ingest(lake, landing)
-    incremental.load_new_sales(lake, lake.read(bronze.SALES_TABLE))
-    gold.refresh_daily_sales(lake)
-    return incremental.run_accounts(lake).orderBy(F.desc("mark"))
+    """Ingest new sales deliveries, upsert only them, and correct the gold tables."""
+    return medallion.run_incremental_load(lake, landing).orderBy(F.desc("mark"))
 
 
 def retail_stream(lake: Lake, landing: str, every: str | None = None) -> DataFrame:
     """Upsert sales deliveries as a stream, keeping store revenue current."""
     stores = read_csv(lake.spark, f"{landing}/{bronze.STORES_FILE}", bronze.STORES)
     wait_for(start_sales_upsert(lake, landing, stores, every))
-    return lake.read(gold.STORE_REVENUE_TABLE).orderBy(F.desc(gold.REVENUE))
+    return lake.read(gold.STORE_REVENUE.table_name).orderBy(F.desc(gold.REVENUE))
 
 
 def shop_load(
-    lake: Lake, landing: str, start: date | None = None, end: date | None = None
+    lake: Lake,
+    landing: str,
+    start: date | None = None,
+    end: date | None = None,
+    low_volume: int = daily_load.LOW_VOLUME_ORDERS,
 ) -> DataFrame:
     """Load one day, a range or every landed day into the star schema."""
     days = staging.days_between(start or end, end or start) if start or end else None
-    runs = daily_load.load_days(lake, landing, days)
+    runs = daily_load.load_days(lake, landing, days, low_volume)
     return enforce(runs.withColumn("passed", F.col("outcome").isin(*daily_load.SUCCEEDED)))
 
 
@@ -69,9 +70,9 @@ def shop_backfill(lake: Lake, landing: str, start: date, end: date) -> DataFrame
     return staged.groupBy(staging.DAY).count().orderBy(staging.DAY)
 
 
-def shop_gates(lake: Lake) -> DataFrame:
+def shop_gates(lake: Lake, min_rows: int = 1) -> DataFrame:
     """Check row counts and null keys of the stored warehouse tables."""
-    return quality.check_stored_tables(lake)
+    return quality.check_stored_tables(lake, min_rows)
 
 
 def shop_stream(lake: Lake, landing: str, every: str | None = None) -> DataFrame:
@@ -171,8 +172,10 @@ OPTIONS = {
     "csv": {"help": "a CSV file, or a folder of them with one header"},
     "start": {"help": "first day, as YYYY-MM-DD", "type": date.fromisoformat},
     "end": {"help": "last day, as YYYY-MM-DD", "type": date.fromisoformat},
+    "low_volume": {"help": "warn about a day with fewer orders", "type": int},
+    "min_rows": {"help": "rows that each table needs per day", "type": int},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
-    "week": {"help": "label of the upload, sorting by time, such as 2025-W07"},
+    "week": {"help": "label under which the upload is ingested once, such as 2025-W07"},
     "export": {"help": "name of the new folder under <lake>/exports"},
     "table": {"help": "table name, as <layer>.<table>"},
     "version": {"help": "version number", "type": int},
@@ -187,7 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        subparser = subparsers.add_parser(
+            name, help=purpose, description=purpose, argument_default=argparse.SUPPRESS
+        )
         subparser.set_defaults(command=command)
         for option, parameter in inspect.signature(command).parameters.items():
             flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty

@@ -1,4 +1,4 @@
-"""Grouped sums that follow a changing table without reading all of it again."""
+"""Grouped sums that can follow a changing table without reading all of it again."""
 
 from __future__ import annotations
 
@@ -10,35 +10,46 @@ from pyspark.sql import functions as F
 from tierline.operators.reshape import stack
 from tierline.sources.table import Batch, Table
 
+Expressions = Mapping[str, Column]
+
 _ROWS = "source_rows"
 _FOLLOWED = "source version"
 
 
-def refresh_totals(
-    totals: Table, source: Table, keys: Mapping[str, Column], sums: Mapping[str, Column]
-) -> DataFrame:
-    """Bring stored per-key sums up to the latest version of ``source``, and return them.
+def compute_totals(rows: DataFrame, keys: Expressions, sums: Expressions) -> DataFrame:
+    """Count the ``source_rows`` and add up the ``sums`` per key. Nulls count as 0."""
+    return _add_up(_contribution(rows, keys, sums), keys)
+
+
+def refresh_totals(totals: Table, source: Table, keys: Expressions, sums: Expressions) -> DataFrame:
+    """Bring stored totals up to the latest version of ``source``, and return them.
 
     Rows that left the source since the last refresh are subtracted and new ones added, so only
     the changed folders are read. The summed values must be integers or decimals, which cancel
-    exactly; nulls count as 0. A key left without rows disappears. Repeating a refresh, or
-    skipping some, makes no difference.
+    exactly. A key left without rows disappears. Repeating a refresh, or skipping some, makes no
+    difference.
     """
     current = source.version().version
     followed = totals.position(_FOLLOWED)
     if followed == current:
         return totals.read()
-    amounts = {_ROWS: F.lit(1), **{name: F.coalesce(sums[name], F.lit(0)) for name in sums}}
-
-    def contribution(rows: DataFrame, leaving: bool = False) -> DataFrame:
-        signed = {name: -amount if leaving else amount for name, amount in amounts.items()}
-        return rows.select(*(value.alias(name) for name, value in {**keys, **signed}.items()))
-
     if followed is None:
-        parts = [contribution(source.read(current))]
+        summed = compute_totals(source.read(current), keys, sums)
     else:
         removed, added = source.difference(followed, current)
-        parts = [totals.read(), contribution(added), contribution(removed, leaving=True)]
-    summed = stack(parts).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    totals.replace(summed.where(F.col(_ROWS) > 0), Batch(_FOLLOWED, current))
-    return totals.read()
+        changes = [_contribution(added, keys, sums), _contribution(removed, keys, sums, undo=True)]
+        summed = _add_up(stack([totals.read(), *changes]), keys).where(F.col(_ROWS) > 0)
+    return totals.read(totals.replace(summed, Batch(_FOLLOWED, current)).version)
+
+
+def _contribution(
+    rows: DataFrame, keys: Expressions, sums: Expressions, undo: bool = False
+) -> DataFrame:
+    amounts = {_ROWS: F.lit(1), **{name: F.coalesce(sums[name], F.lit(0)) for name in sums}}
+    signed = {name: -amount if undo else amount for name, amount in amounts.items()}
+    return rows.select(*(value.alias(name) for name, value in {**keys, **signed}.items()))
+
+
+def _add_up(contributions: DataFrame, keys: Expressions) -> DataFrame:
+    amounts = [name for name in contributions.columns if name not in keys]
+    return contributions.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))

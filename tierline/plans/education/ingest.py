@@ -99,11 +99,11 @@ def structure_report(lines: DataFrame) -> DataFrame:
 def ingest(lake: Lake, lines: DataFrame, week: str) -> Version:
     """Append an upload to the combined table and list its files, once per ``week``.
 
-    ``week`` is a label that sorts by time, such as an ISO date. New records get the ids after
-    the greatest stored one, in order of file and line.
+    ``week`` is any label for the upload. New records get the ids after the greatest stored one,
+    in order of file and line.
     """
     combined = lake.table(COMBINED_TABLE)
-    batch = Batch("weekly upload", week)
+    batch = Batch(f"upload {week}", 0)
 
     def append() -> Version:
         headers = Lookup.of(file_headers(lines))

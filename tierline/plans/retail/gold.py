@@ -1,112 +1,107 @@
 """Gold: revenue by day, month, product and store.
 
-Silver holds each transaction id once, so orders are a plain count rather than a distinct one.
-Sales are summed before they meet a dimension, so a dominant store or product causes no skew.
+Every report is made of sums, so it can be computed afresh or corrected from what changed in
+silver. Orders are a sum too, because silver holds each transaction id once. Sales are summed
+before they meet a dimension, so a dominant store or product causes no skew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.totals import refresh_totals
-from tierline.plans.retail import bronze, silver
+from tierline.operators.totals import compute_totals, refresh_totals
+from tierline.plans.retail import silver
 from tierline.sources.lake import Lake
+from tierline.sources.table import Version
 from tierline.steps import for_each
 
-DAILY_SALES_TABLE = "gold.daily_sales"
-MONTHLY_REVENUE_TABLE = "gold.monthly_revenue"
-PRODUCT_PERFORMANCE_TABLE = "gold.product_performance"
-STORE_REVENUE_TABLE = "gold.store_revenue"
-
 REVENUE = "total_revenue_usd"
 
 
-def _to_cents(amount: Column) -> Column:
-    return amount.cast("decimal(38,2)").alias(REVENUE)
-
-
-def _revenue() -> Column:
-    return _to_cents(F.sum("total_amount_usd"))
-
-
-def _sales_date() -> Column:
-    return F.col("transaction_ts_utc").cast("date")
-
-
-def daily_sales(sales: DataFrame) -> DataFrame:
-    """Orders and revenue per UTC day; sales without a time form a row of their own."""
-    return sales.groupBy(_sales_date().alias("sales_date")).agg(
-        F.count("transaction_id").alias("total_orders"), _revenue()
-    )
-
-
-def monthly_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue per calendar month in UTC."""
-    day = _sales_date()
-    return sales.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(_revenue())
-
-
-def product_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Units and revenue per known product."""
-    sold = sales.groupBy("product_id").agg(
-        F.sum("quantity").alias("total_quantity_sold"), _revenue()
-    )
-    return products.select("product_id", "product_name", "category", "brand").join(
-        sold, "product_id"
-    )
-
-
-def store_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue and transactions per known store."""
-    takings = sales.groupBy("store_id").agg(
-        _revenue(), F.count("transaction_id").alias("total_transactions")
-    )
-    return stores.select(*bronze.STORES).join(takings, "store_id")
-
-
-def rebuild(lake: Lake) -> None:
+@dataclass(frozen=True)
+class Report:
+    """Figures per key. With a dimension, keys gain its attributes and unknown keys drop out."""
+
+    table_name: str
+    keys: tuple[str, ...]
+    figures: tuple[str, ...]
+    dimension_table: str | None = None
+    attributes: tuple[str, ...] = ()
+
+    def compute(self, sales: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
+        """Make the report from all silver sales."""
+        return self._from_totals(compute_totals(sales, self._keys(), _sums()), dimension)
+
+    def follow(self, lake: Lake, dimension: DataFrame | None = None) -> DataFrame:
+        """Make the report from its stored sums, first correcting them by silver's changes."""
+        stored_sums = lake.table(f"{self.table_name}_totals")
+        totals = refresh_totals(stored_sums, silver.sales_table(lake), self._keys(), _sums())
+        return self._from_totals(totals, dimension)
+
+    def _keys(self) -> dict[str, Column]:
+        day = F.col("transaction_ts_utc").cast("date")
+        calendar = {"sales_date": day, "year": F.year(day), "month": F.month(day)}
+        return {key: calendar.get(key, F.col(key)) for key in self.keys}
+
+    def _from_totals(self, totals: DataFrame, dimension: DataFrame | None) -> DataFrame:
+        if self.dimension_table:
+            totals = totals.join(dimension.select(*self.keys, *self.attributes), list(self.keys))
+        return totals.withColumns(_figures()).select(*self.keys, *self.attributes, *self.figures)
+
+
+DAILY_SALES = Report("gold.daily_sales", ("sales_date",), ("total_orders", REVENUE))
+MONTHLY_REVENUE = Report("gold.monthly_revenue", ("year", "month"), (REVENUE,))
+PRODUCT_PERFORMANCE = Report(
+    "gold.product_performance",
+    keys=("product_id",),
+    figures=("total_quantity_sold", REVENUE),
+    dimension_table=silver.PRODUCTS_TABLE,
+    attributes=("product_name", "category", "brand"),
+)
+STORE_REVENUE = Report(
+    "gold.store_revenue",
+    keys=("store_id",),
+    figures=(REVENUE, "total_transactions"),
+    dimension_table=silver.STORES_TABLE,
+    attributes=("store_name", "region", "country"),
+)
+REPORTS = (DAILY_SALES, MONTHLY_REVENUE, PRODUCT_PERFORMANCE, STORE_REVENUE)
+
+
+def publish_all(lake: Lake, incrementally: bool = False) -> None:
     """Replace the four gold tables from stored silver. One that fails does not stop the rest."""
-    reports = {
-        DAILY_SALES_TABLE: (daily_sales, [silver.SALES_TABLE]),
-        MONTHLY_REVENUE_TABLE: (monthly_revenue, [silver.SALES_TABLE]),
-        PRODUCT_PERFORMANCE_TABLE: (
-            product_performance,
-            [silver.SALES_TABLE, silver.PRODUCTS_TABLE],
-        ),
-        STORE_REVENUE_TABLE: (store_revenue, [silver.SALES_TABLE, silver.STORES_TABLE]),
-    }
-
-    def build(name: str) -> None:
-        report, inputs = reports[name]
-        lake.log.record(name, lambda: lake.table(name).replace(report(*map(lake.read, inputs))))
 
-    for_each(lake.spark, build, reports)
+    def replace(report: Report) -> Version:
+        dimension = lake.read(report.dimension_table) if report.dimension_table else None
+        if incrementally:
+            rows = report.follow(lake, dimension)
+        else:
+            rows = report.compute(lake.read(silver.SALES_TABLE), dimension)
+        return lake.table(report.table_name).replace(rows)
 
+    def publish(report: Report) -> None:
+        lake.log.record(report.table_name, lambda: replace(report))
 
-def refresh_daily_sales(lake: Lake) -> DataFrame:
-    """Bring gold daily sales up to date from what changed in silver since the last refresh."""
-    totals = _refreshed(lake, DAILY_SALES_TABLE, {"sales_date": _sales_date()})
-    report = totals.select("sales_date", F.col("transactions").alias("total_orders"), REVENUE)
-    return lake.publish(DAILY_SALES_TABLE, report)
+    for_each(lake.spark, publish, REPORTS)
 
 
-def refresh_store_revenue(lake: Lake, stores: DataFrame) -> DataFrame:
-    """Bring gold store revenue up to date, taking back the amounts that corrections replaced."""
-    totals = _refreshed(lake, STORE_REVENUE_TABLE, {"store_id": F.col("store_id")})
-    takings = totals.select("store_id", REVENUE, F.col("transactions").alias("total_transactions"))
-    report = stores.select(*bronze.STORES).join(takings, "store_id")
-    return lake.publish(STORE_REVENUE_TABLE, report)
-
-
-def _refreshed(lake: Lake, report: str, keys: Mapping[str, Column]) -> DataFrame:
-    """Update the exact sums behind a report; its own figures are too coarse to add to."""
-    sums = {
+def _sums() -> dict[str, Column]:
+    return {
         "transactions": F.col("transaction_id").isNotNull().cast("int"),
+        "units": F.col("quantity"),
         "priced_sales": F.col("total_amount_usd").isNotNull().cast("int"),
         "amount_usd": F.col("total_amount_usd"),
     }
-    totals = refresh_totals(lake.table(f"{report}_totals"), silver.sales_table(lake), keys, sums)
-    return totals.select("*", _to_cents(F.when(F.col("priced_sales") > 0, F.col("amount_usd"))))
+
+
+def _figures() -> dict[str, Column]:
+    """Revenue is taken to cents only here, and is unknown where no sale has an amount."""
+    return {
+        "total_orders": F.col("transactions"),
+        "total_transactions": F.col("transactions"),
+        "total_quantity_sold": F.col("units"),
+        REVENUE: F.when(F.col("priced_sales") > 0, F.col("amount_usd")).cast("decimal(38,2)"),
+    }

@@ -1,4 +1,4 @@
-"""The full retail load: landing files to bronze, silver and gold."""
+"""The retail load, full or incremental: landing files to bronze, silver and gold."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.reshape import stack_labelled
-from tierline.plans.retail import bronze, gold, silver
+from tierline.plans.retail import bronze, gold, incremental, silver
 from tierline.sources.lake import Lake
+from tierline.steps import together
 
 TABLES = (
     bronze.SALES_TABLE,
@@ -17,10 +18,7 @@ TABLES = (
     silver.QUARANTINE_TABLE,
     silver.PRODUCTS_TABLE,
     silver.STORES_TABLE,
-    gold.DAILY_SALES_TABLE,
-    gold.MONTHLY_REVENUE_TABLE,
-    gold.PRODUCT_PERFORMANCE_TABLE,
-    gold.STORE_REVENUE_TABLE,
+    *(report.table_name for report in gold.REPORTS),
 )
 
 
@@ -31,11 +29,27 @@ def run_full_load(lake: Lake, landing: str) -> DataFrame:
     after a failure, without doubling a row.
     """
     bronze.ingest(lake, landing)
-    silver.rebuild(lake)
-    gold.rebuild(lake)
+    together(
+        lake.spark,
+        lambda: silver.rebuild_sales(lake, lake.read(bronze.SALES_TABLE)),
+        lambda: silver.rebuild_dimensions(lake),
+    )
+    gold.publish_all(lake)
     return table_summary(lake)
 
 
+def run_incremental_load(lake: Lake, landing: str) -> DataFrame:
+    """Ingest what has landed, carry just that through silver and gold, and account for all runs."""
+    bronze.ingest(lake, landing)
+    together(
+        lake.spark,
+        lambda: incremental.load_new_sales(lake, lake.read(bronze.SALES_TABLE)),
+        lambda: silver.rebuild_dimensions(lake),
+    )
+    gold.publish_all(lake, incrementally=True)
+    return incremental.run_accounts(lake)
+
+
 def table_summary(lake: Lake) -> DataFrame:
     """Count the rows of every retail table in storage, and total each gold table's revenue."""
 

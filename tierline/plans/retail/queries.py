@@ -30,6 +30,13 @@ def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "retail_stores", bronze.STORES)
 
 
+def _publish(
+    spark: SparkSession, data_dir: str, report: gold.Report, dimension: DataFrame | None = None
+) -> DataFrame:
+    sales = silver.valid_sales(read_sales(spark, data_dir))
+    return Lake.scratch(spark).publish(report.table_name, report.compute(sales, dimension))
+
+
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver sales and their quarantine; return each transaction's valid latest row."""
     lake = Lake.scratch(spark)
@@ -62,28 +69,24 @@ def silver_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish orders and USD revenue per UTC day."""
-    report = gold.daily_sales(silver.valid_sales(read_sales(spark, data_dir)))
-    return Lake.scratch(spark).publish(gold.DAILY_SALES_TABLE, report)
+    return _publish(spark, data_dir, gold.DAILY_SALES)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish USD revenue per calendar month."""
-    report = gold.monthly_revenue(silver.valid_sales(read_sales(spark, data_dir)))
-    return Lake.scratch(spark).publish(gold.MONTHLY_REVENUE_TABLE, report)
+    return _publish(spark, data_dir, gold.MONTHLY_REVENUE)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish units sold and USD revenue per product."""
     products = silver.unique_products(read_products(spark, data_dir))
-    report = gold.product_performance(silver.valid_sales(read_sales(spark, data_dir)), products)
-    return Lake.scratch(spark).publish(gold.PRODUCT_PERFORMANCE_TABLE, report)
+    return _publish(spark, data_dir, gold.PRODUCT_PERFORMANCE, products)
 
 
 def store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish USD revenue and transactions per store."""
     stores = silver.unique_stores(read_stores(spark, data_dir))
-    report = gold.store_revenue(silver.valid_sales(read_sales(spark, data_dir)), stores)
-    return Lake.scratch(spark).publish(gold.STORE_REVENUE_TABLE, report)
+    return _publish(spark, data_dir, gold.STORE_REVENUE, stores)
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +131,8 @@ def incremental_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     for sales in incremental.as_delivered(read_sales(spark, data_dir)):
         incremental.load_new_sales(lake, sales)
         mark = time_literal(silver.sales_mark(lake).value()).alias("mark")
-        states.append(gold.refresh_daily_sales(lake).select(mark, "*"))
+        daily = lake.publish(gold.DAILY_SALES.table_name, gold.DAILY_SALES.follow(lake))
+        states.append(daily.select(mark, "*"))
     return stack(states)
 
 

@@ -138,7 +138,8 @@ def rebuild_sales(lake: Lake, sales: DataFrame) -> None:
     """Replace silver sales and the quarantine from all bronze sales.
 
     Repeats are removed before validation, so an invalid newest version hides older valid ones.
-    The mark moves too, so that incremental loads can carry on from here.
+    The mark moves too, so that incremental loads can carry on from here; a rebuild that
+    stopped must first be run again.
     """
     seen = Observation()
     kept = materialize(kept_sales(sales).observe(seen, F.max(DELIVERED_AT).alias("newest")))
@@ -167,11 +168,7 @@ def rebuild_stores(lake: Lake, stores: DataFrame) -> DataFrame:
     return lake.publish(STORES_TABLE, stamp(unique_stores(stores)))
 
 
-def rebuild(lake: Lake) -> None:
-    """Replace all silver tables from the stored bronze ones."""
-    together(
-        lake.spark,
-        lambda: rebuild_sales(lake, lake.read(bronze.SALES_TABLE)),
-        lambda: rebuild_products(lake, lake.read(bronze.PRODUCTS_TABLE)),
-        lambda: rebuild_stores(lake, lake.read(bronze.STORES_TABLE)),
-    )
+def rebuild_dimensions(lake: Lake) -> None:
+    """Replace silver products and stores from the stored bronze ones."""
+    rebuild_products(lake, lake.read(bronze.PRODUCTS_TABLE))
+    rebuild_stores(lake, lake.read(bronze.STORES_TABLE))

@@ -30,7 +30,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return the running session or start one. Without ``master``, spark-submit decides."""
+    """Return the running session, or start one, with ``DEFAULT_SETTINGS`` and ``settings``.
+
+    All else, the master too unless it is given, is left to spark-submit.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)

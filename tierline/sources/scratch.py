@@ -47,8 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @lru_cache(maxsize=8)
-def _session_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark)}/tierline-{uuid4().hex}"
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/tierline-{uuid4().hex}"
     file_system, location = files.hadoop_path(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -57,7 +57,7 @@ def _session_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder on shared storage, removed when the scope or the application ends."""
-    return f"{_scope_folder.get() or _session_folder(spark)}/{uuid4().hex}"
+    return f"{_scope_folder.get() or _session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
 @contextmanager

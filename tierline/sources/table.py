@@ -200,9 +200,11 @@ class Table:
         latest = self.version()
         retired = set(map(unquote, folders))
         split_up = (set(latest.folders) - retired) & {path.split("/")[0] for path in retired}
-        kept = (set(latest.folders) - split_up) | self._partitions(latest, split_up)
+        live = (set(latest.folders) - split_up) | self._partitions(latest, split_up)
+        if not retired <= live:
+            raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
         typed = conform(rows, latest.columns)
-        return self._commit(latest, typed, sorted(kept - retired), change, batch)
+        return self._commit(latest, typed, sorted(live - retired), change, batch)
 
     def _commit(
         self, latest: Version, rows: DataFrame, kept: list[str], change: Change, batch: Batch | None

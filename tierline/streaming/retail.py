@@ -25,14 +25,15 @@ def start_sales_upsert(
 
     def refresh_gold() -> None:
         if stores is not None:
-            gold.refresh_store_revenue(lake, silver.unique_stores(stores))
+            revenue = gold.STORE_REVENUE.follow(lake, silver.unique_stores(stores))
+            lake.publish(gold.STORE_REVENUE.table_name, revenue)
 
     def write(sales: DataFrame, batch: Batch) -> None:
         incremental.merge(lake, incremental.NewSales.prepare(sales), batch)
         refresh_gold()
 
     incremental.create_tables(lake)
-    if not lake.table(gold.STORE_REVENUE_TABLE).exists():
+    if not lake.table(gold.STORE_REVENUE.table_name).exists():
         refresh_gold()
     arriving = bronze.SALES_FEED.stream(lake.spark, landing)
     stamped = arriving.withColumn(bronze.INGESTED_AT, bronze.arrival_time())

@@ -22,7 +22,11 @@ def start_flagged_rides(lake: Lake, folder: str, every: str | None = None) -> St
 
 
 def start_weekly_stats(lake: Lake, folder: str, every: str | None = None) -> StreamingQuery:
-    """Restate the weekly table as files land. The state is one row of sums per week."""
+    """Restate the weekly table as files land.
+
+    The state is one row of sums per week. Spark spreads it over as many stores as there are
+    shuffle partitions at the first start, so a small number suits this stream.
+    """
     weekly = rides.weekly_stats(_arriving_rides(lake, folder))
     table = lake.table(tables.WEEKLY_TABLE)
     table.create(dict(weekly.dtypes))
