@@ -173,6 +173,24 @@ def test_risk_importances_agree_with_a_brute_force_forest(spark, sample_dir):
     assert_like_brute_force(result, sample_dir, *training, depth=5, per_split=3)
 
 
+@pytest.mark.parametrize(
+    "importance, scores",
+    [
+        (queries.growth_feature_importance, queries.growth_model_scores),
+        (queries.risk_feature_importance, queries.risk_model_scores),
+    ],
+    ids=["growth", "risk"],
+)
+def test_models_cope_with_awkward_and_empty_data(spark, awkward_dir, empty_dir, importance, scores):
+    for data_dir, total in ((awkward_dir, 100), (empty_dir, 0)):
+        shares = values(importance(spark, data_dir), "importance")
+        assert min(shares) >= 0 and sum(shares) == pytest.approx(total)
+        scored = [row[-2:] for row in scores(spark, data_dir).collect()]
+        labels = [label for label, _ in scored]
+        assert bool(scored) == bool(total)
+        assert all(min(labels) <= estimate <= max(labels) for _, estimate in scored)
+
+
 def test_growth_scores_beat_the_best_straight_line(spark, sample_dir):
     growth = sql_columns(sample_dir, sql.ENROLLMENT_GROWTH)
     observed = growth["enrollment_growth"]

@@ -26,7 +26,8 @@ _COARSE_BINS = 128
 _FEW_ROWS = 16_000
 _STATISTICS_MB_PER_TASK = 64
 
-_ROWS_IN_ONE_PARTITION = 1000
+# A billion rows make 1,000 partitions of a million rows each.
+_PARTITION_SCALE = 1000
 _LABEL_BITS = 10
 
 
@@ -100,7 +101,7 @@ def _fit(
 
     step = 2.0 ** (math.floor(math.log2(mean_square) / 2) - _LABEL_BITS)
     # Every partition reports statistics for every open node, so use few, large partitions.
-    partitions = math.ceil(math.sqrt(count / _ROWS_IN_ONE_PARTITION))
+    partitions = max(2, math.ceil(math.sqrt(count / _PARTITION_SCALE)))
     content = [
         comparable(F.col(name)) if data_type == "double" else F.col(name)
         for name, data_type in complete.dtypes

@@ -21,6 +21,7 @@ VALIDATION_TABLE = "quality.enrollment_validation"
 # Accepted spellings of gender, in lower case.
 GENDERS = {"m": "Male", "male": "Male", "f": "Female", "female": "Female"}
 
+# Measures whose gaps are filled from the other records of the grade.
 FILLED_WITH_MEDIAN = ("enrolled_students", "learning_growth_index")
 FILLED_WITH_MEAN = ("avg_exam_score", "pass_percentage", "attendance_rate")
 

@@ -28,11 +28,15 @@ from tierline.steps import for_each
 
 @dataclass(frozen=True)
 class Report:
-    """Figures per group of records, and optionally a last step that works on those figures."""
+    """Figures per group of records, and optionally a last step that works on those figures.
+
+    ``rereads`` marks a last step that goes over the figures more than once.
+    """
 
     keys: tuple[str, ...]
     figures: Sequence[str]
     finish: Callable[[DataFrame], DataFrame] | None = None
+    rereads: bool = False
 
     def from_summary(self, summary: DataFrame) -> DataFrame:
         """Make the report from a summary that has at least its figures."""
@@ -86,10 +90,10 @@ REPORTS = {
     "enrollment_vs_performance": Report(SCHOOL_YEAR, ["avg_enrollment", "avg_pass_rate"]),
     "high_performing_schools": Report(SCHOOL_YEAR, _PERFORMANCE, scoring.high_performers),
     "dropout_risk": Report(SCHOOL_YEAR, _RISK, scoring.dropout_risk),
-    "school_ranking": Report(SCHOOL_YEAR, _RISK, scoring.ranking),
+    "school_ranking": Report(SCHOOL_YEAR, _RISK, scoring.ranking, rereads=True),
     "school_stability": Report(SCHOOL, _STABILITY),
-    "school_improvement_vs_decline": Report(SCHOOL, _CHANGES, scoring.improvement),
-    "learning_trajectory": Report(SCHOOL, _CHANGES, scoring.trajectory),
+    "school_improvement_vs_decline": Report(SCHOOL, _CHANGES, scoring.improvement, rereads=True),
+    "learning_trajectory": Report(SCHOOL, _CHANGES, scoring.trajectory, rereads=True),
     "early_warning_indicators": Report(
         SCHOOL, ["avg_attendance", "avg_exam_participation", "avg_remedial"]
     ),
@@ -103,6 +107,7 @@ REPORTS = {
         models.RISK_KEYS,
         models.RISK_FEATURES,
         lambda schools: models.fit_risk_model(schools).importances(),
+        rereads=True,
     ),
 }
 
@@ -128,18 +133,17 @@ def shared_summary(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def build_together(lake: Lake, cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace gold tables that have the same keys, and return the stored summary behind them."""
+    """Replace gold tables that have the same keys, and return the summary behind them."""
     summary = shared_summary(cleaned, names)
-    if len(names) == 1 and REPORTS[names[0]].finish is None:
-        return lake.publish(table_name(names[0]), summary)
-    stored = materialize(summary)
+    if len(names) > 1 or REPORTS[names[0]].rereads:
+        summary = materialize(summary)
 
-    def replace(name: str) -> None:
-        table = lake.table(table_name(name))
-        lake.log.record(table_name(name), lambda: table.replace(REPORTS[name].from_summary(stored)))
+    def publish(name: str) -> None:
+        report, table = REPORTS[name], lake.table(table_name(name))
+        lake.log.record(table_name(name), lambda: table.replace(report.from_summary(summary)))
 
-    for_each(lake.spark, replace, names)
-    return stored
+    for_each(lake.spark, publish, names)
+    return summary
 
 
 def build_all(lake: Lake, cleaned: DataFrame) -> None:

@@ -26,8 +26,10 @@ UPLOADED = {
     "enrolled_students": "double",
     "avg_exam_score": "double",
 }
+# Columns that at least one file of an upload must have.
 REQUIRED_COLUMNS = ("school_id", "academic_year", "district", "grade", "gender")
 
+# Measures that a record has beyond the uploaded ones, in table order.
 INDICATORS = (
     "median_exam_score",
     "pass_percentage",

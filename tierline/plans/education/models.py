@@ -16,6 +16,7 @@ from tierline.operators.forests import Forest, fit_classifier, fit_regressor
 from tierline.operators.quantiles import approximate_quantiles, exact_quantiles
 from tierline.plans.education.figures import FIGURES
 
+# The growth model: what a training row is, its features, and the shape of the forest.
 GROWTH_KEYS = ("school_id", "academic_year")
 GROWTH_FEATURES = (
     "avg_attendance",
@@ -29,6 +30,7 @@ GROWTH_FEATURES = (
 )
 GROWTH_FOREST = {"depth": 4, "seed": 40}
 
+# The same for the risk model.
 RISK_KEYS = ("school_id",)
 RISK_FEATURES = (
     "avg_attendance",

@@ -11,6 +11,7 @@ from tierline.operators.ordering import rank_rows
 
 ANNUAL_ENROLLMENT_TARGET = 500_000_000
 
+# Least percentages of a high-performing school year.
 HIGH_PASS_RATE = 80
 HIGH_ATTENDANCE = 85
 

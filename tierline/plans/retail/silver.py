@@ -142,8 +142,14 @@ def rebuild_sales(lake: Lake, sales: DataFrame) -> None:
     stopped must first be run again.
     """
     seen = Observation()
-    kept = materialize(kept_sales(sales).observe(seen, F.max(DELIVERED_AT).alias("newest")))
-    valid = gather_partitions(stamp(kept.where(is_valid())), [DELIVERED_AT])
+    kept = materialize(
+        kept_sales(sales).observe(
+            seen,
+            F.max(DELIVERED_AT).alias("newest"),
+            F.approx_count_distinct(DELIVERED_AT).alias("deliveries"),
+        )
+    )
+    valid = gather_partitions(stamp(kept.where(is_valid())), [DELIVERED_AT], seen.get["deliveries"])
     together(
         lake.spark,
         lambda: lake.log.record(SALES_TABLE, lambda: sales_table(lake).replace(valid)),

@@ -33,7 +33,7 @@ def store(lake: Lake, name: str, rows: DataFrame, days: Sequence[date] | None =
     """Replace some days of a warehouse table, by default all, and return them as stored."""
     target = table(lake, name)
     replaced = F.lit(True) if days is None else F.col(DAY).isin(*days)
-    gathered = gather_partitions(rows, [DAY])
+    gathered = gather_partitions(rows, [DAY], None if days is None else len(days))
     lake.log.record(f"warehouse.{name}", lambda: replace_partitions(target, replaced, gathered))
     return target.read().where(replaced)
 

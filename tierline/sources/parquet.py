@@ -11,6 +11,8 @@ from tierline.sources.columns import Columns, ddl
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_FEW_PARTITIONS = 8
+
 _ESCAPE = "~"
 # Spark reads the first two back as null, and cannot list a folder with a lone closing brace.
 _UNFIT_FOR_FOLDER = rf"^\z|^{NULL_PARTITION}\z|[}}]|^{_ESCAPE}"
@@ -29,11 +31,16 @@ def write_new_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = (
     return written.get["rows"]
 
 
-def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def gather_partitions(
+    rows: DataFrame, partition_by: Sequence[str], partition_count: int | None = None
+) -> DataFrame:
     """Bring each partition's rows together before a write, to avoid small files.
 
-    Unlike ``repartition``, rebalancing spreads a hot partition over many tasks.
+    Unlike ``repartition``, rebalancing spreads a hot partition over many tasks. If there are
+    known to be few partitions, a file for each from every task is cheaper than the shuffle.
     """
+    if partition_count is not None and partition_count <= _FEW_PARTITIONS:
+        return rows
     return rows.hint("rebalance", *partition_by)
 
 
