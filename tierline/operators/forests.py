@@ -1,4 +1,9 @@
-"""Random forests, trained by Spark MLlib, for feature importances and scores."""
+"""Random forests, trained by Spark MLlib, for feature importances and scores.
+
+Where two features split a node equally well, as they often do around an outlier, MLlib always
+takes the earlier one and so overrates it. A forest here therefore has two halves, which see
+the features in opposite orders.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +11,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import clip, comparable
 from tierline.sources.records import from_records
 from tierline.sources.scratch import materialize
+from tierline.steps import together
 
 TREES = 100
 
@@ -24,39 +29,57 @@ TREES = 100
 _FINE_BINS = 1024
 _COARSE_BINS = 128
 _FEW_ROWS = 16_000
-_STATISTICS_MB_PER_TASK = 64
+_STATISTICS_MB_PER_TASK = 48
 
 # A billion rows make 1,000 partitions of a million rows each.
 _PARTITION_SCALE = 1000
 _LABEL_BITS = 10
 
 
+@dataclass(frozen=True)
+class _Half:
+    """Half of a forest's trees, and the order in which they see the features."""
+
+    features: Sequence[str]
+    model: RandomForestRegressionModel | RandomForestClassificationModel
+
+    def add_estimate(self, rows: DataFrame, total: str) -> DataFrame:
+        scored = self.model.transform(rows.withColumn("features", _vector(self.features)))
+        classifies = isinstance(self.model, RandomForestClassificationModel)
+        estimate = vector_to_array(F.col("probability"))[1] if classifies else F.col("prediction")
+        return scored.withColumn(total, F.col(total) + estimate).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with its training rows. ``model`` is None if the label never varies."""
+    """A fitted forest with its training rows. It has no trees if the label never varies."""
 
     rows: DataFrame
     features: Sequence[str]
     label_range: tuple[float, float]
-    model: Model | None
+    halves: Sequence[_Half] = ()
 
     def importances(self) -> DataFrame:
         """Return each ``feature``'s percentage share in reducing impurity, highest first."""
-        shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.features)
-        ranked = sorted(zip(self.features, shares), key=lambda pair: -pair[1])
-        records = [{"feature": name, "importance": 100 * float(share)} for name, share in ranked]
+        shares = dict.fromkeys(self.features, 0.0)
+        for half in self.halves:
+            for name, share in zip(half.features, half.model.featureImportances.toArray()):
+                shares[name] += float(share)
+        total = sum(shares.values()) or 1
+        ranked = sorted(shares, key=shares.get, reverse=True)
+        records = {"feature": ranked, "importance": [100 * shares[n] / total for n in ranked]}
         columns = {"feature": "string", "importance": "double"}
         return from_records(self.rows.sparkSession, records, columns)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the estimated label or, for a classifier, the probability of label 1."""
         low, high = self.label_range
-        if self.model is None:
+        if not self.halves:
             return rows.withColumn(name, F.lit(low))
-        scored = self.model.transform(rows.withColumn("features", _vector(self.features)))
-        classifies = isinstance(self.model, RandomForestClassificationModel)
-        estimate = vector_to_array(F.col("probability"))[1] if classifies else F.col("prediction")
-        return scored.select(*rows.columns, clip(estimate, low, high).alias(name))
+        scored = rows.withColumn(name, F.lit(0.0))
+        for half in self.halves:
+            scored = half.add_estimate(scored, name)
+        return scored.withColumn(name, clip(F.col(name) / len(self.halves), low, high))
 
 
 def fit_regressor(
@@ -85,36 +108,53 @@ def _fit(
     features: Sequence[str],
     label: str,
 ) -> Forest:
-    """Fit so that the same rows and seed give the same forest on any cluster.
-
-    MLlib draws its samples per partition and row position, so the rows get a layout that
-    depends on their content alone. It also adds up labels in no fixed order; on a binary grid,
-    about a thousandth of their typical size, those sums are exact and ties break alike.
-    """
+    """Fit so that the same rows and seed give the same forest on any cluster."""
     complete = materialize(rows.dropna(subset=[*features, label]))
     target = F.col(label).cast("double")
     count, low, high, mean_square = complete.agg(
         F.count("*"), F.min(target), F.max(target), F.avg(target * target)
     ).first()
     if low == high:
-        return Forest(complete, features, (low or 0.0, high or 0.0), None)
+        return Forest(complete, features, (low or 0.0, high or 0.0))
 
-    step = 2.0 ** (math.floor(math.log2(mean_square) / 2) - _LABEL_BITS)
     # Every partition reports statistics for every open node, so use few, large partitions.
     partitions = max(2, math.ceil(math.sqrt(count / _PARTITION_SCALE)))
+    laid_out = _in_content_order(complete, partitions)
+    labels = _on_binary_grid(target, math.sqrt(mean_square))
+
+    def fit_half(order: Sequence[str], seed: int) -> _Half:
+        settings = {
+            estimator.numTrees: math.ceil(estimator.getNumTrees() / 2),
+            estimator.seed: seed,
+            estimator.maxBins: min(count, _FINE_BINS if count <= _FEW_ROWS else _COARSE_BINS),
+            estimator.maxMemoryInMB: _STATISTICS_MB_PER_TASK,
+        }
+        training = laid_out.select(_vector(order).alias("features"), labels.alias("label"))
+        # The copy leaves out the training summary, which holds the session and cannot be shipped.
+        return _Half(order, estimator.fit(training, settings).copy())
+
+    # MLlib uses up one seed per partition.
+    halves = together(
+        rows.sparkSession,
+        lambda: fit_half(features, estimator.getSeed()),
+        lambda: fit_half(features[::-1], estimator.getSeed() + partitions),
+    )
+    return Forest(complete, features, (low, high), halves)
+
+
+def _in_content_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """Lay rows out by their content alone, as MLlib samples by partition and position."""
     content = [
         comparable(F.col(name)) if data_type == "double" else F.col(name)
-        for name, data_type in complete.dtypes
+        for name, data_type in rows.dtypes
     ]
-    training = (
-        complete.repartition(partitions, *content)
-        .sortWithinPartitions(*content)
-        .select(_vector(features).alias("features"), (F.rint(target / step) * step).alias("label"))
-    )
-    bins = min(count, _FINE_BINS if count <= _FEW_ROWS else _COARSE_BINS)
-    estimator.setParams(maxBins=bins, maxMemoryInMB=_STATISTICS_MB_PER_TASK)
-    # The copy leaves out the training summary, which holds the session and cannot be shipped.
-    return Forest(complete, features, (low, high), estimator.fit(training).copy())
+    return rows.repartition(partitions, *content).sortWithinPartitions(*content)
+
+
+def _on_binary_grid(label: Column, typical_size: float) -> Column:
+    """Keep about three digits of a label, so that its sums are exact in any order."""
+    step = 2.0 ** (math.floor(math.log2(typical_size)) - _LABEL_BITS)
+    return F.rint(label / step) * step
 
 
 def _vector(features: Sequence[str]) -> Column:
