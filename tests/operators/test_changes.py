@@ -1,5 +1,7 @@
 """Changes to stored tables, and totals that follow them."""
 
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -87,7 +89,7 @@ def test_a_stored_row_yields_only_to_a_newer_one(spark, table):
     assert_holds(table, [*ROWS[:2], (3, 31, "c"), (None, 41, "c"), (8, 0, "c")])
 
 
-def test_totals_follow_changes_even_across_skipped_refreshes(spark, lake, table):
+def test_totals_follow_changes_across_skipped_refreshes_and_expired_folders(spark, lake, table):
     def refreshed():
         totals = lake.table("test.totals")
         return refresh_totals(totals, table, {"part": F.col("part")}, {"sum": F.col("amount")})
@@ -97,3 +99,9 @@ def test_totals_follow_changes_even_across_skipped_refreshes(spark, lake, table)
     changes.delete_from_table(table, F.col("id") == 1)
     for _ in range(2):
         assert_rows(refreshed(), [("a", 2, 5), (None, 1, 40)])
+
+    changes.delete_from_table(table, F.col("id") == 3)
+    changes.delete_from_table(table, F.col("amount") == 40)
+    for folder in table.unused_folders(keep_versions=2):
+        shutil.rmtree(folder)
+    assert_rows(refreshed(), [("a", 1, 0)])

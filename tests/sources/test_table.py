@@ -109,7 +109,7 @@ def test_unused_folders_are_those_that_kept_versions_do_not_read(spark, lake):
     table = lake.table("test.parts", partition_by=["part"])
     table.replace(frame(spark, "n int, part string", [(1, "a"), (2, "b")]))
     delete_from_table(table, F.col("n") == 1)
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=a"]
+    assert [Path(folder).name for folder in table.unused_folders(keep_versions=1)] == ["part=a"]
     assert table.unused_folders(keep_versions=2) == []
 
 

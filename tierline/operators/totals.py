@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.operators.reshape import stack
@@ -29,17 +29,24 @@ def refresh_totals(totals: Table, source: Table, keys: Expressions, sums: Expres
     exactly. A key left without rows disappears. Repeating a refresh, or skipping some, makes no
     difference.
     """
-    current = source.version().version
-    followed = totals.position(_FOLLOWED)
-    if followed == current:
-        return totals.read()
+    current = source.version()
+    followed, batch = totals.position(_FOLLOWED), Batch(_FOLLOWED, current.version)
+
+    def afresh() -> DataFrame:
+        return compute_totals(source.read(current.version), keys, sums)
+
     if followed is None:
-        summed = compute_totals(source.read(current), keys, sums)
-    else:
-        removed, added = source.difference(followed, current)
+        totals.replace(afresh(), batch)
+    elif followed != current.version:
+        removed, added = source.difference(followed, current.version)
         changes = [_contribution(added, keys, sums), _contribution(removed, keys, sums, undo=True)]
-        summed = _add_up(stack([totals.read(), *changes]), keys).where(F.col(_ROWS) > 0)
-    return totals.read(totals.replace(summed, Batch(_FOLLOWED, current)).version)
+        corrected = _add_up(stack([totals.read(), *changes]), keys).where(F.col(_ROWS) > 0)
+        covered = Observation()
+        totals.replace(corrected.observe(covered, F.sum(_ROWS).alias("rows")), batch)
+        # Rows of an expired folder could not be subtracted.
+        if (covered.get["rows"] or 0) != current.row_count:
+            totals.replace(afresh())
+    return totals.read()
 
 
 def _contribution(

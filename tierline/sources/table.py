@@ -151,10 +151,11 @@ class Table:
         has = self._partitions(after, set(after.folders) - set(before.folders))
         return self._scan(before, had - has), self._scan(after, has - had)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+    def unused_folders(self, keep_versions: int) -> list[str]:
         """List the folders that none of the newest versions needs, leftovers of failures too.
 
-        Whoever manages the storage can expire them while no job is writing to the table.
+        Whoever manages the storage can expire them while no job is writing to the table. Keep
+        the versions that readers, releases and stored totals still refer to.
         """
         latest = self.version()
         unused = self._partitions(latest, files.find(self.spark, self._data, f"{_WRITE}=*"))
