@@ -14,7 +14,7 @@ from tierline.plans.retail import bronze, gold, silver
 from tierline.plans.shop import staging
 from tierline.plans.taxi import tables
 from tierline.sources.delimited import read_csv
-from tierline.streaming import retail, shop, taxi
+from tierline.streaming import batches, retail, shop, taxi
 from tierline.streaming.batches import start_stream, wait_for
 
 
@@ -105,7 +105,8 @@ def test_late_rides_are_flagged_and_correct_their_week(lake, tmp_path):
     )
 
 
-def test_a_running_stream_picks_up_files_as_they_land(lake, tmp_path):
+def test_a_running_stream_picks_up_files_and_compacts_its_table(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     folder = tmp_path / "rides"
     folder.mkdir()
     stream = taxi.start_flagged_rides(lake, str(folder), every="100 milliseconds")
@@ -119,3 +120,4 @@ def test_a_running_stream_picks_up_files_as_they_land(lake, tmp_path):
             assert lake.table(tables.FLAGGED_TABLE).row_count() == ride_id
     finally:
         stream.stop()
+    assert len(lake.read(tables.FLAGGED_TABLE).inputFiles()) == 1

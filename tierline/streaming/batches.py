@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.operators.layout import compact
 from tierline.sources.lake import Lake
 from tierline.sources.scratch import scratch_scope
-from tierline.sources.table import Batch
+from tierline.sources.table import Batch, Table
+
+BATCHES_PER_COMPACTION = 100
 
 
 def start_stream(
@@ -40,6 +43,17 @@ def start_stream(
     )
 
 
+def append_to(table: Table) -> Callable[[DataFrame, Batch], None]:
+    """Return a writer that appends each micro-batch and now and then merges the small files."""
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        table.append(rows, batch)
+        if (batch.position + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(table)
+
+    return append
+
+
 def wait_for(*streams: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, stop the others and raise its error."""
     try:

@@ -11,7 +11,7 @@ from tierline.plans.shop.staging import DAY
 from tierline.sources.lake import Lake
 from tierline.sources.scratch import materialize
 from tierline.sources.table import Batch
-from tierline.streaming.batches import start_stream
+from tierline.streaming.batches import append_to, start_stream
 
 CURRENT_ORDERS_TABLE = "warehouse.current_orders"
 
@@ -23,7 +23,7 @@ def start_staging(lake: Lake, landing: str, every: str | None = None) -> list[St
         records = staging.dated(staging.FEEDS[name].stream(lake.spark, landing))
         table = staging.table(lake, name)
         table.create(dict(records.dtypes))
-        return start_stream(lake, name, records, table.append, every)
+        return start_stream(lake, name, records, append_to(table), every)
 
     return [start(name) for name in staging.FEEDS]
 

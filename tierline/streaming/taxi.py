@@ -10,7 +10,7 @@ from tierline.sources.delimited import csv_options
 from tierline.sources.lake import Lake
 from tierline.sources.landing import stream_files
 from tierline.sources.table import Batch
-from tierline.streaming.batches import start_stream
+from tierline.streaming.batches import append_to, start_stream
 
 
 def start_flagged_rides(lake: Lake, folder: str, every: str | None = None) -> StreamingQuery:
@@ -18,7 +18,7 @@ def start_flagged_rides(lake: Lake, folder: str, every: str | None = None) -> St
     flagged = rides.flag_rides(_arriving_rides(lake, folder))
     table = lake.table(tables.FLAGGED_TABLE)
     table.create(dict(flagged.dtypes))
-    return start_stream(lake, "flagged_rides", flagged, table.append, every)
+    return start_stream(lake, "flagged_rides", flagged, append_to(table), every)
 
 
 def start_weekly_stats(lake: Lake, folder: str, every: str | None = None) -> StreamingQuery:
