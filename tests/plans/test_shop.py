@@ -43,8 +43,8 @@ def test_every_outcome_of_a_catch_up(lake, tmp_path):
             (days[4], "foreign_key", *rejected, days[1]),
             (days[5], "empty_table", 1, 1, 0, days[5]),
             (days[6], "warn_low_volume", 1, 1, 1, days[6]),
-            (days[7], "bad_columns", *rejected, days[6]),
-            (days[8], "bad_columns", *rejected, days[6]),
+            (days[7], "malformed_file", *rejected, days[6]),
+            (days[8], "malformed_file", *rejected, days[6]),
             (days[9], "missing_file", *rejected, days[6]),
         ],
     )
@@ -56,6 +56,18 @@ def test_every_outcome_of_a_catch_up(lake, tmp_path):
     assert_rows(repaired, [(days[3], "warn_low_volume", 1, 1, 1, days[6])])
 
 
+def test_an_unreadable_file_holds_up_no_other_day(lake, tmp_path):
+    cut_off = land_shop_day(tmp_path, 1, orders=None)
+    write_lines(shop_file(tmp_path, staging.ORDERS, cut_off), '[{"deliberately": "cut off')
+    land_shop_day(tmp_path, 2, [order(), order("O2", quantity="two")])
+    land_shop_day(tmp_path, 3, products=["A1,Mug,Home,free"])
+    good = land_shop_day(tmp_path, 4)
+
+    runs = daily_load.load_days(lake, str(tmp_path))
+    assert values(runs, "outcome") == [*["malformed_file"] * 3, "warn_low_volume"]
+    assert_rows(visible(lake), [(good, "O1", "DE")])
+
+
 def test_readers_never_see_a_half_built_day(lake, tmp_path):
     assert_rows(visible(lake), [])
     day = land_shop_day(tmp_path, 1)

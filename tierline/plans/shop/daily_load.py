@@ -35,7 +35,7 @@ RUN_REPORT = {
 
 # Outcomes that leave the warehouse as it was, and those that count as success. The remaining
 # one, empty_table, is a sound day without orders: it is published, and then raises the alarm.
-REJECTED = ("bad_columns", "missing_file", "oversize_value", "primary_key", "foreign_key")
+REJECTED = ("malformed_file", "missing_file", "oversize_value", "primary_key", "foreign_key")
 SUCCEEDED = ("warn_low_volume", "normal_completion")
 
 _DIMENSION_SOURCES = {"dim_customers": staging.CUSTOMERS, "dim_products": staging.PRODUCTS}
@@ -99,12 +99,10 @@ class DailyLoad:
     low_volume: int = LOW_VOLUME_ORDERS
 
     def stage(self) -> set[date]:
-        """Replace the days in the staging tables; return those whose files lack columns."""
+        """Replace the days in the staging tables; return those that have a malformed file."""
 
         def stage_table(name: str) -> list[date]:
-            malformed = staging.malformed_days(self.lake.spark, self.landing, name, self.days)
-            staging.stage(self.lake, self.landing, name, self.days, skip=malformed)
-            return malformed
+            return staging.stage_sound_files(self.lake, self.landing, name, self.days)
 
         return set().union(*for_each(self.lake.spark, stage_table, staging.FEEDS))
 
@@ -127,7 +125,7 @@ class DailyLoad:
         staged = {name: self._staged(name) for name in staging.FEEDS}
         built = star.Star(*map(self._of_days, warehouse.built(self.lake)))
         verdicts = assess(staged, built, self.low_volume)
-        verdicts.update(dict.fromkeys(malformed, Verdict("bad_columns")))
+        verdicts.update(dict.fromkeys(malformed, Verdict("malformed_file")))
         runs = []
         for day in sorted(self.days):
             verdict = verdicts.get(day, Verdict("missing_file"))

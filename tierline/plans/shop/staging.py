@@ -14,7 +14,7 @@ from tierline.operators.changes import replace_partitions
 from tierline.operators.reshape import stack
 from tierline.sources.catalog import Database
 from tierline.sources.lake import Lake
-from tierline.sources.landing import STAMP, Feed
+from tierline.sources.landing import STAMP, Feed, is_malformed_input
 from tierline.sources.table import Table, Version
 from tierline.steps import for_each
 
@@ -97,18 +97,6 @@ def landed_days(spark: SparkSession, landing: str, name: str) -> list[date]:
     return [datetime.strptime(stamp, STAMP_FORMAT).date() for stamp in stamps]
 
 
-def malformed_days(
-    spark: SparkSession, landing: str, name: str, days: Sequence[date]
-) -> list[date]:
-    """List those of the days whose file lacks a column of the staging table."""
-
-    def is_malformed(day: date) -> bool:
-        return FEEDS[name].lacks_columns(spark, landing, day.strftime(STAMP_FORMAT))
-
-    landed = [day for day in landed_days(spark, landing, name) if day in days]
-    return list(compress(landed, for_each(spark, is_malformed, landed)))
-
-
 def stage(
     lake: Lake, landing: str, name: str, days: Sequence[date], skip: Sequence[date] = ()
 ) -> list[date]:
@@ -127,6 +115,31 @@ def stage(
     return [day for day in days if day not in landed]
 
 
+def stage_sound_files(lake: Lake, landing: str, name: str, days: Sequence[date]) -> list[date]:
+    """Stage the days, leaving out and returning those whose file is malformed.
+
+    At first only the columns are checked. If a bad record then fails the common read, each
+    file is read on its own to find out which, so that one bad day cannot hold up the others.
+    """
+    landed = [day for day in landed_days(lake.spark, landing, name) if day in days]
+
+    def attempt(in_full: bool) -> list[date]:
+        def is_malformed(day: date) -> bool:
+            stamp = day.strftime(STAMP_FORMAT)
+            return FEEDS[name].is_malformed(lake.spark, landing, stamp, in_full)
+
+        malformed = list(compress(landed, for_each(lake.spark, is_malformed, landed)))
+        stage(lake, landing, name, days, skip=malformed)
+        return malformed
+
+    try:
+        return attempt(in_full=False)
+    except Exception as error:
+        if not is_malformed_input(error):
+            raise
+    return attempt(in_full=True)
+
+
 def backfill(lake: Lake, landing: str, start: date, end: date, name: str = ORDERS) -> DataFrame:
     """Stage a date range again and return its rows. Each missing file is logged as a failure."""
     for day in stage(lake, landing, name, days_between(start, end)):

@@ -16,6 +16,8 @@ from tierline.sources.delimited import csv_options, read_csv, read_header
 STAMP = "_stamp"
 
 _JSON_OPTIONS = {"multiLine": True, "mode": "FAILFAST"}
+# How Spark words its errors for a record that does not parse and for an unexpected header.
+_MALFORMED_MARKS = ("MALFORMED_RECORD_IN_PARSING", "Malformed records", "CSV header")
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,19 @@ class Feed:
         fields = spark.read.options(**_JSON_OPTIONS, primitivesAsString=True).json(path).columns
         return bool(fields) and not set(self.columns) <= set(fields)
 
+    def is_malformed(self, spark: SparkSession, landing: str, stamp: str, in_full: bool) -> bool:
+        """Check a delivery's columns and, if ``in_full``, that every one of its records parses."""
+        try:
+            if self.lacks_columns(spark, landing, stamp):
+                return True
+            if in_full:
+                self.read(spark, landing, [stamp]).write.format("noop").mode("append").save()
+        except Exception as error:
+            if not is_malformed_input(error):
+                raise
+            return True
+        return False
+
     def read(self, spark: SparkSession, landing: str, stamps: Sequence[str]) -> DataFrame:
         """Read the given deliveries, and no others, with each row's stamp in ``STAMP``."""
         if not stamps:
@@ -77,6 +92,11 @@ class Feed:
         return F.substring_index(from_stamp, f".{self.file_format}", 1)
 
 
+def is_malformed_input(error: Exception) -> bool:
+    """Tell a failure that a file's content caused from one of the cluster or the storage."""
+    return any(mark in str(error) for mark in _MALFORMED_MARKS)
+
+
 def stream_files(
     spark: SparkSession, path: str, file_format: str, columns: Columns, options: dict
 ) -> DataFrame:
