@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.functions.values import all_of
 from tierline.sources.scratch import Lookup
 
+# Fewer rows than this are no burden to one task, whatever their share.
+MIN_HOT_ROWS = 200
+
+_SALT = "_salt"
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,6 +27,45 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
+def join_splitting_hot_keys(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_equal: bool = False,
+) -> DataFrame:
+    """Left or inner join by shuffle in which no key of ``rows`` swamps a task.
+
+    The keys of ``rows`` are counted first. The rows of a key with more than one task's share are
+    dealt over several tasks, and each of those gets a copy of that key's rows of ``per_key``.
+    This needs no session setting. Key columns must have the same types on both sides.
+    """
+    key = F.xxhash64(*keys)
+    shares = _shares_of_hot_keys(rows, key)
+    if shares:
+        table = F.from_json(F.lit(json.dumps(shares)), "map<string, int>")
+        parts = F.when(key.isin(*shares), table[key.cast("string")]).otherwise(1)
+        # The input partition tells exact copies apart, and is the same when a task is retried.
+        draw = F.xxhash64(F.spark_partition_id(), F.struct("*"))
+        rows = rows.withColumn(_SALT, F.pmod(draw, parts).cast("int"))
+        per_key = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+        keys = [*keys, _SALT]
+    return _join(rows, per_key, keys, how, nulls_equal).drop(_SALT)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: Lookup,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_equal: bool = False,
+) -> DataFrame:
+    """Left or inner join a lookup: by broadcast if it measured small, else splitting hot keys."""
+    if lookup.is_small:
+        return _join(rows, lookup.for_join(), keys, how, nulls_equal)
+    return join_splitting_hot_keys(rows, lookup.rows, keys, how, nulls_equal)
+
+
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a one-row-per-key table, such as group statistics, to every row.
 
@@ -27,5 +73,26 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
     not shuffled at all unless there are very many keys.
     """
     added = [name for name in per_key.columns if name not in keys]
-    joined = rows.join(Lookup.of(per_key).for_join(), list(keys), "left")
-    return joined.select(*rows.columns, *added)
+    return join_lookup(rows, Lookup.of(per_key), keys).select(*rows.columns, *added)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_equal: bool
+) -> DataFrame:
+    if nulls_equal:
+        return join_nulls_equal(left, right, keys, how)
+    return left.join(right, list(keys), how)
+
+
+def _shares_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """Tell how many tasks each hot key fills. There are fewer such keys than tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = Observation()
+    counts = rows.groupBy(key.alias("key")).count().observe(counted, F.sum("count").alias("rows"))
+    largest = counts.orderBy(F.desc("count")).limit(tasks).collect()
+    shares = {
+        key: ceil(count * tasks / counted.get["rows"])
+        for key, count in largest
+        if count >= MIN_HOT_ROWS
+    }
+    return {key: share for key, share in shares.items() if share > 1}

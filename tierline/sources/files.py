@@ -59,12 +59,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small control file that appears whole or not at all. Never overwrites."""
+    """Create a small UTF-8 control file as :func:`create_file` does."""
+    create_file(spark, folder, name, text.encode())
+
+
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. Never overwrites."""
     file_system, draft = hadoop_path(spark, f"{folder}/_{uuid4().hex}.draft")
     _, final = hadoop_path(spark, f"{folder}/{name}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):

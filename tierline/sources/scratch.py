@@ -55,9 +55,15 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """Name a new folder on shared storage, removed only when the application ends."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder on shared storage, removed when the scope or the application ends."""
-    return f"{_scope_folder.get() or _session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid4().hex}" if scope else lasting_folder(spark)
 
 
 @contextmanager
