@@ -21,14 +21,14 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# What the rules may test: each statistic is one count divided by another.
+# What the rules may test: one count divided by another. None of these drifts with the length of
+# a text, so rules learned on ordinary documents also hold for very long ones.
 STATISTICS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
     "upper_case_share": ("n_upper_case", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
@@ -123,7 +123,6 @@ def _counts(text: Column) -> Column:
             "n_digits": characters("[0-9]"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_doubled_words": F.size(doubled),
             "n_repeat_words": F.when(_may_repeat(hashes), _repeat_words(words)).otherwise(0),
         }
