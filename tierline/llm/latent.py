@@ -20,6 +20,8 @@ from tierline.llm.words import Words, offsets, owners
 
 TERMS = 2**15
 
+# The largest singular value that the overlapping passages of a single text give rise to.
+_ONE_TEXT = 2**0.5
 _OVERSAMPLING = 16
 _TERMS_PER_BAND = 1024
 _STRIDES_AT_ONCE = 1024
@@ -62,7 +64,11 @@ class Passages:
 
 @dataclass(frozen=True, eq=False)
 class LatentSpace:
-    """Each term's IDF times its right singular vectors, and the passages' stride in words."""
+    """Each term's IDF times its right singular vectors, and the passages' stride in words.
+
+    Directions that many texts share, such as a language's common words, are divided by their
+    singular values, as they would otherwise make all passages look alike.
+    """
 
     term_vectors: np.ndarray
     singular_values: np.ndarray
@@ -117,8 +123,9 @@ def fit(
         basis = _orthonormal(_gram_product(texts, idf, stride, basis))
     squares, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, stride, basis))
     largest = np.argsort(-squares)[:dimensions]
-    vectors = idf[:, None] * (basis @ rotation[:, largest])
-    return LatentSpace(vectors, np.sqrt(np.maximum(squares[largest], 0)), stride)
+    singular_values = np.sqrt(np.maximum(squares[largest], 0))
+    scaled = rotation[:, largest] / np.maximum(singular_values, _ONE_TEXT)
+    return LatentSpace(idf[:, None] * (basis @ scaled), singular_values, stride)
 
 
 def _passages(batches: Batches, stride: int) -> Iterator[tuple[Passages, pa.RecordBatch]]:
