@@ -39,7 +39,8 @@ def text_of(name: str) -> Column:
 
 def strings(texts: pa.Array) -> list[str]:
     """Convert non-null texts to Python. Bytes that are not UTF-8 become U+FFFD."""
-    return [str(text, "utf-8", "replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [str(text, "utf-8", "replace") for text in encoded]
 
 
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:

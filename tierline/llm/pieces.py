@@ -30,7 +30,7 @@ REMEMBERED_PAIRS = 2**17
 
 _ENCODED = {"token_ids": "array<int>", "n_tokens": "bigint"}
 _DECODED = {"decoded": "string"}
-_SPANS_WORDS = re.compile(r"[^ ][ \n]")
+_SPANS_WORDS = re.compile(r"[^ ][ \n]|[A-Za-z][.,]")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 

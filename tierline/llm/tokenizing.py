@@ -20,10 +20,9 @@ ID_LISTS = pa.list_(pa.int32())
 
 # Bytes of text whose words are looked up together, and distinct words that a worker remembers.
 ENCODING_CHUNK = 2**23
-REMEMBERED_WORDS = 500_000
-REMEMBERED_BYTES = 2**23
+REMEMBERED_WORDS = 750_000
+REMEMBERED_BYTES = 2**24
 
-_WORDS_PER_CALL = 256
 # First bytes of the white space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE = "One word, 12 345.\nIt's  two\n\n(naïve) lines:\tend   x "
@@ -34,10 +33,11 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each lone space or line feed that stands between two other characters.
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into words; return those, which share their memory, and where each text's begin.
 
-    Returns the parts, which share the texts' memory, and where each text's parts begin.
+    A cut lies before each lone space or line feed between two other characters, and before a
+    full stop or comma that follows an ASCII letter.
     """
     _, offset_buffer, data = (texts := texts.cast(pa.binary())).buffers()
     text_bounds = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
@@ -47,8 +47,9 @@ def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lone = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" ")) & (after > ord(" "))
     for start in _WIDE_SPACE_STARTS:
         lone &= after != start
+    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1 : 1 + len(lone)] = lone
+    is_cut[1 : 1 + len(lone)] = lone | (after_letter & ((here == ord(".")) | (here == ord(","))))
     is_cut[text_bounds - first] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32) + first
     parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
@@ -56,7 +57,7 @@ def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordwiseEncoder:
-    """Encodes texts word by word, which is exact if no token reaches over the start of a word.
+    """Encodes texts word by word, which is exact if no token reaches over a cut between words.
 
     Words repeat so much that under a tenth of them have to be encoded. The first distinct ones,
     which include all frequent ones, are remembered from call to call.
@@ -67,7 +68,7 @@ class WordwiseEncoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, text_bounds = cut_before_words(texts)
+        words, text_bounds = cut_into_words(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         unknown = coded.dictionary[known:]
@@ -85,9 +86,9 @@ class WordwiseEncoder:
 class Vocabulary:
     """A ``tokenizers`` JSON file, which only the submitting machine needs to have.
 
-    ``by_word`` declares that no token reaches over the start of a word. That holds for most
-    vocabularies and makes encoding several times faster. No special ids are added; the names of
-    special tokens inside a text become those tokens unless ``specials_as_text`` is set.
+    ``by_word`` declares that no token reaches over a cut of :func:`cut_into_words`. That holds for
+    most vocabularies and makes encoding several times faster. No special ids are added; the names
+    of special tokens inside a text become those tokens unless ``specials_as_text`` is set.
     """
 
     path: str
@@ -143,10 +144,6 @@ class _Library:
         return pa.array([np.array(each, np.int32) for each in ids], ID_LISTS)
 
     def encode_words(self, words: Sequence[str]) -> pa.Array:
-        ids, counts = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets(np.concatenate(counts)), pa.array(ids, pa.int32()))
+        encode_one = self._tokenizer.encode
+        ids = [encode_one(word, add_special_tokens=False).ids for word in words]
+        return pa.array(ids, ID_LISTS)
