@@ -25,8 +25,8 @@ from xxhash import xxh64_intdigest
 from tierline.llm.batches import Batches, add_computed, map_partitions, runs, text_of
 from tierline.llm.components import STAR_COLUMNS, Links, local_stars, merge_stars
 from tierline.llm.words import offsets, owners
-from tierline.operators.joins import join_splitting_hot_keys
-from tierline.sources.scratch import materialize
+from tierline.operators.joins import join_lookup, join_splitting_hot_keys
+from tierline.sources.scratch import Lookup, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -34,6 +34,7 @@ BLOCK_SIZE = 256
 
 _BITS = 64
 _HASH_SEED = 42
+_SEGMENT = ("low", "width", "value")
 _COMPARISONS_AT_ONCE = 2**18
 
 
@@ -110,13 +111,15 @@ def link(
     def stars(batches: Batches) -> Iterator[Links]:
         return local_stars(links for batch in batches for links in _verify(batch, max_distance))
 
-    blocks = _blocks(prints, max_distance // 2 + 1, block_size)
-    candidates = _join_on_signatures(blocks, max_distance)
+    entries = _by_segment(prints.select("fingerprint").distinct(), max_distance // 2 + 1)
+    needed = entries.groupBy(*_SEGMENT).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = Lookup.of(needed.where(F.col("blocks") > 1))
+    candidates = _join_on_signatures(_blocks(entries, crowded), crowded.rows, max_distance)
     return merge_stars(map_partitions(candidates, STAR_COLUMNS, stars)).toDF("fingerprint", "root")
 
 
-def _blocks(prints: DataFrame, segments: int, block_size: int) -> DataFrame:
-    """Gather the distinct fingerprints by the value of each segment, in blocks of bounded size."""
+def _by_segment(prints: DataFrame, segments: int) -> DataFrame:
+    """List each fingerprint once per segment, with that segment's lowest bit, width and value."""
     limits = [_BITS * number // segments for number in range(segments + 1)]
     cut = [
         F.struct(
@@ -128,15 +131,15 @@ def _blocks(prints: DataFrame, segments: int, block_size: int) -> DataFrame:
         )
         for low, high in zip(limits, limits[1:])
     ]
-    segment = ["low", "width", "value"]
-    distinct = prints.select("fingerprint").distinct()
-    entries = materialize(distinct).select("fingerprint", F.inline(F.array(*cut)))
-    needed = entries.groupBy(*segment).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = needed.where(F.col("blocks") > 1)
+    return prints.select("fingerprint", F.inline(F.array(*cut)))
+
+
+def _blocks(entries: DataFrame, crowded: Lookup) -> DataFrame:
+    """Gather the fingerprints that share a segment; those of a crowded one in several blocks."""
     block = F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1))).alias("block")
     return materialize(
-        join_splitting_hot_keys(entries, crowded, segment)
-        .groupBy(*segment, block)
+        join_lookup(entries, crowded, _SEGMENT)
+        .groupBy(*_SEGMENT, block)
         .agg(
             F.collect_list("fingerprint").alias("members"),
             F.bit_and("fingerprint").alias("ones"),
@@ -145,32 +148,40 @@ def _blocks(prints: DataFrame, segments: int, block_size: int) -> DataFrame:
     )
 
 
-def _join_on_signatures(blocks: DataFrame, max_distance: int) -> DataFrame:
+def _with_signatures(segments: DataFrame, bit: int) -> DataFrame:
+    """Give each segment its variants with a wildcard on a given bit value, and itself as -1."""
+    wildcard = F.col("wildcard")
+    masked = F.when(wildcard < 0, F.col("value")).otherwise(F.expr("value & ~(1L << wildcard)"))
+    return (
+        segments.withColumn("wildcard", F.explode(F.sequence(F.lit(-1), F.col("width") - 1)))
+        .where(F.when(wildcard < 0, True).otherwise(F.getbit("value", wildcard) == bit))
+        .withColumn("signature", F.xxhash64("low", "wildcard", masked))
+    )
+
+
+def _join_on_signatures(blocks: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
     """Pair the blocks that agree in a segment, or in a variant of it with one wildcard.
 
     Two values that differ only at the wildcard have a 0 and a 1 there, so each variant goes to
-    one side of the join, and each pair of blocks meets once. Wildcard -1 is the whole segment.
+    one side of the join. The key also names the left block, and a right block is sent to each of
+    those, so the work of a crowded signature is spread as widely as it has blocks.
     """
-
-    def signatures(bit: int) -> DataFrame:
-        wildcard = F.col("wildcard")
-        masked = F.when(wildcard < 0, F.col("value")).otherwise(
-            F.expr("value & ~shiftleft(1L, wildcard)")
-        )
-        return (
-            blocks.withColumn("wildcard", F.explode(F.sequence(F.lit(-1), F.col("width") - 1)))
-            .where(F.when(wildcard < 0, True).otherwise(F.getbit("value", wildcard) == bit))
-            .withColumn("signature", F.xxhash64("low", "wildcard", masked))
-            .select("signature", "members", "ones", "zeros")
-        )
-
-    left = signatures(0)
-    right = signatures(1).toDF("signature", "others", "other_ones", "other_zeros")
+    content = ["members", "ones", "zeros"]
+    left = _with_signatures(blocks, 0).select(F.xxhash64("signature", "block"), *content)
+    left_blocks = Lookup.of(_with_signatures(crowded, 0).select("signature", "blocks"))
+    # Among the blocks of one segment value, each pair needs to meet in one order only.
+    last = F.when(F.col("wildcard") < 0, F.col("block")).otherwise(F.col("blocks") - 1)
+    right = (
+        join_lookup(_with_signatures(blocks, 1), left_blocks, ["signature"])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.coalesce(last, F.lit(0)))))
+        .select(F.xxhash64("signature", "partner"), *content)
+    )
     # These bits differ between every two members; for single fingerprints that is all of them.
     surely_differing = F.bit_count(F.expr("ones & other_zeros | zeros & other_ones"))
     is_alone = (F.size("members") == 1) & (F.col("members") == F.col("others"))
     return (
-        join_splitting_hot_keys(left, right, ["signature"], "inner")
+        left.toDF("key", *content)
+        .join(right.toDF("key", "others", "other_ones", "other_zeros"), "key")
         .where((surely_differing <= max_distance) & ~is_alone)
         .select("members", "others")
     )
