@@ -154,4 +154,6 @@ def _prune(
         right, wrong = _tally(positive, _covered(conditions, values, held_back))
         return right - wrong
 
-    return max((grown[:length] for length in range(1, len(grown) + 1)), key=worth)
+    best = max((grown[:length] for length in range(1, len(grown) + 1)), key=worth)
+    # A later bound on the same side of the same statistic is tighter, and replaces the earlier.
+    return tuple({(test.statistic, test.above): test for test in best}.values())

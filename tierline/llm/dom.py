@@ -41,6 +41,8 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
     "a": (("a",), ()),
 }
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -70,7 +72,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[Node, Node, int, str]]]:
     Nothing is recursive, so pages of any depth can be read.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_NUMBER.sub(r"&#\1", html))
     builder.close()
     for node in reversed(builder.nodes[1:]):
         node.parent.has_title |= node.has_title and not node.is_furniture
