@@ -1,8 +1,11 @@
 """Random forests, trained by Spark MLlib, for feature importances and scores.
 
-Where two features split a node equally well, as they often do around an outlier, MLlib always
-takes the earlier one and so overrates it. A forest here therefore has two halves, which see
-the features in opposite orders.
+MLlib tries splits only between bins, and its own evenly filled bins cannot set apart the few
+extreme rows that decide a squared error. So the features are binned here first, with extra edges
+in the tails and around those rows, and MLlib is made to keep every bin.
+
+Where two features split a node equally well, MLlib always takes the earlier one and so overrates
+it. A forest here therefore has two halves, which see the features in opposite orders.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -24,16 +29,18 @@ from tierline.steps import together
 
 TREES = 100
 
-# MLlib tries splits only at bin edges. Among few rows, single outliers decide the importances
-# and only fine bins isolate them; among many, coarse bins do and cost far less.
-_FINE_BINS = 1024
-_COARSE_BINS = 128
-_FEW_ROWS = 16_000
+# Bin edges are quantiles of so many rows, drawn by hash, and the values of so many extreme rows.
+EDGE_SAMPLE = 10_000
+EXTREME_ROWS = 48
+
+_TAIL = 2.0 ** -np.arange(7, 14)
+_EDGE_QUANTILES = np.concatenate([_TAIL, np.linspace(0, 1, 97), 1 - _TAIL])
+# MLlib looks for the distinct values in the square of this many rows: about two billion.
+_KEEP_EVERY_BIN = 46_340
 _STATISTICS_MB_PER_TASK = 48
 
 # A billion rows make 1,000 partitions of a million rows each.
 _PARTITION_SCALE = 1000
-_LABEL_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,9 @@ class Forest:
     features: Sequence[str]
     label_range: tuple[float, float]
     halves: Sequence[_Half] = ()
+    bins: Bucketizer | None = None
+    label_centre: float = 0.0
+    label_scale: float = 1.0
 
     def importances(self) -> DataFrame:
         """Return each ``feature``'s percentage share in reducing impurity, highest first."""
@@ -76,10 +86,11 @@ class Forest:
         low, high = self.label_range
         if not self.halves:
             return rows.withColumn(name, F.lit(low))
-        scored = rows.withColumn(name, F.lit(0.0))
+        scored = _binned(rows, self.features, self.bins).withColumn(name, F.lit(0.0))
         for half in self.halves:
             scored = half.add_estimate(scored, name)
-        return scored.withColumn(name, clip(F.col(name) / len(self.halves), low, high))
+        estimate = self.label_centre + self.label_scale * F.col(name) / len(self.halves)
+        return scored.withColumn(name, clip(estimate, low, high)).drop(*self.bins.getOutputCols())
 
 
 def fit_regressor(
@@ -111,35 +122,73 @@ def _fit(
     """Fit so that the same rows and seed give the same forest on any cluster."""
     complete = materialize(rows.dropna(subset=[*features, label]))
     target = F.col(label).cast("double")
-    count, low, high, mean_square = complete.agg(
-        F.count("*"), F.min(target), F.max(target), F.avg(target * target)
-    ).first()
+    count, low, high = complete.agg(F.count("*"), F.min(target), F.max(target)).first()
     if low == high:
         return Forest(complete, features, (low or 0.0, high or 0.0))
 
+    bins, median = _choose_bins(complete, features, target)
+    # Splits don't depend on a label's origin and unit, but the precision of its variance does.
+    centre, scale = (median, high - low) if isinstance(estimator, RandomForestRegressor) else (0, 1)
     # Every partition reports statistics for every open node, so use few, large partitions.
     partitions = max(2, math.ceil(math.sqrt(count / _PARTITION_SCALE)))
-    laid_out = _in_content_order(complete, partitions)
-    labels = _on_binary_grid(target, math.sqrt(mean_square))
+    laid_out = _binned(_in_content_order(complete, partitions), features, bins).select(
+        *bins.getOutputCols(), ((target - centre) / scale).alias("label")
+    )
 
     def fit_half(order: Sequence[str], seed: int) -> _Half:
         settings = {
             estimator.numTrees: math.ceil(estimator.getNumTrees() / 2),
             estimator.seed: seed,
-            estimator.maxBins: min(count, _FINE_BINS if count <= _FEW_ROWS else _COARSE_BINS),
+            estimator.maxBins: _KEEP_EVERY_BIN,
             estimator.maxMemoryInMB: _STATISTICS_MB_PER_TASK,
         }
-        training = laid_out.select(_vector(order).alias("features"), labels.alias("label"))
+        training = laid_out.select(_vector(order).alias("features"), "label")
         # The copy leaves out the training summary, which holds the session and cannot be shipped.
         return _Half(order, estimator.fit(training, settings).copy())
 
-    # MLlib uses up one seed per partition.
-    halves = together(
-        rows.sparkSession,
-        lambda: fit_half(features, estimator.getSeed()),
-        lambda: fit_half(features[::-1], estimator.getSeed() + partitions),
+    laid_out.persist()
+    try:
+        # MLlib uses up one seed per partition.
+        halves = together(
+            rows.sparkSession,
+            lambda: fit_half(features, estimator.getSeed()),
+            lambda: fit_half(features[::-1], estimator.getSeed() + partitions),
+        )
+    finally:
+        laid_out.unpersist()
+    return Forest(complete, features, (low, high), halves, bins, centre, scale)
+
+
+def _choose_bins(
+    rows: DataFrame, features: Sequence[str], target: Column
+) -> tuple[Bucketizer, float]:
+    """Return the bins of all features, and the median label that the extremes are far from."""
+    values = [comparable(F.col(name).cast("double")).alias(name) for name in features]
+    points = rows.select(*values, target.alias("_label"))
+    draw = F.xxhash64(*points.columns)
+    sample = points.orderBy(draw).limit(EDGE_SAMPLE).toArrow()
+    median = float(np.median(sample["_label"]))
+    distance = F.abs(F.col("_label") - median)
+    extremes = points.orderBy(distance.desc(), draw).limit(EXTREME_ROWS).toArrow()
+
+    def edges(name: str) -> list[float]:
+        spread = np.quantile(sample[name].to_numpy(), _EDGE_QUANTILES, method="higher")
+        own = extremes[name].to_numpy()
+        found = np.unique(np.concatenate([spread, own, np.nextafter(own, np.inf)]))
+        return [-math.inf, *(found[np.isfinite(found)].tolist() or [0.0]), math.inf]
+
+    bins = Bucketizer(
+        splitsArray=[edges(name) for name in features],
+        inputCols=[f"_value_{name}" for name in features],
+        outputCols=[f"_bin_{name}" for name in features],
     )
-    return Forest(complete, features, (low, high), halves)
+    return bins, median
+
+
+def _binned(rows: DataFrame, features: Sequence[str], bins: Bucketizer) -> DataFrame:
+    values = (comparable(F.col(name).cast("double")) for name in features)
+    inputs = dict(zip(bins.getInputCols(), values))
+    return bins.transform(rows.withColumns(inputs)).drop(*inputs)
 
 
 def _in_content_order(rows: DataFrame, partitions: int) -> DataFrame:
@@ -151,11 +200,5 @@ def _in_content_order(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions, *content).sortWithinPartitions(*content)
 
 
-def _on_binary_grid(label: Column, typical_size: float) -> Column:
-    """Keep about three digits of a label, so that its sums are exact in any order."""
-    step = 2.0 ** (math.floor(math.log2(typical_size)) - _LABEL_BITS)
-    return F.rint(label / step) * step
-
-
 def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(comparable(F.col(name).cast("double")) for name in features)))
+    return array_to_vector(F.array(*(f"_bin_{name}" for name in features)))
