@@ -8,13 +8,16 @@ before. Range limits come from a sample, so the ranges are materialized before t
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tierline.operators.joins import join_nulls_equal
+from tierline.functions.values import first_match
+from tierline.operators.joins import join_lookup, join_nulls_equal
 from tierline.operators.reshape import tag_matches
 from tierline.sources.scratch import Lookup, materialize
 from tierline.steps import for_each
@@ -101,23 +104,70 @@ def rank_rows(rows: DataFrame, score: Column, ranks: Mapping[str, Sequence[str]]
     """Add ranks by descending score: ties share a rank and leave gaps, null scores come last.
 
     ``ranks`` maps each new column to the columns that it ranks within, none for an overall
-    rank. Only the distinct scores are sorted, so a score shared by very many rows costs nothing
-    extra. ``rows`` is read more than once and must give the same scores each time.
+    rank. Only the distinct scores are sorted, which suits scores that many rows share, such as
+    prices. ``rows`` is read more than once and must give the same scores each time.
     """
     scored = rows.withColumn("_score", score)
 
-    def rank_of_each_score(name: str) -> DataFrame:
+    def rank_of_each_score(name: str) -> Lookup:
         by = ranks[name]
         counts = scored.groupBy(*by, "_score").count()
         counted = running_total(counts, F.col("count"), [F.desc_nulls_last("_score")], by)
-        return Lookup.of(counted.select(*by, "_score", (F.col(BEFORE) + 1).alias(name))).for_join()
+        return Lookup.of(counted.select(*by, "_score", (F.col(BEFORE) + 1).alias(name)))
 
     ranked = scored
     for by, lookup in zip(ranks.values(), for_each(rows.sparkSession, rank_of_each_score, ranks)):
-        ranked = join_nulls_equal(ranked, lookup, [*by, "_score"], "left")
+        ranked = join_lookup(ranked, lookup, [*by, "_score"], nulls_equal=True)
     return ranked.drop("_score")
 
 
+def rank_in_bands(rows: DataFrame, score: Column, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add the ranks of :func:`rank_rows` for a floating-point score that few rows share.
+
+    The scores are cut into bands of similar size. One shuffle by band then serves all the ranks,
+    which are shifted by the sizes of the higher bands. A score on a band limit, as every hot one
+    is, has a band to itself, whose rows all tie and so need not meet.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    banded = _with_bands(rows.withColumn("_score", score.cast("double") + 0.0), 4 * tasks)
+
+    def rows_above_each_band(name: str) -> Lookup:
+        downwards = Window.partitionBy(*ranks[name]).orderBy(F.desc("_band"))
+        counts = banded.groupBy(*ranks[name], "_band").count()
+        above = F.sum("count").over(downwards) - F.col("count")
+        return Lookup.of(counts.withColumn(name, above).drop("count"))
+
+    lookups = for_each(rows.sparkSession, rows_above_each_band, ranks)
+    for by, lookup in zip(ranks.values(), lookups):
+        banded = join_lookup(banded, lookup, [*by, "_band"], nulls_equal=True)
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), F.lit(4 * tasks))
+    dealt = banded.withColumn("_part", F.when(F.col("_band") % 2 == 0, 0).otherwise(spread))
+    in_band = {
+        name: Window.partitionBy("_band", "_part", *by).orderBy(F.desc("_score"))
+        for name, by in ranks.items()
+    }
+    shifted = ((F.col(name) + F.rank().over(in_band[name])).alias(name) for name in ranks)
+    return dealt.repartition("_band", "_part").select(*rows.columns, *shifted)
+
+
+def _with_bands(scored: DataFrame, count: int) -> DataFrame:
+    """Add ``_band``, which rises with ``_score``. Odd bands hold a single score, or the nulls."""
+    shares = [number / count for number in range(1, count)]
+    quantiles = scored.approxQuantile("_score", shares, 0.1 / count)
+    limits = sorted({0.0, *filter(math.isfinite, quantiles)})
+    splits, score = [-math.inf, *limits, math.inf], F.col("_score")
+    cut = Bucketizer(splits=splits, inputCol="_score", outputCol="_band", handleInvalid="keep")
+    top = 2 * len(limits)
+    special = [
+        (score.isNull(), -3),
+        (score == -math.inf, -1),
+        (score == math.inf, top + 1),
+        (F.isnan(score), top + 3),
+    ]
+    ordinary = 2 * F.col("_band").cast("int") - score.isin(limits).cast("int")
+    return cut.transform(scored).withColumn("_band", first_match(special, ordinary))
+
+
 def top_rows(rows: DataFrame, order: Order, count: int, name: str = "position") -> DataFrame:
     """Return the first ``count`` rows in ``order``, numbered from 1. Nothing is fully sorted."""
     first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)

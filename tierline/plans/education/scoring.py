@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import band, comparable, first_match
 from tierline.operators.joins import attach
-from tierline.operators.ordering import rank_rows
+from tierline.operators.ordering import rank_in_bands
 
 ANNUAL_ENROLLMENT_TARGET = 500_000_000
 
@@ -86,7 +86,7 @@ def ranking(school_years: DataFrame) -> DataFrame:
     score = sum(weight * F.col(figure) for figure, weight in SCORE_WEIGHTS.items())
     scored = school_years.withColumn("school_score", score)
     ranks = {"overall_rank": [], "district_rank": ["district"]}
-    return rank_rows(scored, comparable(F.col("school_score")), ranks)
+    return rank_in_bands(scored, comparable(F.col("school_score")), ranks)
 
 
 def improvement(schools: DataFrame) -> DataFrame:
