@@ -67,7 +67,7 @@ def on_every_dataset(spark, sample_dir, awkward_dir, empty_dir) -> Callable:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "lake"), catalog_prefix=None)
 
 
 @pytest.fixture

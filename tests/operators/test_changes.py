@@ -77,6 +77,14 @@ def test_upsert_replaces_matches_and_inserts_null_keys(spark, table, monkeypatch
     assert files_of(table, "b") == untouched
 
 
+def test_the_difference_over_upserts_holds_no_carried_row(spark, table):
+    for arrived in ([(1, 11, "a")], [(7, 70, "b")]):
+        changes.upsert_into_table(table, frame(spark, SCHEMA, arrived), ["id"])
+    removed, added = table.difference(0, 2)
+    assert_rows(removed, [(1, 10, "a")])
+    assert_rows(added, [(1, 11, "a"), (7, 70, "b")])
+
+
 def test_upsert_refuses_a_repeated_source_key(spark, table):
     with pytest.raises(ValueError, match="several rows"):
         changes.upsert_into_table(table, frame(spark, SCHEMA, [(5, 1, "a"), (5, 2, "a")]), ["id"])

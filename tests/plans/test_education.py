@@ -6,14 +6,61 @@ from pyspark.sql import functions as F
 
 from tests.support import forest
 from tests.support.building import frame, write_lines
-from tests.support.comparing import assert_rows, run_sql, sql_rows, values
+from tests.support.comparing import assert_matches_sql, assert_rows, run_sql, sql_rows, values
 from tierline.plans.education import cleaning, gold, ingest, models, queries, scoring, sql, weekly
 from tierline.plans.education.figures import FIGURES
 from tierline.sources.columns import MissingColumnsError, ddl
+from tierline.sources.scratch import materialize
+from tierline.sources.table import Table
 from tierline.sources.uploads import LINES, read_lines
 
 HEADER = "school_id,academic_year,district,grade,gender"
 
+# The statement that has each gold table's values, and the table's columns in it.
+STORED_REPORTS = {
+    "yearly_enrollment": (sql.YEAR_TRENDS, "academic_year, total_enrollment"),
+    "average_score_by_year": (sql.YEAR_TRENDS, "academic_year, avg_exam_score"),
+    "learning_growth_by_year": (sql.YEAR_TRENDS, "academic_year, avg_learning_growth"),
+    "gender_enrollment": (sql.GENDER_ENROLLMENT, "*"),
+    "grade_enrollment": (sql.GRADE_ENROLLMENT, "*"),
+    "district_enrollment": (sql.DISTRICT_SCORECARD, "district, total_enrollment"),
+    "pass_rate_by_district": (sql.DISTRICT_SCORECARD, "district, avg_pass_rate"),
+    "attendance_vs_performance": (
+        sql.DISTRICT_SCORECARD,
+        "district, avg_attendance, avg_exam_score",
+    ),
+    "skill_index_by_district": (sql.DISTRICT_SCORECARD, "district, avg_skill_index"),
+    "urban_rural_comparison": (
+        sql.DISTRICT_RESOURCES,
+        "district, avg_enrollment, avg_pass_rate, avg_digital_access, avg_skill_index",
+    ),
+    "resource_efficiency": (
+        sql.DISTRICT_RESOURCES,
+        "district, avg_student_teacher_ratio, avg_pass_rate, avg_learning_growth",
+    ),
+    "district_performance_gap": (sql.DISTRICT_PERFORMANCE_GAP, "*"),
+    "district_growth_momentum": (sql.DISTRICT_GROWTH_MOMENTUM, "*"),
+    "school_performance": (sql.SCHOOL_PERFORMANCE, "* EXCLUDE (avg_enrollment)"),
+    "enrollment_vs_performance": (
+        sql.SCHOOL_PERFORMANCE,
+        "school_id, school_name, district, academic_year, avg_enrollment, avg_pass_rate",
+    ),
+    "high_performing_schools": (sql.HIGH_PERFORMING_SCHOOLS, "*"),
+    "dropout_risk": (sql.DROPOUT_RISK, "*"),
+    "school_ranking": (sql.SCHOOL_RANKING, "*"),
+    "school_stability": (sql.SCHOOL_STABILITY, "*"),
+    "school_improvement_vs_decline": (sql.SCHOOL_TRAJECTORY, "* EXCLUDE (trajectory_type)"),
+    "learning_trajectory": (sql.SCHOOL_TRAJECTORY, "*"),
+    "early_warning_indicators": (
+        sql.SCHOOL_EARLY_WARNING,
+        "* EXCLUDE (avg_pass_rate, avg_learning_growth)",
+    ),
+    "remedial_impact": (
+        sql.SCHOOL_EARLY_WARNING,
+        "* EXCLUDE (avg_attendance, avg_exam_participation)",
+    ),
+}
+
 
 def upload(spark, **files):
     rows = [(f"{name}.csv", n, line) for name in files for n, line in enumerate(files[name])]
@@ -62,6 +109,44 @@ def test_each_week_is_appended_once_with_new_ids(spark, lake, tmp_path):
     )
 
 
+def test_new_files_under_a_used_week_are_taken_even_after_a_stop(spark, lake):
+    a, b = [HEADER, "A,2020,x,1,m"], [HEADER, "B,2021,x,1,f"]
+    ingest.ingest(lake, upload(spark, a=a), "W1")
+    with patch.object(Table, "append", side_effect=OSError("stopped")), pytest.raises(OSError):
+        ingest.ingest(lake, upload(spark, a=a, b=b), "W1")
+    ingest.ingest(lake, upload(spark, a=a, b=b), "W1")
+    with pytest.raises(ValueError, match="a.csv has changed"):
+        ingest.ingest(lake, upload(spark, a=[*a, "C,2020,x,1,m"]), "W1")
+
+    combined = lake.read(ingest.COMBINED_TABLE)
+    assert_rows(combined.select("record_id", "school_id"), [(1, "A"), (2, "B")])
+    assert_rows(lake.read(ingest.INGESTED_FILES_TABLE), [("W1", "a.csv", 1), ("W1", "b.csv", 1)])
+
+
+def test_aliases_rename_whole_cleaned_names_once(spark):
+    names = [" north end", "North", "North Ending", None]
+    raw = frame(spark, "grade int, district string", [(1, name) for name in names])
+    cleaned = cleaning.clean(raw, aliases={"North End": "North", "North": "Pole"})
+    assert_rows(cleaned, [(1, "North"), (1, "Pole"), (1, "North Ending"), (1, None)])
+
+
+def test_every_gold_table_stores_its_own_columns_and_values(spark, lake, sample_dir):
+    gold.build_all(lake, materialize(cleaning.clean(queries.read_records(spark, sample_dir))))
+    features = {
+        "enrollment_feature_importance": models.GROWTH_FEATURES,
+        "dropout_features": models.RISK_FEATURES,
+    }
+    assert {*STORED_REPORTS, *features} == set(gold.REPORTS) and len(gold.REPORTS) == 25
+    for name, (statement, columns) in STORED_REPORTS.items():
+        stored = lake.read(gold.table_name(name))
+        assert_matches_sql(stored, sample_dir, f"SELECT {columns} FROM ({statement})")
+    for name, expected in features.items():
+        stored = lake.read(gold.table_name(name))
+        shares = dict(stored.collect())
+        assert stored.columns == ["feature", "importance"] and set(shares) == set(expected)
+        assert sum(shares.values()) == pytest.approx(100)
+
+
 def test_a_stage_is_tried_three_times_and_blocks_the_next(spark, lake):
     with (
         patch.object(cleaning, "clean_and_store", side_effect=OSError) as clean,

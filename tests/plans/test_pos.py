@@ -32,7 +32,7 @@ def json_lines(folder):
 def test_the_export_is_one_document_with_the_records_beside_it(till, tmp_path):
     folder = str(tmp_path / "export")
     summary.export(till, folder)
-    assert json_lines(f"{folder}/summary") == [
+    assert [json.loads(Path(folder, summary.DOCUMENT).read_text())] == [
         {
             "store_sales": {"7": 120.2, "8": 0.1},
             "average_quantity_per_product": {"501": 2.0, "502": None},
@@ -48,13 +48,25 @@ def test_the_export_is_one_document_with_the_records_beside_it(till, tmp_path):
         summary.export(till, folder)
 
 
-@pytest.mark.parametrize("max_keys", [summary.MAX_KEYS_PER_DOCUMENT, 10])
-def test_the_export_reads_back_whole_however_many_documents_it_takes(
-    spark, on_every_dataset, max_keys
-):
+def test_very_many_keys_still_make_one_document_with_whole_maps(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1_000_000)
+    products = 70_001
+    sold = spark.range(products).selectExpr(
+        *("id AS transaction_id", "id % 41 AS store_id", "'' AS store_name", "id AS product_id"),
+        *("'2025-10-01' AS sale_date", "'\"\\n' || id AS product_name", "2 AS quantity", "1 total"),
+    )
+    summary.export(sold, str(tmp_path))
+    maps = json.loads((tmp_path / summary.DOCUMENT).read_text())
+    assert list(map(len, maps.values())) == [41, products, products, 1, 41, products]
+    assert sum(maps["store_sales"].values()) == products and maps["product_sales"]['"\n7'] == 1
+    sizes = summary.read_export(spark, str(tmp_path)).groupBy("section").count().collect()
+    assert dict(sizes) == {summary.HIGH_VALUE_SECTION: 1} | {n: len(maps[n]) for n in maps}
+
+
+def test_the_export_reads_back_whole(spark, on_every_dataset):
     def check(data_dir):
         folder = scratch_folder(spark)
-        summary.export(queries.read_transactions(spark, data_dir), folder, max_keys)
+        summary.export(queries.read_transactions(spark, data_dir), folder)
         assert_matches_sql(summary.read_export(spark, folder), data_dir, sql.SALES_SUMMARY)
 
     on_every_dataset(check)

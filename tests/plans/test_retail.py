@@ -1,6 +1,8 @@
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 
@@ -8,7 +10,7 @@ from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.landings import land_sales, sale
 from tests.support.plans import files_read
 from tierline import Lake
-from tierline.plans.retail import bronze, gold, incremental, medallion, queries, silver, sql
+from tierline.plans.retail import bronze, gold, incremental, medallion, queries, replay, silver, sql
 from tierline.sources.marks import HighWaterMark
 from tierline.sources.table import Table, UnknownVersionError
 
@@ -18,8 +20,7 @@ def stored(lake, name):
 
 
 def load_incrementally(lake, landing):
-    for delivery in bronze.find_deliveries(lake.spark, str(landing)):
-        bronze.ingest_delivery(lake, delivery)
+    bronze.ingest_sales(lake, str(landing))
     incremental.load_new_sales(lake, lake.read(bronze.SALES_TABLE))
 
 
@@ -66,7 +67,7 @@ def test_a_missing_file_and_a_failed_gold_table_are_logged(lake, tmp_path):
 )
 def test_a_stopped_run_is_finished_even_if_more_arrives_meanwhile(lake, tmp_path, owner, step):
     first = land_sales(tmp_path, 2, sale("T1"), sale("T2"), sale(""), sale("T3", quantity=0))
-    bronze.ingest_delivery(lake, *bronze.find_deliveries(lake.spark, str(tmp_path)))
+    bronze.ingest_sales(lake, str(tmp_path))
     with patch.object(owner, step, side_effect=OSError("stopped")), pytest.raises(OSError):
         load_incrementally(lake, tmp_path)
 
@@ -104,6 +105,47 @@ def test_corrections_are_carried_into_every_gold_table(lake, tmp_path):
         assert_rows(rows, lake.read(report.table_name).collect())
 
 
+def test_a_delivery_that_lands_out_of_order_is_loaded_once(lake, tmp_path):
+    for months in ((2, 4), (3, 5), ()):
+        for month in months:
+            land_sales(tmp_path, month, sale(f"T{month}"))
+        load_incrementally(lake, tmp_path)
+    in_order = lake.read(bronze.SALES_TABLE).orderBy(bronze.INGESTED_AT)
+    assert [row.transaction_id for row in in_order.collect()] == ["T2", "T4", "T3", "T5"]
+    assert_rows(stored(lake, silver.SALES_TABLE), [(f"T{month}", 1) for month in range(2, 6)])
+
+
+def test_one_correction_rewrites_a_small_part_of_its_delivery(lake, tmp_path):
+    land_sales(tmp_path, 2, *(sale(f"T{number}") for number in range(2000)))
+    load_incrementally(lake, tmp_path)
+    table = silver.sales_table(lake)
+    before, old_files = table.version().version, set(table.read().inputFiles())
+    land_sales(tmp_path, 3, sale("T7", quantity=2))
+    load_incrementally(lake, tmp_path)
+
+    new_files = set(table.read().inputFiles()) - old_files
+    assert lake.spark.read.parquet(*map(unquote, new_files)).count() < 2000 / 10
+    assert [rows.count() for rows in table.difference(before, before + 1)] == [1, 1]
+
+
+def test_a_late_rate_releases_sales_once_even_if_the_replay_stops(lake, tmp_path):
+    pounds, rates = partial(sale, currency="GBP"), {"GBP": Decimal("1.25")}
+    land_sales(tmp_path, 2, sale("T1"), pounds("T2"), pounds("T3"), pounds(""))
+    later = pounds("T1", quantity=2), sale("T2", quantity=3), pounds("T3", quantity=4)
+    mark = land_sales(tmp_path, 3, *later, pounds("T4", quantity=0), sale(""))
+    load_incrementally(lake, tmp_path)
+    with patch.object(Table, "replace", side_effect=OSError("stopped")), pytest.raises(OSError):
+        replay.replay_quarantine(lake, rates)
+
+    outcomes = replay.replay_quarantine(lake, rates).groupBy("outcome").count()
+    assert_rows(outcomes, [("released", 3), ("superseded", 2), ("still_invalid", 1)])
+    assert replay.replay_quarantine(lake, rates).count() == 1
+    expected = [("T1", 2), ("T2", 3), ("T3", 4), (None, 1), (None, 1)]
+    assert_rows(stored(lake, silver.SALES_TABLE), expected)
+    assert_rows(stored(lake, silver.QUARANTINE_TABLE), [("T4", 0)])
+    assert silver.sales_mark(lake).value() == mark
+
+
 def test_a_backlog_loaded_at_once_equals_loading_each_delivery(spark, on_every_dataset):
     def check(data_dir):
         lake = Lake.scratch(spark)

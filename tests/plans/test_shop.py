@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -68,6 +69,33 @@ def test_an_unreadable_file_holds_up_no_other_day(lake, tmp_path):
     assert_rows(visible(lake), [(good, "O1", "DE")])
 
 
+def test_a_complete_file_does_not_excuse_another_of_its_day(lake, tmp_path):
+    without_quantity = {name: value for name, value in order("O2").items() if name != "quantity"}
+    for day, rest in ((1, order("O2", quantity=None)), (2, without_quantity)):
+        folder = shop_file(tmp_path, staging.ORDERS, land_shop_day(tmp_path, day, orders=None))
+        write_lines(f"{folder}/main.json", json.dumps([order()]))
+        write_lines(f"{folder}/rest.json", json.dumps([rest] * 9))
+
+    runs = daily_load.load_days(lake, str(tmp_path))
+    assert values(runs, "outcome") == ["warn_low_volume", "malformed_file"]
+    with pytest.raises(QualityError, match="orders_20251202.json/rest.json") as failure:
+        staging.check_files(lake.spark, str(tmp_path))
+    assert failure.value.report.count() == 8
+
+
+def test_more_days_take_no_more_jobs_to_stage(lake, tmp_path):
+    context, jobs = lake.spark.sparkContext, []
+    for count in (1, 6):
+        days = [land_shop_day(tmp_path, day) for day in range(1, count + 1)]
+        context.setJobGroup(group := f"{tmp_path} {count}", "staging")
+        for name in (staging.CUSTOMERS, staging.ORDERS):
+            staging.stage_sound_files(lake.scratch(lake.spark), str(tmp_path), name, days)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[0] == jobs[1]
+
+
 def test_readers_never_see_a_half_built_day(lake, tmp_path):
     assert_rows(visible(lake), [])
     day = land_shop_day(tmp_path, 1)

@@ -13,6 +13,7 @@ from tierline.sources.columns import MissingColumnsError
 from tierline.sources.delimited import create_csv_view, infer_csv, read_csv
 from tierline.sources.landing import Feed
 from tierline.sources.records import from_records
+from tierline.sources.scratch import Lookup
 
 COLUMNS = {"n": "int", "text": "string"}
 
@@ -43,11 +44,35 @@ def test_bad_csv_input_fails(spark, tmp_path):
 
 def test_csv_can_be_inferred_or_queried_in_place(spark, tmp_path):
     path = write_lines(tmp_path / "a.csv", "n,text", "10,a", "9,b")
-    assert dict(infer_csv(spark, path).dtypes) == COLUMNS
+    assert dict(infer_csv(spark, path).dtypes) == {"n": "bigint", "text": "string"}
     create_csv_view(spark, "in_place", path, COLUMNS)
     assert_rows(spark.sql("SELECT text FROM in_place WHERE n > 9"), [("a",)])
 
 
+def test_one_unfit_value_in_any_file_keeps_a_column_text(spark, tmp_path):
+    columns = {
+        "whole": ("-7", '""', "bigint"),
+        "unit.price": ("7", "12.50", "decimal(4,2)"),
+        "tiny": ("0.5", "1e-9", "double"),
+        "flag": ("true", "FALSE", "boolean"),
+        "day": ("2025-02-28", "", "date"),
+        "time": ("2025-03-09 02:30:00", "2025-01-01T00:00:00.5", "timestamp_ntz"),
+        "no_day": ("2025-02-28", "2025-02-30", "string"),
+        "code": ("12", "007", "string"),
+        "suffix": ("12", "12d", "string"),
+        "padded": ("12", " 12", "string"),
+        "blank": ("", "", "string"),
+    }
+    first, second, types = zip(*columns.values())
+    write_lines(tmp_path / "a.csv", ",".join(columns), ",".join(first))
+    write_lines(tmp_path / "b.csv", ",".join([*columns, "new"]), ",".join([*second, "x"]))
+    rows = infer_csv(spark, str(tmp_path))
+    assert rows.dtypes == [*zip(columns, types), ("new", "string")]
+    assert_rows(rows.select("whole", "code", "padded"), [(-7, "12", "12"), (None, "007", " 12")])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        infer_csv(spark, str(tmp_path / "absent.csv"))
+
+
 def test_upload_files_are_read_by_their_own_headers(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     write_lines(tmp_path / "long one+.csv", "n,text", *(f"{n},row" for n in range(1000)))
@@ -56,7 +81,7 @@ def test_upload_files_are_read_by_their_own_headers(spark, tmp_path, configure):
     write_lines(tmp_path / "ignored.csv.bak", "n", "1")
 
     lines = uploads.read_lines(spark, str(tmp_path))
-    parsed = uploads.parse_lines(lines, uploads.file_headers(lines), COLUMNS)
+    parsed = uploads.parse_lines(lines, Lookup.of(uploads.file_headers(lines)), COLUMNS)
     in_order = [tuple(row)[:3] for row in parsed.orderBy("source_file", "line_no").collect()]
     assert in_order[:1000] == [(n, "row", "long one+.csv") for n in range(1000)]
     assert in_order[1000:] == [(None, "a", "other.csv"), (None, "b", "other.csv")]
@@ -73,7 +98,36 @@ def test_a_feed_reads_only_the_deliveries_asked_for(spark, tmp_path):
     assert feed.stamps(spark, landing) == ["1", "2", "3", "4", "5"]
     records = feed.read(spark, landing, ["1", "2", "4"])
     assert_rows(records, [(1, "a", "1"), (2, None, "1"), (3, None, "2")])
-    assert [stamp for stamp in "1234" if feed.lacks_columns(spark, landing, stamp)] == ["3"]
+    assert feed.incomplete("1234", feed.describe_files(spark, landing, "1234").collect()) == ["3"]
+
+
+def test_each_file_of_a_delivery_is_checked_and_read_by_its_own_header(spark, tmp_path):
+    feed, landing = Feed("items", "csv", COLUMNS), str(tmp_path)
+    for stamp, header in (("1", "text,more,n"), ("2", "n,more,other")):
+        write_lines(f"{feed.path(landing, stamp)}/a", "n,text", "1,a")
+        write_lines(f"{feed.path(landing, stamp)}/b [copy]+", header, "2,3,4")
+    write_lines(feed.path(landing, "3"))
+
+    described = feed.describe_files(spark, landing, "123").collect()
+    assert feed.incomplete("123", described) == ["2", "3"]
+    assert_rows(feed.read(spark, landing, "1"), [(1, "a", None, "1"), (4, "2", "3", "1")])
+    with pytest.raises(MissingColumnsError, match="items 2"):
+        feed.read(spark, landing, "12")
+
+
+@pytest.mark.parametrize(
+    "file_format, header, record",
+    [("csv", ["n,text"], '%d,"a,b"'), ("json", [], '{"n": %d, "text": "a,b"}')],
+)
+def test_one_single_line_file_is_read_by_several_tasks(
+    spark, tmp_path, configure, file_format, header, record
+):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    feed, landing = Feed("items", file_format, COLUMNS, single_line=True), str(tmp_path)
+    write_lines(feed.path(landing, "1"), *header, *(record % n for n in range(2000)))
+    records = feed.read(spark, landing, ["1"])
+    assert records.rdd.getNumPartitions() >= 4
+    assert_rows(records, [(n, "a,b", "1") for n in range(2000)])
 
 
 @pytest.mark.parametrize(

@@ -29,16 +29,26 @@ def test_help_names_every_command(capsys):
 
 
 @pytest.mark.parametrize("command", ["retail-load", "retail-incremental", "retail-stream"])
-def test_retail(run, tmp_path, command):
+def test_retail(spark, run, tmp_path, command):
     land_sales(tmp_path, 2, sale(price="12.34"))
     run(command, "--landing", tmp_path)
+    assert spark.table("silver.sales").count() == 1
     assert "12.34000" in run("sql", "--query", "SELECT sum(total_amount_usd) FROM silver_sales")
 
 
+def test_a_file_of_unknown_layout_appears_in_the_catalog(run, tmp_path):
+    path = write_lines(tmp_path / "a.csv", "n,price", "1,4.50")
+    assert "fractional" in run("ingest-csv", "--csv", path, "--name", "prices", "--single-line")
+    assert "4.50" in run("sql", "--query", "SELECT price FROM bronze.prices")
+    assert "DELETE" in run("reset", "--table", "bronze.prices")
+    assert "prices" in run("catalog", "--like", "bronze")
+
+
 def test_shop_commands_signal_failed_days(run, tmp_path):
     good, bad = land_shop_day(tmp_path, 1), land_shop_day(tmp_path, 2, products=None)
     assert "warn_low_volume" in run("shop-load", "--landing", tmp_path, "--start", good)
     run("shop-gates")
+    assert "false" in run("shop-check-files", "--landing", tmp_path)
     assert "missing_file" in run("shop-load", "--landing", tmp_path, status=1)
     assert "dim_products" in run("shop-gates", status=1)
     assert str(bad) in run("shop-backfill", "--landing", tmp_path, "--start", good, "--end", bad)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import values
+from tierline.operators import ordering
 from tierline.operators.joins import attach
-from tierline.operators.ordering import rank_rows
-from tierline.sources import scratch
+from tierline.plans.shop import star
+from tierline.sources import scratch, uploads
 from tierline.sources.parquet import gather_partitions
 from tierline.sources.table import FILE
 
@@ -22,7 +23,9 @@ def skewed(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    # Joins must split their hot keys themselves, whatever session the caller brings.
+    configure("spark.sql.adaptive.skewJoin.enabled", False)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 100)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     return spark.range(0, ROWS, numPartitions=8).select(key, F.xxhash64("id").alias("x"))
@@ -41,9 +44,27 @@ def test_a_hot_partition_is_written_by_several_tasks(lake, skewed):
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(skewed):
     joined = attach(skewed, skewed.groupBy("key").count(), ["key"])
     assert largest_task(joined) < ROWS / 10
+    assert Counter(values(joined, "count")) == {ROWS // 3: ROWS // 3, 1: ROWS * 2 // 3}
 
 
-def test_a_hot_score_is_ranked_by_several_tasks(skewed):
+def test_a_guest_account_and_a_best_seller_are_described_by_several_tasks(skewed):
+    described = ["file_date", "email", "country", "product_name", "category", *star.FACT_COLUMNS]
+    ids = {"customer_id": F.col("key"), "product_id": F.col("key"), "order_id": F.col("x")}
+    facts = skewed.withColumns(dict.fromkeys(described, F.lit("any")) | ids)
+    dimension = facts.dropDuplicates(["key"])
+    details = star.order_details(star.Star(dimension, dimension, facts))
+    assert largest_task(details) < ROWS / 10 and details.count() == ROWS
+
+
+def test_one_huge_upload_file_is_parsed_by_several_tasks(skewed):
+    lines = skewed.selectExpr("key || '.csv' AS source_file", "x AS line_no", "'n' AS line_text")
+    headers = scratch.Lookup.of(uploads.file_headers(lines))
+    parsed = uploads.parse_lines(lines, headers, {"n": "string"})
+    assert largest_task(parsed) < ROWS / 10 and parsed.count() == ROWS // 3 - 1
+
+
+@pytest.mark.parametrize("rank_rows", [ordering.rank_rows, ordering.rank_in_bands])
+def test_a_hot_score_is_ranked_by_several_tasks(skewed, rank_rows):
     ranked = rank_rows(skewed, F.col("key"), {"rank": []})
     assert largest_task(ranked) < ROWS / 10
     assert set(values(ranked.where("key = 0"), "rank")) == {ROWS * 2 // 3 + 1}

@@ -1,5 +1,6 @@
 """Streams keep late rows, and a replayed micro-batch loses and doubles nothing."""
 
+import shutil
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -105,6 +106,21 @@ def test_late_rides_are_flagged_and_correct_their_week(lake, tmp_path):
     )
 
 
+def test_a_new_checkpoint_is_refused_until_its_table_is_reset(lake, tmp_path):
+    folder, table = tmp_path / "rides", lake.table(tables.FLAGGED_TABLE)
+    land_rides(folder / "a.csv", (1, 6, 20, 1, 1))
+    wait_for(taxi.start_flagged_rides(lake, str(folder)))
+    shutil.rmtree(lake.stream_checkpoint("flagged_rides"))
+    land_rides(folder / "b.csv", (2, 6, 20, 1, 1))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        wait_for(taxi.start_flagged_rides(lake, str(folder)))
+    assert lake.log.read().where("status = 'FAILED'").count() == 1
+
+    table.reset()
+    wait_for(taxi.start_flagged_rides(lake, str(folder)))
+    assert_rows(table.read().select("id"), [(1,), (2,)])
+
+
 def test_a_running_stream_picks_up_files_and_compacts_its_table(lake, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     folder = tmp_path / "rides"

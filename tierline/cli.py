@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators import layout
 from tierline.operators.checks import QualityError, enforce
+from tierline.operators.profiling import column_summary
 from tierline.plans.education import weekly
 from tierline.plans.monitoring import reports
 from tierline.plans.orders import lifecycle
 from tierline.plans.pos import summary
-from tierline.plans.retail import bronze, gold, medallion
+from tierline.plans.retail import bronze, gold, medallion, replay
 from tierline.plans.shop import daily_load, quality, staging
 from tierline.plans.taxi import tables, validation
 from tierline.session import build_session
+from tierline.sources.catalog import inventory
 from tierline.sources.delimited import read_csv
 from tierline.sources.lake import Lake
 from tierline.sources.uploads import read_lines
@@ -34,20 +39,34 @@ ROWS_SHOWN = 50
 logger = logging.getLogger("tierline")
 
 
-def retail_load(lake: Lake, landing: str) -> DataFrame:
+def retail_load(lake: Lake, landing: str, single_line: bool = False) -> DataFrame:
     """Ingest new sales deliveries, then rebuild silver and gold in full."""
-    return medallion.run_full_load(lake, landing)
+    return medallion.run_full_load(lake, landing, single_line)
 
 
-def retail_incremental(lake: Lake, landing: str) -> DataFrame:
+def retail_incremental(lake: Lake, landing: str, single_line: bool = False) -> DataFrame:
     """Ingest new sales deliveries, upsert only them, and correct the gold tables."""
-    return medallion.run_incremental_load(lake, landing).orderBy(F.desc("mark"))
+    return medallion.run_incremental_load(lake, landing, single_line).orderBy(F.desc("mark"))
 
 
-def retail_stream(lake: Lake, landing: str, every: str | None = None) -> DataFrame:
+def retail_replay(lake: Lake, rates: Mapping[str, Decimal]) -> DataFrame:
+    """Release the quarantined sales that added exchange rates make valid, and correct gold."""
+    outcomes = replay.replay_quarantine(lake, rates)
+    gold.publish_all(lake, incrementally=True)
+    return outcomes.groupBy("outcome").count()
+
+
+def ingest_csv(lake: Lake, csv: str, name: str, single_line: bool = False) -> DataFrame:
+    """Load CSV files of unknown layout into a bronze table, and show the columns found."""
+    return column_summary(bronze.ingest_unknown_layout(lake, name, csv, single_line))
+
+
+def retail_stream(
+    lake: Lake, landing: str, every: str | None = None, single_line: bool = False
+) -> DataFrame:
     """Upsert sales deliveries as a stream, keeping store revenue current."""
     stores = read_csv(lake.spark, f"{landing}/{bronze.STORES_FILE}", bronze.STORES)
-    wait_for(start_sales_upsert(lake, landing, stores, every))
+    wait_for(start_sales_upsert(lake, landing, stores, every, single_line))
     return lake.read(gold.STORE_REVENUE.table_name).orderBy(F.desc(gold.REVENUE))
 
 
@@ -57,13 +76,19 @@ def shop_load(
     start: date | None = None,
     end: date | None = None,
     low_volume: int = daily_load.LOW_VOLUME_ORDERS,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load one day, a range or every landed day into the star schema."""
     days = staging.days_between(start or end, end or start) if start or end else None
-    runs = daily_load.load_days(lake, landing, days, low_volume)
+    runs = daily_load.load_days(lake, landing, days, low_volume, single_line)
     return enforce(runs.withColumn("passed", F.col("outcome").isin(*daily_load.SUCCEEDED)))
 
 
+def shop_check_files(lake: Lake, landing: str, single_line: bool = False) -> DataFrame:
+    """Check that every landed file has the expected columns."""
+    return staging.check_files(lake.spark, landing, single_line).orderBy(staging.DAY, "path")
+
+
 def shop_backfill(lake: Lake, landing: str, start: date, end: date) -> DataFrame:
     """Stage a range of days' order files again."""
     staged = staging.backfill(lake, landing, start, end)
@@ -81,9 +106,11 @@ def shop_stream(lake: Lake, landing: str, every: str | None = None) -> DataFrame
     return staging.readiness(staging.read_all(lake)).orderBy(staging.DAY)
 
 
-def education_weekly(lake: Lake, landing: str, week: str) -> DataFrame:
+def education_weekly(
+    lake: Lake, landing: str, week: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Ingest an upload of enrollment files, clean all records and rebuild the gold tables."""
-    weekly.run_weekly(lake, read_lines(lake.spark, landing), week)
+    weekly.run_weekly(lake, read_lines(lake.spark, landing), week, aliases=aliases)
     return weekly.yearly_figures(lake).orderBy("academic_year")
 
 
@@ -103,14 +130,14 @@ def taxi_stream(lake: Lake, landing: str, every: str | None = None) -> DataFrame
     return lake.read(tables.WEEKLY_TABLE).orderBy("week")
 
 
-def orders_lifecycle(lake: Lake, csv: str) -> DataFrame:
+def orders_lifecycle(lake: Lake, csv: str, single_line: bool = False) -> DataFrame:
     """Load an order export and apply its updates, append and delete."""
-    return lifecycle.run_from_csv(lake, csv).history().orderBy(F.desc("version"))
+    return lifecycle.run_from_csv(lake, csv, single_line).history().orderBy(F.desc("version"))
 
 
-def till_summary(lake: Lake, csv: str, export: str) -> DataFrame:
+def till_summary(lake: Lake, csv: str, export: str, single_line: bool = False) -> DataFrame:
     """Summarise till transactions as JSON."""
-    written = summary.run_summary_job(lake.spark, csv, f"{lake.root}/exports/{export}")
+    written = summary.run_summary_job(lake.spark, csv, f"{lake.root}/exports/{export}", single_line)
     return written.groupBy("section").count()
 
 
@@ -120,11 +147,24 @@ def show(lake: Lake, table: str, version: int | None = None) -> DataFrame:
 
 
 def sql(lake: Lake, query: str) -> DataFrame:
-    """Run Spark SQL over the lake, whose tables are named <layer>_<table>."""
+    """Run Spark SQL over the lake, whose tables are named <layer>.<table> or <layer>_<table>."""
+    lake.register()
     lake.create_views()
     return lake.spark.sql(query)
 
 
+def catalog(lake: Lake, like: str = "*") -> DataFrame:
+    """Enter the lake's tables in the catalog, and list its databases and tables with sizes."""
+    lake.register()
+    return inventory(lake.spark, like).orderBy("database_name", "table_name")
+
+
+def reset(lake: Lake, table: str) -> DataFrame:
+    """Empty a table, as a new version, so that a stream with a new checkpoint can rebuild it."""
+    lake.table(table).reset()
+    return history(lake, table)
+
+
 def history(lake: Lake, table: str) -> DataFrame:
     """List a table's changes, newest first."""
     return lake.table(table).history().orderBy(F.desc("version"))
@@ -147,8 +187,11 @@ def run_log(lake: Lake, table: str | None = None) -> DataFrame:
 COMMANDS: Sequence[Callable[..., DataFrame]] = (
     retail_load,
     retail_incremental,
+    retail_replay,
     retail_stream,
+    ingest_csv,
     shop_load,
+    shop_check_files,
     shop_backfill,
     shop_gates,
     shop_stream,
@@ -160,6 +203,8 @@ COMMANDS: Sequence[Callable[..., DataFrame]] = (
     till_summary,
     show,
     sql,
+    catalog,
+    reset,
     history,
     optimize,
     run_log,
@@ -170,6 +215,17 @@ OPTIONS = {
     "lake": {"help": "root folder of the stored tables"},
     "landing": {"help": "folder in which the input files land"},
     "csv": {"help": "a CSV file, or a folder of them with one header"},
+    "single_line": {
+        "help": "each record is one line (JSON lines, no quoted breaks), so files can be split",
+        "action": "store_true",
+    },
+    "name": {"help": "name of the table in the bronze layer"},
+    "rates": {
+        "help": 'US dollars per unit, such as {"GBP": 1.25}',
+        "type": partial(json.loads, parse_float=Decimal),
+    },
+    "aliases": {"help": 'districts to rename, such as {"Old": "New"}', "type": json.loads},
+    "like": {"help": "pattern of database names, such as 'silver|gold*'"},
     "start": {"help": "first day, as YYYY-MM-DD", "type": date.fromisoformat},
     "end": {"help": "last day, as YYYY-MM-DD", "type": date.fromisoformat},
     "low_volume": {"help": "warn about a day with fewer orders", "type": int},

@@ -98,7 +98,7 @@ def keep_latest_in_table(
 
 
 def changed_rows(table: Table, old: int, new: int) -> DataFrame:
-    """List the rows in which two versions differ, reading only the folders they don't share.
+    """List the rows in which two versions differ, reading only what they don't share.
 
     ``copies_gained`` is negative for a row that left the table; nulls compare equal.
     """
@@ -135,7 +135,7 @@ def _merge(
     if not table.row_count():
         return table.replace(source, batch)
     stored, source_keys = table.located(), source.select(*keys)
-    source_rows, in_key_range = _extent(source_keys, nulls_match)
+    in_key_range = _key_range(source_keys, nulls_match)
     matching = join_nulls_equal(stored.where(in_key_range), source_keys, keys, "left_semi")
     # Matches are usually few. The rows around them are then copied without a shuffle.
     found = Lookup.of(matching.select(*keys, FOLDER))
@@ -144,8 +144,7 @@ def _merge(
         join_nulls_equal(hit.rows, found.for_join().drop(FOLDER), keys, how)
         for how in ("left_semi", "left_anti")
     )
-    change = Change("MERGE", removed=hit.matches, added=source_rows)
-    return table.rewrite(hit.folders, others.unionByName(resolve(matched)), change, batch)
+    return table.merge(hit.folders, matched, others, resolve(matched), batch)
 
 
 def _require_unique(keys: DataFrame) -> None:
@@ -154,15 +153,15 @@ def _require_unique(keys: DataFrame) -> None:
         raise ValueError(f"the source has several rows for {repeated.asDict()}")
 
 
-def _extent(keys: DataFrame, with_nulls: bool) -> tuple[int, Column]:
-    """Count some keys, and return a filter for the range that they span.
+def _key_range(keys: DataFrame, with_nulls: bool) -> Column:
+    """Return a filter for the range that some keys span.
 
     Keys tend to grow over time, so the filter lets Parquet statistics skip most old data.
     Times are left out, as they would pass through the machine's zone on the way to a literal.
     """
     names = [name for name, data_type in keys.dtypes if not data_type.startswith("timestamp")]
-    count, *ranges = keys.agg(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in names)).first()
-    return count, all_of(
+    _, *ranges = keys.agg(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in names)).first()
+    return all_of(
         F.col(name).between(*limits) | (F.isnull(name) & with_nulls)
         for name, limits in zip(names, ranges)
     )

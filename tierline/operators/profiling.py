@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline.functions.values import nan_to_null
 from tierline.operators.dedup import COPIES, count_copies
 from tierline.operators.reshape import one_row_each, stack
-from tierline.sources.columns import conform, no_rows
+from tierline.sources.columns import conform, no_rows, quoted
 from tierline.sources.records import from_records
 
 PROFILE = {"measure": "string", "column_name": "string", "item": "string", "value": "double"}
 
+_KINDS = {
+    "integer": T.IntegralType,
+    "fractional": T.FractionalType,
+    "timestamp": (T.TimestampType, T.TimestampNTZType),
+    "text": T.StringType,
+}
+
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, leaving one kind of missing value."""
@@ -87,3 +96,24 @@ def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "item")
         .agg(F.lit("frequency").alias("measure"), F.count("*").alias("value"))
     )
+
+
+def column_summary(rows: DataFrame) -> DataFrame:
+    """Describe each column in one pass: its place, ``kind`` of type, nulls and, of numbers, sum."""
+
+    def describe(position: int, field: T.StructField) -> dict:
+        value = F.col(quoted(field.name))
+        kinds = (kind for kind, types in _KINDS.items() if isinstance(field.dataType, types))
+        total = F.lit(None)
+        if isinstance(field.dataType, T.NumericType):
+            total = F.coalesce(F.try_sum(value), F.sum(value.cast("double")))
+        return {
+            "column_name": field.name,
+            "position": position,
+            "kind": next(kinds, field.dataType.typeName()),
+            "row_count": F.count("*"),
+            "null_count": F.count_if(value.isNull()),
+            "total": total.cast("double"),
+        }
+
+    return rows.agg(one_row_each(starmap(describe, enumerate(rows.schema, start=1))))

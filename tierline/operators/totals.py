@@ -24,10 +24,10 @@ def compute_totals(rows: DataFrame, keys: Expressions, sums: Expressions) -> Dat
 def refresh_totals(totals: Table, source: Table, keys: Expressions, sums: Expressions) -> DataFrame:
     """Bring stored totals up to the latest version of ``source``, and return them.
 
-    Rows that left the source since the last refresh are subtracted and new ones added, so only
-    the changed folders are read. The summed values must be integers or decimals, which cancel
-    exactly. A key left without rows disappears. Repeating a refresh, or skipping some, makes no
-    difference.
+    Rows that left the source since the last refresh are subtracted and new ones added, so after
+    upserts only the changed rows are read, and else the changed folders. The summed values must be
+    integers or decimals, which cancel exactly. A key left without rows disappears. Repeating a
+    refresh, or skipping some, makes no difference.
     """
     current = source.version()
     followed, batch = totals.position(_FOLLOWED), Batch(_FOLLOWED, current.version)

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.text import strip, title_case
 from tierline.functions.values import clip, holds, outside, translate
 from tierline.operators.imputation import fill_from_group
+from tierline.operators.joins import attach, join_nulls_equal
 from tierline.operators.layout import compact
 from tierline.operators.profiling import column_types, profile, without_nan
 from tierline.sources.lake import Lake
+from tierline.sources.records import from_records
 from tierline.steps import together
 
+# Cleaned district names and what each is to become: a mapping, or the rows of a table of
+# ``ALIAS_COLUMNS`` with one row per alias.
+Aliases = Mapping[str, str] | DataFrame
+ALIAS_COLUMNS = {"alias": "string", "target": "string"}
+
 CLEANED_TABLE = "silver.school_enrollment"
 PROFILE_TABLE = "quality.enrollment_profile"
 COLUMN_TYPES_TABLE = "quality.enrollment_column_types"
@@ -42,11 +51,12 @@ _RANGE_COUNTS = {
 }
 
 
-def clean(raw: DataFrame, exact_medians: bool = True) -> DataFrame:
+def clean(raw: DataFrame, exact_medians: bool = True, aliases: Aliases | None = None) -> DataFrame:
     """Standardise gender and district, fill gaps from the grade, then clip. Repeats stay.
 
     Each rule applies if its column is there, so a caller that needs few columns can select
-    them, with ``grade``, and skip the statistics of the others.
+    them, with ``grade``, and skip the statistics of the others. A cleaned district that equals
+    one of the ``aliases`` becomes its target, once, without following chains.
     """
     filled = fill_from_group(
         without_nan(raw),
@@ -57,10 +67,39 @@ def clean(raw: DataFrame, exact_medians: bool = True) -> DataFrame:
     )
     rules = {
         "gender": translate(F.lower("gender"), GENDERS),
-        "district": title_case(strip(F.col("district"))),
+        "district": _standard_district(),
         **{name: clip(F.col(name), *limits) for name, limits in VALID_RANGES.items()},
     }
-    return filled.withColumns({name: rules[name] for name in raw.columns if name in rules})
+    cleaned = filled.withColumns({name: rules[name] for name in raw.columns if name in rules})
+    if aliases is None or "district" not in raw.columns:
+        return cleaned
+    return _renamed(cleaned, aliases).drop("target")
+
+
+def spacing_aliases(raw: DataFrame) -> DataFrame:
+    """Propose aliases for the districts that are written with runs of spaces."""
+    names = raw.select("district").distinct().select(_standard_district().alias("alias")).distinct()
+    spaced = names.where(F.col("alias").contains("  "))
+    return spaced.withColumn("target", F.regexp_replace("alias", " {2,}", " "))
+
+
+def alias_report(raw: DataFrame, cleaned: DataFrame, aliases: Aliases) -> DataFrame:
+    """Show what each cleaned district took in: records, renamed ones, raw spellings, students."""
+    spellings = raw.groupBy("district").count().withColumn("spelling", F.col("district"))
+    intake = (
+        _renamed(spellings.withColumn("district", _standard_district()), aliases)
+        .groupBy("district")
+        .agg(
+            F.sum(F.nvl2("target", "count", F.lit(0))).alias("aliased_records"),
+            F.count("spelling").alias("spellings"),
+        )
+    )
+    stored = cleaned.groupBy("district").agg(
+        F.count("*").alias("record_count"), F.sum("enrolled_students").alias("total_enrollment")
+    )
+    return join_nulls_equal(stored, intake, ["district"]).select(
+        "district", "record_count", "aliased_records", "spellings", "total_enrollment"
+    )
 
 
 def count_violations(cleaned: DataFrame) -> DataFrame:
@@ -97,14 +136,30 @@ def store_profile(lake: Lake, raw: DataFrame) -> DataFrame:
     return stored
 
 
-def clean_and_store(lake: Lake, raw: DataFrame) -> DataFrame:
+def clean_and_store(lake: Lake, raw: DataFrame, aliases: Aliases | None = None) -> DataFrame:
     """Profile, replace and compact the cleaned table, and store what is still wrong in it.
 
     Remaining violations are reported, and never fail the job.
     """
-    _, planned = together(lake.spark, lambda: store_profile(lake, raw), lambda: clean(raw))
+    _, planned = together(
+        lake.spark, lambda: store_profile(lake, raw), lambda: clean(raw, aliases=aliases)
+    )
     lake.publish(CLEANED_TABLE, planned)
     compact(lake.table(CLEANED_TABLE))
     cleaned = lake.read(CLEANED_TABLE)
     lake.publish(VALIDATION_TABLE, count_violations(cleaned))
     return cleaned
+
+
+def _standard_district() -> Column:
+    return title_case(strip(F.col("district")))
+
+
+def _renamed(rows: DataFrame, aliases: Aliases) -> DataFrame:
+    """Apply aliases to ``district``, and leave the ``target`` of the renamed rows beside it."""
+    if isinstance(aliases, Mapping):
+        pairs = [dict(zip(ALIAS_COLUMNS, pair)) for pair in aliases.items()]
+        aliases = from_records(rows.sparkSession, pairs, ALIAS_COLUMNS)
+    targets = aliases.groupBy(F.col("alias").alias("district")).agg(F.min("target").alias("target"))
+    named = attach(rows, targets, ["district"])
+    return named.withColumn("district", F.coalesce("target", "district"))

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.draws import keyed_uniform
+from tierline.operators.changes import replace_partitions
 from tierline.operators.ordering import number_rows
-from tierline.sources.columns import conform, require_columns
+from tierline.sources.columns import conform, no_rows, require_columns
 from tierline.sources.lake import Lake
-from tierline.sources.scratch import Lookup
+from tierline.sources.scratch import Lookup, materialize
 from tierline.sources.table import Batch, Version
 from tierline.sources.uploads import file_headers, parse_lines
 
 COMBINED_TABLE = "bronze.school_enrollment"
 INGESTED_FILES_TABLE = "bronze.enrollment_files"
+INGESTED_FILES = {"week": "string", "source_file": "string", "data_rows": "bigint"}
 
 UPLOADED = {
     "school_id": "string",
@@ -99,25 +101,42 @@ def structure_report(lines: DataFrame) -> DataFrame:
 
 
 def ingest(lake: Lake, lines: DataFrame, week: str) -> Version:
-    """Append an upload to the combined table and list its files, once per ``week``.
+    """Append the files of an upload that this ``week`` has not taken yet, and list them.
 
-    ``week`` is any label for the upload. New records get the ids after the greatest stored one,
-    in order of file and line.
+    ``week`` is any label for the upload. A file that comes again under it with another number of
+    rows is refused. New records get the ids after the greatest stored one, by file and line.
     """
     combined = lake.table(COMBINED_TABLE)
-    batch = Batch(f"upload {week}", 0)
+    listing = lake.table(INGESTED_FILES_TABLE, partition_by=["week"])
+    # The listing is written first. The records then name the version of it that they fulfil.
+    writer = f"upload {week}"
+    fulfilled = combined.position(writer)
+    taken = no_rows(lake.spark, INGESTED_FILES) if fulfilled is None else listing.read(fulfilled)
+    taken = taken.where(F.col("week") == week)
+    with lake.log.failures_of(COMBINED_TABLE):
+        headers = materialize(file_headers(lines))
+        _require_structure(headers)
+        _require_unchanged(headers, taken)
+        new = Lookup.of(headers.join(taken, "source_file", "left_anti"))
+    if new.rows.isEmpty():
+        return combined.written(Batch(writer, fulfilled))
 
     def append() -> Version:
-        headers = Lookup.of(file_headers(lines))
-        _require_structure(headers.rows)
         last_id = combined.read().agg(F.max("record_id")).first()[0] if combined.row_count() else 0
-        uploaded = parse_lines(lines, headers.for_join(), UPLOADED)
+        uploaded = parse_lines(lines, new, UPLOADED)
         numbered = number_rows(uploaded, ["source_file", "line_no"], "record_id", last_id + 1)
-        files = headers.rows.select(F.lit(week).alias("week"), "source_file", "data_rows")
-        lake.table(INGESTED_FILES_TABLE).append(files, batch)
-        return combined.append(conform(with_stand_in_indicators(numbered), RECORDS), batch)
+        files = conform(new.rows.withColumn("week", F.lit(week)), INGESTED_FILES).unionByName(taken)
+        listed = replace_partitions(listing, F.col("week") == week, files)
+        records = conform(with_stand_in_indicators(numbered), RECORDS)
+        return combined.append(records, Batch(writer, listed.version))
 
-    return combined.written(batch) or lake.log.record(COMBINED_TABLE, append)
+    return lake.log.record(COMBINED_TABLE, append)
+
+
+def _require_unchanged(headers: DataFrame, taken: DataFrame) -> None:
+    again = headers.join(taken.withColumnRenamed("data_rows", "rows_taken"), "source_file")
+    if changed := again.where(F.col("data_rows") != F.col("rows_taken")).first():
+        raise ValueError(f"{changed.source_file} has changed since {changed.week} took it")
 
 
 def _missing_columns() -> Column:

@@ -87,6 +87,15 @@ def clean_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_and_store(Lake.scratch(spark), read_records(spark, data_dir))
 
 
+def district_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean with aliases for badly spaced district names, and show what each district took in."""
+    raw = read_records(spark, data_dir)
+    aliases = materialize(cleaning.spacing_aliases(raw))
+    cleaned = cleaning.clean(raw, aliases=aliases)
+    stored = Lake.scratch(spark).publish(cleaning.CLEANED_TABLE, cleaned)
+    return cleaning.alias_report(raw, stored, aliases)
+
+
 def cleaning_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what is still missing or invalid after cleaning."""
     return cleaning.count_violations(cleaning.clean(read_records(spark, data_dir)))

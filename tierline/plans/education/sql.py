@@ -49,6 +49,12 @@ _GROUPED = "FROM cleaned GROUP BY ALL"
 
 CLEAN_ENROLLMENT = f"{_RECORDS} SELECT * FROM cleaned"
 
+DISTRICT_ALIASES = f"""{_RECORDS}
+SELECT regexp_replace(c.district, '  +', ' ', 'g') AS district, count(*) AS record_count,
+    count(*) FILTER (contains(c.district, '  ')) AS aliased_records,
+    count(DISTINCT raw.district) AS spellings, sum(c.enrolled_students) AS total_enrollment
+FROM cleaned c JOIN raw USING (record_id) GROUP BY 1"""
+
 CLEANING_VALIDATION = f"""{_RECORDS}
 SELECT {" + ".join(f"count(*) - count({name})" for name in RECORDS)} AS missing_values,
     count(*) FILTER (gender IS NULL OR gender NOT IN ('Male', 'Female')) AS invalid_gender,

@@ -21,15 +21,17 @@ def run_weekly(
     week: str,
     last_stage: str = STAGES[-1],
     retry_delay: float = RETRY_DELAY_SECONDS,
+    aliases: cleaning.Aliases | None = None,
 ) -> None:
     """Run the stages in order, up to ``last_stage``, on an upload's lines.
 
     A failed stage is tried twice more, and no later stage starts without it. Every stage can
     be repeated, so after a stop just run again with the same ``week``.
     """
+    combined = lake.table(ingest.COMBINED_TABLE)
     steps = {
         "ingest": lambda: ingest.ingest(lake, lines, week),
-        "cleaning": lambda: cleaning.clean_and_store(lake, lake.read(ingest.COMBINED_TABLE)),
+        "cleaning": lambda: cleaning.clean_and_store(lake, combined.read(), aliases),
         "analytics": lambda: gold.build_all(lake, lake.read(cleaning.CLEANED_TABLE)),
     }
     for stage in STAGES[: STAGES.index(last_stage) + 1]:

@@ -1,12 +1,26 @@
-"""Monitoring results from the ``run_logs`` dataset."""
+"""Monitoring results from the ``run_logs`` dataset, and an inventory of the catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierline.plans.education import cleaning
+from tierline.plans.education.queries import read_records
 from tierline.plans.monitoring import reports
+from tierline.plans.retail import bronze
+from tierline.plans.retail.queries import read_products, read_sales, read_stores
+from tierline.plans.taxi import rides, tables
+from tierline.plans.taxi.queries import read_metered
+from tierline.sources.catalog import inventory
+from tierline.sources.lake import Lake
 from tierline.sources.parquet import read_dataset
 from tierline.sources.run_log import LOG_ENTRY
+from tierline.steps import together
+
+DATABASES = ("bronze", "silver", "education", "taxi")
+CLEANED_ENROLLMENT = "education.cleaned_school_enrollment"
+RIDE_TABLES = ("taxi.taxi_raw_records", "taxi.flagged_rides", "taxi.weekly_stats", "taxi.top_3")
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +36,22 @@ def run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which tables are stale or failing."""
     return reports.table_health(read_log(spark, data_dir))
+
+
+def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish retail, education and ride tables, and list what the catalog then holds."""
+    lake = Lake.scratch(spark, in_catalog=True)
+    databases = [lake.database(layer) for layer in DATABASES]
+    for database in databases:
+        database.create()
+    together(
+        spark,
+        lambda: lake.publish(bronze.SALES_TABLE, read_sales(spark, data_dir)),
+        lambda: lake.publish(bronze.PRODUCTS_TABLE, read_products(spark, data_dir)),
+        lambda: lake.publish(bronze.STORES_TABLE, read_stores(spark, data_dir)),
+        lambda: lake.publish(CLEANED_ENROLLMENT, cleaning.clean(read_records(spark, data_dir))),
+        lambda: tables.build_tables(lake, rides.driven(read_metered(spark, data_dir)), RIDE_TABLES),
+    )
+    listed = inventory(spark, "|".join(database.name for database in databases))
+    layer = F.substr("database_name", F.lit(len(lake.catalog_prefix) + 1))
+    return listed.withColumn("database_name", layer)

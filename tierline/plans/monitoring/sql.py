@@ -1,5 +1,7 @@
 """The monitoring results, stated in DuckDB SQL."""
 
+from tierline.plans.taxi import sql as taxi
+
 RUN_LOG_REPORT = """
 SELECT *,
     row_number() OVER (ORDER BY processing_time DESC, run_id) AS overall_position,
@@ -13,3 +15,18 @@ SELECT table_name, count(*) AS runs, count(*) FILTER (status = 'FAILED') AS fail
     max(processing_time) FILTER (status = 'FAILED') AS last_failure,
     last_failure IS NOT NULL AND (last_success IS NULL OR last_success <= last_failure) AS failing
 FROM run_logs GROUP BY table_name"""
+
+CATALOG_INVENTORY = "".join(
+    f"""SELECT '{database}' AS database_name, '{table}' AS table_name, count(*) AS row_count
+    FROM ({rows}) UNION ALL """
+    for database, table, rows in (
+        ("bronze", "sales_raw", "FROM retail_sales"),
+        ("bronze", "products_raw", "FROM retail_products"),
+        ("bronze", "stores_raw", "FROM retail_stores"),
+        ("education", "cleaned_school_enrollment", "FROM school_enrollment"),
+        ("taxi", "taxi_raw_records", taxi.DRIVEN_RIDES),
+        ("taxi", "flagged_rides", taxi.FLAGGED_RIDES),
+        ("taxi", "weekly_stats", taxi.WEEKLY_STATS),
+        ("taxi", "top_3", taxi.TOP_RIDES),
+    )
+) + "SELECT 'silver', NULL, NULL"

@@ -78,9 +78,9 @@ def run_lifecycle(lake: Lake, orders: DataFrame) -> Table:
     return table
 
 
-def run_from_csv(lake: Lake, path: str) -> Table:
+def run_from_csv(lake: Lake, path: str, single_line: bool = False) -> Table:
     """Run the whole lifecycle on an order export."""
-    return run_lifecycle(lake, with_order_date(read_csv(lake.spark, path, ORDERS)))
+    return run_lifecycle(lake, with_order_date(read_csv(lake.spark, path, ORDERS, single_line)))
 
 
 def look_up(orders: DataFrame, country: str | None = None, day: date | None = None) -> DataFrame:

@@ -1,23 +1,25 @@
 """The JSON sales summary: six maps from a key to a figure, and the high-value records.
 
-An export is a folder. ``summary`` holds the document with the maps. The records grow with the
-input, so they lie beside it, in ``high_value_transactions``, as JSON lines.
+An export is a folder. ``summary.json`` is one document with the six whole maps, however many
+keys they have: its lines are sorted and written in parallel, and then only joined as bytes. The
+records grow with the input, so they lie beside it, in ``high_value_transactions``, as JSON lines.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.values import first_match
 from tierline.operators.reshape import one_row_each, stack
 from tierline.plans.pos import transactions as till
-from tierline.sources.columns import ddl
+from tierline.sources import files
 from tierline.sources.delimited import read_csv
-from tierline.sources.scratch import materialize
+from tierline.sources.records import from_records
+from tierline.sources.scratch import materialize, scratch_folder
 from tierline.steps import together
 
+DOCUMENT = "summary.json"
 HIGH_VALUE_SECTION = "high_value_transactions"
 
 # The key and the figure of each map.
@@ -30,7 +32,7 @@ SECTIONS = {
     "total_by_product": ("product_id", "sales"),
 }
 
-MAX_KEYS_PER_DOCUMENT = 200_000
+_INDENT = "  "
 
 
 def figures_by_key(transactions: DataFrame) -> DataFrame:
@@ -54,45 +56,63 @@ def figures_by_key(transactions: DataFrame) -> DataFrame:
     )
 
 
-def as_documents(figures: DataFrame, max_keys: int = MAX_KEYS_PER_DOCUMENT) -> DataFrame:
-    """Gather stored figures into a row with one map per section.
-
-    A document is built in one task's memory. So with more than ``max_keys`` keys there are
-    several documents of the same shape, which share the keys out among them.
-    """
-    documents = max(1, math.ceil(figures.count() / max_keys))
-    placed = figures.withColumn("document", F.pmod(F.xxhash64("entry_key"), F.lit(documents)))
-    even_if_empty = figures.sparkSession.range(documents, numPartitions=1).toDF("document")
-
-    def section(key_name: str, figure: str) -> Column:
-        entry = F.when(F.col("key_name") == key_name, F.struct("entry_key", figure))
-        return F.map_from_entries(F.sort_array(F.collect_list(entry)))
-
-    maps = (section(*definition).alias(name) for name, definition in SECTIONS.items())
-    return stack([placed, even_if_empty]).groupBy("document").agg(*maps).drop("document")
-
-
-def export(transactions: DataFrame, folder: str, max_keys: int = MAX_KEYS_PER_DOCUMENT) -> None:
+def document_lines(figures: DataFrame) -> DataFrame:
+    """Spell the document out in order: a line to open each map, one per entry, and the end."""
+    seen = Observation()
+    first_keys = (
+        F.min(F.when(F.col("key_name") == key_name, F.col("entry_key"))).alias(name)
+        for name, (key_name, _) in SECTIONS.items()
+    )
+    stored = materialize(figures.observe(seen, *first_keys))
+
+    def entry(name: str) -> Column:
+        key_name, figure = SECTIONS[name]
+        alone = F.to_json(F.create_map("entry_key", figure))
+        comma = F.when(F.col("entry_key") == seen.get[name], " ").otherwise(",")
+        line = F.concat(F.lit(_INDENT), comma, F.substring(alone, 2, F.length(alone) - 2))
+        return F.when(F.col("key_name") == key_name, line)
+
+    entries = ({"place": place, "line": entry(name)} for place, name in enumerate(SECTIONS))
+    frame = [("}," if place else "{") + f'"{name}":{{' for place, name in enumerate(SECTIONS)]
+    frame = {"place": list(range(len(frame) + 1)), "line": [*frame, "}}"]}
+    lines = [
+        stored.select("entry_key", one_row_each(entries)).dropna(),
+        from_records(figures.sparkSession, frame, {"place": "int", "line": "string"}).coalesce(1),
+    ]
+    return stack(lines).orderBy("place", F.asc_nulls_first("entry_key")).select("line")
+
+
+def export(transactions: DataFrame, folder: str) -> None:
     """Write the summary into ``folder``. An earlier export there is an error, not replaced."""
+    spark = transactions.sparkSession
 
     def write_maps() -> None:
-        documents = as_documents(materialize(figures_by_key(transactions)), max_keys)
-        documents.write.json(f"{folder}/summary")
+        pieces = scratch_folder(spark)
+        document_lines(figures_by_key(transactions)).write.text(pieces, compression="none")
+        names = sorted(files.find(spark, pieces, "part-*"), key=len)
+        files.concatenate(spark, folder, DOCUMENT, (f"{pieces}/{name}" for name in names))
 
     def write_records() -> None:
         records = till.high_value(transactions)
         records.write.json(f"{folder}/{HIGH_VALUE_SECTION}", ignoreNullFields=False)
 
-    together(transactions.sparkSession, write_maps, write_records)
+    together(spark, write_records, write_maps)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export as ``section``, ``entry_key`` and ``value``; records appear as their count."""
-    maps = ddl(dict.fromkeys(SECTIONS, "map<string,double>"))
-    entries = (
-        spark.read.json(f"{folder}/summary", maps)
-        .select(one_row_each({"section": name, "entries": F.col(name)} for name in SECTIONS))
-        .select("section", F.explode("entries").alias("entry_key", "value"))
+    place = F.struct(
+        F.col("_metadata.file_block_start").alias("col1"),
+        F.monotonically_increasing_id().alias("col2"),
+    )
+    lines = spark.read.text(f"{folder}/{DOCUMENT}").select("value", place.alias("place"))
+    is_entry = F.col("value").startswith(_INDENT)
+    openings = sorted(row.place for row in lines.where(~is_entry).collect())
+    begun = [F.col("place") > F.expr(f"struct({block}L, {row}L)") for block, row in openings]
+    alone = F.concat(F.lit("{"), F.substr("value", F.lit(len(_INDENT) + 2)), F.lit("}"))
+    entries = lines.where(is_entry).select(
+        first_match(reversed(list(zip(begun, SECTIONS)))).alias("section"),
+        F.explode(F.from_json(alone, "map<string,double>")).alias("entry_key", "value"),
     )
     records = spark.read.text(f"{folder}/{HIGH_VALUE_SECTION}").agg(
         F.lit(HIGH_VALUE_SECTION).alias("section"), F.count("*").cast("double").alias("value")
@@ -100,7 +120,9 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return stack([entries, records])
 
 
-def run_summary_job(spark: SparkSession, path: str, folder: str) -> DataFrame:
+def run_summary_job(
+    spark: SparkSession, path: str, folder: str, single_line: bool = False
+) -> DataFrame:
     """Summarise till CSV files into an export, and return what was written."""
-    export(read_csv(spark, path, till.TRANSACTIONS), folder)
+    export(read_csv(spark, path, till.TRANSACTIONS, single_line), folder)
     return read_export(spark, folder)

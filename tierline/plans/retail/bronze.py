@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.times import time_literal, time_text, utc_now
 from tierline.sources.columns import Columns
-from tierline.sources.delimited import read_csv
+from tierline.sources.delimited import infer_csv, read_csv
 from tierline.sources.lake import Lake
 from tierline.sources.landing import STAMP, Feed
+from tierline.sources.records import from_records
 from tierline.sources.table import Batch, Table, Version
 from tierline.steps import together
 
@@ -50,14 +52,16 @@ STAMP_PATTERN = "yyyyMMdd'T'HHmmss.SSSSSS"
 PRODUCTS_FILE = "products.csv"
 STORES_FILE = "stores.csv"
 
+_WRITER = "deliveries"
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """One delivery of sales: the ``number``-th, counting from 1 in order of arrival."""
+    """One delivery of sales: the ``number``-th, counting from 1 in order of ingestion."""
 
     number: int
-    path: str
-    arrived_at: datetime
+    stamp: str
+    ingested_at: datetime
 
     @property
     def source_system(self) -> str:
@@ -65,12 +69,20 @@ class Delivery:
         return "sales_csv" if self.number == 1 else f"sales_batch_{self.number}"
 
 
-def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
-    """List the sales deliveries in a landing folder, oldest first."""
-    return [
-        Delivery(number, SALES_FEED.path(landing, stamp), datetime.strptime(stamp, STAMP_FORMAT))
-        for number, stamp in enumerate(SALES_FEED.stamps(spark, landing), start=1)
-    ]
+def new_deliveries(lake: Lake, landing: str) -> list[Delivery]:
+    """List the landed deliveries that bronze does not have, oldest first.
+
+    A delivery's ingestion time is its arrival time. One that lands out of order gets a time just
+    after all others instead, so that it lies beyond the mark of every load that follows bronze.
+    """
+    table = sales_table(lake)
+    taken = set(table.version().inputs if table.exists() else ())
+    last, deliveries = table.position(_WRITER), []
+    latest = datetime.fromisoformat(last) if last else datetime.min
+    for name in sorted(set(SALES_FEED.stamps(lake.spark, landing)) - taken):
+        latest = max(datetime.strptime(name, STAMP_FORMAT), latest + timedelta(microseconds=1))
+        deliveries.append(Delivery(len(taken) + len(deliveries) + 1, name, latest))
+    return deliveries
 
 
 def arrival_time() -> Column:
@@ -90,37 +102,56 @@ def sales_table(lake: Lake) -> Table:
     return lake.table(SALES_TABLE, partition_by=[INGESTED_AT])
 
 
-def ingest_delivery(lake: Lake, delivery: Delivery) -> None:
-    """Append a delivery to bronze sales, unless it or a later one is there already."""
-    table = sales_table(lake)
-    batch = Batch("deliveries", time_text(delivery.arrived_at))
+def ingest_sales(lake: Lake, landing: str, single_line: bool = False) -> None:
+    """Append all new deliveries to bronze sales in one scan, each once, with all its columns."""
+    table, feed = sales_table(lake), replace(SALES_FEED, single_line=single_line)
+    table.create(STAMPED_SALES)
+    deliveries = new_deliveries(lake, landing)
+    stamps = [delivery.stamp for delivery in deliveries]
 
     def append() -> Version:
-        rows = read_csv(lake.spark, delivery.path, SALES)
-        return table.append(stamp(rows, delivery.source_system, delivery.arrived_at), batch)
+        rows = _stamp_each(feed.read(lake.spark, landing, stamps), deliveries)
+        return table.append(rows, Batch(_WRITER, time_text(deliveries[-1].ingested_at)), stamps)
 
-    if not table.written(batch):
+    if deliveries:
         lake.log.record(SALES_TABLE, append)
 
 
-def ingest(lake: Lake, landing: str) -> None:
-    """Append the new sales deliveries of a landing folder; replace products and stores."""
+def ingest(lake: Lake, landing: str, single_line: bool = False) -> None:
+    """Append the new sales deliveries of a landing folder; replace products and stores.
 
-    def ingest_sales() -> None:
-        sales_table(lake).create(STAMPED_SALES)
-        for delivery in find_deliveries(lake.spark, landing):
-            ingest_delivery(lake, delivery)
+    ``single_line`` declares that no sale holds a line break, so that large files can be split.
+    """
 
-    def replace(name: str, file_name: str, columns: Columns, source_system: str) -> None:
+    def reload(name: str, file_name: str, columns: Columns, source_system: str) -> None:
         def write() -> Version:
-            rows = read_csv(lake.spark, f"{landing}/{file_name}", columns)
+            rows = read_csv(lake.spark, f"{landing}/{file_name}", columns, keep_others=True)
             return lake.table(name).replace(stamp(rows, source_system, utc_now()))
 
         lake.log.record(name, write)
 
     together(
         lake.spark,
-        ingest_sales,
-        lambda: replace(PRODUCTS_TABLE, PRODUCTS_FILE, PRODUCTS, "product_csv"),
-        lambda: replace(STORES_TABLE, STORES_FILE, STORES, "store_csv"),
+        lambda: ingest_sales(lake, landing, single_line),
+        lambda: reload(PRODUCTS_TABLE, PRODUCTS_FILE, PRODUCTS, "product_csv"),
+        lambda: reload(STORES_TABLE, STORES_FILE, STORES, "store_csv"),
     )
+
+
+def ingest_unknown_layout(lake: Lake, name: str, path: str, single_line: bool = False) -> DataFrame:
+    """Replace ``bronze.<name>`` by every column of some CSV files, with inferred types."""
+    table_name = f"bronze.{name}"
+
+    def write() -> Version:
+        rows = stamp(infer_csv(lake.spark, path, single_line), f"{name}_csv", utc_now())
+        return lake.table(table_name).replace(rows)
+
+    lake.log.record(table_name, write)
+    return lake.read(table_name)
+
+
+def _stamp_each(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    columns = {STAMP: "string", INGESTED_AT: "timestamp_ntz", "source_system": "string"}
+    facts = ((each.stamp, each.ingested_at, each.source_system) for each in deliveries)
+    stamps = from_records(rows.sparkSession, [dict(zip(columns, row)) for row in facts], columns)
+    return rows.drop(INGESTED_AT, "source_system").join(F.broadcast(stamps), STAMP).drop(STAMP)

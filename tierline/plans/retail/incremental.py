@@ -70,8 +70,8 @@ class Run:
 
 def create_tables(lake: Lake) -> None:
     """Create silver sales and the quarantine, empty, where they are absent."""
-    for table in (silver.sales_table(lake), lake.table(silver.QUARANTINE_TABLE)):
-        table.create(silver.STORED_SALES)
+    silver.sales_table(lake).create({**silver.STORED_SALES, silver.BUCKET: "int"})
+    lake.table(silver.QUARANTINE_TABLE).create(silver.STORED_SALES)
 
 
 def merge(lake: Lake, new: NewSales, batch: Batch) -> Run:
@@ -81,8 +81,8 @@ def merge(lake: Lake, new: NewSales, batch: Batch) -> Run:
     """
 
     def upsert() -> Version:
-        table = silver.sales_table(lake)
-        return upsert_into_table(table, new.winners(), ["transaction_id"], batch, check_keys=False)
+        table, winners = silver.sales_table(lake), silver.with_bucket(new.winners())
+        return upsert_into_table(table, winners, ["transaction_id"], batch, check_keys=False)
 
     def quarantine() -> Version:
         invalid = new.kept.where(~silver.is_valid())

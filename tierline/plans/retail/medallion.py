@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,13 @@ TABLES = (
 )
 
 
-def run_full_load(lake: Lake, landing: str) -> DataFrame:
+def run_full_load(lake: Lake, landing: str, single_line: bool = False) -> DataFrame:
     """Ingest what has landed, rebuild silver and gold, and summarise the stored tables.
 
     Each layer is built from the stored one below it. The run can be repeated at any time, also
     after a failure, without doubling a row.
     """
-    bronze.ingest(lake, landing)
+    bronze.ingest(lake, landing, single_line)
     together(
         lake.spark,
         lambda: silver.rebuild_sales(lake, lake.read(bronze.SALES_TABLE)),
@@ -38,9 +40,9 @@ def run_full_load(lake: Lake, landing: str) -> DataFrame:
     return table_summary(lake)
 
 
-def run_incremental_load(lake: Lake, landing: str) -> DataFrame:
+def run_incremental_load(lake: Lake, landing: str, single_line: bool = False) -> DataFrame:
     """Ingest what has landed, carry just that through silver and gold, and account for all runs."""
-    bronze.ingest(lake, landing)
+    bronze.ingest(lake, landing, single_line)
     together(
         lake.spark,
         lambda: incremental.load_new_sales(lake, lake.read(bronze.SALES_TABLE)),
@@ -52,11 +54,19 @@ def run_incremental_load(lake: Lake, landing: str) -> DataFrame:
 
 def table_summary(lake: Lake) -> DataFrame:
     """Count the rows of every retail table in storage, and total each gold table's revenue."""
+    return _summarise({name: lake.read(name) for name in TABLES})
+
+
+def catalog_summary(lake: Lake) -> DataFrame:
+    """Return :func:`table_summary` as a reader sees it who knows only the catalog's names."""
+    return _summarise({name: lake.spark.table(lake.catalog_prefix + name) for name in TABLES})
+
 
-    def summarise(rows: DataFrame) -> DataFrame:
+def _summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
+    def figures(rows: DataFrame) -> DataFrame:
         revenue = F.sum(gold.REVENUE) if gold.REVENUE in rows.columns else F.lit(None)
         return rows.agg(
             F.count("*").alias("row_count"), revenue.cast("decimal(38,2)").alias("revenue_usd")
         )
 
-    return stack_labelled({name: summarise(lake.read(name)) for name in TABLES}, "table_name")
+    return stack_labelled({name: figures(rows) for name, rows in tables.items()}, "table_name")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.times import time_literal
 from tierline.operators.checks import audit_key
 from tierline.operators.reshape import stack, stack_labelled
-from tierline.plans.retail import audits, bronze, gold, incremental, silver
+from tierline.plans.retail import audits, bronze, gold, incremental, replay, silver
 from tierline.sources.lake import Lake
 from tierline.sources.parquet import read_dataset
 
+# US dollars per unit of the currencies whose rates came after their sales.
+LATE_RATES = {"GBP": Decimal("1.25")}
+
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read archived deliveries as bronze sales: their arrival time is the ingestion time."""
@@ -136,6 +141,20 @@ def incremental_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(states)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries, supply the late rates, and tell what became of each quarantined sale."""
+    lake = Lake.scratch(spark)
+    incremental.load_new_sales(lake, read_sales(spark, data_dir))
+    amount = F.when(F.col("outcome") == replay.RELEASED, F.col("total_amount_usd"))
+    return replay.replay_quarantine(lake, LATE_RATES).select(
+        "transaction_id",
+        silver.DELIVERED_AT,
+        "currency",
+        "outcome",
+        amount.alias("total_amount_usd"),
+    )
+
+
 def rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales that incremental loading keeps but a full rebuild would remove."""
     return audits.rebuild_drift(read_sales(spark, data_dir))

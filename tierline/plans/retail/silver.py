@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.times import parse_utc_time, time_literal, utc_now
 from tierline.functions.values import any_null, any_of, holds, translate
 from tierline.operators.dedup import latest_per_key
+from tierline.operators.joins import join_nulls_equal
 from tierline.plans.retail import bronze
 from tierline.sources.columns import conform
 from tierline.sources.lake import Lake
 from tierline.sources.marks import HighWaterMark
 from tierline.sources.parquet import gather_partitions
-from tierline.sources.scratch import materialize
 from tierline.sources.table import Table
-from tierline.steps import together
 
 SALES_TABLE = "silver.sales"
 QUARANTINE_TABLE = "silver.sales_quarantine"
@@ -28,6 +27,10 @@ STORES_TABLE = "silver.stores"
 DELIVERED_AT = "bronze_ingestion_timestamp"
 PROCESSED_AT = "silver_processing_timestamp"
 
+# Each delivery is stored in this many parts, by a hash of the transaction id.
+BUCKET = "id_bucket"
+BUCKETS = 16
+
 SALES = {
     "transaction_id": "string",
     "transaction_ts_utc": "timestamp_ntz",
@@ -124,9 +127,14 @@ def stamp(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PROCESSED_AT, time_literal(utc_now()))
 
 
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add ``BUCKET``. By Spark's own shuffle hash, a task that deduplicated ids has few buckets."""
+    return rows.withColumn(BUCKET, F.pmod(F.hash("transaction_id"), F.lit(BUCKETS)))
+
+
 def sales_table(lake: Lake) -> Table:
-    """Silver sales, partitioned by delivery: an upsert rewrites only the deliveries it corrects."""
-    return lake.table(SALES_TABLE, partition_by=[DELIVERED_AT])
+    """Silver sales, by delivery and bucket: a correction rewrites one bucket of one delivery."""
+    return lake.table(SALES_TABLE, partition_by=[DELIVERED_AT, BUCKET])
 
 
 def sales_mark(lake: Lake) -> HighWaterMark:
@@ -141,22 +149,17 @@ def rebuild_sales(lake: Lake, sales: DataFrame) -> None:
     The mark moves too, so that incremental loads can carry on from here; a rebuild that
     stopped must first be run again.
     """
-    seen = Observation()
-    kept = materialize(
-        kept_sales(sales).observe(
-            seen,
-            F.max(DELIVERED_AT).alias("newest"),
-            F.approx_count_distinct(DELIVERED_AT).alias("deliveries"),
-        )
-    )
-    valid = gather_partitions(stamp(kept.where(is_valid())), [DELIVERED_AT], seen.get["deliveries"])
-    together(
-        lake.spark,
-        lambda: lake.log.record(SALES_TABLE, lambda: sales_table(lake).replace(valid)),
-        lambda: rebuild_quarantine(lake, kept),
-    )
-    if seen.get["newest"] is not None:
-        sales_mark(lake).advance(seen.get["newest"])
+    deliveries = sales.select(bronze.INGESTED_AT).distinct()
+    count, newest = deliveries.agg(F.count("*"), F.max(bronze.INGESTED_AT)).first()
+    valid = gather_partitions(with_bucket(stamp(valid_sales(sales))), [DELIVERED_AT, BUCKET], count)
+    lake.log.record(SALES_TABLE, lambda: sales_table(lake).replace(valid))
+    # An id that silver lacks has an invalid latest row, so only invalid rows are looked at again.
+    whole_rows = calibrate(sales.withColumn("raw", F.struct(bronze.INGESTED_AT, *bronze.SALES)))
+    suspects = kept_sales(whole_rows.where(~is_valid()).select("raw.*"))
+    accepted = lake.read(SALES_TABLE).select("transaction_id")
+    rebuild_quarantine(lake, join_nulls_equal(suspects, accepted, ["transaction_id"], "left_anti"))
+    if newest is not None:
+        sales_mark(lake).advance(newest)
 
 
 def rebuild_quarantine(lake: Lake, kept: DataFrame) -> DataFrame:

@@ -125,6 +125,20 @@ FROM deliveries JOIN upserts
     ON bronze_ingestion_timestamp <= mark AND (replaced_at IS NULL OR replaced_at > mark)
 GROUP BY ALL"""
 
+_WITH_POUNDS = INCREMENTAL_UPSERT.replace("WHEN 'EUR'", "WHEN 'GBP' THEN 1.25 WHEN 'EUR'")
+
+QUARANTINE_REPLAY = f"""{_LAYERS}
+SELECT q.transaction_id, arrived_at AS bronze_ingestion_timestamp, q.currency,
+    CASE WHEN s.currency IS NOT NULL THEN 'released'
+         WHEN q.quantity > 0 AND q.store_id IS NOT NULL AND q.product_id IS NOT NULL
+             AND q.currency = 'GBP' THEN 'superseded'
+         ELSE 'still_invalid' END AS outcome,
+    s.total_amount_usd
+FROM ranked q LEFT JOIN ({_WITH_POUNDS}) s
+    ON s.transaction_id IS NOT DISTINCT FROM q.transaction_id
+    AND s.bronze_ingestion_timestamp = arrived_at
+WHERE kept_in_delivery AND NOT is_valid"""
+
 REBUILD_DRIFT = f"""{_LAYERS}
 SELECT transaction_id, bronze_ingestion_timestamp, store_id, product_id, quantity, total_amount_usd
 FROM (SELECT * FROM upserted EXCEPT SELECT * FROM silver)"""

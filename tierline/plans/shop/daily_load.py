@@ -97,12 +97,15 @@ class DailyLoad:
     landing: str
     days: Sequence[date]
     low_volume: int = LOW_VOLUME_ORDERS
+    single_line: bool = False
 
     def stage(self) -> set[date]:
         """Replace the days in the staging tables; return those that have a malformed file."""
 
         def stage_table(name: str) -> list[date]:
-            return staging.stage_sound_files(self.lake, self.landing, name, self.days)
+            return staging.stage_sound_files(
+                self.lake, self.landing, name, self.days, self.single_line
+            )
 
         return set().union(*for_each(self.lake.spark, stage_table, staging.FEEDS))
 
@@ -151,11 +154,12 @@ def load_days(
     landing: str,
     days: Sequence[date] | None = None,
     low_volume: int = LOW_VOLUME_ORDERS,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load the given days, by default all for which a file has landed, and report each run."""
     if days is None:
         days = [d for name in staging.FEEDS for d in staging.landed_days(lake.spark, landing, name)]
-    load = DailyLoad(lake, landing, sorted(set(days)), low_volume)
+    load = DailyLoad(lake, landing, sorted(set(days)), low_volume, single_line)
     malformed = load.stage()
     together(lake.spark, load.build_dimensions, load.build_facts)
     return load.check_and_publish(malformed)

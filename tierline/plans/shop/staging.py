@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.values import all_of
+from tierline.functions.values import all_of, translate
 from tierline.operators.changes import replace_partitions
-from tierline.operators.reshape import stack
+from tierline.operators.checks import enforce
+from tierline.operators.reshape import stack, stack_labelled
 from tierline.sources.catalog import Database
+from tierline.sources.delimited import PATH
 from tierline.sources.lake import Lake
 from tierline.sources.landing import STAMP, Feed, is_malformed_input
+from tierline.sources.scratch import materialize
 from tierline.sources.table import Table, Version
 from tierline.steps import for_each
 
@@ -97,52 +101,80 @@ def landed_days(spark: SparkSession, landing: str, name: str) -> list[date]:
     return [datetime.strptime(stamp, STAMP_FORMAT).date() for stamp in stamps]
 
 
-def stage(
-    lake: Lake, landing: str, name: str, days: Sequence[date], skip: Sequence[date] = ()
+def stage_sound_files(
+    lake: Lake, landing: str, name: str, days: Sequence[date], single_line: bool = False
 ) -> list[date]:
-    """Replace the given days of a staging table from their files, reading no other file.
+    """Stage the days, leaving out and returning those that have a malformed file.
 
-    Days in ``skip`` are left empty, like those without a file, which are returned.
+    One pass checks the columns of every file of all the days. If a bad record then fails the
+    common read, each day is read on its own, so that one bad day cannot hold up the others.
     """
-    landed = set(landed_days(lake.spark, landing, name))
-    stamps = [day.strftime(STAMP_FORMAT) for day in days if day in landed and day not in skip]
+    spark, feed = lake.spark, replace(FEEDS[name], single_line=single_line)
+    stamps = _landed_stamps(spark, landing, name, days)
+    described = feed.describe_files(spark, landing, list(stamps)).collect()
+    sound = sorted(stamps.keys() - feed.incomplete(list(stamps), described))
 
-    def write() -> Version:
-        records = dated(FEEDS[name].read(lake.spark, landing, stamps))
-        return replace_partitions(table(lake, name), F.col(DAY).isin(*days), records)
+    def parses(stamp: str) -> bool:
+        records = feed.read(spark, landing, [stamp], described)
+        return _survives_input(records.write.format("noop").mode("append").save)
 
-    lake.log.record(f"staging.{name}", write)
-    return [day for day in days if day not in landed]
+    def write(chosen: Sequence[str]) -> None:
+        _replace_days(lake, name, days, lambda: feed.read(spark, landing, chosen, described))
 
+    if not _survives_input(lambda: write(sound)):
+        sound = list(compress(sound, for_each(spark, parses, sound)))
+        write(sound)
+    return sorted(stamps[stamp] for stamp in stamps.keys() - sound)
 
-def stage_sound_files(lake: Lake, landing: str, name: str, days: Sequence[date]) -> list[date]:
-    """Stage the days, leaving out and returning those whose file is malformed.
 
-    At first only the columns are checked. If a bad record then fails the common read, each
-    file is read on its own to find out which, so that one bad day cannot hold up the others.
-    """
-    landed = [day for day in landed_days(lake.spark, landing, name) if day in days]
+def check_files(spark: SparkSession, landing: str, single_line: bool = False) -> DataFrame:
+    """Report on every landed file; if any lacks a column, raise ``QualityError`` with the report.
 
-    def attempt(in_full: bool) -> list[date]:
-        def is_malformed(day: date) -> bool:
-            stamp = day.strftime(STAMP_FORMAT)
-            return FEEDS[name].is_malformed(lake.spark, landing, stamp, in_full)
-
-        malformed = list(compress(landed, for_each(lake.spark, is_malformed, landed)))
-        stage(lake, landing, name, days, skip=malformed)
-        return malformed
+    ``day_passed`` tells that the file's day has all three datasets and only complete files.
+    """
 
-    try:
-        return attempt(in_full=False)
-    except Exception as error:
-        if not is_malformed_input(error):
-            raise
-    return attempt(in_full=True)
+    def describe(feed: Feed) -> DataFrame:
+        stamps = feed.stamps(spark, landing)
+        counts = feed.count_records(spark, landing, stamps)
+        return feed.describe_files(spark, landing, stamps).join(counts, PATH, "left")
+
+    feeds = (replace(feed, single_line=single_line) for feed in FEEDS.values())
+    described = dated(stack_labelled({feed.name: describe(feed) for feed in feeds}, "dataset"))
+    passed, day = F.size("missing") == 0, Window.partitionBy(DAY)
+    has_all_datasets = F.size(F.collect_set("dataset").over(day)) == len(FEEDS)
+    report = described.select(
+        DAY,
+        "dataset",
+        F.col(PATH).alias("path"),
+        F.coalesce("record_count", F.lit(0)).alias("record_count"),
+        "missing",
+        passed.alias("passed"),
+        (has_all_datasets & F.bool_and(passed).over(day)).alias("day_passed"),
+    )
+    return enforce(materialize(report))
+
+
+def by_part(report: DataFrame) -> DataFrame:
+    """Sum :func:`check_files` up per ``part`` of a delivery, the word that starts a file's name."""
+    part = F.regexp_extract("path", r"/([A-Za-z]*)[^/]*$", 1).alias("part")
+    expected = translate(F.col("dataset"), {f.name: F.lit(list(f.columns)) for f in FEEDS.values()})
+    missing = F.array_intersect(expected, F.flatten(F.collect_set("missing")))
+    return report.groupBy(DAY, "dataset", part).agg(
+        F.sum("record_count").alias("record_count"),
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.bool_and("day_passed").alias("day_passed"),
+    )
 
 
 def backfill(lake: Lake, landing: str, start: date, end: date, name: str = ORDERS) -> DataFrame:
-    """Stage a date range again and return its rows. Each missing file is logged as a failure."""
-    for day in stage(lake, landing, name, days_between(start, end)):
+    """Stage a date range again, reading no other file, and return its rows.
+
+    Each missing file is logged as a failure.
+    """
+    days = days_between(start, end)
+    stamps = _landed_stamps(lake.spark, landing, name, days)
+    _replace_days(lake, name, days, lambda: FEEDS[name].read(lake.spark, landing, list(stamps)))
+    for day in sorted(set(days) - set(stamps.values())):
         lake.log.failed(f"staging.{name}", f"{day}: missing_file")
     staged = table(lake, name).read().where(F.col(DAY).between(start, end))
     return staged.select(DAY, *FEEDS[name].columns)
@@ -171,3 +203,31 @@ def create_catalog_tables(database: Database) -> None:
 def load_catalog_tables(database: Database, staged: Mapping[str, DataFrame]) -> None:
     """Empty and reload the catalog's staging tables, by column name."""
     for_each(database.spark, lambda name: database.load(name, staged[name]), staged)
+
+
+def _landed_stamps(
+    spark: SparkSession, landing: str, name: str, days: Sequence[date]
+) -> dict[str, date]:
+    landed = sorted(set(landed_days(spark, landing, name)) & set(days))
+    return {day.strftime(STAMP_FORMAT): day for day in landed}
+
+
+def _replace_days(
+    lake: Lake, name: str, days: Sequence[date], read: Callable[[], DataFrame]
+) -> None:
+    def write() -> Version:
+        records = dated(read()).select(*SCHEMAS[name])
+        return replace_partitions(table(lake, name), F.col(DAY).isin(*days), records)
+
+    lake.log.record(f"staging.{name}", write)
+
+
+def _survives_input(step: Callable[[], object]) -> bool:
+    """Run a step and tell whether its files were well-formed. Other failures are raised."""
+    try:
+        step()
+    except Exception as error:
+        if not is_malformed_input(error):
+            raise
+        return False
+    return True

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import any_null, holds
 from tierline.operators.dedup import latest_per_key
+from tierline.operators.joins import join_lookup
 from tierline.plans.shop import staging
 from tierline.plans.shop.staging import DAY
+from tierline.sources.scratch import Lookup
 
 HOME_CURRENCY = "USD"
 
@@ -77,16 +79,15 @@ def as_facts(orders: DataFrame) -> DataFrame:
 def order_details(star: Star) -> DataFrame:
     """Describe each fact by its customer and product, in a stored star whose keys are sound.
 
-    All three inputs are plain scans, so Spark broadcasts a dimension if its files are small and
-    otherwise splits hot keys, such as a guest account, by adaptive execution.
+    A dimension is broadcast if it measures small. Otherwise hot keys, such as a guest account,
+    are split.
     """
-    customers = star.dim_customers.select(DAY, "customer_id", "email", "country")
-    products = star.dim_products.select(DAY, "product_id", "product_name", "category")
-    return (
-        star.fact_orders.join(customers, [DAY, "customer_id"])
-        .join(products, [DAY, "product_id"])
-        .select(DAY, *FACT_COLUMNS, "email", "country", "product_name", "category")
-    )
+    customers = Lookup.of(star.dim_customers.select(DAY, "customer_id", "email", "country"))
+    products = Lookup.of(star.dim_products.select(DAY, "product_id", "product_name", "category"))
+    details = star.fact_orders.select(DAY, *FACT_COLUMNS)
+    details = join_lookup(details, customers, [DAY, "customer_id"], "inner")
+    details = join_lookup(details, products, [DAY, "product_id"], "inner")
+    return details.select(DAY, *FACT_COLUMNS, "email", "country", "product_name", "category")
 
 
 def revenue_by_country_and_category(star: Star) -> DataFrame:

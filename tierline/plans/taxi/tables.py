@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.plans.taxi import rides
@@ -13,6 +15,7 @@ RAW_TABLE = "bronze.taxi_rides"
 FLAGGED_TABLE = "silver.flagged_rides"
 WEEKLY_TABLE = "silver.weekly_stats"
 TOP_TABLE = "gold.top_rides"
+TABLES = (RAW_TABLE, FLAGGED_TABLE, WEEKLY_TABLE, TOP_TABLE)
 
 FILES_VIEW = "ride_files"
 
@@ -23,15 +26,16 @@ def query_ride_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {{files}} WHERE {rides.DRIVEN}", files=files)
 
 
-def build_tables(lake: Lake, driven: DataFrame) -> DataFrame:
+def build_tables(lake: Lake, driven: DataFrame, names: Sequence[str] = TABLES) -> DataFrame:
     """Replace all four tables, each from the stored ones before it, and return the top rides."""
-    raw = lake.publish(RAW_TABLE, driven)
+    raw_table, flagged_table, weekly_table, top_table = names
+    raw = lake.publish(raw_table, driven)
     flagged, weekly = together(
         lake.spark,
-        lambda: lake.publish(FLAGGED_TABLE, rides.flag_rides(raw)),
-        lambda: lake.publish(WEEKLY_TABLE, rides.weekly_stats(raw)),
+        lambda: lake.publish(flagged_table, rides.flag_rides(raw)),
+        lambda: lake.publish(weekly_table, rides.weekly_stats(raw)),
     )
-    return lake.publish(TOP_TABLE, rides.top_rides(flagged, weekly))
+    return lake.publish(top_table, rides.top_rides(flagged, weekly))
 
 
 def run_ride_job(lake: Lake, path: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.text import percent_decode
-from tierline.sources.columns import Columns, conform, ddl
+from tierline.sources.columns import Columns, conform, ddl, no_rows
 from tierline.sources.parquet import (
     NULL_PARTITION,
     escape_partitions,
@@ -21,6 +22,7 @@ from tierline.sources.parquet import (
 from tierline.sources.records import from_records
 from tierline.sources.scratch import scratch_folder
 
+INVENTORY = {"database_name": "string", "table_name": "string", "row_count": "bigint"}
 COLUMN_LISTING = {
     "table_name": "string",
     "column_name": "string",
@@ -44,7 +46,7 @@ class Database:
 
     spark: SparkSession
     name: str
-    location: str
+    location: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -55,14 +57,14 @@ class Database:
         self, tables: Mapping[str, Columns] | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Create the database and the given tables, leaving alone whatever exists."""
+        place = "LOCATION :location" if self.location else ""
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :location",
-            args={"location": self.location},
+            f"CREATE DATABASE IF NOT EXISTS `{self.name}` {place}", args={"location": self.location}
         )
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         for table, columns in (tables or {}).items():
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._full_name(table)} ({ddl(columns)}) "
+                f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({ddl(columns)}) "
                 f"USING parquet {partitions}"
             )
 
@@ -74,14 +76,15 @@ class Database:
         if missing:
             raise LookupError(f"{self.name} lacks the tables {', '.join(missing)}")
 
-    def table_names(self) -> list[str]:
-        """List the database's tables."""
-        listing = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
+    def table_names(self, pattern: str = "*") -> list[str]:
+        """List the database's tables and permanent views; ``*`` in a pattern matches anything."""
+        statement = f"SHOW TABLES IN `{self.name}` LIKE :pattern"
+        listing = self.spark.sql(statement, args={"pattern": pattern}).collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
     def load(self, table: str, rows: DataFrame, append: bool = False) -> None:
         """Load an existing table by column name, emptying it first unless ``append`` is set."""
-        name = self._full_name(table)
+        name = self.full_name(table)
         typed = conform(rows, dict(self.spark.table(name).dtypes))
         _laid_out(typed, self._partition_columns(table)).write.insertInto(name, not append)
 
@@ -89,12 +92,12 @@ class Database:
         """Define a table by ``rows``, in place of any earlier definition and content."""
         self.create()
         _laid_out(rows, partition_by).write.saveAsTable(
-            self._full_name(table), "parquet", "overwrite", list(partition_by)
+            self.full_name(table), "parquet", "overwrite", list(partition_by)
         )
 
     def read(self, table: str) -> DataFrame:
         """Read a table by name."""
-        stored = self.spark.table(self._full_name(table))
+        stored = self.spark.table(self.full_name(table))
         return unescape_partitions(stored, self._partition_columns(table))
 
     def list_columns(self) -> DataFrame:
@@ -110,7 +113,7 @@ class Database:
         """List a table's partitions, as typed values, from the catalog alone."""
         partition_by = self._partition_columns(table)
         types = dict(self.read(table).dtypes)
-        listing = self.spark.sql(f"SHOW PARTITIONS {self._full_name(table)}")
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}")
         values = F.str_to_map("partition", F.lit("/"), F.lit("="))
         typed = {
             name: F.nullif(percent_decode(values[name]), F.lit(NULL_PARTITION)).cast(types[name])
@@ -120,31 +123,56 @@ class Database:
 
     def analyze(self, table: str) -> None:
         """Compute all columns' statistics in one pass and store them for the optimizer."""
-        self.spark.sql(f"ANALYZE TABLE {self._full_name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
+        self.spark.sql(f"ANALYZE TABLE {self.full_name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     def column_statistics(self, table: str) -> DataFrame:
         """Return what :meth:`analyze` stored. Distinct counts are estimates, the rest exact."""
         row_count = self._describe(table).get("statistics", {}).get("num_rows")
         records = []
         for column in self.read(table).columns:
-            described = self.spark.sql(f"DESCRIBE EXTENDED {self._full_name(table)} `{column}`")
+            described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} `{column}`")
             facts = {name: value for name, value in described.collect() if value != "NULL"}
             figures = (facts.get(name) for name in ("num_nulls", "min", "max", "distinct_count"))
             values = (column, facts["data_type"], row_count, *figures)
             records.append(dict(zip(COLUMN_STATISTICS, values, strict=True)))
         return from_records(self.spark, records, COLUMN_STATISTICS)
 
-    def _full_name(self, table: str) -> str:
+    def full_name(self, table: str) -> str:
+        """Return a table's name as SQL needs it."""
         return f"`{self.name}`.`{table}`"
 
     def _describe(self, table: str) -> dict:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self._full_name(table)} AS JSON")
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON")
         return json.loads(described.first()[0])
 
     def _partition_columns(self, table: str) -> list[str]:
         return self._describe(table).get("partition_columns", [])
 
 
+def list_databases(spark: SparkSession, pattern: str = "*") -> list[str]:
+    """List the catalog's databases. In a pattern, ``*`` matches anything and ``|`` means or."""
+    listing = spark.sql("SHOW DATABASES LIKE :pattern", args={"pattern": pattern})
+    return sorted(row[0] for row in listing.collect())
+
+
+def inventory(spark: SparkSession, pattern: str = "*") -> DataFrame:
+    """Count the rows of each table in the matching databases, by its name (``INVENTORY``).
+
+    A database without tables has one row, with nulls.
+    """
+    parts = [no_rows(spark, INVENTORY)]
+    for name in list_databases(spark, pattern):
+        database, label = Database(spark, name), F.lit(name).alias("database_name")
+        counts = [
+            spark.table(database.full_name(table)).agg(
+                label, F.lit(table).alias("table_name"), F.count("*").alias("row_count")
+            )
+            for table in database.table_names()
+        ]
+        parts += counts or [spark.range(1, numPartitions=1).select(label)]
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+
+
 def _laid_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     if not partition_by:
         return rows

@@ -13,9 +13,14 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
 
+def quoted(name: str) -> str:
+    """Quote a column name, which may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Columns) -> str:
     """Write a schema in the form that readers and ``CREATE TABLE`` accept."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:

@@ -1,27 +1,40 @@
-"""CSV files with a header, read by column name into declared types."""
+"""CSV files with a header, read by column name into declared or inferred types.
+
+A quoted value may hold line breaks, and then a file can only be read from its start, by one
+task. A sender that never writes them is declared ``single_line``, and Spark splits its large
+files among tasks. Nothing else differs, and the choice is never made from a file's size.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.sources.columns import Columns, ddl, require_columns
+from tierline.functions import text
+from tierline.sources import files
+from tierline.sources.columns import Columns, ddl, quoted, require_columns
+from tierline.sources.inference import with_inferred_types
 from tierline.steps import for_each
 
+# Paths of files, or of folders of like files, under the header that they have.
+Layouts = Mapping[tuple[str, ...], Sequence[str]]
+
+PATH = "_path"
+
 _NEVER_A_VALUE = "\uffffno value\uffff"
 
 
-def csv_options(columns: Columns | None = None) -> dict[str, str | bool]:
+def csv_options(single_line: bool = False) -> dict[str, str | bool]:
     """Reader options under which RFC 4180 text survives unchanged and bad input fails loudly."""
     return {
         "header": True,
         "escape": '"',
-        # Only text can hold line breaks. Without it, Spark may split a large file among tasks.
-        "multiLine": columns is None or "string" in columns.values(),
+        "multiLine": not single_line,
         # With a marker of its own for null, an empty field is null but "" stays empty text.
         "nullValue": _NEVER_A_VALUE,
         # Check every file's header rather than take its columns by position.
@@ -35,36 +48,77 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(spark.read.options(**csv_options()).csv(path).columns)
 
 
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Return the ``PATH`` and header ``fields`` of every file that is not empty, in one pass."""
+    lines = spark.read.text(list(paths)).where("_metadata.file_block_start = 0 AND value <> ''")
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias(PATH),
+        "value",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    first = numbered.groupBy(PATH).agg(F.min_by("value", "place").alias("line"))
+    fields = F.transform(text.csv_fields(F.col("line")), text.unquote)
+    return first.select(PATH, fields.alias("fields"))
+
+
+def group_by_header(headers: Iterable[Row]) -> Layouts:
+    """Arrange rows of :func:`file_headers` for :func:`read_layouts`."""
+    layouts = defaultdict(list)
+    for row in headers:
+        layouts[tuple(row.fields)].append(files.literal(unquote(row[PATH])))
+    return dict(sorted(layouts.items(), key=lambda layout: min(layout[1])))
+
+
+def read_layouts(
+    spark: SparkSession, layouts: Layouts, columns: Columns, single_line: bool = False
+) -> DataFrame:
+    """Read files with a scan per header: the declared columns, all others as text, and ``PATH``."""
+
+    def scan(header: tuple[str, ...]) -> DataFrame:
+        require_columns(header, columns, layouts[header][0])
+        layout = {name: columns.get(name, "string") for name in header}
+        # Only text can hold line breaks.
+        options = csv_options(single_line or "string" not in layout.values())
+        rows = spark.read.schema(ddl(layout)).options(**options).csv(list(layouts[header]))
+        path = F.col("_metadata.file_path").alias(PATH)
+        return rows.select(*map(quoted, {**columns, **layout}), path)
+
+    scans = map(scan, layouts)
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), scans)
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     columns: Columns,
-    path_column: str | None = None,
+    single_line: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Read the declared columns, by name, from files or from folders of like files.
 
-    Each path may order its columns differently and have more of them; paths with the same
-    header share one scan. A missing path, a missing column or a mistyped value is an error.
-    ``path_column`` adds the path of each row's file.
+    Each path may order its columns differently and have more of them, which ``keep_others`` adds
+    as text. A missing path, a missing column or a mistyped value is an error.
     """
     paths = [paths] if isinstance(paths, str) else paths
-    by_header = defaultdict(list)
+    layouts = defaultdict(list)
     for path, header in zip(paths, for_each(spark, lambda path: read_header(spark, path), paths)):
-        require_columns(header, columns, path)
-        by_header[header].append(path)
+        layouts[header].append(path)
+    rows = read_layouts(spark, layouts, columns, single_line)
+    return rows.drop(PATH) if keep_others else rows.select(*columns)
 
-    def scan(header: tuple[str, ...]) -> DataFrame:
-        layout = {name: columns.get(name, "string") for name in header}
-        reader = spark.read.schema(ddl(layout)).options(**csv_options(layout))
-        origin = [F.col("_metadata.file_path").alias(path_column)] if path_column else []
-        return reader.csv(by_header[header]).select(*columns, *origin)
 
-    return reduce(DataFrame.unionByName, map(scan, by_header))
+def infer_csv(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
+    """Read every column of a file or folder of unknown layout, typed by all of its values.
 
-
-def infer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file of unknown layout. Inferring the types costs an extra pass."""
-    return spark.read.options(**csv_options(), inferSchema=True).csv(path)
+    Files may differ in their headers. Empty text becomes null. A missing path is an error, and
+    so is one without any header.
+    """
+    layouts = group_by_header(file_headers(spark, [path]).collect())
+    if not layouts:
+        raise FileNotFoundError(f"there is no CSV header at {path}")
+    if len(layouts) == 1:
+        layouts = dict.fromkeys(layouts, [path])
+    return with_inferred_types(read_layouts(spark, layouts, {}, single_line).drop(PATH))
 
 
 def create_csv_view(spark: SparkSession, view: str, path: str, columns: Columns) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import lru_cache
 from uuid import uuid4
 
@@ -24,9 +25,25 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(configuration), location
 
 
+def literal(path: str) -> str:
+    """Escape a path, so that a reader does not take any of its characters for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system, so that it means the same to every reader."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = hadoop_path(spark, f"{literal_folder}/{pattern}")
+    file_system, location = hadoop_path(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(location) or []
 
 
@@ -65,12 +82,24 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Never overwrites."""
+    with _new_file(spark, folder, name) as stream:
+        stream.write(content)
+
+
+def concatenate(spark: SparkSession, folder: str, name: str, parts: Iterable[str]) -> None:
+    """Like :func:`create_file`, from other files' bytes, of which only a buffer is ever held."""
+    with _new_file(spark, folder, name) as stream:
+        for part in parts:
+            file_system, location = hadoop_path(spark, part)
+            with closing(file_system.open(location)) as source:
+                source.transferTo(stream)
+
+
+@contextmanager
+def _new_file(spark: SparkSession, folder: str, name: str) -> Iterator[JavaObject]:
     file_system, draft = hadoop_path(spark, f"{folder}/_{uuid4().hex}.draft")
     _, final = hadoop_path(spark, f"{folder}/{name}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    with closing(file_system.create(draft, False)) as stream:
+        yield stream
     if file_system.exists(final) or not file_system.rename(draft, final):
         raise FileExistsError(f"{folder}/{name} was written by another run")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,8 +26,15 @@ class Journal:
     folder: str
 
     def size(self) -> int:
-        """Count the records, which are numbered from 0."""
-        return files.count(self.spark, self.folder, "*.json")
+        """Count the records, which are numbered from 0, by a search rather than a listing."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.folder}/{_file_name(number)}")
+
+        known, beyond = 0, 0
+        while not is_absent(beyond):
+            known, beyond = beyond + 1, 2 * beyond + 1
+        return bisect_left(range(beyond), True, known, key=is_absent)
 
     def get(self, number: int) -> Record:
         """Read one record."""

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.sources import files
+from tierline.sources.catalog import Database
 from tierline.sources.journal import Journal
 from tierline.sources.run_log import RunLog
 from tierline.sources.scratch import scratch_folder
 from tierline.sources.table import Table
+from tierline.sources.views import publish_view
+
+_STORAGE_DATABASE = "lake_files"
 
 
 @dataclass(frozen=True)
@@ -20,15 +26,20 @@ class Lake:
 
     Layers, tables and logs come into being with their first write. All state is in the folder,
     so another application can open the same root and carry on.
+
+    Every write also updates the table's name in the session's catalog, where each layer is a
+    database whose name starts with ``catalog_prefix``. ``None`` leaves the catalog alone.
     """
 
     spark: SparkSession
     root: str
+    catalog_prefix: str | None = ""
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Lake:
         """Return an empty lake on shared storage that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+        prefix = f"tierline_{uuid4().hex[:12]}_" if in_catalog else None
+        return cls(spark, scratch_folder(spark), prefix)
 
     @property
     def log(self) -> RunLog:
@@ -46,7 +57,22 @@ class Lake:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """Return a table by name, whether or not it exists yet."""
         layer, table = name.split(".")
-        return Table(self.spark, f"{self.root}/{layer}/{table}", partition_by)
+        on_commit = None if self.catalog_prefix is None else partial(self.register, name)
+        return Table(self.spark, f"{self.root}/{layer}/{table}", partition_by, on_commit)
+
+    def database(self, layer: str) -> Database:
+        """Return a layer's database in the catalog, whether or not it exists yet."""
+        if self.catalog_prefix is None:
+            raise LookupError(f"the lake at {self.root} is kept out of the catalog")
+        location = files.qualified(self.spark, f"{self.root}/control/databases/{layer}")
+        return Database(self.spark, self.catalog_prefix + layer, location)
+
+    def register(self, *names: str) -> None:
+        """Enter some stored tables, by default all, in a catalog that has not seen their writes."""
+        for name in names or self.table_names():
+            layer, table = name.split(".")
+            storage = self.database(_STORAGE_DATABASE)
+            publish_view(self.table(name), self.database(layer), table, storage)
 
     def table_names(self) -> list[str]:
         """List the tables that have been written."""

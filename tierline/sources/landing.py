@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tierline.sources import files
-from tierline.sources.columns import Columns, ddl, no_rows
-from tierline.sources.delimited import csv_options, read_csv, read_header
+from tierline.sources import delimited, files
+from tierline.sources.columns import Columns, MissingColumnsError, ddl, no_rows
+from tierline.sources.delimited import PATH, csv_options
 
 STAMP = "_stamp"
 
-_JSON_OPTIONS = {"multiLine": True, "mode": "FAILFAST"}
+_ABSENT = "\uffffabsent\uffff"
 # How Spark words its errors for a record that does not parse and for an unexpected header.
 _MALFORMED_MARKS = ("MALFORMED_RECORD_IN_PARSING", "Malformed records", "CSV header")
 
@@ -24,13 +25,15 @@ _MALFORMED_MARKS = ("MALFORMED_RECORD_IN_PARSING", "Malformed records", "CSV hea
 class Feed:
     """Deliveries named ``<landing>/<name>/<name>_<stamp>.<file_format>``.
 
-    A delivery is CSV with a header or a JSON array of records. A large one is a folder of such
-    files, which are read in parallel. It must be moved into place whole.
+    A delivery is CSV with a header or a JSON array of records, or a folder of such files. It
+    must be moved into place whole. ``single_line`` declares one record per line, so CSV without
+    quoted line breaks or JSON lines; even one large file is then read by many tasks.
     """
 
     name: str
     file_format: Literal["csv", "json"]
     columns: Columns
+    single_line: bool = False
 
     def path(self, landing: str, stamp: str) -> str:
         """Return where the delivery with a given stamp belongs."""
@@ -41,49 +44,90 @@ class Feed:
         names = files.find(spark, f"{landing}/{self.name}", self._file_name("[0-9]*"))
         return [name[len(self.name) + 1 : -len(self.file_format) - 1] for name in names]
 
-    def lacks_columns(self, spark: SparkSession, landing: str, stamp: str) -> bool:
-        """Tell whether a declared column is absent from a delivery's header or all its records."""
-        path = self.path(landing, stamp)
+    def describe_files(self, spark: SparkSession, landing: str, stamps: Sequence[str]) -> DataFrame:
+        """List every file's ``PATH``, ``fields``, ``missing`` columns and ``STAMP``, in one pass.
+
+        A JSON file has the fields that any of its records has, even as an explicit null. A file
+        with neither header nor record is not listed.
+        """
+        paths = [self.path(landing, stamp) for stamp in stamps]
+        if not paths:
+            found = no_rows(spark, {PATH: "string", "fields": "array<string>"})
+        elif self.file_format == "csv":
+            found = delimited.file_headers(spark, paths)
+        else:
+            found = self._json_fields(spark, paths)
+        missing = F.array_except(F.lit(list(self.columns)), "fields")
+        return found.withColumns({"missing": missing, STAMP: self._stamp(F.col(PATH))})
+
+    def incomplete(self, stamps: Sequence[str], described: Collection[Row]) -> list[str]:
+        """Pick the deliveries in which any file lacks a column, by :meth:`describe_files`."""
+        lacking = {row[STAMP] for row in described if row.missing}
         if self.file_format == "csv":
-            return not set(self.columns) <= set(read_header(spark, path))
-        # One complete record settles it, and usually comes first. Otherwise read them all.
-        if not self.read(spark, landing, [stamp]).dropna().isEmpty():
-            return False
-        fields = spark.read.options(**_JSON_OPTIONS, primitivesAsString=True).json(path).columns
-        return bool(fields) and not set(self.columns) <= set(fields)
-
-    def is_malformed(self, spark: SparkSession, landing: str, stamp: str, in_full: bool) -> bool:
-        """Check a delivery's columns and, if ``in_full``, that every one of its records parses."""
-        try:
-            if self.lacks_columns(spark, landing, stamp):
-                return True
-            if in_full:
-                self.read(spark, landing, [stamp]).write.format("noop").mode("append").save()
-        except Exception as error:
-            if not is_malformed_input(error):
-                raise
-            return True
-        return False
-
-    def read(self, spark: SparkSession, landing: str, stamps: Sequence[str]) -> DataFrame:
-        """Read the given deliveries, and no others, with each row's stamp in ``STAMP``."""
+            lacking |= set(stamps) - {row[STAMP] for row in described}
+        return [stamp for stamp in stamps if stamp in lacking]
+
+    def count_records(self, spark: SparkSession, landing: str, stamps: Sequence[str]) -> DataFrame:
+        """Return the ``record_count`` of each ``PATH`` that has records, whatever their fields."""
         if not stamps:
-            return no_rows(spark, {**self.columns, STAMP: "string"})
+            return no_rows(spark, {PATH: "string", "record_count": "bigint"})
+        options = self._options() | {"mode": "PERMISSIVE", "enforceSchema": True}
         paths = [self.path(landing, stamp) for stamp in stamps]
-        if self.file_format == "csv":
-            rows = read_csv(spark, paths, self.columns, path_column=STAMP)
-            return rows.withColumn(STAMP, self._stamp(F.col(STAMP)))
-        rows = spark.read.schema(ddl(self.columns)).options(**_JSON_OPTIONS).json(paths)
-        return rows.withColumn(STAMP, self._stamp(F.col("_metadata.file_path")))
+        records = spark.read.load(paths, self.file_format, "any_field string", **options)
+        path = F.col("_metadata.file_path").alias(PATH)
+        return records.groupBy(path).agg(F.count("*").alias("record_count"))
+
+    def read(
+        self,
+        spark: SparkSession,
+        landing: str,
+        stamps: Sequence[str],
+        described: Collection[Row] | None = None,
+    ) -> DataFrame:
+        """Read the given deliveries, and no others, with each row's stamp in ``STAMP``.
+
+        Each CSV file is read by its own header, and its further columns are kept as text. Pass
+        the rows of :meth:`describe_files`, if they are at hand, to save that pass.
+        """
+        paths = [self.path(landing, stamp) for stamp in stamps]
+        rows = no_rows(spark, {**self.columns, PATH: "string"})
+        if paths and self.file_format == "json":
+            rows = spark.read.load(paths, "json", ddl(self.columns), **self._options())
+            rows = rows.withColumn(PATH, F.col("_metadata.file_path"))
+        elif paths:
+            if described is None:
+                described = self.describe_files(spark, landing, stamps).collect()
+            if lacking := self.incomplete(stamps, described):
+                raise MissingColumnsError(f"{self.name} {', '.join(lacking)}: a file lacks columns")
+            wanted = set(stamps)
+            layouts = delimited.group_by_header(row for row in described if row[STAMP] in wanted)
+            if len(layouts) == 1:
+                layouts = dict.fromkeys(layouts, paths)
+            rows = delimited.read_layouts(spark, layouts, self.columns, self.single_line)
+        return rows.withColumn(STAMP, self._stamp(F.col(PATH))).drop(PATH)
 
     def stream(self, spark: SparkSession, landing: str) -> DataFrame:
         """Read deliveries as they land. CSV columns must come in their declared order."""
-        options = csv_options(self.columns) if self.file_format == "csv" else _JSON_OPTIONS
         rows = stream_files(
-            spark, self.path(landing, "[0-9]*"), self.file_format, self.columns, options
+            spark, self.path(landing, "[0-9]*"), self.file_format, self.columns, self._options()
         )
         return rows.withColumn(STAMP, self._stamp(F.col("_metadata.file_path")))
 
+    def _options(self) -> dict[str, str | bool]:
+        if self.file_format == "csv":
+            return csv_options(self.single_line)
+        return {"multiLine": not self.single_line, "mode": "FAILFAST"}
+
+    def _json_fields(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        # A column's default fills in for an absent field, but not for an explicit null.
+        default = dict.fromkeys(("EXISTS_DEFAULT", "CURRENT_DEFAULT"), f"'{_ABSENT}'")
+        texts = [StructField(name, StringType(), metadata=default) for name in self.columns]
+        options = self._options() | {"mode": "PERMISSIVE"}
+        records = spark.read.load(paths, "json", StructType(texts), **options)
+        given = (F.when(F.bool_or(~F.col(name).eqNullSafe(_ABSENT)), name) for name in self.columns)
+        path = F.col("_metadata.file_path").alias(PATH)
+        return records.groupBy(path).agg(F.array_compact(F.array(*given)).alias("fields"))
+
     def _file_name(self, stamp: str) -> str:
         return f"{self.name}_{stamp}.{self.file_format}"
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.sources.columns import Columns, ddl
+from tierline.sources.columns import Columns, ddl, quoted
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,21 +51,19 @@ def escape_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
         encoded = F.concat(F.lit(_ESCAPE), F.url_encode(value))
         return F.when(value.rlike(_UNFIT_FOR_FOLDER), encoded).otherwise(value)
 
-    return _map_text(rows, partition_by, escaped)
+    text = {name: escaped(F.col(name)) for name in partition_by if (name, "string") in rows.dtypes}
+    return rows.withColumns(text) if text else rows
 
 
 def unescape_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Undo :func:`escape_partitions`. Filters on the result still prune partitions."""
-
-    def original(value: Column) -> Column:
-        decoded = F.url_decode(F.substr(value, F.lit(len(_ESCAPE) + 1)))
-        return F.when(value.startswith(_ESCAPE), decoded).otherwise(value)
-
-    return _map_text(rows, partition_by, original)
+    text = (name for name in partition_by if (name, "string") in rows.dtypes)
+    originals = {name: F.expr(unescaped_sql(name)) for name in text}
+    return rows.withColumns(originals) if originals else rows
 
 
-def _map_text(
-    rows: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]
-) -> DataFrame:
-    text = {name: convert(F.col(name)) for name in names if (name, "string") in rows.dtypes}
-    return rows.withColumns(text) if text else rows
+def unescaped_sql(name: str) -> str:
+    """Write the SQL expression for the original value of a text partition column."""
+    value = quoted(name)
+    decoded = f"url_decode(substr({value}, {len(_ESCAPE) + 1}))"
+    return f"if(startswith({value}, '{_ESCAPE}'), {decoded}, {value})"

@@ -9,7 +9,7 @@ and versions share the partitions that a change did not touch. A table has one w
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -22,6 +22,7 @@ from tierline.sources import files
 from tierline.sources.columns import Columns, conform, ddl, no_rows
 from tierline.sources.journal import Journal
 from tierline.sources.parquet import unescape_partitions, write_new_folder
+from tierline.steps import together
 
 # Columns that tell where a row is stored: URL-encoded paths within the table.
 FOLDER = "_folder"
@@ -35,18 +36,27 @@ HISTORY = {
     "committed_at": "timestamp_ntz",
 }
 
-_WRITE = "write"
+# The outermost partition column of the stored files.
+WRITE = "write"
 
 
 class UnknownVersionError(LookupError):
     """The table, or the requested version of it, does not exist."""
 
 
+class ForeignBatchError(RuntimeError):
+    """A writer has begun to count anew, so it is unknown which of its rows the table has."""
+
+
 class Batch(NamedTuple):
-    """Identifies a write so that repeating it has no effect. A writer's positions only grow."""
+    """Identifies a write so that repeating it has no effect. A writer's positions only grow.
+
+    ``origin`` names what does the counting, such as one checkpoint of a stream.
+    """
 
     writer: str
     position: int | str
+    origin: str | None = None
 
 
 class Change(NamedTuple):
@@ -62,7 +72,11 @@ class Change(NamedTuple):
 
 
 class Version(NamedTuple):
-    """One state of a table, and the change that led to it."""
+    """One state of a table, and the change that led to it.
+
+    ``inputs`` names all that has been appended under a name. After a merge, ``merged`` is the
+    write that holds just the incoming rows.
+    """
 
     version: int
     operation: str
@@ -74,20 +88,35 @@ class Version(NamedTuple):
     rows_affected: int = 0
     rows_removed: int = 0
     row_count: int = 0
+    origins: dict[str, str | None] = {}
+    inputs: list[str] = []
+    merged: str | None = None
 
     def includes(self, batch: Batch) -> bool:
         """Tell whether the batch had been written by this version."""
-        return batch.writer in self.positions and self.positions[batch.writer] >= batch.position
+        if batch.writer not in self.positions or self.origins.get(batch.writer) != batch.origin:
+            return False
+        return self.positions[batch.writer] >= batch.position
 
 
 class Table:
-    """A stored table. ``partition_by`` applies when it is created, and stays from then on."""
+    """A stored table. ``partition_by`` applies when it is created, and stays from then on.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    ``on_commit`` is called after each new version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        on_commit: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self._on_commit = on_commit
         self._partition_by = list(partition_by)
-        self._data = f"{path}/data"
+        self.data_path = f"{path}/data"
         self._versions = Journal(spark, f"{path}/versions")
 
     def exists(self) -> bool:
@@ -113,7 +142,14 @@ class Table:
 
     def written(self, batch: Batch | None) -> Version | None:
         """Return the version that a batch produced, or ``None`` if it is still to be written."""
-        if batch is None or not (latest := self._latest()).includes(batch):
+        if batch is None or batch.writer not in (latest := self._latest()).positions:
+            return None
+        if latest.origins.get(batch.writer) != batch.origin:
+            raise ForeignBatchError(
+                f"{batch.writer} has another checkpoint than the one that filled {self.path}; "
+                "restore that one, or reset the table to rebuild it"
+            )
+        if not latest.includes(batch):
             return None
         older = range(latest.version)
         return self.version(bisect_left(older, True, key=lambda n: self.version(n).includes(batch)))
@@ -142,11 +178,20 @@ class Table:
         return listing.select(*_place(state), F.col("length").alias("size_in_bytes"))
 
     def difference(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
-        """Return the rows of the folders that only ``old`` has, and of those only ``new`` has.
+        """Return the rows that left the table between two versions, and those that entered it.
 
-        A row that a change merely carried along appears on both sides.
+        A row may appear on both sides, and then cancels out. If only merges lie between the
+        two, just their replaced and incoming rows are read, not those that they carried along.
         """
         before, after = self.version(old), self.version(new)
+        merges = [self.version(number) for number in range(old + 1, new + 1)]
+        if merges and all(merge.merged for merge in merges):
+            replaced = [self._replaced(merge.merged) for merge in merges if merge.rows_removed]
+            if all(files.exists(self.spark, folder) for folder in replaced):
+                incoming = self._partitions(after, (merge.merged for merge in merges))
+                reader = self.spark.read.schema(ddl(after.columns))
+                gone = reader.parquet(*replaced) if replaced else self._scan(after, [])
+                return gone, self._scan(after, incoming)
         had = self._partitions(before, set(before.folders) - set(after.folders))
         has = self._partitions(after, set(after.folders) - set(before.folders))
         return self._scan(before, had - has), self._scan(after, has - had)
@@ -158,17 +203,24 @@ class Table:
         the versions that readers, releases and stored totals still refer to.
         """
         latest = self.version()
-        unused = self._partitions(latest, files.find(self.spark, self._data, f"{_WRITE}=*"))
-        for number in range(latest.version + 1)[-max(keep_versions, 1) :]:
-            unused -= self._partitions(latest, self.version(number).folders)
-        return self._paths(unused)
+        unused = self._partitions(latest, files.find(self.spark, self.data_path, f"{WRITE}=*"))
+        merges = set(files.find(self.spark, self._replaced(""), f"{WRITE}=*"))
+        for kept in map(self.version, range(latest.version + 1)[-max(keep_versions, 1) :]):
+            unused -= self._partitions(latest, kept.folders)
+            merges.discard(kept.merged)
+        return [*map(self._replaced, sorted(merges)), *self._paths(unused)]
 
     def create(self, columns: Columns) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             now = time_text(utc_now())
             empty = Version(0, "CREATE", now, dict(columns), self._partition_by, [], {})
-            self._versions.add(empty._asdict(), empty.version)
+            self._record(empty)
+
+    def reset(self) -> Version:
+        """Empty the table and forget its writers and inputs, so that it can be filled anew."""
+        latest = self.version()._replace(positions={}, origins={}, inputs=[])
+        return self._advance(latest, latest.columns, [], Change("DELETE", latest.row_count, 0))
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, operation: str = "WRITE"
@@ -179,10 +231,13 @@ class Table:
         latest = self._latest()
         return self._commit(latest, rows, [], Change(operation, removed=latest.row_count), batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, inputs: Sequence[str] = ()
+    ) -> Version:
         """Add rows by column name, creating the table if absent.
 
         New columns widen the schema and read as null in older rows; a changed type is refused.
+        The names in ``inputs`` are remembered in the same step as the rows become visible.
         """
         if done := self.written(batch):
             return done
@@ -192,6 +247,7 @@ class Table:
                 raise TypeError(f"{name} is stored as {latest.columns[name]}, not {data_type}")
         if latest.columns and rows.columns != list(latest.columns):
             rows = no_rows(self.spark, latest.columns).unionByName(rows, allowMissingColumns=True)
+        latest = latest._replace(inputs=[*latest.inputs, *inputs])
         return self._commit(latest, rows, latest.folders, Change("WRITE"), batch)
 
     def rewrite(
@@ -199,42 +255,97 @@ class Table:
     ) -> Version:
         """Put ``rows`` in the place of some ``FOLDER`` values, leaving all other folders."""
         latest = self.version()
+        kept = self._without(latest, folders)
+        return self._commit(latest, conform(rows, latest.columns), kept, change, batch)
+
+    def merge(
+        self,
+        folders: Collection[str],
+        replaced: DataFrame,
+        carried: DataFrame,
+        incoming: DataFrame,
+        batch: Batch | None = None,
+    ) -> Version:
+        """Rewrite the ``FOLDER`` values that hold ``replaced`` and ``carried`` without the former.
+
+        The three sets of rows are stored apart, so that :meth:`difference` can read the change.
+        """
+        latest = self.version()
+        kept = self._without(latest, folders)
+        merged, remainder = _new_write(latest), _new_write(latest)
+
+        def store(rows: DataFrame, folder: str) -> int:
+            typed = conform(rows, latest.columns)
+            return write_new_folder(typed, f"{self.data_path}/{folder}", latest.partition_by)
+
+        added, left, removed = together(
+            self.spark,
+            lambda: store(incoming, merged),
+            lambda: store(carried, remainder) if folders else 0,
+            lambda: write_new_folder(replaced, self._replaced(merged)) if folders else 0,
+        )
+        kept += [folder for folder, rows in ((remainder, left), (merged, added)) if rows]
+        change = Change("MERGE", removed, added)
+        return self._advance(latest, latest.columns, kept, change, batch, merged)
+
+    def _without(self, latest: Version, folders: Collection[str]) -> list[str]:
         retired = set(map(unquote, folders))
         split_up = (set(latest.folders) - retired) & {path.split("/")[0] for path in retired}
         live = (set(latest.folders) - split_up) | self._partitions(latest, split_up)
         if not retired <= live:
             raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
-        typed = conform(rows, latest.columns)
-        return self._commit(latest, typed, sorted(live - retired), change, batch)
+        return sorted(live - retired)
 
     def _commit(
         self, latest: Version, rows: DataFrame, kept: list[str], change: Change, batch: Batch | None
     ) -> Version:
-        folder = f"{_WRITE}=v{latest.version + 1}-{uuid4().hex[:12]}"
-        written = write_new_folder(rows, f"{self._data}/{folder}", latest.partition_by)
-        added = written if change.added is None else change.added
-        version = Version(
+        folder = _new_write(latest)
+        written = write_new_folder(rows, f"{self.data_path}/{folder}", latest.partition_by)
+        if change.added is None:
+            change = change._replace(added=written)
+        folders = [*kept, folder] if written else kept
+        return self._advance(latest, dict(rows.dtypes), folders, change, batch)
+
+    def _advance(
+        self,
+        latest: Version,
+        columns: dict[str, str],
+        folders: list[str],
+        change: Change,
+        batch: Batch | None = None,
+        merged: str | None = None,
+    ) -> Version:
+        version = latest._replace(
             version=latest.version + 1,
             operation=change.operation,
             committed_at=max(time_text(utc_now()), latest.committed_at),
-            columns=dict(rows.dtypes),
-            partition_by=latest.partition_by,
-            folders=[*kept, folder] if written else kept,
-            positions={**latest.positions, **dict([batch] if batch else [])},
-            rows_affected=change.removed if change.operation == "DELETE" else added,
+            columns=columns,
+            folders=folders,
+            positions=latest.positions | ({batch.writer: batch.position} if batch else {}),
+            origins=latest.origins | ({batch.writer: batch.origin} if batch else {}),
+            rows_affected=change.removed if change.operation == "DELETE" else change.added,
             rows_removed=change.removed,
-            row_count=latest.row_count - change.removed + added,
+            row_count=latest.row_count - change.removed + change.added,
+            merged=merged,
         )
+        return self._record(version)
+
+    def _record(self, version: Version) -> Version:
         self._versions.add(version._asdict(), version.version)
+        if self._on_commit:
+            self._on_commit()
         return version
 
+    def _replaced(self, merged: str) -> str:
+        return f"{self.path}/replaced/{merged}"
+
     def _latest(self) -> Version:
         """Return the latest version or, for an absent table, an empty one before the first."""
         record = self._versions.last()
         return Version(**record) if record else Version(-1, "", "", {}, self._partition_by, [], {})
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self._data}/{folder}" for folder in sorted(folders)]
+        return [f"{self.data_path}/{folder}" for folder in sorted(folders)]
 
     def _partitions(self, state: Version, folders: Iterable[str]) -> set[str]:
         """Spell out whole writes as their partition folders."""
@@ -242,7 +353,7 @@ class Table:
         partitions = set()
         for folder in folders:
             if below_write and "/" not in folder:
-                partitions.update(files.find(self.spark, self._data, folder + below_write))
+                partitions.update(files.find(self.spark, self.data_path, folder + below_write))
             else:
                 partitions.add(folder)
         return partitions
@@ -251,8 +362,8 @@ class Table:
         self, state: Version, folders: Collection[str], extra: Sequence[Column] = ()
     ) -> DataFrame:
         if folders:
-            reader = self.spark.read.schema(ddl({**state.columns, _WRITE: "string"}))
-            stored = reader.option("basePath", self._data).parquet(*self._paths(folders))
+            reader = self.spark.read.schema(ddl({**state.columns, WRITE: "string"}))
+            stored = reader.option("basePath", self.data_path).parquet(*self._paths(folders))
         else:
             stored = no_rows(self.spark, state.columns)
         return unescape_partitions(stored.select(*state.columns, *extra), state.partition_by)
@@ -263,6 +374,10 @@ def in_folders(located: DataFrame, folders: Iterable[str]) -> DataFrame:
     return located.where(F.col(FOLDER).isin(*folders)).drop(FOLDER, FILE)
 
 
+def _new_write(latest: Version) -> str:
+    return f"{WRITE}=v{latest.version + 1}-{uuid4().hex[:12]}"
+
+
 def _place(state: Version) -> list[Column]:
     """Cut a data file's full path down to its folder and its name within the table."""
     path = F.col("_metadata.file_path") if state.folders else F.lit("")

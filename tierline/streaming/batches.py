@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.operators.layout import compact
+from tierline.sources import files
 from tierline.sources.lake import Lake
 from tierline.sources.scratch import scratch_scope
 from tierline.sources.table import Batch, Table
@@ -26,18 +28,21 @@ def start_stream(
     """Call ``write`` for each micro-batch, until drained or at an interval like ``"1 minute"``.
 
     After a failure Spark replays a micro-batch under the same number. Passing the ``Batch`` on
-    to each table write makes that replay harmless.
+    to each table write makes that replay harmless. A new checkpoint numbers its batches from 0
+    again, so tables refuse it until they are reset, and its files wait for that.
     """
+    checkpoint = lake.stream_checkpoint(name)
 
     def write_batch(rows: DataFrame, number: int) -> None:
         with lake.log.failures_of(name), scratch_scope(lake.spark):
-            write(rows, Batch(name, number))
+            query_id = json.loads(files.read_text(lake.spark, f"{checkpoint}/metadata"))["id"]
+            write(rows, Batch(name, number, query_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", lake.stream_checkpoint(name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

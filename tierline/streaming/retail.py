@@ -6,6 +6,8 @@ or by the incremental load. A micro-batch always holds whole deliveries.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +18,11 @@ from tierline.streaming.batches import start_stream
 
 
 def start_sales_upsert(
-    lake: Lake, landing: str, stores: DataFrame | None = None, every: str | None = None
+    lake: Lake,
+    landing: str,
+    stores: DataFrame | None = None,
+    every: str | None = None,
+    single_line: bool = False,
 ) -> StreamingQuery:
     """Upsert arriving sales into silver and quarantine the invalid ones.
 
@@ -35,6 +41,6 @@ def start_sales_upsert(
     incremental.create_tables(lake)
     if not lake.table(gold.STORE_REVENUE.table_name).exists():
         refresh_gold()
-    arriving = bronze.SALES_FEED.stream(lake.spark, landing)
+    arriving = replace(bronze.SALES_FEED, single_line=single_line).stream(lake.spark, landing)
     stamped = arriving.withColumn(bronze.INGESTED_AT, bronze.arrival_time())
     return start_stream(lake, "retail_sales", stamped, write, every)

@@ -39,5 +39,5 @@ def start_weekly_stats(lake: Lake, folder: str, every: str | None = None) -> Str
 
 
 def _arriving_rides(lake: Lake, folder: str) -> DataFrame:
-    options = {**csv_options(rides.RIDES), "recursiveFileLookup": True}
+    options = {**csv_options(single_line=True), "recursiveFileLookup": True}
     return rides.driven(stream_files(lake.spark, folder, "csv", rides.RIDES, options))
