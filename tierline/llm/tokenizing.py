@@ -19,7 +19,7 @@ from tierline.llm.words import offsets
 ID_LISTS = pa.list_(pa.int32())
 
 # Bytes of text whose words are looked up together, and distinct words that a worker remembers.
-ENCODING_CHUNK = 2**23
+ENCODING_CHUNK = 2**22
 REMEMBERED_WORDS = 750_000
 REMEMBERED_BYTES = 2**24
 
@@ -71,6 +71,8 @@ class WordwiseEncoder:
         words, text_bounds = cut_into_words(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Arrow would otherwise sit on the memory of its hash table, which is most of the peak.
+        pa.default_memory_pool().release_unused()
         unknown = coded.dictionary[known:]
         encoded = [self._encode_words(strings(unknown[chunk])) for chunk in chunks(unknown)]
         ids = pa.concat_arrays([self._ids, *encoded])
