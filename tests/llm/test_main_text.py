@@ -19,6 +19,7 @@ FIRST, SECOND, THIRD, CHATTER = (" ".join(words(60, seed)) for seed in range(4))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">Another page {n}</a>' for n in range(12))
+THREAD = f"<div class=c><span>Ann, 2 May</span><p>{CHATTER}</p></div>" * 12
 
 
 def test_the_density_follows_its_formula():
@@ -39,8 +40,12 @@ def test_the_density_follows_its_formula():
         f"<article>{STORY}<div class='box ad'>Buy</div><footer>Share</footer></article>{CHATTER}",
         f"<title>T</title><script>a='</p>'</script><div>{STORY}<p hidden>x</p><!-- y --></div>",
         f"<div><h1>Title</h1><p>{FIRST}</p><div><p>Short.<p>{SECOND}</div></div><ul>{LINKS}</ul>",
+        f"<ul>{LINKS}</ul><div>{STORY}</div><div><h3>12 remarks</h3>{THREAD}</div>",
+        f"<ul>{LINKS}</ul><div class=a>{STORY}</div><div class=b><p>{CHATTER}</p></div>",
+        f"""<div class=header><h1>Site</h1></div><div><div><h1>Title</h1></div>
+            <section><p>{FIRST}<p>Short.</section><section><p>{SECOND}</section></div>""",
     ],
-    ids=["bare", "table", "links", "comments", "tags", "forms", "adverts", "unseen", "nested"],
+    ids="bare table links comments tags forms adverts unseen nested thread notice sections".split(),
 )
 def test_only_the_story_is_kept(page):
     assert main_text(page) == STORY_TEXT

@@ -53,6 +53,8 @@ class Node:
 
     tag: str
     parent: Node | None = field(repr=False)
+    classes: str = ""
+    children: list[Node] = field(default_factory=list, repr=False)
     is_furniture: bool = False
     is_hinted: bool = False
     is_unseen: bool = False
@@ -64,6 +66,11 @@ class Node:
     link_tags: int = 0
     has_title: bool = False
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What the elements made from one template have in common."""
+        return self.tag, self.classes
+
 
 def parse(html: str) -> tuple[list[Node], list[tuple[Node, Node, int, str]]]:
     """Return the elements in page order, the body first, and the pieces of visible text.
@@ -74,12 +81,25 @@ def parse(html: str) -> tuple[list[Node], list[tuple[Node, Node, int, str]]]:
     builder = _TreeBuilder()
     builder.feed(_LONG_NUMBER.sub(r"&#\1", html))
     builder.close()
-    for node in reversed(builder.nodes[1:]):
-        node.parent.has_title |= node.has_title and not node.is_furniture
-    for node in builder.nodes[1:]:
-        # Whole pages are wrapped in forms and in classes such as "sidebar-left".
-        node.is_furniture |= node.parent.is_furniture or (node.is_hinted and not node.has_title)
-    for node in reversed(builder.nodes):
+    _mark_furniture(builder.nodes)
+    _count(builder.nodes)
+    return builder.nodes, builder.pieces
+
+
+def _mark_furniture(nodes: list[Node]) -> None:
+    """Believe all hints but those on wrappers, such as a form around the headline and its story."""
+    prose = {node: 0 if node.in_link else node.own_chars for node in nodes}
+    for node in reversed(nodes[1:]):
+        if not node.is_furniture:
+            node.parent.has_title |= node.has_title
+            prose[node.parent] += prose[node]
+    for node in nodes[1:]:
+        is_wrapper = node.has_title and 4 * prose[node] > prose[nodes[0]]
+        node.is_furniture |= node.parent.is_furniture or (node.is_hinted and not is_wrapper)
+
+
+def _count(nodes: list[Node]) -> None:
+    for node in reversed(nodes):
         # Like a link, furniture is text that is there to be clicked or skipped, not read.
         is_link = node.in_link or node.is_furniture
         node.chars += node.own_chars
@@ -89,7 +109,6 @@ def parse(html: str) -> tuple[list[Node], list[tuple[Node, Node, int, str]]]:
             parent.link_chars += node.link_chars
             parent.tags += node.tags + 1
             parent.link_tags += node.link_tags + is_link
-    return builder.nodes, builder.pieces
 
 
 class _TreeBuilder(HTMLParser):
@@ -112,6 +131,7 @@ class _TreeBuilder(HTMLParser):
             self._close_from(ended if ended > shields else 0)
         node = self._describe(tag, {name: value or "" for name, value in attrs})
         self.nodes.append(node)
+        node.parent.children.append(node)
         if tag not in _VOID:
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(node)
@@ -134,7 +154,8 @@ class _TreeBuilder(HTMLParser):
 
     def _describe(self, tag: str, attributes: dict[str, str]) -> Node:
         parent = self._open[-1]
-        node = Node(tag, parent, in_link=parent.in_link or (tag == "a" and "href" in attributes))
+        node = Node(tag, parent, attributes.get("class", ""))
+        node.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         node.is_unseen = parent.is_unseen or tag in _UNSEEN
         node.is_furniture, node.is_hinted = tag in _FURNITURE_TAGS, tag == "form"
         words = _name_words(attributes) if attributes else set()

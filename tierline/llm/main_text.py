@@ -8,7 +8,7 @@ for what else is content. Elements that declare themselves furniture count as li
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from math import e, log
@@ -20,9 +20,14 @@ from tierline.llm import dom
 from tierline.llm.batches import add_computed, strings, text_of
 from tierline.llm.dom import Node
 
-# A further subtree is content only if it has this share of the text of the best one.
+# An unmarked subtree continues the story only if it has this share of the best one's text.
 MIN_SHARE_OF_BEST = 0.25
+# A thread, whose entries each begin with a byline, must outweigh any story tenfold to be chosen.
+THREAD_WEIGHT = 0.1
+MAX_BYLINE_CHARS = 60
 
+_HEADINGS = frozenset({"h1", "h2", "h3"})
+_ENTRIES = dom.CONTAINERS - {"td"} | {"li"}
 _BOXES = dom.CONTAINERS | {"ul", "ol"}
 
 
@@ -71,48 +76,95 @@ def composite_density(
 
 def _select(nodes: Sequence[Node]) -> set[Node]:
     """Return the elements whose text is content."""
-    body = nodes[0]
-    link_share = body.link_chars / max(body.chars, 1)
-    density, sums = {}, defaultdict(float)
-    for node in nodes:
-        counts = node.chars, node.link_chars, node.tags, node.link_tags
-        density[node] = composite_density(*counts, link_share)
-        sums[node.parent] += density[node]
-        if not (node.in_link or node.is_furniture):
-            # Text that lies directly in an element counts as one more child.
-            sums[node] += composite_density(node.own_chars, 0, 0, 0, link_share)
+    density, sums = _densities(nodes)
+    threads = _threads(nodes)
     containers = (node for node in nodes if node.tag in dom.CONTAINERS and not node.is_furniture)
-    path = list(_up_from(max(containers, key=sums.__getitem__)))
-    if not sums[path[0]]:
+    best = max(containers, key=lambda node: sums[node] * (THREAD_WEIGHT if node in threads else 1))
+    if not sums[best]:
         return set()
+    path = list(_up_from(best))
     threshold = min(density[node] for node in path)
+    dense = {node for node in nodes if density[node] >= threshold and not node.is_furniture}
     # An author's own article element holds the headline and lead as well as the best part.
-    best = next((node for node in path if node.tag == "article"), path[0])
-    roots = {best, *_further_content(nodes, best, density, threshold)}
+    article = next((node for node in path if node.tag == "article"), None)
+    roots = {article} if article else _story(nodes, path, dense - threads, density)
     content = set()
     for node in nodes:
-        is_link_list = node.tag in _BOXES and 2 * node.link_chars > node.chars
-        is_noise = node.is_furniture or (is_link_list and density[node] < threshold)
+        is_link_list = node.tag in _BOXES and node.link_tags > 1 and node.link_chars > _prose(node)
+        is_noise = node.is_furniture or (is_link_list and node not in dense)
         if node in roots or (node.parent in content and not is_noise):
             content.add(node)
     return content
 
 
-def _further_content(
-    nodes: Sequence[Node], best: Node, density: Mapping[Node, float], threshold: float
-) -> Iterator[Node]:
-    """Find the rest of an article that is in parts: dense subtrees that branch off the path."""
-    if best.tag == "article":
-        return
-    ancestors = set(_up_from(best.parent))
-    enough = MIN_SHARE_OF_BEST * (best.chars - best.link_chars)
+def _densities(nodes: Sequence[Node]) -> tuple[Mapping[Node, float], Mapping[Node, float]]:
+    """Return each element's composite density, and the sum of its children's."""
+    link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
+    density, sums = {}, defaultdict(float)
+    for node in nodes:
+        counts = node.chars, node.link_chars, node.tags, node.link_tags
+        density[node] = composite_density(*counts, link_share)
+        sums[node.parent] += density[node]
+        if not (node.in_link or node.is_furniture):
+            # Text that lies directly in an element counts as one more child.
+            sums[node] += composite_density(node.own_chars, 0, 0, 0, link_share)
+    return density, sums
+
+
+def _threads(nodes: Sequence[Node]) -> set[Node]:
+    """Find the lists of like entries with bylines, such as unmarked comments, and all in them."""
+
+    def is_signed(entry: Node) -> bool:
+        first = next((child for child in entry.children if child.chars), entry)
+        return first.tag not in _HEADINGS and first.chars < min(MAX_BYLINE_CHARS, entry.chars / 2)
+
+    found = set()
     for node in nodes:
-        if node.parent in ancestors and node not in ancestors and not node.is_furniture:
-            is_beside = node.parent is best.parent
-            is_headline = is_beside and node.tag == "h1" and not best.has_title
-            is_prose = (is_beside and node.tag == "p") or node.chars - node.link_chars >= enough
-            if is_headline or (is_prose and density[node] >= threshold):
-                yield node
+        entries = [child for child in node.children if child.tag in _ENTRIES and is_signed(child)]
+        if node.parent in found:
+            found.add(node)
+        elif len(entries) > 1:
+            kinds = Counter(entry.kind for entry in entries if not entry.has_title)
+            repeated = [entry for entry in entries if kinds[entry.kind] > 1]
+            if 2 * sum(entry.chars for entry in repeated) > node.chars and not node.has_title:
+                found.add(node)
+    return found
+
+
+def _story(
+    nodes: Sequence[Node], path: Sequence[Node], dense: set[Node], density: Mapping[Node, float]
+) -> set[Node]:
+    """Widen the best subtree by the dense ones that continue it, and back to its headline."""
+    best, place = path[0], {node: number for number, node in enumerate(nodes)}
+    under_headline = best.parent and any(node.tag == "h1" for node in best.parent.children)
+    is_one_of_several = best.tag == "section" or best.classes or under_headline
+
+    def continues(node: Node, step: Node) -> bool:
+        if step is best and node.tag not in dom.CONTAINERS:
+            return not best.has_title and node.parent is not nodes[0]
+        if node.kind != step.kind or (best.has_title and place[node] < place[best]):
+            return False
+        is_large = _prose(node) >= MIN_SHARE_OF_BEST * _prose(best)
+        is_as_dense = 2 * density[node] >= density[step]
+        return bool(step is best and is_one_of_several) or (is_large and is_as_dense)
+
+    # Ancestors count as the same part of the story as long as they add little text to it.
+    wrappers = (step for step in path[:-1] if _prose(step) < 2 * _prose(best))
+    beside = ((node, step) for step in wrappers for node in step.parent.children if node != step)
+    parts = {best, *(node for node, step in beside if node in dense and continues(node, step))}
+    headlines = [node for node in nodes[: place[best]] if node.tag == "h1" and _prose(node)]
+    if headlines and not best.has_title:
+        above, around = set(path), {*path, *_up_from(headlines[-1])}
+        between = nodes[place[headlines[-1]] : place[best]]
+        lead = [node for node in between if node.parent in around and node not in above]
+        # A headline that a menu parts from the story is the name of the site.
+        if all(node in dense or not node.link_chars or node.is_hinted for node in lead):
+            parts.update(lead[:1], dense.intersection(lead))
+    return parts
+
+
+def _prose(node: Node) -> int:
+    return node.chars - node.link_chars
 
 
 def _up_from(node: Node | None) -> Iterator[Node]:
