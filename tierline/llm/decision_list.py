@@ -66,22 +66,24 @@ def learn(
     max_conditions: int = 4,
     min_precision: float = 0.75,
     min_covered: int = 2,
+    wrong_cost: float = 1.0,
 ) -> DecisionList:
     """Cover the positive examples with rules; ``examples`` holds one sequence per statistic.
 
     A rule must be right about ``min_covered`` examples and ``min_precision`` of those that it
-    covers. Examples are expected in an arbitrary but repeatable order. Without examples of both
-    classes there is nothing to tell apart, and the list is empty.
+    covers. While it is grown and pruned, a negative example weighs ``wrong_cost`` positive ones.
+    Examples are expected in an arbitrary but repeatable order. Without examples of both classes
+    there is nothing to tell apart, and the list is empty.
     """
     values = {name: np.asarray(column, float) for name, column in examples.items()}
     positive = np.asarray(positive, bool)
     remaining, rules = np.ones(len(positive), bool), []
     while len(rules) < max_rules and 0 < positive[remaining].sum() < remaining.sum():
         held_back = _every_third(remaining & positive) | _every_third(remaining & ~positive)
-        grown = _grow(values, positive, remaining & ~held_back, max_conditions)
+        grown = _grow(values, positive, remaining & ~held_back, max_conditions, wrong_cost)
         if not grown:
             break
-        conditions = _prune(grown, values, positive, held_back)
+        conditions = _prune(grown, values, positive, held_back, wrong_cost)
         covered = _covered(conditions, values, remaining)
         right, wrong = _tally(positive, covered)
         unseen_right, unseen_wrong = _tally(positive, covered & held_back)
@@ -105,13 +107,13 @@ def _covered(conditions: Sequence[Condition], values: Mapping, rows: np.ndarray)
 
 
 def _grow(
-    values: Mapping, positive: np.ndarray, rows: np.ndarray, max_conditions: int
+    values: Mapping, positive: np.ndarray, rows: np.ndarray, max_conditions: int, wrong_cost: float
 ) -> tuple[Condition, ...]:
     """Add the most informative condition until no negative example is covered."""
     conditions = []
     while len(conditions) < max_conditions and not positive[rows].all():
         options = [
-            _best_cut(name, above, column[rows], positive[rows])
+            _best_cut(name, above, column[rows], positive[rows], wrong_cost)
             for name, column in values.items()
             for above in (True, False)
         ]
@@ -124,7 +126,7 @@ def _grow(
 
 
 def _best_cut(
-    name: str, above: bool, column: np.ndarray, positive: np.ndarray
+    name: str, above: bool, column: np.ndarray, positive: np.ndarray, wrong_cost: float
 ) -> tuple[float, float, Condition | None]:
     """Return the best threshold's information gain, its margin for ties, and the condition."""
     order = np.argsort(-column if above else column, kind="stable")
@@ -132,7 +134,8 @@ def _best_cut(
     cuts = np.flatnonzero((ordered[:-1] != ordered[1:]) & (hits[:-1] > 0))
     if not len(cuts):
         return 0.0, 0.0, None
-    gains = hits[cuts] * np.log2(hits[cuts] / (cuts + 1) / positive.mean())
+    precision = hits / (hits + wrong_cost * np.cumsum(~positive[order]))
+    gains = hits[cuts] * np.log2(precision[cuts] / precision[-1])
     cut = cuts[np.argmax(gains)]
     low, high = sorted(ordered[cut : cut + 2].tolist())
     return gains.max(), (high - low) / column.std(), Condition(name, above, _between(low, high))
@@ -146,13 +149,17 @@ def _between(low: float, high: float) -> float:
 
 
 def _prune(
-    grown: tuple[Condition, ...], values: Mapping, positive: np.ndarray, held_back: np.ndarray
+    grown: tuple[Condition, ...],
+    values: Mapping,
+    positive: np.ndarray,
+    held_back: np.ndarray,
+    wrong_cost: float,
 ) -> tuple[Condition, ...]:
-    """Keep the shortest start of the rule that makes fewest errors on the held-back examples."""
+    """Keep the shortest start of the rule whose errors on the held-back examples cost least."""
 
-    def worth(conditions: Sequence[Condition]) -> int:
+    def worth(conditions: Sequence[Condition]) -> float:
         right, wrong = _tally(positive, _covered(conditions, values, held_back))
-        return right - wrong
+        return right - wrong_cost * wrong
 
     best = max((grown[:length] for length in range(1, len(grown) + 1)), key=worth)
     # A later bound on the same side of the same statistic is tighter, and replaces the earlier.

@@ -19,6 +19,8 @@ from tierline.llm.labelled import MAX_EXAMPLES, labelled_texts
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+# Losing a good document counts as this many poor ones kept.
+WRONG_REJECTION_COST = 5
 
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # What the rules may test: one count divided by another. None of these drifts with the length of
@@ -59,7 +61,8 @@ def fit(
         .collect()
     )
     values = {name: [row.statistics[name] for row in examples] for name in STATISTICS}
-    return decision_list.learn(values, [row.label == 0 for row in examples])
+    is_poor = [row.label == 0 for row in examples]
+    return decision_list.learn(values, is_poor, wrong_cost=WRONG_REJECTION_COST)
 
 
 def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
