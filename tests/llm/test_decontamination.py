@@ -86,7 +86,22 @@ def test_copies_are_found_at_every_offset_and_clean_texts_left_alone(leaked):
     assert leaked(shouted + CLEAN) == [*range(len(ITEMS)), *[None] * len(CLEAN)]
 
 
-def test_recall_of_reworded_items_that_the_exact_check_accepts(leaked):
+def test_recall_against_checking_every_item_at_every_place(items, space):
+    index = decontamination.ItemIndex(items.fillna("").toArrow(), space, decontamination.Criteria())
+    changed = [reworded(item, seed % 4 * 0.12, seed) for seed, item in enumerate(ITEMS)]
+    texts = [embedded(item, seed) for seed, item in enumerate(changed)]
+
+    def is_leak(text):
+        document = Words([text]).hashes()
+        tries = product(range(0, len(document), space.stride), range(len(ITEMS)))
+        return any(index.check(document, place, item, 0, space.stride) for place, item in tries)
+
+    exact = np.array([is_leak(text) for text in texts])
+    found = np.array([match.contaminated for match in index.search(texts, space)])
+    assert exact.sum() > 90 and found[exact].mean() >= 0.95
+
+
+def test_items_with_a_quarter_of_their_words_changed_are_found(leaked):
     found = leaked(embedded(reworded(item, 0.25, seed), seed) for seed, item in enumerate(ITEMS))
     assert np.mean([item_id == number for number, item_id in enumerate(found)]) >= 0.95
 
