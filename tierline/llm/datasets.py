@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.sources import files
+from tierline.sources.columns import Columns
 from tierline.sources.parquet import read_dataset
 
 DOCUMENT_COLUMNS = {
@@ -17,10 +19,13 @@ LABEL_COLUMNS = {"doc_id": "bigint", "quality": "bigint", "toxic": "bigint"}
 BENCHMARK_COLUMNS = {"item_id": "bigint", "text": "string", "answer": "string"}
 PAGE_COLUMNS = {"page_id": "bigint", "url": "string", "html": "string"}
 
+ROW_GROUP_BYTES = 128 * 1024**2
+BYTES_WORTH_A_TASK = 2 * 1024**2
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the documents."""
-    return read_dataset(spark, data_dir, "documents", DOCUMENT_COLUMNS)
+    return _read_texts(spark, data_dir, "documents", DOCUMENT_COLUMNS)
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +40,15 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw web pages."""
-    return read_dataset(spark, data_dir, "pages", PAGE_COLUMNS)
+    return _read_texts(spark, data_dir, "pages", PAGE_COLUMNS)
+
+
+def _read_texts(spark: SparkSession, data_dir: str, name: str, columns: Columns) -> DataFrame:
+    """Read a dataset. One small file is often one row group, so its rows are dealt to all cores."""
+    rows = read_dataset(spark, data_dir, name, columns)
+    if len(rows.inputFiles()) == 1:
+        size = files.size_in_bytes(spark, f"{data_dir}/{name}.parquet")
+        tasks = min(size // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+        if tasks > 1 and size <= ROW_GROUP_BYTES:
+            return rows.repartition(tasks)
+    return rows

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tierline.sources.scratch import materialize
 
-# Lengths are summed within bands of this many, and then over the bands. As a text has fewer than
-# 2**31 tokens, neither sum takes more than 65,536 rows in one task.
-_BAND_BITS = 15
+# Lengths are summed in parallel within bands of 64, and then over the bands. Filling k bands takes
+# 32 * k * (k - 1) tokens, so even 30 trillion tokens leave that last step under a million rows.
+_BAND_BITS = 6
 
 
 def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
