@@ -13,7 +13,7 @@ def odd_docs(spark):
         fingerprint root component_id row identity place contaminated item_id weight decoded score
         lang_pred N_WORDS origin""".split()
     extras = [f"'extra' AS {name}" for name in clashing]
-    return documents(spark, ODD_ROWS).selectExpr("*", *extras, "7 AS `odd.name`")
+    return documents(spark, ODD_ROWS).selectExpr("*", *extras, "map(1, 2) AS `odd.name`")
 
 
 @pytest.fixture(scope="session")

@@ -58,7 +58,8 @@ def test_quantiles_are_exact_also_on_a_boundary(histogram):
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     vocabulary = Vocabulary(vocabulary_path(queries.COUNTED_VOCABULARY), by_word=True)
-    odd, empty = (lengths.length_histogram(count_tokens(d, vocabulary)) for d in (odd_docs, no_docs))
+    odd = lengths.length_histogram(count_tokens(odd_docs, vocabulary))
+    empty = lengths.length_histogram(count_tokens(no_docs, vocabulary))
     expected = Counter(library_lengths(text for _, text in ODD_ROWS))
     assert_rows(odd.select("n_tokens", "documents"), expected.items())
     assert_rows(lengths.totals(empty), [(0, 0, None, None)])

@@ -19,6 +19,7 @@ FIRST, SECOND, THIRD, CHATTER = (" ".join(words(60, seed)) for seed in range(4))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">Another page {n}</a>' for n in range(12))
+MARKUP = [*"<>/!-[]&#;= \"ap1", "<li>", "<td>", "<div>", "<h1>", "</p>", "<script>", "<![x"]
 THREAD = f"<div class=c><span>Ann, 2 May</span><p>{CHATTER}</p></div>" * 12
 
 
@@ -68,7 +69,7 @@ def test_deep_and_long_pages_are_whole():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;= \"ap1", "<li>", "<td>", "</p>", "<script>", "<![x"])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert all(line and line == " ".join(line.split()) for line in text.split("\n") if text)

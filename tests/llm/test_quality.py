@@ -49,7 +49,8 @@ def test_the_first_rule_that_holds_rejects(spark):
     texts = [" ".join(plain), "# ".join(plain).upper(), "# ".join(plain), "#123 ".join(plain)]
     rules = DecisionList((shouting, Rule(marks, 5, 1)))
     judged = quality.judge(documents(spark, enumerate(texts)), rules)
-    reasons = [None, "upper_case_share > 0.5", "symbols_per_word > 0.5 AND digit_share <= 0.1", None]
+    both = "symbols_per_word > 0.5 AND digit_share <= 0.1"
+    reasons = [None, "upper_case_share > 0.5", both, None]
     expected = [(n, reason is None, reason) for n, reason in enumerate(reasons)]
     assert_rows(judged.select("doc_id", "kept", "rejected_by"), expected)
 

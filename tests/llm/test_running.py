@@ -15,7 +15,7 @@ from tierline.llm.tokenizing import Vocabulary, vocabulary_path
 def test_the_command_line_stores_a_result(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["url-verdicts", "--corpus", sample_dir, "--out", str(tmp_path / "out")])
-    assert pq.read_table(tmp_path / "out").num_rows == datasets.read_pages(spark, sample_dir).count()
+    assert len(pq.read_table(tmp_path / "out")) == datasets.read_pages(spark, sample_dir).count()
 
 
 def test_one_row_group_is_dealt_to_several_tasks(spark, tmp_path, monkeypatch):

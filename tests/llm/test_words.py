@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import values
 from tests.support.plans import physical_plan
-from tierline.llm.batches import add_computed, chunks, strings, text_of
+from tierline.llm.batches import add_computed, chunks, strings
+from tierline.llm.columns import text_of
 from tierline.llm.words import Words, letter_ngrams
 
 TEXTS = st.lists(st.text("abAßS é\u0301日1,\n", max_size=30) | st.text(max_size=8), min_size=1)

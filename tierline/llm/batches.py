@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierline.llm.columns import add_fields
 from tierline.sources import files
 from tierline.sources.columns import Columns, ddl
 from tierline.sources.scratch import lasting_folder
@@ -32,11 +33,6 @@ CHUNK_SIZE = 2**17
 _ROW_OVERHEAD = 32
 
 
-def text_of(name: str) -> Column:
-    """Read a column as text, with the empty text for null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
-
-
 def strings(texts: pa.Array) -> list[str]:
     """Convert non-null texts to Python. Bytes that are not UTF-8 become U+FFFD."""
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -56,13 +52,6 @@ def runs(weights: np.ndarray, size: int) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(weights)])]
 
 
-def add_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
-    """Add the named fields of a struct as columns, in place of any columns of those names."""
-    holder = f"_{uuid4().hex}"
-    held = rows.select("*", struct.alias(holder)).drop(*names)
-    return held.select("*", f"{holder}.*").drop(holder)
-
-
 def add_computed(
     rows: DataFrame,
     source: Column,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import text_of
+from tierline.llm.columns import text_of
 
 MAX_EXAMPLES = 20_000
 

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import Batches, add_computed, chunks, map_partitions, strings, text_of
+from tierline.llm.batches import Batches, add_computed, chunks, map_partitions, strings
+from tierline.llm.columns import text_of
 from tierline.llm.words import letter_ngrams
 from tierline.sources.scratch import materialize
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import Batches, chunks, map_partitions, strings, text_of
+from tierline.llm.batches import Batches, chunks, map_partitions, strings
+from tierline.llm.columns import text_of
 from tierline.llm.words import Words, offsets, owners
 
 TERMS = 2**15

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tierline.llm import dom
-from tierline.llm.batches import add_computed, strings, text_of
+from tierline.llm.batches import add_computed, strings
+from tierline.llm.columns import text_of
 from tierline.llm.dom import Node
 
 # An unmarked subtree continues the story only if it has this share of the best one's text.

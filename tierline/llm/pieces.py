@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import add_computed, chunks, strings, text_of
+from tierline.llm.batches import add_computed, chunks, strings
+from tierline.llm.columns import text_of
 from tierline.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from tierline.llm.tokenizing import ENCODING_CHUNK, ID_LISTS, WordwiseEncoder
 from tierline.llm.words import offsets

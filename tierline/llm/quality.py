@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm import decision_list
-from tierline.llm.batches import add_fields, text_of
+from tierline.llm.columns import add_fields, text_of
 from tierline.llm.decision_list import DecisionList
 from tierline.llm.labelled import MAX_EXAMPLES, labelled_texts
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tierline.llm.batches import Batches, add_computed, map_partitions, runs, text_of
+from tierline.llm.batches import Batches, add_computed, map_partitions, runs
+from tierline.llm.columns import text_of
 from tierline.llm.components import STAR_COLUMNS, Links, local_stars, merge_stars
 from tierline.llm.words import offsets, owners
 from tierline.operators.joins import join_lookup, join_splitting_hot_keys
@@ -96,8 +97,8 @@ def deduplicate(
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     # Spark drops repeats before the shuffle too, and the join reuses that shuffle.
-    among_repeats = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64("row")))
-    unique = rows.withColumn("place", among_repeats).where(F.col("place") == 1)
+    repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
+    unique = rows.withColumn("place", F.row_number().over(repeats)).where(F.col("place") == 1)
     return unique.join(keepers.hint("shuffle_hash"), "identity").select("row.*")
 
 

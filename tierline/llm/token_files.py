@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import Batches, add_computed, chunks, map_partitions, text_of
+from tierline.llm.batches import Batches, add_computed, chunks, map_partitions
+from tierline.llm.columns import text_of
 from tierline.llm.tokenizing import ENCODING_CHUNK, Vocabulary
 from tierline.llm.words import offsets
 from tierline.sources.columns import ddl

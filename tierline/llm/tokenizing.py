@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tierline.llm.batches import add_computed, chunks, strings, text_of
-from tierline.llm.words import offsets
+from tierline.llm.batches import add_computed, chunks, strings
+from tierline.llm.columns import text_of
 
 ID_LISTS = pa.list_(pa.int32())
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm import ordinal
-from tierline.llm.batches import add_computed, strings, text_of
+from tierline.llm.batches import add_computed, strings
+from tierline.llm.columns import text_of
 from tierline.llm.labelled import MAX_EXAMPLES, labelled_texts
 from tierline.llm.words import Words, mix, offsets, owners
 from tierline.operators.ordering import top_rows_per_group

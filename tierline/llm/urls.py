@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import add_computed, strings, text_of
+from tierline.llm.batches import add_computed, strings
+from tierline.llm.columns import text_of
 
 ALLOW, BLOCK = "allow", "block"
 
