@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.llm.batches import Batches, map_partitions
@@ -46,20 +46,20 @@ def merge_stars(
     stars: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 1
 ) -> DataFrame:
     """Turn the output of :func:`local_stars` into one row per ``node`` with its final ``root``."""
-    rooted = materialize(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
+    seen, per_node = Observation(), stars.groupBy("node").agg(F.collect_set("root").alias("roots"))
+    rooted = materialize(per_node.observe(seen, F.sum(F.size("roots") - 1).alias("links")))
     parents = rooted.select("node", F.array_min("roots").alias("root"))
+    if not (count := seen.get["links"]):
+        return parents
     links = rooted.select(F.explode("roots").alias("node"), F.array_min("roots").alias("root"))
     links = links.where(F.col("node") != F.col("root"))
-    count = links.count()
-    if not count:
-        return parents
 
     def contract(batches: Batches) -> Iterator[Links]:
         pairs = ((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)
         return local_stars(pairs, level)
 
     # Sorted ranges keep the links of a root together, yet cut those of a hub.
-    dealt = links.distinct().repartitionByRange(ceil(count / links_per_task), "root", "node")
+    dealt = links.repartitionByRange(ceil(count / links_per_task), "root", "node")
     above = merge_stars(map_partitions(dealt, STAR_COLUMNS, contract), links_per_task, level + 1)
     lifted = join_splitting_hot_keys(parents, above.toDF("root", "final"), ["root"])
     return lifted.select("node", F.coalesce("final", "root").alias("root"))

@@ -2,7 +2,8 @@
 
 A passage is two consecutive strides of a text's words, so passages overlap by half. The matrix
 of passages by hashed terms is never stored. Each pass multiplies it, task by task, with a thin
-matrix, and only matrices of terms by dimensions are gathered (Halko, Martinsson and Tropp 2011).
+basis of terms by dimensions (Halko, Martinsson and Tropp 2011). Only that basis is ever gathered,
+and its size does not depend on the data.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _ONE_TEXT = 2**0.5
 _OVERSAMPLING = 16
 _TERMS_PER_BAND = 1024
 _STRIDES_AT_ONCE = 1024
+_BAND_COLUMNS = {"band": "int", "values": "binary"}
 
 
 class Passages:
@@ -118,15 +120,65 @@ def fit(
     seed: int = 0,
 ) -> LatentSpace:
     """Decompose the TF-IDF passages of each ``text``, scaled to the length ``weight``."""
+    weighted = texts.select(text_of("text").alias("text"), F.col("weight").cast("double"))
+    matrix = _PassageMatrix(weighted, idf, stride)
     shape = TERMS, dimensions + _OVERSAMPLING
     basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(max(power_iterations, 1)):
-        basis = _orthonormal(_gram_product(texts, idf, stride, basis))
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, stride, basis))
+        matrix.apply_gram(basis)
+        _orthonormalise(basis)
+    squares, rotation = np.linalg.eigh(matrix.projected_gram(basis))
     largest = np.argsort(-squares)[:dimensions]
     singular_values = np.sqrt(np.maximum(squares[largest], 0))
     scaled = rotation[:, largest] / np.maximum(singular_values, _ONE_TEXT)
-    return LatentSpace(idf[:, None] * (basis @ scaled), singular_values, stride)
+    vectors = basis @ scaled.astype(np.float32)
+    vectors *= idf[:, None]
+    return LatentSpace(vectors, singular_values, stride)
+
+
+@dataclass(frozen=True, eq=False)
+class _PassageMatrix:
+    """The matrix ``A`` of weighted TF-IDF passages, which exists only a few rows at a time."""
+
+    texts: DataFrame
+    idf: np.ndarray
+    stride: int
+
+    def apply_gram(self, basis: np.ndarray) -> None:
+        """Overwrite the basis with ``A.T @ A @ basis``."""
+        self._accumulate(basis, _add_to_terms, basis)
+        basis *= self.idf[:, None]
+
+    def projected_gram(self, basis: np.ndarray) -> np.ndarray:
+        """Return the small square matrix ``(A @ basis).T @ (A @ basis)``."""
+        square = np.zeros((basis.shape[1],) * 2, np.float32)
+        self._accumulate(basis, _add_outer_products, square)
+        return square
+
+    def _accumulate(self, basis: np.ndarray, add: Callable, out: np.ndarray) -> None:
+        """Let each task ``add`` its projected passages to a matrix, and sum those into ``out``."""
+        shared = self.texts.sparkSession.sparkContext.broadcast(basis)
+        idf, stride, shape = self.idf, self.stride, out.shape
+
+        def partial_sums(batches: Batches) -> Iterator[tuple]:
+            total, vectors = np.zeros(shape, np.float32), idf[:, None] * shared.value
+            for passages, rows in _passages(batches, stride):
+                terms = passages.terms()
+                repeats = (terms[:, :, None] == terms[:, None, :]).sum(2)
+                squared_lengths = (idf[terms] ** 2 * repeats).sum(1)
+                scales = rows["weight"].to_numpy()[passages.text] ** 2 / squared_lengths
+                for first, sums in passages.sums(vectors):
+                    run = slice(first, first + len(sums))
+                    add(total, terms[run], sums, scales[run, None].astype(np.float32))
+            for band, values in enumerate(_bands(total)):
+                yield [band], [values.tobytes()]
+
+        parts = map_partitions(self.texts, _BAND_COLUMNS, partial_sums).repartition("band")
+        summed = map_partitions(parts, _BAND_COLUMNS, _add_up_bands).collect()
+        shared.destroy()
+        out.fill(0)
+        for band, values in summed:
+            _bands(out)[band].flat = np.frombuffer(values, np.float32)
 
 
 def _passages(batches: Batches, stride: int) -> Iterator[tuple[Passages, pa.RecordBatch]]:
@@ -135,66 +187,39 @@ def _passages(batches: Batches, stride: int) -> Iterator[tuple[Passages, pa.Reco
             yield Passages(Words(strings(batch["text"][chunk])), stride), batch[chunk]
 
 
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """Return an orthonormal basis of the columns' span, filled up with zero columns."""
-    exact = columns.astype(np.float64)
-    squares, rotation = np.linalg.eigh(exact.T @ exact)
-    scales = np.where(squares > 1e-10 * squares.max(), np.maximum(squares, 1e-30) ** -0.5, 0)
-    return columns @ (rotation * scales).astype(np.float32)
-
-
-def _gram_product(texts: DataFrame, idf: np.ndarray, stride: int, basis: np.ndarray) -> np.ndarray:
-    """Compute ``A.T @ A @ basis`` for the passage matrix ``A`` in one pass."""
-    shared = texts.sparkSession.sparkContext.broadcast(idf[:, None] * basis)
-
-    def multiply(batches: Batches) -> np.ndarray | None:
-        product = None
-        for passages, rows in _passages(batches, stride):
-            product = np.zeros_like(shared.value) if product is None else product
-            terms = passages.terms()
-            repeats = (terms[:, :, None] == terms[:, None, :]).sum(2)
-            squared_lengths = (idf[terms] ** 2 * repeats).sum(1)
-            scales = rows["weight"].to_numpy()[passages.text] ** 2 / squared_lengths
-            for first, sums in passages.sums(shared.value):
-                sums *= scales[first : first + len(sums), None].astype(np.float32)
-                _add_to_terms(product, terms[first : first + len(sums)], sums)
-        return product
+def _bands(matrix: np.ndarray) -> list[np.ndarray]:
+    return np.split(matrix, range(_TERMS_PER_BAND, len(matrix), _TERMS_PER_BAND))
 
-    weighted = texts.select(text_of("text").alias("text"), F.col("weight").cast("double"))
-    product = _sum_matrices(weighted, multiply, basis.shape[1])
-    shared.destroy()
-    return idf[:, None] * product
 
+def _orthonormalise(basis: np.ndarray) -> None:
+    """Turn the columns into an orthonormal basis of their span, filled up with zero columns."""
+    precise = (band.astype(np.float64) for band in _bands(basis))
+    squares, rotation = np.linalg.eigh(sum(band.T @ band for band in precise))
+    scales = np.where(squares > 1e-10 * squares.max(), np.maximum(squares, 1e-30) ** -0.5, 0)
+    for band in _bands(basis):
+        band[:] = band @ (rotation * scales)
 
-def _add_to_terms(matrix: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each vector to the matrix rows of all the terms in its row of ``terms``."""
+
+def _add_to_terms(
+    total: np.ndarray, terms: np.ndarray, sums: np.ndarray, scales: np.ndarray
+) -> None:
+    """Add each passage's scaled sum to the rows of all its terms."""
     order = np.argsort(terms.ravel().astype(np.uint16), kind="stable")
     distinct, starts = np.unique(terms.ravel()[order], return_index=True)
-    matrix[distinct] += np.add.reduceat(vectors.take(order // terms.shape[1], axis=0), starts)
+    total[distinct] += np.add.reduceat((sums * scales)[order // terms.shape[1]], starts)
 
 
-def _sum_matrices(
-    rows: DataFrame, compute: Callable[[Batches], np.ndarray | None], width: int
-) -> np.ndarray:
-    """Add up one matrix of terms per partition, band by band on the executors."""
-    columns = {"band": "int", "values": "binary"}
+def _add_outer_products(
+    total: np.ndarray, _terms: np.ndarray, sums: np.ndarray, scales: np.ndarray
+) -> None:
+    total += sums.T @ (sums * scales)
 
-    def bands(batches: Batches) -> Iterator[tuple]:
-        if (matrix := compute(batches)) is not None:
-            for band, values in enumerate(np.split(matrix, TERMS // _TERMS_PER_BAND)):
-                yield [band], [values.tobytes()]
 
-    def add_up(batches: Batches) -> Iterator[tuple]:
-        totals = {}
-        for batch in batches:
-            for band, values in zip(batch["band"].to_pylist(), batch["values"]):
-                part = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
-                totals[band] = totals.get(band, 0) + part
-        for band, total in totals.items():
-            yield [band], [total.astype(np.float32).tobytes()]
-
-    parts = map_partitions(rows, columns, bands).repartition("band")
-    total = np.zeros((TERMS // _TERMS_PER_BAND, _TERMS_PER_BAND * width), np.float32)
-    for band, values in map_partitions(parts, columns, add_up).collect():
-        total[band] = np.frombuffer(values, np.float32)
-    return total.reshape(TERMS, width)
+def _add_up_bands(batches: Batches) -> Iterator[tuple]:
+    totals = {}
+    for batch in batches:
+        for band, values in zip(batch["band"].to_pylist(), batch["values"]):
+            part = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+            totals[band] = totals.get(band, 0) + part
+    for band, total in totals.items():
+        yield [band], [total.astype(np.float32).tobytes()]

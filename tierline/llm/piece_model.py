@@ -53,8 +53,9 @@ class PieceModel:
 
         Any other model is refused rather than encoded nearly right.
         """
-        fields = list(_fields(Path(path).read_bytes()))
-        entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
+        content = Path(path).read_bytes()
+        sections = dict(_fields(content))
+        entries = (dict(_fields(value)) for number, value in _fields(content) if number == _PIECES)
         pieces = tuple(
             Piece(
                 entry[_TEXT].decode().replace(SPACE_MARK, " "),
@@ -64,7 +65,7 @@ class PieceModel:
             for entry in entries
         )
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(fields).get(number, b"")))
+            dict(_fields(sections.get(number, b"")))
             for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         kinds = {piece.kind for piece in pieces}

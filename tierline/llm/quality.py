@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +59,10 @@ def fit(
         .orderBy(F.xxhash64("counts", "label"))
         .limit(max_examples)
         .select("label", _statistics(F.col("counts")).alias("statistics"))
-        .collect()
+        .select("label", "statistics.*")
     )
-    values = {name: [row.statistics[name] for row in examples] for name in STATISTICS}
-    is_poor = [row.label == 0 for row in examples]
+    table = np.fromiter(map(tuple, examples.toLocalIterator()), (float, 1 + len(STATISTICS)))
+    is_poor, values = table[:, 0] == 0, dict(zip(STATISTICS, table[:, 1:].T))
     return decision_list.learn(values, is_poor, wrong_cost=WRONG_REJECTION_COST)
 
 
