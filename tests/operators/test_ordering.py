@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.building import frame
 from tests.support.comparing import assert_rows, values
 from tests.support.plans import physical_plan
-from tierline.operators import ordering
+from tierline.operators import bands, ordering
 from tierline.operators.quantiles import approximate_quantiles, exact_quantiles
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -47,7 +47,7 @@ def test_identical_rows_are_spread_over_several_ranges(spark):
     assert sorted(values(numbered, "n")) == list(range(1, 8001))
 
 
-@pytest.mark.parametrize("rank_rows", [ordering.rank_rows, ordering.rank_in_bands])
+@pytest.mark.parametrize("rank_rows", [ordering.rank_rows, bands.rank_in_bands])
 def test_ranks_match_counting_the_better_rows(skewed, rank_rows):
     def rank(score, rivals):
         return 1 + sum(rival is not None and (score is None or rival > score) for rival in rivals)
@@ -61,7 +61,7 @@ def test_ranks_match_counting_the_better_rows(skewed, rank_rows):
 def test_ranks_in_bands_take_one_shuffle_and_any_float(spark):
     scores = [np.nan, np.inf, np.inf, 1e300, 0.0, -0.0, -1.0, -np.inf, None]
     rows = frame(spark, "n int, score double", enumerate(scores))
-    ranked = ordering.rank_in_bands(rows, F.col("score"), {"overall": [], "alone": ["n"]})
+    ranked = bands.rank_in_bands(rows, F.col("score"), {"overall": [], "alone": ["n"]})
     assert physical_plan(ranked).count(") Exchange") == 1
     assert values(ranked.orderBy("n"), "overall") == [1, 2, 2, 4, 5, 5, 7, 8, 9]
 

@@ -5,7 +5,7 @@ import pytest
 from tests.support.building import write_lines
 from tests.support.landings import land_rides, land_sales, land_shop_day, sale
 from tierline import cli
-from tierline.plans.education import gold
+from tierline.plans.education import gold, weekly
 from tierline.plans.orders.lifecycle import ORDERS
 from tierline.plans.pos.transactions import TRANSACTIONS
 
@@ -13,6 +13,8 @@ from tierline.plans.pos.transactions import TRANSACTIONS
 @pytest.fixture
 def run(lake, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: lake.spark)
+    # A failure is to show at once, not after minutes of waiting for retries.
+    monkeypatch.setattr(weekly, "RETRIES", 0)
 
     def run_command(*arguments, status=0):
         assert cli.main([*map(str, arguments), "--lake", lake.root]) == status

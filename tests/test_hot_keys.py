@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import values
-from tierline.operators import ordering
+from tierline.operators import bands, ordering
 from tierline.operators.joins import attach
 from tierline.plans.shop import star
 from tierline.sources import scratch, uploads
@@ -63,7 +63,7 @@ def test_one_huge_upload_file_is_parsed_by_several_tasks(skewed):
     assert largest_task(parsed) < ROWS / 10 and parsed.count() == ROWS // 3 - 1
 
 
-@pytest.mark.parametrize("rank_rows", [ordering.rank_rows, ordering.rank_in_bands])
+@pytest.mark.parametrize("rank_rows", [ordering.rank_rows, bands.rank_in_bands])
 def test_a_hot_score_is_ranked_by_several_tasks(skewed, rank_rows):
     ranked = rank_rows(skewed, F.col("key"), {"rank": []})
     assert largest_task(ranked) < ROWS / 10

@@ -27,6 +27,12 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
+def salt(parts: Column | int) -> Column:
+    """Deal rows to so many parts. A retried task deals them alike, and copies are dealt too."""
+    draw = F.xxhash64(F.spark_partition_id(), F.struct("*").cast("string"))
+    return F.pmod(draw, F.lit(parts)).cast("int")
+
+
 def join_splitting_hot_keys(
     rows: DataFrame,
     per_key: DataFrame,
@@ -45,9 +51,7 @@ def join_splitting_hot_keys(
     if shares:
         table = F.from_json(F.lit(json.dumps(shares)), "map<string, int>")
         parts = F.when(key.isin(*shares), table[key.cast("string")]).otherwise(1)
-        # The input partition tells exact copies apart, and is the same when a task is retried.
-        draw = F.xxhash64(F.spark_partition_id(), F.struct("*"))
-        rows = rows.withColumn(_SALT, F.pmod(draw, parts).cast("int"))
+        rows = rows.withColumn(_SALT, F.when(parts > 1, salt(parts)).otherwise(0))
         per_key = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
         keys = [*keys, _SALT]
     return _join(rows, per_key, keys, how, nulls_equal).drop(_SALT)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import band, comparable, first_match
+from tierline.operators.bands import rank_in_bands
 from tierline.operators.joins import attach
-from tierline.operators.ordering import rank_in_bands
 
 ANNUAL_ENROLLMENT_TARGET = 500_000_000
 
