@@ -59,43 +59,60 @@ class DecisionList:
         return case
 
 
+@dataclass(frozen=True)
+class Demands:
+    """What is asked of the rules.
+
+    A rule must be right about ``min_covered`` examples and ``min_precision`` of those that it
+    covers. While it is grown and pruned, a negative example weighs ``wrong_cost`` positive ones,
+    and a threshold is to clear the negative examples by ``margin`` of their interquartile range.
+    """
+
+    max_rules: int = 24
+    max_conditions: int = 4
+    min_precision: float = 0.75
+    min_covered: int = 2
+    wrong_cost: float = 1.0
+    margin: float = 0.0
+
+
 def learn(
-    examples: Mapping[str, Sequence[float]],
-    positive: Sequence[bool],
-    max_rules: int = 24,
-    max_conditions: int = 4,
-    min_precision: float = 0.75,
-    min_covered: int = 2,
-    wrong_cost: float = 1.0,
+    examples: Mapping[str, Sequence[float]], positive: Sequence[bool], demands: Demands = Demands()
 ) -> DecisionList:
     """Cover the positive examples with rules; ``examples`` holds one sequence per statistic.
 
-    A rule must be right about ``min_covered`` examples and ``min_precision`` of those that it
-    covers. While it is grown and pruned, a negative example weighs ``wrong_cost`` positive ones.
     Examples are expected in an arbitrary but repeatable order. Without examples of both classes
     there is nothing to tell apart, and the list is empty.
     """
     values = {name: np.asarray(column, float) for name, column in examples.items()}
     positive = np.asarray(positive, bool)
     remaining, rules = np.ones(len(positive), bool), []
-    while len(rules) < max_rules and 0 < positive[remaining].sum() < remaining.sum():
-        held_back = _every_third(remaining & positive) | _every_third(remaining & ~positive)
-        grown = _grow(values, positive, remaining & ~held_back, max_conditions, wrong_cost)
-        if not grown:
-            break
-        conditions = _prune(grown, values, positive, held_back, wrong_cost)
-        covered = _covered(conditions, values, remaining)
-        right, wrong = _tally(positive, covered)
-        unseen_right, unseen_wrong = _tally(positive, covered & held_back)
-        if right < max(min_covered, min_precision * (right + wrong)) or unseen_wrong > unseen_right:
+    while len(rules) < demands.max_rules and 0 < positive[remaining].sum() < remaining.sum():
+        attempts = (_next_rule(values, positive, remaining, third, demands) for third in range(3))
+        if not (rule := next(filter(None, attempts), None)):
             break
-        rules.append(Rule(conditions, right, wrong))
-        remaining &= ~covered
+        rules.append(rule)
+        remaining &= ~_covered(rule.conditions, values, remaining)
     return DecisionList(tuple(rules))
 
 
-def _every_third(rows: np.ndarray) -> np.ndarray:
-    return rows & (np.cumsum(rows) % 3 == 0)
+def _next_rule(
+    values: Mapping, positive: np.ndarray, rows: np.ndarray, third: int, demands: Demands
+) -> Rule | None:
+    """Grow a rule without one third of each class, and return it if it holds up on that third."""
+    held_back = _every_third(rows & positive, third) | _every_third(rows & ~positive, third)
+    if not (grown := _grow(values, positive, rows & ~held_back, demands)):
+        return None
+    conditions = _prune(grown, values, positive, held_back, demands.wrong_cost)
+    covered = _covered(conditions, values, rows)
+    right, wrong = _tally(positive, covered)
+    unseen_right, unseen_wrong = _tally(positive, covered & held_back)
+    is_precise = right >= max(demands.min_covered, demands.min_precision * (right + wrong))
+    return Rule(conditions, right, wrong) if is_precise and unseen_right > unseen_wrong else None
+
+
+def _every_third(rows: np.ndarray, remainder: int) -> np.ndarray:
+    return rows & (np.cumsum(rows) % 3 == remainder)
 
 
 def _tally(positive: np.ndarray, rows: np.ndarray) -> tuple[int, int]:
@@ -107,13 +124,13 @@ def _covered(conditions: Sequence[Condition], values: Mapping, rows: np.ndarray)
 
 
 def _grow(
-    values: Mapping, positive: np.ndarray, rows: np.ndarray, max_conditions: int, wrong_cost: float
+    values: Mapping, positive: np.ndarray, rows: np.ndarray, demands: Demands
 ) -> tuple[Condition, ...]:
     """Add the most informative condition until no negative example is covered."""
     conditions = []
-    while len(conditions) < max_conditions and not positive[rows].all():
+    while len(conditions) < demands.max_conditions and not positive[rows].all():
         options = [
-            _best_cut(name, above, column[rows], positive[rows], wrong_cost)
+            _best_cut(name, above, column[rows], positive[rows], demands)
             for name, column in values.items()
             for above in (True, False)
         ]
@@ -126,15 +143,17 @@ def _grow(
 
 
 def _best_cut(
-    name: str, above: bool, column: np.ndarray, positive: np.ndarray, wrong_cost: float
+    name: str, above: bool, column: np.ndarray, positive: np.ndarray, demands: Demands
 ) -> tuple[float, float, Condition | None]:
-    """Return the best threshold's information gain, its margin for ties, and the condition."""
+    """Return the best threshold's information gain, its gap for ties, and the condition."""
+    spread = np.ptp(np.percentile(column[~positive], [25, 75]))
+    column = column + ~positive * demands.margin * (spread if above else -spread)
     order = np.argsort(-column if above else column, kind="stable")
     ordered, hits = column[order], np.cumsum(positive[order])
     cuts = np.flatnonzero((ordered[:-1] != ordered[1:]) & (hits[:-1] > 0))
     if not len(cuts):
         return 0.0, 0.0, None
-    precision = hits / (hits + wrong_cost * np.cumsum(~positive[order]))
+    precision = hits / (hits + demands.wrong_cost * np.cumsum(~positive[order]))
     gains = hits[cuts] * np.log2(precision[cuts] / precision[-1])
     cut = cuts[np.argmax(gains)]
     low, high = sorted(ordered[cut : cut + 2].tolist())

@@ -20,8 +20,8 @@ from tierline.llm.labelled import MAX_EXAMPLES, labelled_texts
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
-# Losing a good document counts as this many poor ones kept.
-WRONG_REJECTION_COST = 5
+# Losing a good document counts as five poor ones kept, and thresholds stay clear of good ones.
+DEMANDS = decision_list.Demands(wrong_cost=5, margin=1.5)
 
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # What the rules may test: one count divided by another. None of these drifts with the length of
@@ -63,7 +63,7 @@ def fit(
     )
     table = np.fromiter(map(tuple, examples.toLocalIterator()), (float, 1 + len(STATISTICS)))
     is_poor, values = table[:, 0] == 0, dict(zip(STATISTICS, table[:, 1:].T))
-    return decision_list.learn(values, is_poor, wrong_cost=WRONG_REJECTION_COST)
+    return decision_list.learn(values, is_poor, DEMANDS)
 
 
 def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
