@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import compress, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +16,17 @@ from tokenizers import Tokenizer
 
 from tierline.llm.batches import add_computed, chunks, strings
 from tierline.llm.columns import text_of
+from tierline.llm.words import offsets
 
 ID_LISTS = pa.list_(pa.int32())
 
 # Bytes of text whose words are looked up together, and distinct words that a worker remembers.
 ENCODING_CHUNK = 2**22
 REMEMBERED_WORDS = 750_000
-REMEMBERED_BYTES = 2**24
+LONGEST_REMEMBERED_WORD = 32
 
+_ID_BYTES = 4
+_WORDS_PER_CALL = 64
 # First bytes of the white space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE = "One word, 12 345.\nIt's  two\n\n(naïve) lines:\tend   x "
@@ -65,24 +69,32 @@ class WordwiseEncoder:
 
     def __init__(self, encode_words: Callable[[Sequence[str]], pa.Array]) -> None:
         self._encode_words = encode_words
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self._packed_ids: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, text_bounds = cut_into_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        # Arrow would otherwise sit on the memory of its hash table, which is most of the peak.
-        pa.default_memory_pool().release_unused()
-        unknown = coded.dictionary[known:]
-        encoded = [self._encode_words(strings(unknown[chunk])) for chunk in chunks(unknown)]
-        ids = pa.concat_arrays([self._ids, *encoded])
-        sizes = pc.binary_length(coded.dictionary[:REMEMBERED_WORDS]).to_numpy()
-        kept = np.searchsorted(np.cumsum(sizes), REMEMBERED_BYTES)
-        if kept > known:
-            self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-        per_word = ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        packed = list(map(self._packed_ids.get, coded.dictionary.to_numpy(zero_copy_only=False)))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        unknown = coded.dictionary.take(pa.array(places, pa.int32()))
+        for chunk in chunks(unknown):
+            for place, ids in zip(places[chunk], self._learn(unknown[chunk])):
+                packed[place] = ids
+        bounds = offsets(np.fromiter(map(len, packed), np.int64) // _ID_BYTES)
+        per_distinct = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        per_word = per_distinct.take(coded.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(text_bounds), per_word.values)
 
+    def _learn(self, words: pa.Array) -> list[bytes]:
+        """Encode new words, and remember them while there is room."""
+        lists = self._encode_words(strings(words))
+        ids, bounds = lists.values.to_numpy().tobytes(), lists.offsets.to_numpy() * _ID_BYTES
+        packed = [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        pairs = zip(words.to_numpy(zero_copy_only=False), packed)
+        short = (pair for pair in pairs if len(pair[0]) <= LONGEST_REMEMBERED_WORD)
+        self._packed_ids.update(islice(short, REMEMBERED_WORDS - len(self._packed_ids)))
+        return packed
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -146,6 +158,18 @@ class _Library:
         return pa.array([np.array(each, np.int32) for each in ids], ID_LISTS)
 
     def encode_words(self, words: Sequence[str]) -> pa.Array:
-        encode_one = self._tokenizer.encode
-        ids = [encode_one(word, add_special_tokens=False).ids for word in words]
-        return pa.array(ids, ID_LISTS)
+        """Encode the plain words in runs, as each call has a high fixed cost, and others alone."""
+        is_plain = np.array([word[0] in " \n" and word[1:].isalpha() for word in words])
+        others = self.encode_texts(pa.array(compress(words, ~is_plain), pa.string()))
+        both = pa.concat_arrays([others, self._encode_in_runs(list(compress(words, is_plain)))])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_in_runs(self, words: list[str]) -> pa.Array:
+        bounds, ids, ends = offsets(list(map(len, words))), [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            run, before = "".join(words[first : first + _WORDS_PER_CALL]), int(bounds[first])
+            found = self._tokenizer.encode(run, add_special_tokens=False)
+            ids += found.ids
+            ends += [before + end for _, end in found.offsets]
+        firsts = np.searchsorted(ends, bounds, side="right")
+        return pa.ListArray.from_arrays(firsts, pa.array(ids, pa.int32()))
