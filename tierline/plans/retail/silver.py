@@ -154,8 +154,8 @@ def rebuild_sales(lake: Lake, sales: DataFrame) -> None:
     valid = gather_partitions(with_bucket(stamp(valid_sales(sales))), [DELIVERED_AT, BUCKET], count)
     lake.log.record(SALES_TABLE, lambda: sales_table(lake).replace(valid))
     # An id that silver lacks has an invalid latest row, so only invalid rows are looked at again.
-    whole_rows = calibrate(sales.withColumn("raw", F.struct(bronze.INGESTED_AT, *bronze.SALES)))
-    suspects = kept_sales(whole_rows.where(~is_valid()).select("raw.*"))
+    delivered = sales.select(bronze.INGESTED_AT, *bronze.SALES).withColumn("raw", F.struct("*"))
+    suspects = kept_sales(calibrate(delivered).where(~is_valid()).select("raw.*"))
     accepted = lake.read(SALES_TABLE).select("transaction_id")
     rebuild_quarantine(lake, join_nulls_equal(suspects, accepted, ["transaction_id"], "left_anti"))
     if newest is not None:
