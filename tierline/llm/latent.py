@@ -20,12 +20,14 @@ from tierline.llm.batches import Batches, chunks, map_partitions, strings
 from tierline.llm.columns import text_of
 from tierline.llm.words import Words, offsets, owners
 
+Basis = Callable[[], np.ndarray]
+
 TERMS = 2**15
 
 # The largest singular value that the overlapping passages of a single text give rise to.
 _ONE_TEXT = 2**0.5
 _OVERSAMPLING = 16
-_TERMS_PER_BAND = 1024
+_TERMS_PER_BAND = 256
 _STRIDES_AT_ONCE = 1024
 _BAND_COLUMNS = {"band": "int", "values": "binary"}
 
@@ -123,11 +125,19 @@ def fit(
     weighted = texts.select(text_of("text").alias("text"), F.col("weight").cast("double"))
     matrix = _PassageMatrix(weighted, idf, stride)
     shape = TERMS, dimensions + _OVERSAMPLING
-    basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
+    context, basis, shared = texts.sparkSession.sparkContext, np.zeros(shape, np.float32), None
+
+    def current_basis() -> np.ndarray:
+        """Run on the executors, which can each draw the first basis for themselves."""
+        drawn = np.random.default_rng(seed).standard_normal
+        return drawn(shape, np.float32) if shared is None else shared.value
+
     for _ in range(max(power_iterations, 1)):
-        matrix.apply_gram(basis)
+        matrix.apply_gram(current_basis, out=basis)
         _orthonormalise(basis)
-    squares, rotation = np.linalg.eigh(matrix.projected_gram(basis))
+        shared = context.broadcast(basis)
+    squares, rotation = np.linalg.eigh(matrix.projected_gram(current_basis, shape[1]))
+    shared.destroy()
     largest = np.argsort(-squares)[:dimensions]
     singular_values = np.sqrt(np.maximum(squares[largest], 0))
     scaled = rotation[:, largest] / np.maximum(singular_values, _ONE_TEXT)
@@ -144,24 +154,23 @@ class _PassageMatrix:
     idf: np.ndarray
     stride: int
 
-    def apply_gram(self, basis: np.ndarray) -> None:
-        """Overwrite the basis with ``A.T @ A @ basis``."""
-        self._accumulate(basis, _add_to_terms, basis)
-        basis *= self.idf[:, None]
+    def apply_gram(self, basis: Basis, out: np.ndarray) -> None:
+        """Store ``A.T @ A @ basis`` in ``out``."""
+        self._accumulate(basis, _add_to_terms, out)
+        out *= self.idf[:, None]
 
-    def projected_gram(self, basis: np.ndarray) -> np.ndarray:
+    def projected_gram(self, basis: Basis, width: int) -> np.ndarray:
         """Return the small square matrix ``(A @ basis).T @ (A @ basis)``."""
-        square = np.zeros((basis.shape[1],) * 2, np.float32)
+        square = np.zeros((width, width), np.float32)
         self._accumulate(basis, _add_outer_products, square)
         return square
 
-    def _accumulate(self, basis: np.ndarray, add: Callable, out: np.ndarray) -> None:
+    def _accumulate(self, basis: Basis, add: Callable, out: np.ndarray) -> None:
         """Let each task ``add`` its projected passages to a matrix, and sum those into ``out``."""
-        shared = self.texts.sparkSession.sparkContext.broadcast(basis)
         idf, stride, shape = self.idf, self.stride, out.shape
 
         def partial_sums(batches: Batches) -> Iterator[tuple]:
-            total, vectors = np.zeros(shape, np.float32), idf[:, None] * shared.value
+            total, vectors = np.zeros(shape, np.float32), idf[:, None] * basis()
             for passages, rows in _passages(batches, stride):
                 terms = passages.terms()
                 repeats = (terms[:, :, None] == terms[:, None, :]).sum(2)
@@ -175,9 +184,8 @@ class _PassageMatrix:
 
         parts = map_partitions(self.texts, _BAND_COLUMNS, partial_sums).repartition("band")
         summed = map_partitions(parts, _BAND_COLUMNS, _add_up_bands).collect()
-        shared.destroy()
-        out.fill(0)
-        for band, values in summed:
+        while summed:
+            band, values = summed.pop()
             _bands(out)[band].flat = np.frombuffer(values, np.float32)
 
 
