@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small write into many partition folders is bound by file creation, so keep cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing a few dozen partition folders is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Repeated runs and micro-batches reuse their compiled code only if it stays cached and
     # their sessions share a class loader.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -8,7 +8,6 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.sources import delimited, files
 from tierline.sources.columns import Columns, MissingColumnsError, ddl, no_rows
@@ -16,7 +15,6 @@ from tierline.sources.delimited import PATH, csv_options
 
 STAMP = "_stamp"
 
-_ABSENT = "\uffffabsent\uffff"
 # How Spark words its errors for a record that does not parse and for an unexpected header.
 _MALFORMED_MARKS = ("MALFORMED_RECORD_IN_PARSING", "Malformed records", "CSV header")
 
@@ -119,12 +117,11 @@ class Feed:
         return {"multiLine": not self.single_line, "mode": "FAILFAST"}
 
     def _json_fields(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        # A column's default fills in for an absent field, but not for an explicit null.
-        default = dict.fromkeys(("EXISTS_DEFAULT", "CURRENT_DEFAULT"), f"'{_ABSENT}'")
-        texts = [StructField(name, StringType(), metadata=default) for name in self.columns]
+        # A variant holds an explicit null as a value, so only an absent field is null.
+        variants = ddl(dict.fromkeys(self.columns, "variant"))
         options = self._options() | {"mode": "PERMISSIVE"}
-        records = spark.read.load(paths, "json", StructType(texts), **options)
-        given = (F.when(F.bool_or(~F.col(name).eqNullSafe(_ABSENT)), name) for name in self.columns)
+        records = spark.read.load(paths, "json", variants, **options)
+        given = (F.when(F.count(name) > 0, name) for name in self.columns)
         path = F.col("_metadata.file_path").alias(PATH)
         return records.groupBy(path).agg(F.array_compact(F.array(*given)).alias("fields"))
 

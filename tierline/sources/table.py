@@ -273,6 +273,7 @@ class Table:
         latest = self.version()
         kept = self._without(latest, folders)
         merged, remainder = _new_write(latest), _new_write(latest)
+        few_files = replaced.hint("rebalance")
 
         def store(rows: DataFrame, folder: str) -> int:
             typed = conform(rows, latest.columns)
@@ -282,7 +283,7 @@ class Table:
             self.spark,
             lambda: store(incoming, merged),
             lambda: store(carried, remainder) if folders else 0,
-            lambda: write_new_folder(replaced, self._replaced(merged)) if folders else 0,
+            lambda: write_new_folder(few_files, self._replaced(merged)) if folders else 0,
         )
         kept += [folder for folder, rows in ((remainder, left), (merged, added)) if rows]
         change = Change("MERGE", removed, added)
