@@ -102,6 +102,9 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. A tie, also at no hits at all, goes to the language with most training text.
+
+    Repeated rows get equal results, and no rows give no rows. Other columns stay as they are, nulls
+    included, unless a new column takes their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

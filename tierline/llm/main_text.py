@@ -37,6 +37,9 @@ def extract(pages: DataFrame) -> DataFrame:
 
     The text is empty for a page that is null, empty or all furniture. Markup may be broken,
     deeply nested or very long.
+
+    Of equally dense containers the first wins. Repeated rows get equal results, and no rows give no
+    rows. Other columns stay as they are, nulls included, unless a new column takes their name.
     """
 
     def extracted(values: pa.Array) -> list[list]:

@@ -40,6 +40,10 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null or empty text has no ids. Time and memory are linear in the length of a text, even if
     it is all one word.
+
+    Of merges with equal scores the leftmost comes first. Repeated rows get equal results, and no
+    rows give no rows. Other columns stay as they are, nulls included, unless a new column takes
+    their name.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(model))
 

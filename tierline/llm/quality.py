@@ -74,6 +74,10 @@ def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
     words inside any run of 8 that occurs twice. ``base_failed`` marks under 20 words or over 30%
     such words; a null or empty text has all counts 0 and so fails. ``rejected_by`` is the first
     learned rule that the text meets, and ``kept`` says that neither objects.
+
+    A statistic exactly on a threshold is not above it. Repeated rows get equal results, and no rows
+    give no rows. Other columns stay as they are, nulls included, unless a new column takes their
+    name.
     """
 
     def verdict(counts: Column, rule: Column) -> Column:

@@ -130,7 +130,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens``, the length that :func:`encode` gives, without moving the ids."""
+    """Add ``n_tokens``, the length that :func:`encode` gives, without moving the ids.
+
+    A null or empty text has length 0, and no text is cut. Repeated rows get equal results, and no
+    rows give no rows. Other columns stay as they are, nulls included, unless a new column takes
+    their name.
+    """
     encoder = docs.sparkSession.sparkContext.broadcast(vocabulary.encoder())
 
     def lengths(texts: pa.Array) -> list[pa.Array]:

@@ -86,6 +86,9 @@ def score(docs: DataFrame, model: SeverityModel, max_severity: float = 0.5) -> D
 
     ``toxic`` says that the expected severity is above ``max_severity``. A null or empty text has
     no features and so the lowest severity that the model gives.
+
+    A severity exactly on the limit is not toxic. Repeated rows get equal results, and no rows give
+    no rows. Other columns stay as they are, nulls included, unless a new column takes their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -99,6 +99,9 @@ def judge(
     ``#``. Both are empty for a null URL and for one without ``://``. The longest rule that fits
     gives the verdict, a block before an equal allow; without one it is the vocabulary's, which
     allows a null or empty URL.
+
+    Repeated rows get equal results, and no rows give no rows. Other columns stay as they are, nulls
+    included, unless a new column takes their name.
     """
     if not {rule.verdict for rule in rules} <= {ALLOW, BLOCK}:
         raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
