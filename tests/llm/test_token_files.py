@@ -1,6 +1,7 @@
 """Token ids against the tokenizer library, and the ORC files that store them."""
 
 import pickle
+import random
 import zlib
 from functools import cache
 from pathlib import Path
@@ -52,6 +53,15 @@ def test_word_by_word_equals_encoding_whole_texts(name, texts):
     assert wordwise(name)(sliced).to_pylist() == [ids_of(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_that_normalising_shortens_or_lengthens_keep_their_own_ids(name):
+    # Hangul letters that compose, and letters that decompose or grow when lower-cased.
+    letters, chance = "\u1100\u1161\u11a8\uac00\u0958\ufb2c\u0f43\u212bİǅẞaé𐐀", random.Random(0)
+    words = ["a" + "".join(chance.choices(letters, k=chance.randrange(7))) for _ in range(2000)]
+    for text in (" ".join(words), " ".join(sorted(words))):
+        assert wordwise(name)(pa.array([text])).to_pylist() == [ids_of(text, name)]
+
+
 def test_a_full_memory_of_words_changes_no_result(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 20)
     encoder = vocabulary.encoder()
