@@ -115,6 +115,19 @@ def test_part_of_a_long_item_and_the_end_of_a_long_text(leaked):
     assert leaked([embedded(ESSAY[300:380], 5), " ".join([LONG_TEXT, *ITEMS[0]])]) == [501, 0]
 
 
+def test_items_are_found_in_a_script_without_spaces(spark):
+    def unspaced(count, seed):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5600), k=count)))
+
+    item, texts = unspaced(48, "item"), [unspaced(300, seed) for seed in range(20)]
+    texts[0] = texts[0][:101] + item + texts[0][101:]
+    texts[1] += item[:20] + unspaced(5, "changed") + item[24:]
+    docs = documents(spark, enumerate(texts))
+    benchmark = frame(spark, "item_id bigint, text string", [(7, item)])
+    found = decontamination.find_leaks(docs, benchmark, decontamination.fit(docs, benchmark))
+    assert values(found, "item_id") == [7, 7, *[None] * 18]
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_result(leaked):
     texts = [embedded(item, seed) for seed, item in enumerate(ITEMS[:20])] + CLEAN[:5]
     assert leaked(texts, block_bytes=10_000) == [*range(20), *[None] * 5]

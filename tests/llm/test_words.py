@@ -1,5 +1,6 @@
 """Array code for words and chunks, against plain Python."""
 
+import re
 import unicodedata
 from itertools import groupby
 
@@ -13,7 +14,7 @@ from tests.support.comparing import values
 from tests.support.plans import physical_plan
 from tierline.llm.batches import add_computed, chunks, strings
 from tierline.llm.columns import text_of
-from tierline.llm.words import Words, letter_ngrams
+from tierline.llm.words import UNSPACED_SCRIPTS, Words, letter_ngrams
 
 TEXTS = st.lists(st.text("abAßS é\u0301日1,\n", max_size=30) | st.text(max_size=8), min_size=1)
 
@@ -31,7 +32,8 @@ def assert_one_to_one(names, hashes):
 @settings(deadline=None)
 @given(TEXTS)
 def test_equal_words_and_only_those_have_equal_hashes(texts):
-    expected = [runs_of(text, "LMN") for text in texts]
+    unspaced = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED_SCRIPTS)
+    expected = [runs_of(re.sub(f"([{unspaced}])", r" \1 ", text), "LMN") for text in texts]
     found, flat = Words(texts), sum(expected, [])
     assert found.counts.tolist() == list(map(len, expected))
     assert_one_to_one(flat, found.hashes())

@@ -12,6 +12,17 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = ord(" ")
 
+# First and last code points of the scripts that put no spaces between words.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF),  # Thai and Lao
+    (0x1000, 0x109F),  # Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x3040, 0x30FF),  # Hiragana and Katakana
+    (0x3400, 0x9FFF),  # Han
+    (0xF900, 0xFAFF),  # Han, compatibility forms
+    (0x20000, 0x3FFFF),  # Han, rare and historic
+)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
@@ -35,14 +46,16 @@ def offsets(sizes: Sequence[int]) -> np.ndarray:
 class Words:
     """The case-folded runs of letters, marks and digits in some texts, in order.
 
+    In the ``UNSPACED_SCRIPTS``, such as Chinese, each character is a word of its own.
     Text ``i`` has ``counts[i]`` words, those from ``bounds[i]`` up to ``bounds[i + 1]``.
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
         points, text_bounds = _code_points(texts)
-        inside = _in_categories("LMN").take(points)
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self._before, self._last = edges[::2], edges[1::2]
+        inside, joining = _in_categories("LMN").take(points), _joining().take(points)
+        parted = ~(joining[:-1] & joining[1:])
+        self._before = np.flatnonzero(inside[1:] & parted)
+        self._last = np.flatnonzero(inside[:-1] & parted)
         # Running sums of a polynomial give the hash of any stretch by one subtraction.
         powers, inverses = _powers(len(points).bit_length())
         self._sums = np.cumsum(points * powers[: len(points)])
@@ -96,6 +109,15 @@ def _in_categories(initials: str) -> np.ndarray:
     return np.fromiter((category[0] in initials for category in categories), bool)
 
 
+@lru_cache(maxsize=1)
+def _joining() -> np.ndarray:
+    """Tell for every code point whether it forms one word with a neighbour that does so too."""
+    joining = _in_categories("LMN").copy()
+    for first, last in UNSPACED_SCRIPTS:
+        joining[first : last + 1] = False
+    return joining
+
+
 @lru_cache(maxsize=3)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     bases = (_BASE, pow(_BASE, -1, 2**64))
