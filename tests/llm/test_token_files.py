@@ -69,6 +69,20 @@ def test_a_full_memory_of_words_changes_no_result(vocabulary, monkeypatch):
         assert encoder(pa.array([text])).to_pylist() == [ids_of(text)]
 
 
+def test_only_new_and_overlong_words_are_encoded_again():
+    asked, overlong = [], " " + "x" * tokenizing.LONGEST_REMEMBERED_WORD
+
+    def lengths(words):
+        asked.extend(words)
+        return pa.array([[len(word)] for word in words], tokenizing.ID_LISTS)
+
+    encoder = tokenizing.WordwiseEncoder(lengths)
+    encoder(pa.array([f"a bb bb{overlong}"]))
+    again = encoder(pa.array([f"a ccc{overlong} bb", ""]))
+    assert again.to_pylist() == [[1, 4, len(overlong), 3], []]
+    assert asked == ["a", " bb", overlong, " ccc", overlong]
+
+
 def test_a_vocabulary_that_marks_the_start_of_a_text_is_not_applied_by_word(tmp_path):
     tokenizer = Tokenizer(models.BPE({"^": 0, "o": 1}, []))
     tokenizer.normalizer = normalizers.Prepend("^")

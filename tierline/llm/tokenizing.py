@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import compress, islice, pairwise
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,6 @@ ENCODING_CHUNK = 2**22
 REMEMBERED_WORDS = 750_000
 LONGEST_REMEMBERED_WORD = 32
 
-_ID_BYTES = 4
 _WORDS_PER_CALL = 64
 # First bytes of the white space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -64,36 +63,38 @@ class WordwiseEncoder:
     """Encodes texts word by word, which is exact if no token reaches over a cut between words.
 
     Words repeat so much that under a tenth of them have to be encoded. The first distinct ones,
-    which include all frequent ones, are remembered from call to call.
+    which include all frequent ones, are remembered from call to call. They lie in two Arrow
+    arrays, which take a fifth of the memory of a dictionary.
     """
 
     def __init__(self, encode_words: Callable[[Sequence[str]], pa.Array]) -> None:
         self._encode_words = encode_words
-        self._packed_ids: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, text_bounds = cut_into_words(texts)
         coded = words.dictionary_encode()
-        packed = list(map(self._packed_ids.get, coded.dictionary.to_numpy(zero_copy_only=False)))
-        places = [place for place, ids in enumerate(packed) if ids is None]
-        unknown = coded.dictionary.take(pa.array(places, pa.int32()))
-        for chunk in chunks(unknown):
-            for place, ids in zip(places[chunk], self._learn(unknown[chunk])):
-                packed[place] = ids
-        bounds = offsets(np.fromiter(map(len, packed), np.int64) // _ID_BYTES)
-        per_distinct = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
-        per_word = per_distinct.take(coded.indices)
+        per_word = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(text_bounds), per_word.values)
 
-    def _learn(self, words: pa.Array) -> list[bytes]:
-        """Encode new words, and remember them while there is room."""
-        lists = self._encode_words(strings(words))
-        ids, bounds = lists.values.to_numpy().tobytes(), lists.offsets.to_numpy() * _ID_BYTES
-        packed = [ids[start:end] for start, end in pairwise(bounds.tolist())]
-        pairs = zip(words.to_numpy(zero_copy_only=False), packed)
-        short = (pair for pair in pairs if len(pair[0]) <= LONGEST_REMEMBERED_WORD)
-        self._packed_ids.update(islice(short, REMEMBERED_WORDS - len(self._packed_ids)))
-        return packed
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        # The words at hand are the fewer, so they are hashed and the remembered ones probe.
+        places = pc.index_in(self._words, value_set=distinct)
+        known, remembered = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(distinct)), known)
+        both = pa.concat_arrays([remembered, self._learn(distinct.take(new))])
+        return both.take(np.argsort(np.concatenate([known, new])))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode new words, and remember the short ones while there is room."""
+        encoded = (self._encode_words(strings(words[chunk])) for chunk in chunks(words))
+        ids = pa.chunked_array(encoded, ID_LISTS).combine_chunks()
+        if room := REMEMBERED_WORDS - len(self._words):
+            is_short = pc.binary_length(words).to_numpy() <= LONGEST_REMEMBERED_WORD
+            kept = np.flatnonzero(is_short)[:room]
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+        return ids
 
 
 @dataclass(frozen=True)
