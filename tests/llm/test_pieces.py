@@ -1,5 +1,6 @@
 """The backtracking encoder and the decoder, against the SentencePiece library and plain merging."""
 
+import gc
 from functools import cache
 from hashlib import sha256
 from itertools import pairwise
@@ -16,7 +17,7 @@ from tests.support.building import frame
 from tests.support.comparing import assert_rows, values
 from tierline.llm import pieces, queries
 from tierline.llm.piece_model import Kind, Piece, PieceModel
-from tierline.llm.tokenizing import vocabulary_path
+from tierline.llm.tokenizing import WordwiseEncoder, vocabulary_path
 
 PARTS = [*"aet.,= \n\t\r▁é日😀\x00\ufffd", "the", "ing", "    ", "<s>", "\U000e0001"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1)
@@ -109,3 +110,17 @@ def test_the_sample_matches_the_library(spark, sample_dir, sample_docs):
         return row.doc_id, len(ids), *(sha256(text.encode()).hexdigest() for text in texts)
 
     assert_rows(queries.piece_round_trip(spark, sample_dir), map(digests, sample_docs.collect()))
+
+
+def test_a_dropped_codec_is_freed_without_waiting_for_the_garbage_collector():
+    def alive():
+        kinds = pieces.Codec, pieces.Splitter, WordwiseEncoder
+        return sum(type(thing) in kinds for thing in gc.get_objects())
+
+    gc.disable()
+    try:
+        before = alive()
+        pieces.Codec(model()).encode(pa.array(["some words to remember"]))
+        assert alive() == before
+    finally:
+        gc.enable()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 from math import inf
 
@@ -87,13 +87,12 @@ class Splitter:
     """
 
     def __init__(self, scores: dict[str, float]) -> None:
-        self._scores = scores
         self._matcher = ahocorasick.Automaton()
         for piece in scores:
             self._matcher.add_word(piece, (len(piece) - 1, piece))
         self._matcher.make_automaton()
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._shorter = cache(self._longest_prefix)
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(partial(_stay_apart, scores))
+        self._shorter = cache(partial(_longest_prefix, scores))
 
     def split(self, text: str) -> list[str]:
         """Return the pieces of a text."""
@@ -116,40 +115,45 @@ class Splitter:
                 position, piece = end, longest[end]
         return pieces[1:]
 
-    def _longest_prefix(self, piece: str) -> str:
-        prefix = piece[:-1]
-        while len(prefix) > 1 and prefix not in self._scores:
-            prefix = prefix[:-1]
-        return prefix
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Merge two pieces anew from their characters, and tell whether they come out again."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            scores = [self._scores.get(first + second, -inf) for first, second in pairwise(parts)]
-            if (best := max(scores)) == -inf:
-                break
-            place = scores.index(best)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+def _longest_prefix(scores: dict[str, float], piece: str) -> str:
+    prefix = piece[:-1]
+    while len(prefix) > 1 and prefix not in scores:
+        prefix = prefix[:-1]
+    return prefix
+
+
+def _stay_apart(scores: dict[str, float], left: str, right: str) -> bool:
+    """Merge two pieces anew from their characters, and tell whether they come out again."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        merges = [scores.get(first + second, -inf) for first, second in pairwise(parts)]
+        if (best := max(merges)) == -inf:
+            break
+        place = merges.index(best)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts == ([left, right] if left else [right])
 
 
 class Codec:
-    """Encodes and decodes arrays of texts. Only the model is pickled; the rest is rebuilt."""
+    """Encodes and decodes arrays of texts. Only the model is pickled; the rest is rebuilt.
+
+    No part refers back to its owner, so a worker frees all caches as soon as it drops the codec.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        scores, self._ids, self._byte_ids, surfaces = {}, {}, {}, []
+        scores, piece_ids, byte_ids, surfaces = {}, {}, {}, []
         for number, (text, score, kind) in enumerate(model.pieces):
             if kind is Kind.NORMAL:
-                scores[text], self._ids[text] = score, number
+                scores[text], piece_ids[text] = score, number
                 surfaces.append(text.encode())
             elif kind is Kind.BYTE:
-                self._byte_ids[value := int(text[1:-1], 16)] = number
+                byte_ids[value := int(text[1:-1], 16)] = number
                 surfaces.append(bytes([value]))
             else:
                 surfaces.append(model.unknown_text.encode() if kind is Kind.UNKNOWN else b"")
-        self._splitter = Splitter(scores)
+        self._encode_each = partial(_encode_each, Splitter(scores), piece_ids, byte_ids)
         self._surfaces = pa.array(surfaces, pa.binary())
         self._kinds = pa.array([piece.kind for piece in model.pieces], pa.uint8())
         self._by_word = not any(map(_SPANS_WORDS.search, scores))
@@ -187,18 +191,21 @@ class Codec:
         is_spaced = self._model.leading_space and first == Kind.NORMAL
         return text.removeprefix(" ") if is_spaced else text
 
-    def _encode_each(self, texts: Sequence[str]) -> pa.Array:
-        return pa.array([self._look_up(self._splitter.split(text)) for text in texts], ID_LISTS)
 
-    def _look_up(self, pieces: Sequence[str]) -> list[int]:
+def _encode_each(
+    splitter: Splitter, piece_ids: dict[str, int], byte_ids: dict[int, int], texts: Sequence[str]
+) -> pa.Array:
+    def ids_of(text: str) -> list[int]:
         ids = []
-        for piece in pieces:
-            if (number := self._ids.get(piece)) is None:
-                ids += (self._byte_ids[value] for value in piece.encode())
+        for piece in splitter.split(text):
+            if (number := piece_ids.get(piece)) is None:
+                ids += (byte_ids[value] for value in piece.encode())
             else:
                 ids.append(number)
         return ids
 
+    return pa.array([ids_of(text) for text in texts], ID_LISTS)
+
 
 def _from_utf8(raw: bytes) -> str:
     try:
