@@ -68,7 +68,7 @@ def add_computed(
     fields = list(to_arrow_schema(schema))
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for chunk in chunks(batch, chunk_size):
                 columns = zip(compute(batch[chunk]), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
@@ -88,12 +88,18 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def mapped(batches: Batches) -> Batches:
-        for values in compute(batches):
+        for values in _releasing_memory(compute(batches)):
             yield pa.record_batch(list(values), schema=arrow_schema)
 
     return rows.mapInArrow(mapped, schema)
 
 
+def _releasing_memory(steps: Iterable) -> Iterator:
+    """Return Arrow's freed memory when a task ends; an idle worker would hold on to it."""
+    yield from steps
+    pa.default_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=1)
 def _ship_library(context: SparkContext) -> None:
     """Send this library to the executors, so that it need not be installed there."""
