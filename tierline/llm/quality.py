@@ -39,7 +39,13 @@ STATISTICS = {
 }
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOLS = "#*$%&|<>"
+# The kinds of characters that are counted, each as the inside of a character class.
+_MARKS = {
+    "n_symbols": "#*$%&|<>",
+    "n_exclamations": "!",
+    "n_upper_case": r"\p{Lu}",
+    "n_digits": "0-9",
+}
 
 
 def fit(
@@ -116,19 +122,17 @@ def _statistics(counts: Column) -> Column:
     )
 
 
-def _counts(text: Column) -> Column:
-    def characters(pattern: str) -> Column:
-        return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{pattern}+"), 0)))
+def _only(text: Column, characters: str) -> Column:
+    return F.concat_ws("", F.regexp_extract_all(text, F.lit(f"[{characters}]+"), 0))
+
 
-    def count(words: Column, hashes: Column, lines: Column) -> Column:
+def _counts(text: Column) -> Column:
+    def count(words: Column, hashes: Column, lines: Column, marks: Column) -> Column:
         doubled = F.filter(hashes, lambda word, place: word == F.get(hashes, place + 1))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": characters(f"[{_SYMBOLS}]"),
-            "n_exclamations": characters("!"),
-            "n_upper_case": characters(r"\p{Lu}"),
-            "n_digits": characters("[0-9]"),
+            **{name: F.length(_only(marks, kind)) for name, kind in _MARKS.items()},
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_doubled_words": F.size(doubled),
@@ -137,9 +141,13 @@ def _counts(text: Column) -> Column:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
     def with_words(words: Column) -> Column:
-        hashed = F.transform(words, lambda word: F.xxhash64(word))
-        worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        return _let(hashed, lambda hashes: _let(worded, lambda lines: count(words, hashes, lines)))
+        parts = F.struct(
+            F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+            # The text is searched once for all kinds; only the few marks are searched per kind.
+            _only(text, "".join(_MARKS.values())).alias("marks"),
+        )
+        return _let(parts, lambda found: count(words, found.hashes, found.lines, found.marks))
 
     return _let(F.regexp_extract_all(text, F.lit(_WORD), 0), with_words)
 
