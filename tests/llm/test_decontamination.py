@@ -5,6 +5,7 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -106,6 +107,44 @@ def test_items_with_a_quarter_of_their_words_changed_are_found(leaked):
     assert np.mean([item_id == number for number, item_id in enumerate(found)]) >= 0.95
 
 
+def test_items_with_half_their_words_changed_are_found_by_their_answer(leaked):
+    changed = [[*reworded(item[:-4], 0.5, seed), *item[-4:]] for seed, item in enumerate(ITEMS)]
+    assert leaked(embedded(item, seed) for seed, item in enumerate(changed)) == [*range(len(ITEMS))]
+
+
+def test_short_items_are_found_inside_longer_texts(spark):
+    short = [[*words(number % 7, f"short {number}"), f"mark{number}"] for number in range(40)]
+    rows = [(number, " ".join(item)) for number, item in enumerate(short + ITEMS)]
+    benchmark = frame(spark, "item_id bigint, text string", rows)
+    texts = [embedded(item, seed) for seed, item in enumerate(short)] + CLEAN
+    docs = documents(spark, enumerate(texts))
+    found = decontamination.find_leaks(docs, benchmark, decontamination.fit(docs, benchmark))
+    assert values(found, "item_id") == [*range(len(short)), *[None] * len(CLEAN)]
+
+
+@pytest.mark.parametrize("options", [{}, {"excerpt_words": 21, "min_words": 3, "closing_words": 2}])
+def test_the_search_equals_checking_all_pairs_of_passages(space, options):
+    asked = [words(size, f"size {size}") for size in (2, 5, 8, 9, 14, 17, 30, 47, 64, 65, 90, 131)]
+    answers = [words((0, 1, 6)[number % 3], f"answer {number}") for number in range(len(asked))]
+    columns = {"text": map(" ".join, asked), "answer": map(" ".join, answers)}
+    table = pa.table({"item_id": range(len(asked)), **{k: list(v) for k, v in columns.items()}})
+
+    def planted(seed):
+        draw, number = random.Random(seed), seed % len(asked)
+        item = reworded(asked[number], draw.random() * 0.6, seed)[draw.choice([0, 0, 9]) :]
+        gap, before, after = (words(draw.choice([0, 3, 61]), (seed, at)) for at in "abc")
+        return " ".join([*before, *item[: draw.choice([18, 200])], *gap, *answers[number], *after])
+
+    def search(min_cosine):
+        criteria = decontamination.Criteria(min_cosine, **options)
+        return decontamination.ItemIndex(table, space, criteria).search(texts, space)
+
+    texts = [planted(seed) for seed in range(300)]
+    all_pairs = search(min_cosine=-2)
+    assert 100 < sum(match.contaminated for match in all_pairs) < 290
+    assert search(min_cosine=0.6) == search(min_cosine=2) == all_pairs
+
+
 def test_a_loose_match_is_a_leak_only_with_its_answer(leaked):
     loose = [*QUESTION[:22], *words(18, "other end")]
     assert leaked([embedded(loose, 3), embedded([*loose, "forty two quarts"], 3)]) == [None, 500]

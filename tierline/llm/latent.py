@@ -35,7 +35,8 @@ _BAND_COLUMNS = {"band": "int", "values": "binary"}
 class Passages:
     """The passages of some texts. A text with words has at least one, however short it is.
 
-    Passage ``i`` is part of text ``text[i]`` and begins at its word ``start[i]``.
+    Passage ``i`` is part of text ``text[i]`` and begins at its word ``start[i]``, which is
+    number ``position[i]`` in ``hashes``.
     """
 
     def __init__(self, words: Words, stride: int) -> None:
@@ -51,6 +52,7 @@ class Passages:
         self._first = np.flatnonzero(text_of_stride[:-1] == text_of_stride[1:])
         self.text = text_of_stride[self._first]
         self.start = (self._first - firsts[self.text]) * stride
+        self.position = words.bounds[self.text] + self.start
 
     def terms(self) -> np.ndarray:
         """Return one row of terms per passage."""
@@ -78,6 +80,11 @@ class LatentSpace:
     term_vectors: np.ndarray
     singular_values: np.ndarray
     stride: int
+    idf: np.ndarray
+
+    def frequencies(self, hashes: np.ndarray) -> np.ndarray:
+        """Estimate each word's share of all words in the corpus."""
+        return np.exp(1 - self.idf[term_of(hashes)]) / (2 * self.stride)
 
     def embed(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
         """Yield runs of unit vectors, each with the number of its first passage."""
@@ -143,7 +150,7 @@ def fit(
     scaled = rotation[:, largest] / np.maximum(singular_values, _ONE_TEXT)
     vectors = basis @ scaled.astype(np.float32)
     vectors *= idf[:, None]
-    return LatentSpace(vectors, singular_values, stride)
+    return LatentSpace(vectors, singular_values, stride, idf)
 
 
 @dataclass(frozen=True, eq=False)
