@@ -146,10 +146,18 @@ def test_the_search_equals_checking_all_pairs_of_passages(space, options):
 
 
 def test_a_loose_match_is_a_leak_only_with_its_answer(leaked):
-    loose = [*QUESTION[:22], *words(18, "other end")]
+    loose = [*QUESTION[:11], "aside", *QUESTION[11:22], *words(18, "other end")]
     assert leaked([embedded(loose, 3), embedded([*loose, "forty two quarts"], 3)]) == [None, 500]
 
 
+def test_a_long_unbroken_run_is_a_leak_whatever_its_share(leaked):
+    quotes = [[*QUESTION[:22], *words(18, "other end")], QUESTION[5:18], QUESTION[5:17]]
+    assert leaked(embedded(quote, 3) for quote in quotes) == [500, 500, None]
+    runs = [ESSAY[at : at + 13] for at in (*range(0, 587, 9), 587)]
+    texts = [*map(" ".join, runs), *(embedded(run, seed) for seed, run in enumerate(runs))]
+    assert leaked([*texts, embedded(runs[9][::-1], 3)]) == [*[501] * len(texts), None]
+
+
 def test_part_of_a_long_item_and_the_end_of_a_long_text(leaked):
     assert leaked([embedded(ESSAY[300:380], 5), " ".join([LONG_TEXT, *ITEMS[0]])]) == [501, 0]
 
