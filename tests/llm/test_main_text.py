@@ -57,6 +57,15 @@ def test_a_story_in_several_parts_is_kept_whole():
     assert main_text(parts) == f"{FIRST}\n{SECOND}\n{THIRD}"
 
 
+def test_a_story_that_reaches_beyond_its_article_element_is_kept_whole():
+    opening = [FIRST, SECOND] * 3
+    menu, body = f"<ul>{LINKS}</ul>", f"<article><p>{'<p>'.join(opening)}</article>"
+    other = f"<article><h2>Another story</h2><p>{CHATTER}</article>"
+    parts = f"{body}{menu}<article><p>{THIRD}<p>{THIRD}</article>{other}"
+    assert main_text(parts).splitlines() == [*opening, THIRD, THIRD]
+    assert main_text(f"{menu}<h1>Title</h1>{body}").splitlines() == ["Title", *opening]
+
+
 def test_blocks_white_space_and_character_references():
     page = """<article><header><h1> A &amp;amp;\n B </h1></header>loose<p>in<b>line</b>
         <a href=x>link</a>&#233;&lt;p&gt;<br>next<ul><li>one<li>one</ul><pre>x\n\ty</pre>tail"""

@@ -91,7 +91,10 @@ def _select(nodes: Sequence[Node]) -> set[Node]:
     dense = {node for node in nodes if density[node] >= threshold and not node.is_furniture}
     # An author's own article element holds the headline and lead as well as the best part.
     article = next((node for node in path if node.tag == "article"), None)
-    roots = {article} if article else _story(nodes, path, dense - threads, density)
+    unrelated = threads
+    if article:
+        path, unrelated = path[path.index(article) :], threads | _headed_articles(nodes)
+    roots = _story(nodes, path, dense - unrelated, density)
     content = set()
     for node in nodes:
         is_link_list = node.tag in _BOXES and node.link_tags > 1 and node.link_chars > _prose(node)
@@ -135,6 +138,15 @@ def _threads(nodes: Sequence[Node]) -> set[Node]:
     return found
 
 
+def _headed_articles(nodes: Sequence[Node]) -> set[Node]:
+    """Find the article elements with a heading, which begin a story rather than continue one."""
+    headed = set()
+    for node in reversed(nodes):
+        if node.tag in _HEADINGS or node in headed:
+            headed.add(node.parent)
+    return {node for node in nodes if node.tag == "article" and node in headed}
+
+
 def _story(
     nodes: Sequence[Node], path: Sequence[Node], dense: set[Node], density: Mapping[Node, float]
 ) -> set[Node]:
