@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import clip, comparable
+from tierline.operators.quantiles import values_at
 from tierline.sources.records import from_records
 from tierline.sources.scratch import materialize
 from tierline.steps import together
 
 TREES = 100
 
-# Bin edges are quantiles of so many rows, drawn by hash, and the values of so many extreme rows.
-EDGE_SAMPLE = 10_000
+# Bin edges are exact quantiles of all rows, and the values of so many extreme rows.
 EXTREME_ROWS = 48
 
 _TAIL = 2.0 ** -np.arange(7, 14)
@@ -126,7 +126,7 @@ def _fit(
     if low == high:
         return Forest(complete, features, (low or 0.0, high or 0.0))
 
-    bins, median = _choose_bins(complete, features, target)
+    bins, median = _choose_bins(complete, count, features, target)
     # Splits don't depend on a label's origin and unit, but the precision of its variance does.
     centre, scale = (median, high - low) if isinstance(estimator, RandomForestRegressor) else (0, 1)
     # Every partition reports statistics for every open node, so use few, large partitions.
@@ -160,19 +160,22 @@ def _fit(
 
 
 def _choose_bins(
-    rows: DataFrame, features: Sequence[str], target: Column
+    rows: DataFrame, count: int, features: Sequence[str], target: Column
 ) -> tuple[Bucketizer, float]:
     """Return the bins of all features, and the median label that the extremes are far from."""
     values = [comparable(F.col(name).cast("double")).alias(name) for name in features]
     points = rows.select(*values, target.alias("_label"))
-    draw = F.xxhash64(*points.columns)
-    sample = points.orderBy(draw).limit(EDGE_SAMPLE).toArrow()
-    median = float(np.median(sample["_label"]))
-    distance = F.abs(F.col("_label") - median)
+    # A quantile sketch would be cheaper, but its result depends on how the rows are laid out.
+    positions = np.ceil(_EDGE_QUANTILES * (count - 1)).astype(int).tolist()
+    middle = [(count - 1) // 2, count // 2]
+    ranked = values_at(points, points.columns, positions + middle).collect()
+    value_at = {(name, position): value for name, position, value in ranked}
+    median = sum(value_at["_label", position] for position in middle) / 2
+    distance, draw = F.abs(F.col("_label") - median), F.xxhash64(*points.columns)
     extremes = points.orderBy(distance.desc(), draw).limit(EXTREME_ROWS).toArrow()
 
     def edges(name: str) -> list[float]:
-        spread = np.quantile(sample[name].to_numpy(), _EDGE_QUANTILES, method="higher")
+        spread = [value_at[name, position] for position in positions]
         own = extremes[name].to_numpy()
         found = np.unique(np.concatenate([spread, own, np.nextafter(own, np.inf)]))
         return [-math.inf, *(found[np.isfinite(found)].tolist() or [0.0]), math.inf]

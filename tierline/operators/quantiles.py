@@ -43,6 +43,16 @@ def exact_quantiles(
     )
 
 
+def values_at(rows: DataFrame, columns: Sequence[str], positions: Sequence[int]) -> DataFrame:
+    """Return each ``column_name``'s ``value`` at each ``position`` in its sorted values, from 0."""
+    values = _values(rows, columns, ()).dropna()
+    frequencies = values.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+    counted = running_total(frequencies, F.col("copies"), ["value"], ["column_name"])
+    first, last = F.col(BEFORE), F.col(BEFORE) + F.col("copies") - 1
+    held = F.filter(F.lit(sorted(set(positions))), lambda position: position.between(first, last))
+    return counted.select("column_name", F.explode(held).alias("position"), "value")
+
+
 def approximate_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
