@@ -112,6 +112,14 @@ def test_items_with_half_their_words_changed_are_found_by_their_answer(leaked):
     assert leaked(embedded(item, seed) for seed, item in enumerate(changed)) == [*range(len(ITEMS))]
 
 
+def test_the_sample_of_the_fit_decides_no_verdict(spark, items):
+    changed = [[*reworded(item[:-4], 0.5, seed), *item[-4:]] for seed, item in enumerate(ITEMS)]
+    docs = documents(spark, enumerate(embedded(item, seed) for seed, item in enumerate(changed)))
+    fitted = decontamination.fit(docs, items, fit_documents=1)
+    found = decontamination.find_leaks(docs, items, fitted)
+    assert values(found, "item_id") == [*range(len(ITEMS))]
+
+
 def test_short_items_are_found_inside_longer_texts(spark):
     short = [[*words(number % 7, f"short {number}"), f"mark{number}"] for number in range(40)]
     rows = [(number, " ".join(item)) for number, item in enumerate(short + ITEMS)]
