@@ -82,6 +82,21 @@ def test_weights_and_singular_values_equal_those_of_the_dense_matrix(spark):
     assert fitted.singular_values[:10] == pytest.approx(exact[:10], rel=0.02)
 
 
+def test_the_space_is_that_of_all_documents_whatever_their_ids(spark):
+    texts = [f"topic{number % 90} theme{number % 7}" for number in range(1500)]
+    rows = [(number // 2 if number % 9 else None, text) for number, text in enumerate(texts)]
+    item = "topic1 theme2 topic3"
+    benchmark = frame(spark, "item_id bigint, text string", [(1, item)])
+    fitted = decontamination.fit(documents(spark, rows), benchmark)
+
+    terms = latent.Passages(Words([*texts, item]), fitted.stride).terms()
+    used = np.unique(terms)
+    matrix = (terms[:, :, None] == used).sum(1) * fitted.idf[used]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[:-1] *= (len(item) / sum(map(len, texts))) ** 0.5
+    assert fitted.singular_values[:90] == pytest.approx(np.linalg.svdvals(matrix)[:90], rel=1e-3)
+
+
 def test_copies_are_found_at_every_offset_and_clean_texts_left_alone(leaked):
     shouted = [embedded(item, seed).upper().replace(" ", "! ") for seed, item in enumerate(ITEMS)]
     assert leaked(shouted + CLEAN) == [*range(len(ITEMS)), *[None] * len(CLEAN)]

@@ -32,10 +32,11 @@ from tierline.sources.scratch import materialize
 
 STRIDE = 8
 DIMENSIONS = 128
-FIT_DOCUMENTS = 500
 BLOCK_BYTES = 2 * 1024**2
 
-_FIT_BYTES_PER_TASK = 1024**2
+# Each task of the fit hands on a whole basis, so it is given enough text to be worth that.
+_MIN_FIT_BYTES_PER_TASK = 4 * 1024**2
+_MAX_FIT_BYTES_PER_TASK = 256 * 1024**2
 _TELLING_WORDS = 4
 _MATCH_COLUMNS = {
     "contaminated": "boolean",
@@ -90,26 +91,27 @@ def fit(
     benchmark: DataFrame,
     stride: int = STRIDE,
     dimensions: int = DIMENSIONS,
-    fit_documents: int = FIT_DOCUMENTS,
+    fit_documents: int | None = None,
 ) -> LatentSpace:
     """Weigh terms by the whole corpus, and fit the space in which it will be searched.
 
-    The SVD takes the passages of the whole benchmark and of the ``fit_documents`` document ids
-    with the smallest hashes. Both sides get the same total weight, so that the space tells the
-    items apart and also knows what ordinary text looks like.
+    The SVD takes every passage of the benchmark and of the documents. Both sides get the same
+    total weight, so that the space tells the items apart and also knows what ordinary text looks
+    like. For a quick trial, ``fit_documents`` narrows it to so many ids, drawn by hash.
     """
-    idf = latent.inverse_frequencies(docs, stride)
-    draw = F.xxhash64("doc_id").alias("draw")
-    drawn = docs.select(draw).distinct().orderBy("draw").limit(fit_documents)
-    sample = docs.select(draw, text_of("text").alias("text")).join(F.broadcast(drawn), "draw")
-    sample = sample.groupBy("draw").agg(F.min("text").alias("text"), F.lit(False).alias("is_item"))
-    items = _items(benchmark).select("text", F.lit(True).alias("is_item"))
-    texts = materialize(sample.drop("draw").unionByName(items))
-    sizes = dict(texts.groupBy("is_item").agg(F.sum(F.octet_length("text"))).collect())
-    balance = (max(sizes.get(True, 0), 1) / max(sizes.get(False, 0), 1)) ** 0.5
-    weighted = texts.withColumn("weight", F.when(F.col("is_item"), 1.0).otherwise(balance))
-    tasks = ceil(max(sum(sizes.values()), 1) / _FIT_BYTES_PER_TASK)
-    return latent.fit(weighted.repartition(tasks), idf, stride, dimensions)
+    draw, size = F.xxhash64("doc_id").alias("draw"), F.octet_length(text_of("text")).alias("size")
+    corpus = materialize(latent.as_terms(docs.select(draw, size, "text")))
+    items = materialize(latent.as_terms(_items(benchmark).select(size, "text")))
+    idf = latent.inverse_frequencies(corpus, stride)
+    if fit_documents is not None:
+        drawn = corpus.select("draw").distinct().orderBy("draw").limit(fit_documents)
+        corpus = corpus.join(F.broadcast(drawn), "draw")
+    corpus_bytes, item_bytes = (side.agg(F.sum("size")).first()[0] or 1 for side in (corpus, items))
+    weighted = corpus.select("terms", F.lit((item_bytes / corpus_bytes) ** 0.5).alias("weight"))
+    weighted = weighted.unionByName(items.select("terms", F.lit(1.0).alias("weight")))
+    total, cores = corpus_bytes + item_bytes, docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(total / _MIN_FIT_BYTES_PER_TASK, cores), total / _MAX_FIT_BYTES_PER_TASK)
+    return latent.fit(weighted.coalesce(ceil(tasks)), idf, stride, dimensions)
 
 
 def find_leaks(

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import Batches, chunks, map_partitions, strings
+from tierline.llm.batches import Batches, add_computed, chunks, map_partitions, strings
 from tierline.llm.columns import text_of
 from tierline.llm.words import Words, offsets, owners
 
@@ -29,6 +30,7 @@ _ONE_TEXT = 2**0.5
 _OVERSAMPLING = 16
 _TERMS_PER_BAND = 256
 _STRIDES_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 256
 _BAND_COLUMNS = {"band": "int", "values": "binary"}
 
 
@@ -39,7 +41,7 @@ class Passages:
     number ``position[i]`` in ``hashes``.
     """
 
-    def __init__(self, words: Words, stride: int) -> None:
+    def __init__(self, words: Words | _StoredWords, stride: int) -> None:
         self.hashes = words.hashes()
         strides = np.where(words.counts > 0, np.maximum(-(-words.counts // stride), 2), 0)
         firsts = offsets(strides)
@@ -68,6 +70,20 @@ class Passages:
                 halves += vectors.take(column, axis=0)
             yield number, (halves[:-1] + halves[1:]).take(first - first[0], axis=0)
 
+    def add_to_terms(self, number: int, vectors: np.ndarray, total: np.ndarray) -> None:
+        """Add the vectors of the passages from ``number`` on to their terms' rows of ``total``."""
+        first = self._first[number : number + len(vectors)]
+        strides = self._strides[first[0] : first[-1] + 2]
+        placed = np.zeros((len(strides) + 1, vectors.shape[1]), vectors.dtype)
+        placed[first - first[0] + 1] = vectors
+        _scatter(placed[:-1] + placed[1:], strides, total)
+
+    def squared_lengths(self, weights: np.ndarray) -> np.ndarray:
+        """Return the squared length of each passage's vector of weighted term counts."""
+        terms = self.terms().T.astype(np.uint16, order="C")
+        repeats = (terms[:, None] == terms).sum(0, dtype=np.uint16)
+        return (weights.take(terms) ** 2 * repeats).sum(0)
+
 
 @dataclass(frozen=True, eq=False)
 class LatentSpace:
@@ -98,8 +114,24 @@ def term_of(hashes: np.ndarray) -> np.ndarray:
     return np.maximum((hashes & (TERMS - 1)).view(np.int64), 1)
 
 
+def as_terms(texts: DataFrame) -> DataFrame:
+    """Replace ``text``, if it is still there, by the ``terms`` of its words, two bytes each.
+
+    Storing the result spares each pass of a fit the splitting and hashing of words.
+    """
+
+    def terms(chunk: pa.Array) -> list[list[bytes]]:
+        words = Words(strings(chunk))
+        packed = term_of(words.hashes()).astype("<u2").tobytes()
+        return [[packed[start:end] for start, end in pairwise((2 * words.bounds).tolist())]]
+
+    if "text" not in texts.columns and "terms" in texts.columns:
+        return texts
+    return add_computed(texts, text_of("text"), {"terms": "binary"}, terms).drop("text")
+
+
 def inverse_frequencies(docs: DataFrame, stride: int) -> np.ndarray:
-    """Return each term's smoothed IDF over the passages of every ``text``."""
+    """Return each term's smoothed IDF over the passages of every ``text``, or its ``terms``."""
 
     def count(batches: Batches) -> Iterator[tuple]:
         counts = np.zeros(TERMS, np.int64)
@@ -110,7 +142,7 @@ def inverse_frequencies(docs: DataFrame, stride: int) -> np.ndarray:
             counts[0] += len(terms)
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    texts = docs.select(text_of("text").alias("text"))
+    texts = as_terms(docs).select("terms")
     partial = map_partitions(texts, {"term": "bigint", "count": "bigint"}, count)
     terms, counts = partial.groupBy("term").sum("count").toArrow().columns
     containing = np.zeros(TERMS)
@@ -128,8 +160,8 @@ def fit(
     power_iterations: int = 1,
     seed: int = 0,
 ) -> LatentSpace:
-    """Decompose the TF-IDF passages of each ``text``, scaled to the length ``weight``."""
-    weighted = texts.select(text_of("text").alias("text"), F.col("weight").cast("double"))
+    """Decompose the TF-IDF passages of each ``text`` or ``terms``, scaled to the length ``weight``."""
+    weighted = as_terms(texts).select("terms", F.col("weight").cast("double"))
     matrix = _PassageMatrix(weighted, idf, stride)
     shape = TERMS, dimensions + _OVERSAMPLING
     context, basis, shared = texts.sparkSession.sparkContext, np.zeros(shape, np.float32), None
@@ -179,13 +211,10 @@ class _PassageMatrix:
         def partial_sums(batches: Batches) -> Iterator[tuple]:
             total, vectors = np.zeros(shape, np.float32), idf[:, None] * basis()
             for passages, rows in _passages(batches, stride):
-                terms = passages.terms()
-                repeats = (terms[:, :, None] == terms[:, None, :]).sum(2)
-                squared_lengths = (idf[terms] ** 2 * repeats).sum(1)
-                scales = rows["weight"].to_numpy()[passages.text] ** 2 / squared_lengths
+                weights = rows["weight"].to_numpy()[passages.text]
+                scales = (weights**2 / passages.squared_lengths(idf)).astype(np.float32)
                 for first, sums in passages.sums(vectors):
-                    run = slice(first, first + len(sums))
-                    add(total, terms[run], sums, scales[run, None].astype(np.float32))
+                    add(total, passages, first, sums, scales[first : first + len(sums), None])
             for band, values in enumerate(_bands(total)):
                 yield [band], [values.tobytes()]
 
@@ -196,10 +225,40 @@ class _PassageMatrix:
             _bands(out)[band].flat = np.frombuffer(values, np.float32)
 
 
+class _StoredWords:
+    """The words of some texts, read back from their ``terms``, which stand in for their hashes."""
+
+    def __init__(self, terms: pa.Array) -> None:
+        self._packed = terms.to_numpy(zero_copy_only=False)
+        self.counts = np.array([len(text) // 2 for text in self._packed], np.int64)
+        self.bounds = offsets(self.counts)
+
+    def hashes(self) -> np.ndarray:
+        return np.frombuffer(b"".join(self._packed), "<u2").astype(np.uint64)
+
+
 def _passages(batches: Batches, stride: int) -> Iterator[tuple[Passages, pa.RecordBatch]]:
     for batch in batches:
-        for chunk in chunks(batch["text"]):
-            yield Passages(Words(strings(batch["text"][chunk])), stride), batch[chunk]
+        for chunk in chunks(batch["terms"]):
+            yield Passages(_StoredWords(batch["terms"][chunk]), stride), batch[chunk]
+
+
+def _scatter(vectors: np.ndarray, terms: np.ndarray, total: np.ndarray) -> None:
+    """Add each vector to the rows of ``total`` that its own row of ``terms`` names."""
+    order = np.argsort(terms.ravel().astype(np.uint16), kind="stable")
+    ordered, sources = terms.ravel()[order], order // terms.shape[1]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    counts = np.diff(starts, append=len(ordered))
+    # Equally frequent terms are summed in blocks that fit the cache, far faster than by reduceat.
+    counts, starts = np.divmod(np.sort(counts << 32 | starts), 2**32)
+    opens = np.diff(counts, prepend=0) | np.diff(np.cumsum(counts) // _VECTORS_AT_ONCE, prepend=0)
+    targets = ordered[starts]
+    for begin, end in pairwise([*np.flatnonzero(opens).tolist(), len(starts)]):
+        places = starts[begin:end] + np.arange(counts[begin])[:, None]
+        block = vectors.take(sources.take(places), axis=0)
+        summed = total.take(targets[begin:end], axis=0)
+        summed += block.sum(0) if len(block) > 1 else block[0]
+        total[targets[begin:end]] = summed
 
 
 def _bands(matrix: np.ndarray) -> list[np.ndarray]:
@@ -216,18 +275,17 @@ def _orthonormalise(basis: np.ndarray) -> None:
 
 
 def _add_to_terms(
-    total: np.ndarray, terms: np.ndarray, sums: np.ndarray, scales: np.ndarray
+    total: np.ndarray, passages: Passages, first: int, sums: np.ndarray, scales: np.ndarray
 ) -> None:
-    """Add each passage's scaled sum to the rows of all its terms."""
-    order = np.argsort(terms.ravel().astype(np.uint16), kind="stable")
-    distinct, starts = np.unique(terms.ravel()[order], return_index=True)
-    total[distinct] += np.add.reduceat((sums * scales)[order // terms.shape[1]], starts)
+    sums *= scales
+    passages.add_to_terms(first, sums, total)
 
 
 def _add_outer_products(
-    total: np.ndarray, _terms: np.ndarray, sums: np.ndarray, scales: np.ndarray
+    total: np.ndarray, _passages: Passages, _first: int, sums: np.ndarray, scales: np.ndarray
 ) -> None:
-    total += sums.T @ (sums * scales)
+    sums *= np.sqrt(scales)
+    total += sums.T @ sums
 
 
 def _add_up_bands(batches: Batches) -> Iterator[tuple]:
