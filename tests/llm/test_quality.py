@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, words
 from tests.support.building import frame
 from tests.support.comparing import assert_matches_sql, assert_rows, values
 from tests.support.plans import physical_plan
-from tierline.llm import quality, queries, sql
+from tierline.llm import example_table, quality, queries, sql
 from tierline.llm.decision_list import Condition, DecisionList, Rule, learn
 
 REPORTED = ["doc_id", *quality.REPORTED_COUNTS, "base_failed"]
@@ -73,6 +74,25 @@ def test_nothing_to_tell_apart_gives_no_rules():
         assert learn({"a": column}, positive) == DecisionList()
 
 
+def test_the_rules_count_every_labelled_document(spark):
+    text = "concat(repeat('ab ', 20 + id % 30), repeat(if(id % 7 = 0, '#', 'x'), 9 + id div 30))"
+    rows = spark.range(21_000).selectExpr("id AS doc_id", f"{text} AS text", "id % 7 AS quality")
+    assert [(rule.right, rule.wrong) for rule in quality.fit(rows, rows).rules] == [(3000, 0)]
+
+
+def test_examples_left_on_the_executors_give_the_same_rules(spark, monkeypatch):
+    monkeypatch.setattr(example_table, "_RANGES_PER_PASS", 256)
+    chance = np.random.default_rng(0)
+    a, b, c = 1 + 1e-9 * chance.random(900), chance.random(900).round(1), np.zeros(900)
+    positive = ((a > 1 + 5e-10) & (b <= 0.4)) ^ (chance.random(900) < 0.05)
+    columns = range(900), positive.tolist(), a.tolist(), b.tolist(), c.tolist()
+    schema = "order bigint, positive boolean, a double, b double, c double"
+    rows = frame(spark, schema, zip(*columns)).withColumn("statistics", F.struct(*"abc"))
+    demands = replace(quality.DEMANDS, margin=0.1, max_rules=2, max_conditions=2)
+    expected = learn({"a": a, "b": b, "c": c}, positive, demands)
+    assert expected.rules and example_table.learn(rows, demands, local_rows=0) == expected
+
+
 def test_fitting_survives_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     labels = frame(spark, "doc_id bigint, quality int", [(0, 0), (11, 1), (11, None), (None, 0)])
     assert quality.fit(odd_docs, labels) == quality.fit(no_docs, labels) == DecisionList()

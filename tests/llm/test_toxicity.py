@@ -39,6 +39,29 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.12)
 
 
+def test_gradients_summed_by_the_executors_give_the_same_fit(spark):
+    chance = np.random.default_rng(0)
+    dense = chance.random((300, 3)) * (chance.random((300, 3)) < 0.5)
+    ranks = np.searchsorted([0, 2], dense @ [3.0, 0.0, 1.5] + chance.logistic(size=len(dense)))
+    rows = [
+        (number, int(rank), np.flatnonzero(row).tolist(), row[row != 0].tolist())
+        for number, (rank, row) in enumerate(zip(ranks, dense))
+    ]
+    table = frame(spark, "order int, rank int, columns array<int>, values array<double>", rows)
+    fitted = ordinal.fit_table(table, 3, 0.1, 0.1, iterations=20, task_cells=400)
+    cells = ordinal.SparseRows(*dense.nonzero(), dense[dense != 0], 3)
+    expected = ordinal.fit(cells, ranks, 0.1, 0.1, iterations=20)
+    assert np.concatenate(fitted) == pytest.approx(np.concatenate(expected))
+
+
+def test_rare_insults_are_learned_from_every_labelled_document(spark):
+    # Each made-up insult, "z" and a number, is in just two of the documents.
+    text = "if(id < 600, concat('z', id div 2, ' ', id), concat('calm ', id)) AS text"
+    rows = spark.range(24_000).selectExpr("id AS doc_id", text, "int(id < 600) AS toxic")
+    scored = toxicity.score(rows, toxicity.fit(rows, rows))
+    assert sorted(values(scored.where("toxic"), "doc_id")) == list(range(600))
+
+
 def test_four_grades_share_one_set_of_weights(spark, model):
     assert model.grades.tolist() == list(INSULTS) and (np.diff(model.thresholds) > 0).all()
     held_out = frame(spark, "doc_id bigint, text string, truth int", graded(range(400, 600)))

@@ -7,9 +7,9 @@ and repeat while the next rule still holds on examples that it was not grown on.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark.sql import Column
@@ -76,6 +76,64 @@ class Demands:
     margin: float = 0.0
 
 
+class Cut(NamedTuple):
+    """A condition with its information gain and, for ties, the gap around its threshold."""
+
+    gain: float = 0.0
+    gap: float = 0.0
+    condition: Condition | None = None
+
+
+class Ranges(NamedTuple):
+    """Rising ranges of values, each with its least and greatest one and its examples."""
+
+    low: np.ndarray
+    high: np.ndarray
+    positives: np.ndarray
+    negatives: np.ndarray
+
+    def gains(self, wrong_cost: float, spared: np.ndarray | int = 0) -> np.ndarray:
+        """Return the gain of covering all up to each range's end, but for ``spared`` negatives."""
+        right, wrong = np.cumsum(self.positives), np.cumsum(self.negatives)
+        overall = right[-1] / (right[-1] + wrong_cost * wrong[-1])
+        gains, hit = np.zeros(len(right)), right > 0
+        right, wrong = right[hit], (wrong - spared)[hit]
+        gains[hit] = right * np.log2(right / (right + wrong_cost * wrong) / overall)
+        return gains
+
+    def may_reach(self, gain: float, wrong_cost: float) -> np.ndarray:
+        """Mark the ranges inside which a threshold could beat both ends and reach ``gain``."""
+        at_best = self.gains(wrong_cost, spared=self.negatives)
+        return (at_best >= gain) & (at_best > 0) & (self.positives > 0) & (self.negatives > 0)
+
+    def best_cut(self, name: str, above: bool, deviation: float, wrong_cost: float) -> Cut:
+        """Return the best threshold between two ranges, whose values are negated for ``above``."""
+        gains = np.where(self.high[:-1] != self.low[1:], self.gains(wrong_cost)[:-1], 0)
+        if gains.max(initial=0) <= 0:
+            return Cut()
+        cut = np.argmax(gains)
+        ends = np.array([self.high[cut], self.low[cut + 1]])
+        low, high = sorted((-ends if above else ends).tolist())
+        condition = Condition(name, above, _between(low, high))
+        return Cut(gains[cut], (high - low) / deviation, condition)
+
+
+class Examples(Protocol):
+    """What covering asks of a set of examples."""
+
+    def tally(self) -> tuple[int, int]:
+        """Count the positive and the negative ones."""
+
+    def divide(self, conditions: Sequence[Condition]) -> tuple[Examples, Examples]:
+        """Return those that meet all conditions, and the rest."""
+
+    def thirds(self) -> Iterator[tuple[Examples, Examples]]:
+        """Yield every third example of each class and the rest, in all three ways."""
+
+    def cuts(self, demands: Demands) -> list[Cut]:
+        """Return a cut for each side of each statistic, among them all with the highest gain."""
+
+
 def learn(
     examples: Mapping[str, Sequence[float]], positive: Sequence[bool], demands: Demands = Demands()
 ) -> DecisionList:
@@ -85,81 +143,87 @@ def learn(
     there is nothing to tell apart, and the list is empty.
     """
     values = {name: np.asarray(column, float) for name, column in examples.items()}
-    positive = np.asarray(positive, bool)
-    remaining, rules = np.ones(len(positive), bool), []
-    while len(rules) < demands.max_rules and 0 < positive[remaining].sum() < remaining.sum():
-        attempts = (_next_rule(values, positive, remaining, third, demands) for third in range(3))
+    return cover(_Arrays(values, np.asarray(positive, bool)), demands)
+
+
+def cover(examples: Examples, demands: Demands = Demands()) -> DecisionList:
+    """Learn one rule after another, each from the examples that the earlier ones leave."""
+    rules = []
+    while len(rules) < demands.max_rules and all(examples.tally()):
+        attempts = (_next_rule(examples, *parts, demands) for parts in examples.thirds())
         if not (rule := next(filter(None, attempts), None)):
             break
         rules.append(rule)
-        remaining &= ~_covered(rule.conditions, values, remaining)
+        _, examples = examples.divide(rule.conditions)
     return DecisionList(tuple(rules))
 
 
+@dataclass(frozen=True, eq=False)
+class _Arrays:
+    """``Examples`` in memory."""
+
+    values: Mapping[str, np.ndarray]
+    positive: np.ndarray
+
+    def tally(self) -> tuple[int, int]:
+        return int(self.positive.sum()), int((~self.positive).sum())
+
+    def divide(self, conditions: Sequence[Condition]) -> tuple[_Arrays, _Arrays]:
+        covered = np.logical_and.reduce([test.holds(self.values) for test in conditions])
+        return self._only(covered), self._only(~covered)
+
+    def thirds(self) -> Iterator[tuple[_Arrays, _Arrays]]:
+        in_class = np.where(self.positive, np.cumsum(self.positive), np.cumsum(~self.positive))
+        for remainder in range(3):
+            held = in_class % 3 == remainder
+            yield self._only(held), self._only(~held)
+
+    def cuts(self, demands: Demands) -> list[Cut]:
+        return [self._cut(name, above, demands) for name in self.values for above in (True, False)]
+
+    def _cut(self, name: str, above: bool, demands: Demands) -> Cut:
+        column, positive = self.values[name], self.positive
+        spread = np.ptp(np.percentile(column[~positive], [25, 75]))
+        column = (-column if above else column) - ~positive * demands.margin * spread
+        order = np.argsort(column)
+        ranges = Ranges(column[order], column[order], positive[order], ~positive[order])
+        return ranges.best_cut(name, above, column.std(), demands.wrong_cost)
+
+    def _only(self, rows: np.ndarray) -> _Arrays:
+        values = {name: column[rows] for name, column in self.values.items()}
+        return _Arrays(values, self.positive[rows])
+
+
 def _next_rule(
-    values: Mapping, positive: np.ndarray, rows: np.ndarray, third: int, demands: Demands
+    examples: Examples, held_back: Examples, rest: Examples, demands: Demands
 ) -> Rule | None:
     """Grow a rule without one third of each class, and return it if it holds up on that third."""
-    held_back = _every_third(rows & positive, third) | _every_third(rows & ~positive, third)
-    if not (grown := _grow(values, positive, rows & ~held_back, demands)):
+    if not (grown := _grow(rest, demands)):
         return None
-    conditions = _prune(grown, values, positive, held_back, demands.wrong_cost)
-    covered = _covered(conditions, values, rows)
-    right, wrong = _tally(positive, covered)
-    unseen_right, unseen_wrong = _tally(positive, covered & held_back)
+    conditions = _prune(grown, held_back, demands.wrong_cost)
+    right, wrong = _tally(conditions, examples)
+    unseen_right, unseen_wrong = _tally(conditions, held_back)
     is_precise = right >= max(demands.min_covered, demands.min_precision * (right + wrong))
     return Rule(conditions, right, wrong) if is_precise and unseen_right > unseen_wrong else None
 
 
-def _every_third(rows: np.ndarray, remainder: int) -> np.ndarray:
-    return rows & (np.cumsum(rows) % 3 == remainder)
-
-
-def _tally(positive: np.ndarray, rows: np.ndarray) -> tuple[int, int]:
-    return int((rows & positive).sum()), int((rows & ~positive).sum())
-
+def _tally(conditions: Sequence[Condition], examples: Examples) -> tuple[int, int]:
+    covered, _ = examples.divide(conditions)
+    return covered.tally()
 
-def _covered(conditions: Sequence[Condition], values: Mapping, rows: np.ndarray) -> np.ndarray:
-    return np.logical_and.reduce([rows, *(test.holds(values) for test in conditions)])
 
-
-def _grow(
-    values: Mapping, positive: np.ndarray, rows: np.ndarray, demands: Demands
-) -> tuple[Condition, ...]:
+def _grow(examples: Examples, demands: Demands) -> tuple[Condition, ...]:
     """Add the most informative condition until no negative example is covered."""
     conditions = []
-    while len(conditions) < demands.max_conditions and not positive[rows].all():
-        options = [
-            _best_cut(name, above, column[rows], positive[rows], demands)
-            for name, column in values.items()
-            for above in (True, False)
-        ]
-        gain, _, condition = max(options, key=lambda option: option[:2])
-        if gain <= 0:
+    while len(conditions) < demands.max_conditions and all(examples.tally()):
+        best = max(examples.cuts(demands), key=lambda cut: (cut.gain, cut.gap))
+        if best.gain <= 0:
             break
-        conditions.append(condition)
-        rows = rows & condition.holds(values)
+        conditions.append(best.condition)
+        examples, _ = examples.divide([best.condition])
     return tuple(conditions)
 
 
-def _best_cut(
-    name: str, above: bool, column: np.ndarray, positive: np.ndarray, demands: Demands
-) -> tuple[float, float, Condition | None]:
-    """Return the best threshold's information gain, its gap for ties, and the condition."""
-    spread = np.ptp(np.percentile(column[~positive], [25, 75]))
-    column = column + ~positive * demands.margin * (spread if above else -spread)
-    order = np.argsort(-column if above else column, kind="stable")
-    ordered, hits = column[order], np.cumsum(positive[order])
-    cuts = np.flatnonzero((ordered[:-1] != ordered[1:]) & (hits[:-1] > 0))
-    if not len(cuts):
-        return 0.0, 0.0, None
-    precision = hits / (hits + demands.wrong_cost * np.cumsum(~positive[order]))
-    gains = hits[cuts] * np.log2(precision[cuts] / precision[-1])
-    cut = cuts[np.argmax(gains)]
-    low, high = sorted(ordered[cut : cut + 2].tolist())
-    return gains.max(), (high - low) / column.std(), Condition(name, above, _between(low, high))
-
-
 def _between(low: float, high: float) -> float:
     """Find a number with few digits in the middle half of a gap."""
     middle = (low + high) / 2
@@ -168,16 +232,12 @@ def _between(low: float, high: float) -> float:
 
 
 def _prune(
-    grown: tuple[Condition, ...],
-    values: Mapping,
-    positive: np.ndarray,
-    held_back: np.ndarray,
-    wrong_cost: float,
+    grown: tuple[Condition, ...], held_back: Examples, wrong_cost: float
 ) -> tuple[Condition, ...]:
     """Keep the shortest start of the rule whose errors on the held-back examples cost least."""
 
     def worth(conditions: Sequence[Condition]) -> float:
-        right, wrong = _tally(positive, _covered(conditions, values, held_back))
+        right, wrong = _tally(conditions, held_back)
         return right - wrong_cost * wrong
 
     best = max((grown[:length] for length in range(1, len(grown) + 1)), key=worth)

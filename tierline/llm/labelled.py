@@ -1,4 +1,4 @@
-"""Drawing the bounded samples that classifiers are fitted on."""
+"""The labelled texts that classifiers are fitted on."""
 
 from __future__ import annotations
 
@@ -6,26 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.columns import text_of
+from tierline.sources.scratch import Lookup
 
-MAX_EXAMPLES = 20_000
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column) -> DataFrame:
+    """Return ``text`` and integer ``label`` for every labelled document.
 
-def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label: Column, max_examples: int = MAX_EXAMPLES
-) -> DataFrame:
-    """Return ``text`` and integer ``label`` for at most ``max_examples`` labelled document ids.
-
-    The ids are drawn by hash, so the sample does not depend on row order. Null ids, labels and
-    texts teach nothing, and of several labels for one id the highest counts.
+    Null ids, labels and texts teach nothing, and of several labels for one id the highest counts.
     """
-    drawn = (
+    highest = (
         labels.select("doc_id", label.cast("int").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", text_of("text").alias("text"))
-    return texts.join(F.broadcast(drawn), "doc_id").drop("doc_id")
+    return texts.join(Lookup.of(highest).for_join(), "doc_id").drop("doc_id")

@@ -6,11 +6,28 @@ grade lies beyond threshold ``j`` is ``sigmoid(score - thresholds[j])``.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierline.llm.batches import Batches, map_partitions
+from tierline.llm.words import owners
+from tierline.sources.scratch import materialize
+
+ITERATIONS = 400
+CELLS_WORTH_A_TASK = 2**20
 
 _TINY = 1e-12
+_ORDER = "order", "rank"
 
 
 class SparseRows(NamedTuple):
@@ -28,7 +45,7 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    features: SparseRows, ranks: np.ndarray, l1: float, l2: float, iterations: int = 400
+    features: SparseRows, ranks: np.ndarray, l1: float, l2: float, iterations: int = ITERATIONS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the weights and rising thresholds that best explain ``ranks``, counted from 0.
 
@@ -36,12 +53,66 @@ def fit(
     are fitted as a first one and positive gaps. The optimiser is resilient propagation, which
     follows only the signs of the gradient and so treats rare and common features alike.
     """
-    width, cuts = features.width, int(ranks.max())
+    gradient = partial(_gradient, features, ranks)
+    return _descend(gradient, features.width, int(ranks.max()), l1, l2, iterations)
+
+
+def fit_table(
+    rows: DataFrame,
+    width: int,
+    l1: float,
+    l2: float,
+    iterations: int = ITERATIONS,
+    task_cells: int = CELLS_WORTH_A_TASK,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Do the ``fit`` on all rows of a table: ``columns``, their ``values``, ``rank`` and ``order``.
+
+    The executors keep the rows and add up each step's gradient. A table of up to ``task_cells``
+    is fetched instead, which gives the same sums without a job for each step.
+    """
+    rows = materialize(rows)
+    cells, cuts = rows.agg(F.sum(F.size("columns") + 1), F.max("rank")).first()
+    if cells <= task_cells:
+        fetched = rows.toArrow().sort_by([(name, "ascending") for name in _ORDER])
+        return fit(*_as_arrays(fetched, width), l1, l2, iterations)
+
+    def pack(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            yield ([pickle.dumps(_as_arrays(batch, width))],)
+
+    def gradient(weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        return blocks.map(lambda block: _gradient(*block, weights, thresholds)).sum()
+
+    tasks = min(ceil(cells / task_cells), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.repartition(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
+    packed = map_partitions(dealt, {"block": "binary"}, pack)
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _descend(gradient, width, cuts, l1, l2, iterations)
+    finally:
+        blocks.unpersist()
+
+
+def _as_arrays(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[SparseRows, np.ndarray]:
+    sizes = pc.list_value_length(rows["columns"]).to_numpy()
+    cells = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
+    return SparseRows(owners(sizes), *cells, width), rows["rank"].to_numpy()
+
+
+def _descend(
+    gradient_at: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    width: int,
+    cuts: int,
+    l1: float,
+    l2: float,
+    iterations: int,
+) -> tuple[np.ndarray, np.ndarray]:
     lowest = np.concatenate([np.zeros(width), [-np.inf], np.full(cuts - 1, 1e-6)])
     point = np.concatenate([np.zeros(width + 1), np.ones(cuts - 1)])
     steps, previous = np.full(len(point), 0.1), np.zeros(len(point))
     for _ in range(iterations):
-        gradient = _gradient(features, ranks, point[:width], np.cumsum(point[width:]))
+        gradient = gradient_at(point[:width], np.cumsum(point[width:]))
         gradient[:width] += l1 + l2 * point[:width]
         direction = np.where((point <= lowest) & (gradient > 0), 0, np.sign(gradient))
         turned = direction * previous

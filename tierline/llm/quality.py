@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm import decision_list
+from tierline.llm import decision_list, example_table
 from tierline.llm.columns import add_fields, text_of
 from tierline.llm.decision_list import DecisionList
-from tierline.llm.labelled import MAX_EXAMPLES, labelled_texts
+from tierline.llm.labelled import labelled_texts
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -48,28 +47,25 @@ _MARKS = {
 }
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = MAX_EXAMPLES
-) -> DecisionList:
-    """Learn rules that reject the documents labelled 0, from at most ``max_examples`` of them.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DecisionList:
+    """Learn rules that reject the documents labelled 0, from all labelled documents.
 
     Documents with equal counts are one example, so a mass of copies cannot pass for evidence.
     Those too short to be kept are left out, as their shares are mostly noise.
     """
-    counted = labelled_texts(docs, labels, F.col(label), max_examples).select(
+    counted = labelled_texts(docs, labels, F.col(label)).select(
         "label", _once(_counts(F.col("text"))).alias("counts")
     )
     examples = (
         counted.where(F.col("counts.n_words") >= MIN_WORDS)
         .distinct()
-        .orderBy(F.xxhash64("counts", "label"))
-        .limit(max_examples)
-        .select("label", _statistics(F.col("counts")).alias("statistics"))
-        .select("label", "statistics.*")
+        .select(
+            _statistics(F.col("counts")).alias("statistics"),
+            (F.col("label") == 0).alias("positive"),
+            F.xxhash64("counts", "label").alias("order"),
+        )
     )
-    table = np.fromiter(map(tuple, examples.toLocalIterator()), (float, 1 + len(STATISTICS)))
-    is_poor, values = table[:, 0] == 0, dict(zip(STATISTICS, table[:, 1:].T))
-    return decision_list.learn(values, is_poor, DEMANDS)
+    return example_table.learn(examples, DEMANDS)
 
 
 def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A feature's value is the square root of its share of a text's words, so one stray word in a long
 text weighs little and insults throughout weigh the same at any length. Spark screens all
-features of the labelled sample, and only the telling ones reach the fit.
+features of all labelled texts, and only the telling ones reach the fit.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm import ordinal
 from tierline.llm.batches import add_computed, strings
 from tierline.llm.columns import text_of
-from tierline.llm.labelled import MAX_EXAMPLES, labelled_texts
+from tierline.llm.labelled import labelled_texts
 from tierline.llm.words import Words, mix, offsets, owners
 from tierline.operators.ordering import top_rows_per_group
 from tierline.sources.scratch import materialize
@@ -47,17 +46,16 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
     l1: float = 0.002,
     l2: float = 0.0002,
 ) -> SeverityModel:
-    """Fit on at most ``max_examples`` documents whose ``label`` is an integer severity grade.
+    """Fit on all documents whose ``label`` is an integer severity grade.
 
     The scale is the grades that occur, the lowest being harmless. Near copies mostly count as
     one example. With one grade every text gets that grade, and with no labels it gets 0.
     """
-    examples = _examples(labelled_texts(docs, labels, F.col(label), max_examples))
+    examples = _examples(labelled_texts(docs, labels, F.col(label)))
     sizes = dict(examples.groupBy("label").count().collect())
     grades = np.array(sorted(sizes) or [0])
     if len(grades) == 1:
@@ -69,15 +67,10 @@ def fit(
         return _per_row(len(texts), rows, np.searchsorted(features, found), values)
 
     added = {"columns": "array<bigint>", "values": "array<double>"}
-    sample = add_computed(examples, F.col("text"), added, cells).drop("text")
-    sample = sample.orderBy("family", "label").limit(max_examples).toArrow()
-    matrix = ordinal.SparseRows(
-        owners(pc.list_value_length(sample["columns"]).to_numpy()),
-        *(pc.list_flatten(sample[name]).to_numpy() for name in added),
-        len(features),
-    )
-    grades, ranks = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    weights, thresholds = ordinal.fit(matrix, ranks, l1, l2)
+    rank = F.array_position(F.lit(grades.tolist()), F.col("label")) - 1
+    rows = add_computed(examples, F.col("text"), added, cells)
+    rows = rows.select(*added, rank.alias("rank"), F.col("family").alias("order"))
+    weights, thresholds = ordinal.fit_table(rows, len(features), l1, l2)
     return SeverityModel(features[weights > 0], weights[weights > 0], thresholds, grades)
 
 
