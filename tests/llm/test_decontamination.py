@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,30 @@ def test_the_space_is_that_of_all_documents_whatever_their_ids(spark):
     assert fitted.singular_values[:90] == pytest.approx(np.linalg.svdvals(matrix)[:90], rel=1e-3)
 
 
+def test_long_texts_and_very_frequent_words_count_in_full_in_the_space(spark):
+    drawn = random.Random(0).choices([f"word{number}" for number in range(30)], k=150_000)
+    texts = ["word1", " ".join(drawn), "", "word2 " * 20_000, *drawn[:3000]]
+    docs = documents(spark, enumerate(texts)).coalesce(1).withColumn("weight", F.lit(1))
+    idf = latent.inverse_frequencies(docs, 8)
+
+    terms = latent.Passages(Words(texts), 8).terms()
+    used = np.unique(terms)[1:]
+    matrix = (terms[:, :, None] == used).sum(1) * idf[used]
+    exact = np.linalg.svdvals(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    assert latent.fit(docs, idf, 8, len(used)).singular_values == pytest.approx(exact, rel=1e-3)
+
+
+def test_every_word_gets_its_passages_vectors_in_few_updates():
+    passages = latent.Passages(Words([*[LONG_TEXT] * 5, "", "one", "same " * 9000, *CLEAN]), 8)
+    vectors = np.random.default_rng(0).integers(-9, 10, (latent.TERMS, 3)).astype(float)
+    terms, total, expected = passages.terms(), np.zeros_like(vectors), np.zeros_like(vectors)
+    np.add.at(expected, terms, vectors[terms].sum(1, keepdims=True))
+    with patch.object(latent, "_scatter", wraps=latent._scatter) as update:
+        passages.add_to_terms(passages.sums(vectors), total)
+    assert np.array_equal(total, expected)
+    assert update.call_count == 2
+
+
 def test_copies_are_found_at_every_offset_and_clean_texts_left_alone(leaked):
     shouted = [embedded(item, seed).upper().replace(" ", "! ") for seed, item in enumerate(ITEMS)]
     assert leaked(shouted + CLEAN) == [*range(len(ITEMS)), *[None] * len(CLEAN)]
@@ -168,6 +193,40 @@ def test_the_search_equals_checking_all_pairs_of_passages(space, options):
     assert search(min_cosine=0.6) == search(min_cosine=2) == all_pairs
 
 
+def test_pairs_with_few_common_words_are_not_checked_one_by_one(items, space):
+    criteria = decontamination.Criteria(min_cosine=-2)
+    index = decontamination.ItemIndex(items.fillna("").toArrow(), space, criteria)
+    texts = [*CLEAN[:3], embedded(ITEMS[7], 7)]
+    asked = [text or "" for _, text, _ in BENCHMARK]
+    pairs = np.prod([len(latent.Passages(Words(side), 8).text) for side in (texts, asked)])
+    with patch.object(index, "check", wraps=index.check) as check:
+        assert [match.item_id for match in index.search(texts, space)] == [None, None, None, 7]
+    assert check.call_count < pairs / 3
+
+
+@pytest.mark.parametrize("options", [{}, {"excerpt_words": 21, "run_words": 5}, {"run_words": 99}])
+def test_every_pair_that_the_check_accepts_is_a_candidate(space, options):
+    sizes = 1, 3, 8, 14, 30, 64, 65, 131
+    asked = [[f"item{size}word{place}" for place in range(size)] for size in sizes]
+    columns = {"item_id": sizes, "text": list(map(" ".join, asked)), "answer": [""] * len(sizes)}
+    index = decontamination.ItemIndex(pa.table(columns), space, decontamination.Criteria(**options))
+    quotes = []
+    for seed, (item, share) in enumerate(product(asked, (0, 0.3, 0.58))):
+        quotes += [[*reworded(item[:-4], share, seed), *item[-4:]], item[seed : seed + 13]]
+    texts = [*map(" ".join, quotes), *(embedded(quote, seed) for seed, quote in enumerate(quotes))]
+
+    found, wanted = (latent.Passages(Words(side), 8) for side in (texts, columns["text"]))
+    hashes = [Words([text]).hashes() for text in texts]
+    accepted = {
+        (text, place, item, item_place)
+        for text, place in zip(found.text.tolist(), found.start.tolist())
+        for item, item_place in zip(wanted.text.tolist(), wanted.start.tolist())
+        if index.check(hashes[text], place, item, item_place, 8)
+    }
+    assert len(accepted) > 500
+    assert accepted <= {pair[:4] for pair in index.candidates(found, space)}
+
+
 def test_a_loose_match_is_a_leak_only_with_its_answer(leaked):
     loose = [*QUESTION[:11], "aside", *QUESTION[11:22], *words(18, "other end")]
     assert leaked([embedded(loose, 3), embedded([*loose, "forty two quarts"], 3)]) == [None, 500]

@@ -38,6 +38,8 @@ BLOCK_BYTES = 2 * 1024**2
 _MIN_FIT_BYTES_PER_TASK = 4 * 1024**2
 _MAX_FIT_BYTES_PER_TASK = 256 * 1024**2
 _TELLING_WORDS = 4
+_PAIRS_AT_ONCE = 256
+_WORD_SLOTS = 2**11
 _MATCH_COLUMNS = {
     "contaminated": "boolean",
     "lcs_ratio": "double",
@@ -190,6 +192,7 @@ class ItemIndex:
         excerpts = [(item, *self._excerpt(item, place, space.stride)) for item, place in pairs]
         # The stretch that is checked starts so many words before the document's passage.
         self._lead = self._start - np.array([begin - slack for _, begin, _, slack in excerpts], int)
+        self._screen = _WordScreen(passages.hashes, words.bounds, excerpts, criteria)
         shared = {excerpt: len(list(same)) for excerpt, same in groupby(excerpts)}
         clues = [self._clues(*excerpt, space) for excerpt in shared]
         self._anchors = AnchorIndex([clue for own in clues for clue in own])
@@ -197,17 +200,24 @@ class ItemIndex:
         self._excerpt_bounds = offsets(list(shared.values()))
 
     def candidates(self, passages: Passages, space: LatentSpace) -> Iterator[tuple]:
-        """Yield text, its word, item, its word and the cosine for all close or anchored pairs."""
+        """Yield text, its word, item, its word and the cosine for close or anchored pairs.
+
+        Only those are left out that have too few words in common to pass ``check``.
+        """
+        slots = _slots(passages.hashes)
         for first, vectors in space.embed(passages):
             positions = passages.position[first : first + len(vectors)]
             anchored, begins, ends = self._anchored(passages.hashes, positions)
             for first_query, queries in self._vectors:
                 cosines = vectors @ queries.T
-                chosen = cosines >= self._criteria.min_cosine
+                close = _cells_reaching(cosines, self._criteria.min_cosine)
                 here = (anchored >= first_query) & (anchored < first_query + len(queries))
                 owner, rows = anchors.ranges(begins[here], ends[here])
-                chosen[rows, anchored[here][owner] - first_query] = True
-                rows, columns = np.divmod(np.flatnonzero(chosen), len(queries))
+                named = rows * len(queries) + anchored[here][owner] - first_query
+                rows, columns = np.divmod(np.union1d(close, named), len(queries))
+                starts = positions[rows] - self._lead[first_query + columns]
+                hopeful = self._screen.passes(slots, starts, first_query + columns)
+                rows, columns = rows[hopeful], columns[hopeful]
                 found, asked = first + rows, first_query + columns
                 fields = passages.text[found], passages.start[found]
                 fields += self._item[asked], self._start[asked], cosines[rows, columns]
@@ -296,6 +306,56 @@ class ItemIndex:
         return asked, begins, np.searchsorted(positions, latest[owner] + shift, side="right")
 
 
+class _WordScreen:
+    """Tells for many pairs at once whether a document has enough of an excerpt's words.
+
+    Order and the ends of texts are ignored, and words in one hash slot count as equal. All that
+    only adds matches, so no pair is turned away that ``ItemIndex.check`` would accept.
+    """
+
+    def __init__(
+        self, hashes: np.ndarray, bounds: np.ndarray, excerpts: list[tuple], criteria: Criteria
+    ) -> None:
+        item, begin, self._size, slack = np.array(excerpts, int).reshape(-1, 4).T
+        self._slots, self._begin = _slots(hashes), bounds[item] + begin
+        self._span, self._run_words = self._size + 2 * slack, criteria.run_words
+        self._needed = np.array([criteria.words_needed(size, True) for size in self._size.tolist()])
+
+    def passes(self, slots: np.ndarray, starts: np.ndarray, excerpts: np.ndarray) -> np.ndarray:
+        """Judge each excerpt against the stretch of ``slots`` from its start on."""
+        passed = np.empty(len(excerpts), bool)
+        for first in range(0, len(excerpts), _PAIRS_AT_ONCE):
+            part = slice(first, first + _PAIRS_AT_ONCE)
+            present = self._present(slots, starts[part], excerpts[part])
+            counts = np.zeros((len(present), present.shape[1] + 1), np.int32)
+            np.cumsum(present, axis=1, out=counts[:, 1:])
+            later = counts[:, self._run_words :]
+            has_run = (later - counts[:, : later.shape[1]] == self._run_words).any(1)
+            passed[part] = has_run | (counts[:, -1] >= self._needed[excerpts[part]])
+        return passed
+
+    def _present(self, slots: np.ndarray, starts: np.ndarray, excerpts: np.ndarray) -> np.ndarray:
+        """Return one row per pair that tells which words of the excerpt the stretch has."""
+        size, span = self._size[excerpts, None], self._span[excerpts, None]
+        words, tables = np.arange(size.max()), np.arange(len(excerpts))[:, None] * _WORD_SLOTS
+        stretches = starts[:, None] + np.minimum(np.arange(span.max()), span - 1)
+        seen = np.zeros(len(excerpts) * _WORD_SLOTS, bool)
+        seen[tables + slots.take(stretches, mode="clip")] = True
+        wanted = self._slots.take(self._begin[excerpts, None] + words, mode="clip")
+        return seen.take(tables + wanted) & (words < size)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.uint16) & (_WORD_SLOTS - 1)
+
+
+def _cells_reaching(matrix: np.ndarray, least: float) -> np.ndarray:
+    """Return the flat indices of the values from ``least`` up, which few rows tend to have."""
+    rows = np.flatnonzero(matrix.max(1) >= least)
+    found, columns = np.divmod(np.flatnonzero(matrix[rows] >= least), matrix.shape[1])
+    return rows[found] * matrix.shape[1] + columns
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     """Return the distinct items. One without an id is reported as item -1."""
     answer = text_of("answer") if "answer" in benchmark.columns else F.lit("")

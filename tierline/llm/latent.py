@@ -8,9 +8,9 @@ and its size does not depend on the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,9 @@ _ONE_TEXT = 2**0.5
 _OVERSAMPLING = 16
 _TERMS_PER_BAND = 256
 _STRIDES_AT_ONCE = 1024
-_VECTORS_AT_ONCE = 256
+_VECTORS_AT_ONCE = 1024
+# A term's row is rewritten once for all its occurrences in so many passages.
+_PASSAGES_PER_UPDATE = 16 * _STRIDES_AT_ONCE
 _BAND_COLUMNS = {"band": "int", "values": "binary"}
 
 
@@ -70,19 +72,29 @@ class Passages:
                 halves += vectors.take(column, axis=0)
             yield number, (halves[:-1] + halves[1:]).take(first - first[0], axis=0)
 
-    def add_to_terms(self, number: int, vectors: np.ndarray, total: np.ndarray) -> None:
-        """Add the vectors of the passages from ``number`` on to their terms' rows of ``total``."""
-        first = self._first[number : number + len(vectors)]
-        strides = self._strides[first[0] : first[-1] + 2]
-        placed = np.zeros((len(strides) + 1, vectors.shape[1]), vectors.dtype)
-        placed[first - first[0] + 1] = vectors
-        _scatter(placed[:-1] + placed[1:], strides, total)
+    def add_to_terms(self, runs: Iterable[tuple[int, np.ndarray]], total: np.ndarray) -> None:
+        """Add passages' vectors, in runs like those of ``sums``, to their terms in ``total``."""
+        for update, own in groupby(runs, lambda run: run[0] // _PASSAGES_PER_UPDATE):
+            first = self._first[update * _PASSAGES_PER_UPDATE :][:_PASSAGES_PER_UPDATE]
+            strides = self._strides[first[0] : first[-1] + 2]
+            halves = np.zeros((len(strides), total.shape[1]), total.dtype)
+            for number, vectors in own:
+                rows = self._first[number : number + len(vectors)] - first[0]
+                halves[rows + 1] = vectors
+                halves[rows] += vectors
+            _scatter(halves, strides, total)
 
     def squared_lengths(self, weights: np.ndarray) -> np.ndarray:
         """Return the squared length of each passage's vector of weighted term counts."""
-        terms = self.terms().T.astype(np.uint16, order="C")
-        repeats = (terms[:, None] == terms).sum(0, dtype=np.uint16)
-        return (weights.take(terms) ** 2 * repeats).sum(0)
+        strides = self._strides.T.astype(np.uint16, order="C")
+        terms = np.vstack([strides[:, :-1], strides[:, 1:]])
+        # A count's square is the sum of as many odd numbers: one more for each occurrence.
+        earlier = np.zeros(terms.shape, np.min_scalar_type(2 * len(terms)))
+        for gap in range(1, len(terms)):
+            earlier[gap:] += (terms[gap:] == terms[:-gap]).view(np.uint8)
+        squares = weights.take(strides) ** 2
+        left, right = np.split(2 * earlier + 1, 2)
+        return (squares[:, :-1] * left + squares[:, 1:] * right).sum(0).take(self._first)
 
 
 @dataclass(frozen=True, eq=False)
@@ -213,8 +225,7 @@ class _PassageMatrix:
             for passages, rows in _passages(batches, stride):
                 weights = rows["weight"].to_numpy()[passages.text]
                 scales = (weights**2 / passages.squared_lengths(idf)).astype(np.float32)
-                for first, sums in passages.sums(vectors):
-                    add(total, passages, first, sums, scales[first : first + len(sums), None])
+                add(total, passages, vectors, scales)
             for band, values in enumerate(_bands(total)):
                 yield [band], [values.tobytes()]
 
@@ -239,25 +250,33 @@ class _StoredWords:
 
 def _passages(batches: Batches, stride: int) -> Iterator[tuple[Passages, pa.RecordBatch]]:
     for batch in batches:
-        for chunk in chunks(batch["terms"]):
+        for chunk in chunks(batch["terms"], 2 * stride * _PASSAGES_PER_UPDATE):
             yield Passages(_StoredWords(batch["terms"][chunk]), stride), batch[chunk]
 
 
+def _add_up(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Return, for each of the ``rows``, the sum of the vectors that it names."""
+    if rows.shape[1] > _VECTORS_AT_ONCE:
+        left, right = np.array_split(rows, 2, axis=1)
+        return _add_up(vectors, left) + _add_up(vectors, right)
+    block = vectors.take(rows.T, axis=0)
+    return block.sum(0) if len(block) > 1 else block[0]
+
+
 def _scatter(vectors: np.ndarray, terms: np.ndarray, total: np.ndarray) -> None:
     """Add each vector to the rows of ``total`` that its own row of ``terms`` names."""
-    order = np.argsort(terms.ravel().astype(np.uint16), kind="stable")
-    ordered, sources = terms.ravel()[order], order // terms.shape[1]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    counts = np.diff(starts, append=len(ordered))
+    counts = np.bincount(terms.ravel())
+    used = np.flatnonzero(counts)
+    counts, targets = np.divmod(np.sort(counts[used] * TERMS + used), TERMS)
+    ranks = np.empty(TERMS, np.uint16)
+    ranks[targets] = np.arange(len(targets))
+    sources = np.argsort(ranks.take(terms.ravel()), kind="stable") // terms.shape[1]
+    bounds = offsets(counts)
     # Equally frequent terms are summed in blocks that fit the cache, far faster than by reduceat.
-    counts, starts = np.divmod(np.sort(counts << 32 | starts), 2**32)
-    opens = np.diff(counts, prepend=0) | np.diff(np.cumsum(counts) // _VECTORS_AT_ONCE, prepend=0)
-    targets = ordered[starts]
-    for begin, end in pairwise([*np.flatnonzero(opens).tolist(), len(starts)]):
-        places = starts[begin:end] + np.arange(counts[begin])[:, None]
-        block = vectors.take(sources.take(places), axis=0)
-        summed = total.take(targets[begin:end], axis=0)
-        summed += block.sum(0) if len(block) > 1 else block[0]
+    opens = np.diff(counts, prepend=0) | np.diff(bounds[1:] // _VECTORS_AT_ONCE, prepend=0)
+    for begin, end in pairwise([*np.flatnonzero(opens).tolist(), len(targets)]):
+        summed = _add_up(vectors, sources[bounds[begin] : bounds[end]].reshape(end - begin, -1))
+        summed += total.take(targets[begin:end], axis=0)
         total[targets[begin:end]] = summed
 
 
@@ -274,18 +293,25 @@ def _orthonormalise(basis: np.ndarray) -> None:
         band[:] = band @ (rotation * scales)
 
 
+def _scaled_sums(
+    passages: Passages, vectors: np.ndarray, scales: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    for first, sums in passages.sums(vectors):
+        sums *= scales[first : first + len(sums), None]
+        yield first, sums
+
+
 def _add_to_terms(
-    total: np.ndarray, passages: Passages, first: int, sums: np.ndarray, scales: np.ndarray
+    total: np.ndarray, passages: Passages, vectors: np.ndarray, scales: np.ndarray
 ) -> None:
-    sums *= scales
-    passages.add_to_terms(first, sums, total)
+    passages.add_to_terms(_scaled_sums(passages, vectors, scales), total)
 
 
 def _add_outer_products(
-    total: np.ndarray, _passages: Passages, _first: int, sums: np.ndarray, scales: np.ndarray
+    total: np.ndarray, passages: Passages, vectors: np.ndarray, scales: np.ndarray
 ) -> None:
-    sums *= np.sqrt(scales)
-    total += sums.T @ sums
+    for _, sums in _scaled_sums(passages, vectors, np.sqrt(scales)):
+        total += sums.T @ sums
 
 
 def _add_up_bands(batches: Batches) -> Iterator[tuple]:
